@@ -11,9 +11,9 @@ def on_level(*levels: int) -> Column:
     return F.col("entity_type").isin(*levels)
 
 
-def is_tier() -> Column:
-    """Whether a row's setting is one of the static tiers."""
-    return F.col("setting_name").isin(TIER_SETTINGS)
+def is_tier(setting_name: Column | None = None) -> Column:
+    """Whether a setting, by default the row's, is one of the static tiers."""
+    return (F.col("setting_name") if setting_name is None else setting_name).isin(TIER_SETTINGS)
 
 
 def is_configuration() -> Column:

@@ -1,21 +1,22 @@
 """From wanted values to the changes of a build, by comparing them with the live tables.
 
-``wanted`` rows have a ``build_id``, a target, a ``new_value`` and a ``position`` that says in
-which order they were asked for. Changes keep the position, so the later of two conflicting
-requests is also deployed later.
+A ``wanted`` row has a ``build_id``, an entity, a map ``new_values`` from setting to value, and a
+``position`` that says in which order it was asked for. Changes keep the position, so the later of
+two conflicting requests is also deployed later. Rows pass the joins whole and become one row per
+setting only afterwards, when the settings that change nothing can be dropped at once.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planledger.functions.changes import operation, procedure_or_marker, value_or_marker
+from planledger.functions.changes import is_tier, operation, procedure_or_marker, value_or_marker
 from planledger.functions.text import differ
-from planledger.model import TARGET
-from planledger.operators.effects import applicable
-from planledger.operators.inheritance import with_current_value
-from planledger.operators.keyed import keep_last
-from planledger.operators.live import live_values, with_own_value
+from planledger.model import ENTITY, TARGET
+from planledger.operators.inheritance import compare_with_current
+from planledger.operators.keyed import keep_last, lookup
+from planledger.operators.live import own_value_maps, with_live_tier_names
 from planledger.operators.ordered import in_order, previous_row
+from planledger.operators.requests import per_setting
 from planledger.sources.tables import Tables
 
 _CHANGE = ["build_id", *TARGET, "new_value", "old_value"]
@@ -24,11 +25,11 @@ _CHANGE = ["build_id", *TARGET, "new_value", "old_value"]
 def exact_changes(wanted: DataFrame, tables: Tables) -> DataFrame:
     """The wanted values that differ from their target's own, which becomes the old value.
 
-    Undoing such a build restores the tables exactly. Rows also need an ``entity_name``.
+    Undoing such a build restores the own values exactly. Rows also need an ``entity_name``.
     """
+    compared = lookup(wanted, own_value_maps(tables), ENTITY)
     return (
-        with_own_value(wanted, live_values(tables), "old_value")
-        .where(differ("new_value", "old_value"))
+        _differences(compared, "own_values")
         .groupBy(*_CHANGE)
         .agg(
             F.min_by("entity_name", "position").alias("entity_name"),
@@ -45,7 +46,7 @@ def inherited_changes(wanted: DataFrame, tables: Tables) -> DataFrame:
     an inherited old value behind as the target's own. Nulls are stored as markers.
     """
     return (
-        with_current_value(wanted, tables, changed_only=True)
+        compare_with_current(wanted, tables, changed_only=True)
         .withColumnsRenamed({"current_value": "old_value", "source": "old_source"})
         .withColumn("new_value", value_or_marker("new_value"))
         .withColumn("procedure_id", procedure_or_marker("procedure_id"))
@@ -55,22 +56,34 @@ def inherited_changes(wanted: DataFrame, tables: Tables) -> DataFrame:
 
 
 def final_requests(wanted: DataFrame, tables: Tables) -> DataFrame:
-    """Per build and target the last wanted value that can be applied, beside its ``live_value``."""
-    last = keep_last(wanted, ["build_id", *TARGET], "position")
-    return with_own_value(applicable(last, tables), live_values(tables), "live_value")
+    """Each build's last sheet row per entity, less the tiers it lacks, with its ``own_values``."""
+    wanted = wanted.select("build_id", "sheet_id", *ENTITY, "entity_name", "position", "new_values")
+    last = keep_last(wanted, ["build_id", *ENTITY], "position")
+    applicable = F.map_filter(
+        "new_values", lambda name, _: ~is_tier(name) | F.array_contains("live_tiers", name)
+    )
+    rows = with_live_tier_names(last, tables).withColumn("new_values", applicable)
+    return lookup(rows.drop("live_tiers"), own_value_maps(tables), ENTITY)
 
 
 def chained_changes(requests: DataFrame) -> DataFrame:
     """Exact changes from :func:`final_requests` for builds that will be deployed in id order.
 
-    A build finds what the previous one asked for, so its old values are known without deploying
-    that one first.
+    All sheet rows for an entity set the same settings. A build therefore finds just what the
+    previous one asked for, and its old values are known without deploying that one first.
     """
-    chained = in_order(requests, TARGET, ["build_id"], previous=previous_row("new_value"))
-    old_value = F.when(F.isnull("previous"), F.col("live_value"))
-    return (
-        chained.withColumn("old_value", old_value.otherwise(F.col("previous.new_value")))
-        .where(differ("new_value", "old_value"))
-        .withColumn("operation", operation("new_value", "old_value"))
-        .select(*_CHANGE, "entity_name", "position", "operation")
+    chained = in_order(requests, ENTITY, ["build_id"], previous=previous_row("new_values"))
+    chained = chained.withColumn("old_values", F.coalesce("previous.new_values", "own_values"))
+    return _differences(chained, "old_values").select(
+        *_CHANGE, "entity_name", "position", operation("new_value", "old_value").alias("operation")
     )
+
+
+def net_changes(requests: DataFrame) -> DataFrame:
+    """The targets that :func:`final_requests` change in the end, each with its last request."""
+    return _differences(keep_last(requests, ENTITY, "build_id"), "own_values")
+
+
+def _differences(wanted: DataFrame, old_values: str) -> DataFrame:
+    rows = per_setting(wanted).withColumn("old_value", F.try_element_at(old_values, "setting_name"))
+    return rows.where(differ("new_value", "old_value"))

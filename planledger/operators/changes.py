@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planledger.functions.changes import (
-    is_configuration,
-    is_pending,
-    is_tier,
-    on_level,
-    operation,
-)
+from planledger.functions.changes import is_configuration, is_pending, is_tier, on_level, operation
 from planledger.functions.numbers import amount_text, is_number_or_null
 from planledger.functions.text import differ, holds, same
 from planledger.model import (
@@ -120,10 +114,7 @@ def _decode(details: DataFrame, tables: Tables, build_is_known: Column) -> DataF
         "setting_id", "setting_name", (is_tier() | is_configuration()).alias("_deployable")
     )
     tier = is_tier()
-
-    def value(stored: str) -> Column:
-        return F.coalesce(F.when(tier, amount_text(stored)), F.nullif(stored, F.lit(NO_VALUE)))
-
+    new, old = (F.nullif(stored, F.lit(NO_VALUE)) for stored in ("value_new", "value_old"))
     procedure = F.col("procedure_id")
     decoded = (
         details.drop("setting_name")
@@ -132,12 +123,12 @@ def _decode(details: DataFrame, tables: Tables, build_is_known: Column) -> DataF
             {
                 "stored_procedure_id": procedure,
                 "procedure_id": F.when(~on_level(CLIENT, PLAN) & (procedure >= 0), procedure),
-                "new_value": value("value_new"),
-                "old_value": value("value_old"),
+                "new_value": F.coalesce(F.when(tier, amount_text("value_new")), new),
+                "old_value": F.coalesce(F.when(tier, amount_text("value_old")), old),
             }
         )
     )
-    both_amounts = is_number_or_null("new_value") & is_number_or_null("old_value")
+    both_amounts = is_number_or_null(new) & is_number_or_null(old)
     problem = (
         F.when(~build_is_known, "unknown_build")
         .when(~holds("_deployable"), "unsupported_setting")

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.changes import is_tier, on_level, value_or_marker
-from planledger.functions.text import differ
+from planledger.functions.text import differ, mapped
 from planledger.model import (
     CLIENT,
     CLIENT_LEVELS,
@@ -18,7 +18,8 @@ from planledger.model import (
     TREATMENT_LEVELS,
 )
 from planledger.operators.keyed import lookup
-from planledger.operators.live import live_values, with_live_tier
+from planledger.operators.live import own_value_maps, with_live_tier_names
+from planledger.operators.requests import per_setting
 from planledger.sources.tables import Tables
 
 # The levels from strongest to weakest, each with the levels that inherit from it.
@@ -50,29 +51,12 @@ def inherit(
     so settings may stand side by side in one row or one per row. ``<value>_source`` names the
     level that supplied a value; both are null where no level does.
     """
-    added = {name: [] for value in values for name in (value, f"{value}_source")}
-    rows = entities
-    for level, heirs in HEIRS.items():
-        receivers = [level, *heirs] if include_own else heirs
-        if not receivers:
-            continue
-        owner = "client_id" if level in CLIENT_LEVELS else "entity_id"
-        key = ["procedure_id", *per] if level in TREATMENT_LEVELS else list(per)
-        stored = own.where(on_level(level)).select(
-            F.col("entity_id").alias(owner),
-            *key,
-            *(F.col(value).alias(f"_{value}_{level}") for value in values),
-        )
-        # Rows that don't inherit from this level ignore their match. Nulling their key instead
-        # would send them all to one task.
-        rows = lookup(rows, stored, [owner, *key])
-        receives = on_level(*receivers)
-        for value in values:
-            supplied = F.when(receives, F.col(f"_{value}_{level}"))
-            added[value].append(supplied)
-            added[f"{value}_source"].append(F.when(supplied.isNotNull(), LEVEL_NAMES[level]))
-    strongest = (F.coalesce(*choices).alias(name) for name, choices in added.items())
-    return rows.select(*entities.columns, *strongest)
+    rows = _with_suppliers(entities, own, values, per, include_own)
+    added = []
+    for value in values:
+        strongest, source = _strongest(value, rows)
+        added += [f"{strongest} AS {value}", f"{source} AS {value}_source"]
+    return rows.selectExpr(*entities.columns, *added)
 
 
 def with_effective_value(
@@ -82,10 +66,9 @@ def with_effective_value(
 
     Where no level of ``own`` has a value, the setting's default applies, even a null one.
     """
-    defaults = tables.setting_definitions.select("setting_name", "default_value")
     return (
         inherit(targets, own, ["value"], ["setting_name"], include_own)
-        .join(defaults, "setting_name", "left")
+        .join(_defaults(tables), "setting_name", "left")
         .select(
             *targets.columns,
             F.coalesce("value", "default_value").alias("value"),
@@ -94,28 +77,74 @@ def with_effective_value(
     )
 
 
-def with_current_value(wanted: DataFrame, tables: Tables, changed_only: bool = False) -> DataFrame:
-    """Add ``current_value``, its ``source`` and ``would_change`` to any rows of wanted values.
+def compare_with_current(wanted: DataFrame, tables: Tables, changed_only: bool = False) -> DataFrame:
+    """One row per wanted value, with ``current_value``, its ``source`` and ``would_change``.
 
-    ``wanted`` needs a target and a ``new_value``. Tier amounts never inherit: without one the
-    current value is the no-value marker, or null if the plan lacks the tier altogether.
+    ``wanted`` has an entity and a map ``new_values``, or else a ``setting_name`` and ``new_value``
+    as any set of changes does. Tier amounts never inherit: without one the current value is the
+    no-value marker, or null if the plan lacks the tier altogether.
     """
-    targets = with_live_tier(with_client(wanted, tables), tables)
-    rows = with_effective_value(targets, live_values(tables), tables)
-    has_amount = F.col("source") == LEVEL_NAMES[PLAN_TREATMENT]
-    has_tier = F.isnotnull("tier_id")
-    current = F.when(~is_tier() | has_amount, F.col("value")).when(has_tier, NO_VALUE)
+    entities = with_live_tier_names(with_client(wanted, tables), tables)
+    rows = _with_suppliers(entities, own_value_maps(tables), ["own_values"])
+    if "new_values" in wanted.columns:
+        wanted, rows = per_setting(wanted), per_setting(rows)
+    value, source = map(F.expr, _strongest("own_values[setting_name]", rows))
+
+    has_tier = F.expr("array_contains(live_tiers, setting_name)")
+    current = F.coalesce(value, F.when(~is_tier(), F.col("default_value")).when(has_tier, NO_VALUE))
     source = (
-        F.when(~is_tier(), F.col("source"))
-        .when(has_amount, "amount")
+        F.when(~is_tier(), F.coalesce(source, F.lit("default")))
+        .when(value.isNotNull(), "amount")
         .when(has_tier, "no_amount")
         .otherwise("no_tier")
     )
-    would_change = current.isNotNull() & differ(current, value_or_marker("new_value"))
-    result = rows.select(
-        *wanted.columns,
-        current.alias("current_value"),
-        source.alias("source"),
-        would_change.alias("would_change"),
+    changes = F.isnotnull("current_value") & differ("current_value", value_or_marker("new_value"))
+    result = (
+        rows.join(_defaults(tables), "setting_name", "left")
+        .select(*wanted.columns, current.alias("current_value"), source.alias("source"))
+        .withColumn("would_change", changes)
     )
     return result.where("would_change") if changed_only else result
+
+
+def own_current_value() -> Column:
+    """The ``current_value`` where it is the target's own, and null where it is not."""
+    is_own = F.col("source").isin(mapped("entity_type", LEVEL_NAMES), "amount")
+    return F.when(is_own, F.col("current_value"))
+
+
+def _defaults(tables: Tables) -> DataFrame:
+    return tables.setting_definitions.select("setting_name", "default_value")
+
+
+def _with_suppliers(
+    entities: DataFrame,
+    own: DataFrame,
+    values: Sequence[str],
+    per: Sequence[str] = (),
+    include_own: bool = True,
+) -> DataFrame:
+    """Add a struct ``_level_<n>`` with the values that each level offers an entity."""
+    rows, offers = entities, []
+    for level, heirs in HEIRS.items():
+        receivers = [level, *heirs] if include_own else heirs
+        if not receivers:
+            continue
+        owner = "client_id" if level in CLIENT_LEVELS else "entity_id"
+        key = ["procedure_id", *per] if level in TREATMENT_LEVELS else list(per)
+        offer = f"_level_{level}"
+        stored = own.where(on_level(level)).select(
+            F.col("entity_id").alias(owner), *key, F.struct(*values).alias(offer)
+        )
+        # Rows that don't inherit from this level ignore their match. Nulling their key instead
+        # would send them all to one task.
+        rows = lookup(rows, stored, [owner, *key])
+        offers.append(F.when(on_level(*receivers), F.col(offer)).alias(offer))
+    return rows.select(*entities.columns, *offers)
+
+
+def _strongest(value: str, rows: DataFrame) -> tuple[str, str]:
+    """SQL for the first non-null value that the levels offer, and for the name of its level."""
+    offers = {level: f"_level_{level}.{value}" for level in HEIRS if f"_level_{level}" in rows.columns}
+    cases = (f"WHEN {offer} IS NOT NULL THEN '{LEVEL_NAMES[level]}'" for level, offer in offers.items())
+    return f"coalesce({', '.join(offers.values())})", f"CASE {' '.join(cases)} END"

@@ -86,11 +86,10 @@ def greatest_id(ids: DataFrame) -> Column:
     return ids.agg(F.coalesce(F.max(column), F.lit(0))).scalar()
 
 
-def with_new_ids(rows: DataFrame, name: str, taken: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add unique ids above those ``taken``, rising with ``order``, which must have no ties.
+def new_id(taken: DataFrame) -> Column:
+    """Unique ids above those ``taken``, rising in the order of the rows.
 
-    The rows come out sorted. Ids have gaps between partitions, which spares a counting pass.
-    They depend on the partitioning, so write the result before using it twice.
+    They have gaps between partitions, which spares a counting pass. Sort the rows without ties
+    first, so that a task that is run again numbers them alike, and write them before further use.
     """
-    new_id = greatest_id(taken) + 1 + F.monotonically_increasing_id()
-    return rows.orderBy(*order).withColumn(name, new_id)
+    return greatest_id(taken) + 1 + F.monotonically_increasing_id()

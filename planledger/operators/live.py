@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from planledger.functions.changes import on_level
 from planledger.functions.numbers import procedure_id
 from planledger.functions.text import mapped
-from planledger.model import CLIENT, PLAN, PLAN_TREATMENT, TARGET, TIER_NAMES, TREATMENT_LEVELS
+from planledger.model import (
+    CLIENT,
+    ENTITY,
+    PLAN,
+    PLAN_TREATMENT,
+    TARGET,
+    TIER_NAMES,
+    TREATMENT_LEVELS,
+)
 from planledger.operators.catalog import configuration_settings
 from planledger.operators.keyed import keep_last, lookup
 from planledger.sources.tables import Tables
@@ -87,6 +95,12 @@ def live_values(tables: Tables, carry: Sequence[str] = ()) -> DataFrame:
     return live_settings(tables, carry).unionByName(amounts)
 
 
+def own_value_maps(tables: Tables) -> DataFrame:
+    """Per entity, the map ``own_values`` from setting to value. The setting catalog bounds it."""
+    entries = F.collect_list(F.struct("setting_name", "value"))
+    return live_values(tables).groupBy(*ENTITY).agg(F.map_from_entries(entries).alias("own_values"))
+
+
 def with_own_value(rows: DataFrame, values: DataFrame, name: str) -> DataFrame:
     """Add the value that ``values`` holds for each row's target, null if there is none."""
     return lookup(rows, values.select(*TARGET, F.col("value").alias(name)), TARGET)
@@ -97,6 +111,12 @@ def with_live_tier(rows: DataFrame, tables: Tables) -> DataFrame:
     return lookup(rows, live_tiers(tables), ["entity_id", "setting_name"])
 
 
+def with_live_tier_names(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``live_tiers``, the up to three tier settings that the plan ``entity_id`` can hold."""
+    names = F.collect_set("setting_name").alias("live_tiers")
+    return lookup(rows, active_tiers(tables).groupBy("entity_id").agg(names), ["entity_id"])
+
+
 def narrowed_to(tables: Tables, owners: DataFrame) -> Tables:
     """The tables with only the live rows of the clients and plans in ``owners.entity_id``.
 

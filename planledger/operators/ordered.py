@@ -95,12 +95,12 @@ def in_order(
 
     limit = max_group_rows(rows.sparkSession)
     oversized = _oversized_groups(rows if sized_by is None else sized_by, group, limit)
-    oversized_rows = oversized.agg(F.sum("_rows")).first()[0]
-    if not oversized_rows:
+    if oversized.isEmpty():
         return _windowed(rows, group, order, columns)
 
-    oversized = materialize(oversized.drop("_rows"))
-    slices = min(math.ceil(oversized_rows / limit), shuffle_partitions(rows.sparkSession))
+    oversized = materialize(oversized)
+    wanted_slices = math.ceil((oversized.agg(F.sum("_rows")).first()[0] or limit) / limit)
+    slices = min(wanted_slices, shuffle_partitions(rows.sparkSession))
     ordinary = _windowed(lookup(rows, oversized, group, "left_anti"), group, order, columns)
     split = _sliced(lookup(rows, oversized, group, "left_semi"), group, order, columns, slices)
     return ordinary.unionByName(split)

@@ -12,8 +12,8 @@ from planledger.functions.text import extend_trail
 from planledger.functions.times import timestamp
 from planledger.model import TARGET, Run
 from planledger.operators.catalog import with_storable_code
-from planledger.operators.keyed import apply_patch, keep_last, lookup, with_new_ids
-from planledger.operators.live import is_payable, setting_rows
+from planledger.operators.keyed import apply_patch, lookup, new_id
+from planledger.operators.live import is_payable, narrowed_to, setting_rows
 from planledger.sources.scratch import materialize
 from planledger.sources.tables import Tables
 
@@ -23,34 +23,35 @@ _SLOT = ["tier_id", "procedure_id"]
 
 def settings_patch(steps: DataFrame, tables: Tables, run: Run) -> DataFrame:
     """One ``setting_values`` row per changed target: its newest row updated, or a new one."""
-    writes = steps.where(~is_tier()).select(
-        *TARGET,
-        "setting_id",
-        F.col("new_value").alias("setting_value"),
-        F.col("ticket").alias("modified_reason"),
-        F.col("build_id").alias("last_build_id"),
-        "step",
+    write = F.struct("step", "setting_id", "new_value", "ticket", "build_id")
+    writes = steps.where(~is_tier()).select(*TARGET, write.alias("write"))
+    stored = setting_rows(narrowed_to(tables, writes)).select(
+        *TARGET, F.struct("value_id", "treatment_code").alias("stored")
     )
-    last_writes = keep_last(writes, TARGET, "step")
-    stored = lookup(setting_rows(tables), writes.select(*TARGET).distinct(), TARGET, "left_semi")
-    newest = keep_last(stored.select(*TARGET, "value_id", "treatment_code"), TARGET, "value_id")
-    newest = newest.withColumnRenamed("treatment_code", "stored_code")
-
-    rows = with_storable_code(lookup(last_writes, newest, TARGET), tables)
-    rows = with_new_ids(rows, "new_id", tables.setting_values.select("value_id"), ["step"])
-    is_new = F.isnull("value_id")
-    return rows.select(
-        F.coalesce("value_id", "new_id").alias("value_id"),
-        "entity_type",
-        "entity_id",
-        F.when(is_new, F.col("treatment_code"))
-        .otherwise(F.col("stored_code"))
-        .alias("treatment_code"),
-        "setting_id",
-        "setting_value",
-        timestamp(run.time).alias("date_modified"),
-        "modified_reason",
-        "last_build_id",
+    targets = (
+        writes.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*TARGET)
+        .agg(F.max("write").alias("write"), F.max("stored").alias("stored"))
+        .where("write IS NOT NULL")
+    )
+    new_row = F.struct(
+        new_id(tables.setting_values.select("value_id")).alias("value_id"), "treatment_code"
+    )
+    return (
+        with_storable_code(targets, tables)
+        .sortWithinPartitions(*TARGET)
+        .withColumn("row", F.coalesce("stored", new_row))
+        .select(
+            "row.value_id",
+            "entity_type",
+            "entity_id",
+            "row.treatment_code",
+            "write.setting_id",
+            F.col("write.new_value").alias("setting_value"),
+            timestamp(run.time).alias("date_modified"),
+            F.col("write.ticket").alias("modified_reason"),
+            F.col("write.build_id").alias("last_build_id"),
+        )
     )
 
 
@@ -116,9 +117,8 @@ def _since_last_delete(tier_steps: DataFrame) -> DataFrame:
 
 def _added_amounts(changes: DataFrame, tables: Tables, run: Run) -> DataFrame:
     inserts = changes.where("operation = 'insert'")
-    ids = tables.incentive_amounts.select("amount_id")
-    return with_new_ids(inserts, "amount_id", ids, ["step"]).select(
-        "amount_id",
+    return inserts.orderBy("step").select(
+        new_id(tables.incentive_amounts.select("amount_id")).alias("amount_id"),
         *_SLOT,
         "amount",
         F.lit(0).cast(MONEY).alias("nominal_amount"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planledger.functions.changes import on_level, operation
+from planledger.functions.changes import on_level, operation, value_or_marker
 from planledger.functions.text import differ, matches
 from planledger.model import (
     CLIENT,
@@ -12,6 +12,7 @@ from planledger.model import (
     DYNAMIC,
     ENTITY,
     INCONSISTENT,
+    NO_VALUE,
     PLAN,
     PLAN_TREATMENT,
     STATIC,
@@ -146,7 +147,8 @@ def _family_members(entities: DataFrame, own: DataFrame, tables: Tables) -> Data
         inherit(members, by_scope, ["specific", "general"], ["setting_name"])
         .join(tables.setting_definitions, "setting_name")
         .withColumn("fallback", F.coalesce("general", "default_value"))
-        .select(*TARGET, "client_id", "fallback", F.coalesce("specific", "fallback").alias("wanted"))
+        .withColumn("wanted", F.coalesce("specific", "fallback"))
+        .select(*TARGET, "client_id", "specific", "fallback", "wanted")
     )
 
 
@@ -156,19 +158,21 @@ def _shared_values(members: DataFrame) -> DataFrame:
     votes = members.groupBy(*_FAMILY, "wanted").agg(
         F.bool_or(is_head).alias("is_binding"),
         F.bool_or(is_head & deviates).alias("is_needed"),
+        F.bool_or(is_head & F.isnotnull("specific")).alias("is_stored"),
         F.count_if(~is_head).alias("plans"),
         F.count_if(~is_head & deviates).alias("deviating"),
     )
     families = votes.groupBy(*_FAMILY).agg(
         F.max(F.struct("is_binding", "plans", "wanted")).alias("best"),
         F.bool_or("is_needed").alias("is_needed"),
-        # A plan treatment can't override a value with "none", so then there may be no value above.
-        F.bool_and(F.isnotnull("wanted")).alias("is_possible"),
+        F.bool_or("is_stored").alias("is_stored"),
+        # No build can write a null or the marker for one as a value, so these stay where they are.
+        F.bool_or(value_or_marker("wanted") == NO_VALUE).alias("is_fixed"),
         F.sum("plans").alias("plans"),
         F.sum("deviating").alias("rows_without"),
     )
-    return (
-        families.where("client_id IS NOT NULL")
-        .where("is_needed OR is_possible AND 1 + plans - best.plans < rows_without")
-        .select(*_FAMILY, F.col("best.wanted").alias("shared"))
+    pays_off = F.expr("is_needed OR 1 + plans - best.plans < rows_without")
+    has_row = F.when(F.col("is_fixed"), F.col("is_stored")).otherwise(pays_off)
+    return families.where(has_row & F.isnotnull("client_id")).select(
+        *_FAMILY, F.col("best.wanted").alias("shared")
     )

@@ -7,12 +7,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planledger.functions.changes import is_tier, on_level
+from planledger.functions.changes import on_level
 from planledger.functions.numbers import amount_text, is_number_or_null, procedure_id
 from planledger.functions.text import fold, mapped, matches
 from planledger.model import (
     CLIENT_LEVELS,
     ENTITY,
+    INCENTIVE_SETTINGS,
     PLAN_LEVELS,
     PLAN_TREATMENT,
     SETTING_OF_DYNAMIC_CELL,
@@ -58,10 +59,10 @@ def resolved_rows(tables: Tables) -> DataFrame:
     clients = client_names(tables).select(F.col("client_id").alias("entity_id"), "client_key")
     plans = plan_names(tables).select(F.col("plan_id").alias("entity_id"), *_NAME_KEY)
     directory = plans.unionByName(clients, allowMissingColumns=True)
-    # Names are taken on trust here; the join drops those that the directory lacks.
-    reason = _reject_reason(client_found=F.lit(True), plan_found=F.isnotnull("plan_key"))
-    candidates = _with_procedure(with_name_keys(rows)).where(reason.isNull())
-    return lookup(candidates, directory, _NAME_KEY, "inner").select(*rows.columns, *ENTITY)
+    named = _with_procedure(with_name_keys(rows.where("modify_type IS NOT NULL")))
+    reason = _reject_reason(F.isnotnull("entity_id"), plan_found=F.isnotnull("plan_key"))
+    matched = lookup(named, directory, _NAME_KEY, "inner")
+    return matched.where(reason.isNull()).select(*rows.columns, *ENTITY)
 
 
 def rejected_rows(tables: Tables) -> DataFrame:
@@ -91,26 +92,30 @@ def requested_values() -> dict[str, Column]:
     }
 
 
-def sheet_requests(tables: Tables, carry: Sequence[Column | str] = ()) -> DataFrame:
-    """One row per target that a sheet row asks to set, with its ``new_value``.
+def sheet_requests(tables: Tables) -> DataFrame:
+    """The resolved rows with a map ``new_values`` of all they ask for, and the name as typed."""
+    values = requested_values()
 
-    ``carry`` names further columns of the sheet row, or expressions over them.
-    """
-    settings = (
-        F.struct(F.lit(name).alias("setting_name"), value.alias("new_value"))
-        for name, value in requested_values().items()
-    )
-    return (
-        resolved_rows(tables)
-        .select("row_id", "sheet_id", *ENTITY, F.inline(F.array(*settings)), *carry)
-        .where(on_level(PLAN_TREATMENT) | ~is_tier())
+    def as_map(names: Sequence[str]) -> Column:
+        return F.map_from_arrays(F.lit(names), F.array(*(values[name] for name in names)))
+
+    new_values = F.when(on_level(PLAN_TREATMENT), as_map(INCENTIVE_SETTINGS + TIER_SETTINGS))
+    name = F.when(on_level(*CLIENT_LEVELS), F.col("client_name")).otherwise(F.col("plan_name"))
+    return resolved_rows(tables).withColumns(
+        {"new_values": new_values.otherwise(as_map(INCENTIVE_SETTINGS)), "entity_name": name}
     )
 
 
-def typed_entity_name() -> Column:
-    """The name of a resolved row's client or plan as the sheet spells it."""
-    name = F.when(on_level(*CLIENT_LEVELS), F.col("client_name")).otherwise(F.col("plan_name"))
-    return name.alias("entity_name")
+def per_setting(requests: DataFrame) -> DataFrame:
+    """One row per entry of ``new_values``, as ``setting_name`` and ``new_value``."""
+    entry = F.explode("new_values").alias("setting_name", "new_value")
+    return requests.select("*", entry).drop("new_values")
+
+
+def as_requests(values: DataFrame) -> DataFrame:
+    """The opposite of :func:`per_setting`, with each row asking for just its own setting."""
+    wanted = values.withColumn("new_values", F.create_map("setting_name", "new_value"))
+    return wanted.drop("setting_name", "new_value")
 
 
 def _with_procedure(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.aggregates import set_fingerprint
-from planledger.operators.keyed import lookup, tiled_join
+from planledger.operators.keyed import tiled_join
 from planledger.sources.scratch import materialize
 
 # A name is cut into this many parts. Two edits leave all but two of them as they were.

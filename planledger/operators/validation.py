@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.numbers import is_below_zero, is_number, is_number_or_null, whole_number
-from planledger.functions.text import fold, holds, matches
+from planledger.functions.text import fold, holds, mapped, matches
 from planledger.model import (
     CHANGE_OPERATIONS,
     CLIENT,
@@ -47,6 +47,8 @@ AMOUNT_RULES = {
 ROW_RULES = LOOKUP_RULES | AMOUNT_RULES
 MISSING_COLUMN = "Missing Column: "
 
+_HEADER_OF_KEY = {header.lower(): header for header in REQUIRED_HEADERS}
+
 
 def folded_headers(headers: Column | str = "headers") -> Column:
     """An array of headers as they are compared."""
@@ -55,8 +57,8 @@ def folded_headers(headers: Column | str = "headers") -> Column:
 
 def missing_headers(headers: Column | str = "headers") -> Column:
     """The required headers that an array of found ones lacks."""
-    found = folded_headers(F.array_compact(headers))
-    return F.filter(F.lit(REQUIRED_HEADERS), lambda name: ~F.array_contains(found, F.lower(name)))
+    missing = F.array_except(F.lit(list(_HEADER_OF_KEY)), folded_headers(headers))
+    return F.transform(missing, lambda key: mapped(key, _HEADER_OF_KEY))
 
 
 def complete_sheets(sheets: DataFrame) -> DataFrame:
@@ -79,17 +81,14 @@ def column_diff(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     counts = [(F.lit(header.lower()), F.count(cell)) for cell, header in HEADER_OF_CELL.items()]
     filled = rows.groupBy("sheet_id").agg(F.create_map(*sum(counts, ())).alias("filled"))
 
-    found = F.array_compact("headers")
-    required = F.lit(REQUIRED_HEADERS)
-    keys = F.array_union(folded_headers(required), folded_headers(found))
-
-    def spelling(names: Column) -> Column:
-        return F.get(F.filter(names, lambda name: fold(name) == F.col("column_key")), 0)
-
+    found = sheets.select("sheet_id", "headers", folded_headers().alias("found_keys"))
+    keys = F.array_union(F.lit(list(_HEADER_OF_KEY)), F.array_compact("found_keys"))
+    place = F.expr("int(array_position(found_keys, column_key)) - 1")
     columns = (
-        lookup(sheets.select("sheet_id", "headers"), filled, ["sheet_id"])
+        lookup(found, filled, ["sheet_id"])
         .withColumn("column_key", F.explode(keys))
-        .withColumns({"required_name": spelling(required), "found_name": spelling(found)})
+        .withColumn("required_name", mapped("column_key", _HEADER_OF_KEY))
+        .withColumn("found_name", F.get("headers", place))
     )
     status = (
         F.when(F.isnull("required_name"), "extra")
@@ -200,9 +199,7 @@ def sheet_summary(sheets: DataFrame, checked_rows: DataFrame) -> DataFrame:
         F.count_if(error_count > 0).alias("failed_rows"),
         F.least(*ranking)["error"].alias("top_error"),
     )
-    extra = F.array_except(
-        folded_headers(F.array_compact("headers")), folded_headers(F.lit(REQUIRED_HEADERS))
-    )
+    extra = F.array_except(F.array_compact(folded_headers()), F.lit(list(_HEADER_OF_KEY)))
     columns = sheets.select(
         "sheet_id",
         F.size(missing_headers()).cast("bigint").alias("missing_columns"),

@@ -18,7 +18,7 @@ from planledger.operators.changes import (
     details_of,
     invert,
 )
-from planledger.operators.inheritance import with_current_value
+from planledger.operators.inheritance import compare_with_current
 from planledger.operators.keyed import lookup, only
 from planledger.operators.live import live_amounts, live_settings, with_live_tier, with_own_value
 from planledger.operators.ordered import number_rows
@@ -34,7 +34,7 @@ def current_settings(spark: SparkSession, data_dir: str, changed_only: bool = Fa
     """For every change, today's effective value, the level supplying it, and whether they differ."""
     tables = open_tables(spark, data_dir)
     changes = changes_of(tables.builds, tables).select("detail_id", "build_id", *TARGET, "new_value")
-    return with_current_value(changes, tables, changed_only).drop("new_value")
+    return compare_with_current(changes, tables, changed_only).drop("new_value")
 
 
 def build_summary_counts(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.functions.changes import is_pending
-from planledger.functions.text import differ, mapped
-from planledger.model import DEFAULT_RUN, LEVEL_NAMES, SHEET_IMPORT_TYPE, TARGET, Run
+from planledger.functions.text import differ
+from planledger.model import DEFAULT_RUN, SHEET_IMPORT_TYPE, TARGET, Run
 from planledger.operators.changes import pending_changes
-from planledger.operators.inheritance import with_current_value
+from planledger.operators.inheritance import compare_with_current, own_current_value
 from planledger.operators.keyed import with_counts
 from planledger.operators.registry import builds_from
 from planledger.operators.requests import sheet_requests
@@ -111,14 +111,12 @@ def exact_vs_inherited_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     ``old_value_differs`` counts the targets where the two builds would roll back differently.
     """
     tables = open_tables(spark, data_dir)
-    requests = sheet_requests(tables, [has_known_modify_type().alias("modify_ok")])
+    requests = sheet_requests(tables).withColumn("modify_ok", has_known_modify_type())
     # One lookup serves both ways, since its source tells whether the value is the target's own.
-    source = F.col("source")
-    is_own = source.isin(mapped("entity_type", LEVEL_NAMES), "amount")
-    own = F.when(is_own, F.col("current_value"))
-    effective = F.when(source != "no_amount", F.col("current_value"))
+    own = own_current_value()
+    effective = F.when(F.col("source") != "no_amount", F.col("current_value"))
     targets = (
-        with_current_value(requests, tables)
+        compare_with_current(requests, tables)
         .withColumn("exact", F.col("modify_ok") & differ("new_value", own))
         .where("exact OR would_change")
         .groupBy("sheet_id", *TARGET)

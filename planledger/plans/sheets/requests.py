@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.functions.numbers import procedure_id
-from planledger.model import ENTITY
+from planledger.model import ENTITY, TARGET
 from planledger.operators.catalog import procedure_catalog
 from planledger.operators.keyed import lookup
-from planledger.operators.requests import rejected_rows, resolved_rows, sheet_requests
+from planledger.operators.requests import per_setting, rejected_rows, resolved_rows, sheet_requests
 from planledger.sources.store import open_tables, publish_table
 
 
@@ -29,7 +29,8 @@ def import_resolve_rows(
 
 def requested_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per setting that a sheet row asks for, the derived and defaulted ones included."""
-    return sheet_requests(open_tables(spark, data_dir))
+    requests = per_setting(sheet_requests(open_tables(spark, data_dir)))
+    return requests.select("row_id", "sheet_id", *TARGET, "new_value")
 
 
 def procedure_code_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from planledger.operators.live import live_amounts
 from planledger.operators.ordered import in_order, lower_median, previous_row
 from planledger.operators.requests import (
     client_names,
+    per_setting,
     requested_values,
     resolved_rows,
     sheet_requests,
@@ -136,7 +137,7 @@ def requested_amount_outliers(
     tables = open_tables(spark, data_dir)
     key = ["procedure_id", "setting_name"]
     usual = lower_median(live_amounts(tables).where("amount > 0"), key, "amount")
-    requests = sheet_requests(tables).where(is_tier())
+    requests = per_setting(sheet_requests(tables)).where(is_tier())
     amount, median = F.col("new_value").try_cast(MONEY), F.col("median")
     return (
         lookup(requests, usual.where(F.col("size") >= min_peers), key, "inner")

@@ -1,8 +1,10 @@
 """The jobs' results stated in SQL, in DuckDB's dialect, as a check that shares no code with them.
 
 A file may start with a line such as ``-- uses: live_values, changes`` to select from other files.
+``${name}`` stands for a whole statement, so that it can run over tables that the file redefines.
 """
 
+import re
 from pathlib import Path
 
 _USES = "-- uses:"
@@ -23,7 +25,7 @@ def statement(name: str) -> str:
         if text.startswith(_USES):
             for used in text.splitlines()[0].removeprefix(_USES).split(","):
                 include(used.strip())
-        parts.setdefault(part, text)
+        parts.setdefault(part, re.sub(r"\$\{(\w+)}", lambda found: statement(found[1]), text))
 
     include(name)
     subqueries = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from planledger.model import TARGET
+from planledger.operators.requests import per_setting
 from planledger.sources.store import Snapshot, Store
 from planledger.sources.tables import Tables, read_folder, read_stream
 from planledger.streaming.deploys import deploy_changes
@@ -29,9 +30,8 @@ def stream_requested_state(
 ) -> DataFrame:
     """Follow arriving sheet rows, and return the value last asked for on each target."""
     result = _catch_up(spark, data_dir, store_dir, "import_rows", track_requests)
-    return result.read("requested_state").select(
-        *TARGET, "latest.new_value", "latest.row_id", "latest.sent_at", "requests"
-    )
+    state = per_setting(result.read("requested_state").select("*", "latest.*"))
+    return state.select(*TARGET, "new_value", "row_id", "sent_at", "requests")
 
 
 def stream_deploy_changes(

@@ -11,7 +11,6 @@ from planledger.model import HEADER_OF_CELL
 ROWS_PER_FILE = 1_000_000
 
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_FINDING = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
 
 
 def _reading() -> dict:
@@ -20,8 +19,8 @@ def _reading() -> dict:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file``, ``size`` and ``modified_at`` of the CSV files in and below a folder."""
-    listing = spark.read.format("binaryFile").options(**_FINDING).load(folder)
+    """``file``, ``size`` and ``modified_at`` of the files in and below a folder."""
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     return listing.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("length").alias("size"),
@@ -54,13 +53,13 @@ def read_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
     """The records after the header of every file: ``file``, and the first ``width`` ``cells``."""
     names = [f"cell_{position}" for position in range(width)]
     schema = ", ".join(f"{name} string" for name in names)
-    records = spark.read.options(**_reading(), **_FINDING).csv(folder, schema, header=True)
+    records = spark.read.csv(folder, schema, header=True, recursiveFileLookup=True, **_reading())
     return records.select(F.col("_metadata.file_path").alias("file"), F.array(names).alias("cells"))
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """One spreadsheet with its own headers as column names and every cell as text."""
-    return spark.read.options(**_reading()).csv(path, header=True)
+    return spark.read.csv(path, header=True, **_reading())
 
 
 def write_sheet(rows: DataFrame, path: str) -> None:

@@ -31,9 +31,9 @@ def deploy_changes(
     def write_batch(batch: DataFrame, draft: Draft) -> None:
         arrived = tables.replacing(build_details=batch)
         effects = net_effects(to_steps(pending_changes(arrived), tables), TARGET)
-        combine = dict.fromkeys(["start_value", "deciding", "last"], F.max)
+        maxima = {name: F.max(name) for name in ("start_value", "deciding", "last")}
         state = (
-            accumulate(effects, draft, "own_values", TARGET, combine)
+            accumulate(effects, draft, "own_values", TARGET, maxima)
             .withColumn("value", value_after("start_value"))
             .withColumn("last_build_id", F.when(F.isnotnull("value"), F.col("last.build_id")))
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from planledger.functions.times import hour_start
-from planledger.model import TARGET
+from planledger.model import ENTITY
 from planledger.operators.requests import rejected_rows, sheet_requests
 from planledger.operators.validation import filled_rows, with_error_types
 from planledger.sources.store import Append, Draft, Merge, Store
@@ -18,21 +18,24 @@ def validate_rows(
 ) -> StreamingQuery:
     """Route arriving rows to ``passed_rows`` or ``failed_rows``, and keep ``hourly_quality``."""
     errors = F.size("error_types")
+    is_empty = F.isnull("modify_type")
     counts = {
-        "total_rows": F.count("*"),
-        "empty_rows": F.count_if(F.isnull("modify_type")),
-        "failed_rows": F.count_if(errors > 0),
-        "passed_rows": F.count_if(F.isnotnull("modify_type") & (errors == 0)),
-        "errors": F.sum(errors),
+        "total_rows": F.lit(1),
+        "empty_rows": is_empty,
+        "failed_rows": errors > 0,
+        "passed_rows": ~is_empty & (errors == 0),
+        "errors": errors,
     }
+    sums = {name: F.sum(name) for name in counts}
+    key = ["hour_start"]
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
         checked = with_error_types(batch, tables).persist()
-        hours = checked.groupBy(hour_start("sent_at").alias("hour_start")).agg(
-            *(count.alias(name) for name, count in counts.items())
+        tallies = checked.select(
+            hour_start("sent_at").alias("hour_start"),
+            *(count.cast("bigint").alias(name) for name, count in counts.items()),
         )
-        key = ["hour_start"]
-        totals = accumulate(hours, draft, "hourly_quality", key, dict.fromkeys(counts, F.sum))
+        totals = accumulate(tallies, draft, "hourly_quality", key, sums)
         try:
             draft.write(
                 Append("passed_rows", filled_rows(checked).where(errors == 0).drop("error_types")),
@@ -48,23 +51,24 @@ def validate_rows(
 def track_requests(
     rows: DataFrame, tables: Tables, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep in ``requested_state`` each target's ``latest`` request and its number of ``requests``.
+    """Keep in ``requested_state`` each entity's ``latest`` row and its number of ``requests``.
 
-    The latest is the one sent last, not the one that arrives last. Unusable rows go to
-    ``rejected_requests``.
+    The latest is the one sent last, not the one that arrives last. Since a row sets all settings
+    of its entity, one row of state serves them all. Unusable rows go to ``rejected_requests``.
     """
+    combined = {
+        "latest": F.max_by("latest", F.struct("latest.sent_at", "latest.row_id")),
+        "requests": F.sum("requests"),
+    }
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
         arrived = tables.replacing(import_rows=batch)
-        requests = sheet_requests(arrived, ["sent_at"])
-        targets = requests.groupBy(*TARGET).agg(
-            F.max(F.struct("sent_at", "row_id", "new_value")).alias("latest"),
-            F.count("*").alias("requests"),
+        requests = sheet_requests(arrived).selectExpr(
+            *ENTITY, "struct(sent_at, row_id, new_values) AS latest", "1L AS requests"
         )
-        combine = {"latest": F.max, "requests": F.sum}
-        state = accumulate(targets, draft, "requested_state", TARGET, combine)
+        state = accumulate(requests, draft, "requested_state", ENTITY, combined)
         draft.write(
-            Merge("requested_state", state, TARGET),
+            Merge("requested_state", state, ENTITY),
             Append("rejected_requests", rejected_rows(arrived)),
         )
 

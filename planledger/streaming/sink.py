@@ -40,15 +40,10 @@ def start_stream(
 
 
 def accumulate(
-    partial: DataFrame,
-    draft: Draft,
-    table: str,
-    key: Sequence[str],
-    combine: dict[str, Callable[[str], Column]],
+    rows: DataFrame, draft: Draft, table: str, key: Sequence[str], aggregates: dict[str, Column]
 ) -> DataFrame:
-    """Combine a batch's aggregates, one row per key, with those stored for the same keys."""
-    if table not in draft:
-        return partial
-    stored = lookup(draft.read(table), partial.select(*key), key, "left_semi")
-    both = stored.unionByName(partial, allowMissingColumns=True)
-    return both.groupBy(*key).agg(*(merge(name).alias(name) for name, merge in combine.items()))
+    """The new state of a batch's keys: its rows aggregated together with the stored ones."""
+    if table in draft:
+        stored = lookup(draft.read(table), rows.select(*key).distinct(), key, "left_semi")
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    return rows.groupBy(*key).agg(*(column.alias(name) for name, column in aggregates.items()))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from planledger.model import SHEET_IMPORT_TYPE, TARGET, Run
 from planledger.operators.change_sets import exact_changes, inherited_changes
-from planledger.operators.keyed import lookup, only, with_new_ids
+from planledger.operators.keyed import new_id, only, with_counts
 from planledger.operators.registry import builds_from, new_builds
-from planledger.operators.requests import rejected_rows, sheet_requests, typed_entity_name
+from planledger.operators.requests import as_requests, rejected_rows, sheet_requests
 from planledger.operators.validation import complete_sheets, has_known_modify_type
 from planledger.sources.store import Append, Draft, Merge, Snapshot, Store
 from planledger.sources.tables import Tables, columns_of
@@ -49,7 +49,7 @@ def build_from_values(
     """
     draft = store.begin()
     builds = register(draft, headers.withColumn("added_by", F.lit(run.user)), origin, run)
-    wanted = wanted.select("origin_id", *TARGET, "new_value", "position")
+    wanted = as_requests(wanted.select("origin_id", *TARGET, "new_value", "position"))
     wanted = wanted.join(builds.select("origin_id", "build_id"), "origin_id")
     store_changes(draft, builds, inherited_changes(wanted, draft.tables))
     return draft.publish()
@@ -72,7 +72,7 @@ def propose_build(store: Store, run: Run, build_name: str, wanted: DataFrame) ->
     build = builds.first()
     if build is None:
         return store.snapshot()
-    wanted = wanted.select(*TARGET, "new_value").withColumns(
+    wanted = as_requests(wanted.select(*TARGET, "new_value")).withColumns(
         {"build_id": F.lit(build.build_id).cast("bigint"), "position": F.lit(0), "entity_name": nothing}
     )
     store_changes(draft, builds, exact_changes(wanted, draft.tables))
@@ -114,25 +114,24 @@ def with_rows_of(builds: DataFrame, tables: Tables) -> Tables:
 
 def wanted_by_rows(tables: Tables) -> DataFrame:
     """The values that the rows of :func:`with_rows_of` want, positioned as the rows are."""
-    requests = sheet_requests(tables, ["build_id", "modify_type", typed_entity_name()])
-    return requests.withColumnRenamed("row_id", "position")
+    return sheet_requests(tables).withColumnRenamed("row_id", "position")
 
 
 def store_changes(draft: Draft, builds: DataFrame, changes: DataFrame, *alongside: Append) -> None:
     """Append the changes of new builds as details, and a line per build to ``build_log``."""
-    stored_ids = [draft.read(name) for name in ("build_details", "quarantine") if name in draft]
-    taken = stored_ids[0].select("detail_id").union(stored_ids[-1].select("detail_id"))
+    taken = draft.read("build_details").select("detail_id")
+    if "quarantine" in draft:
+        taken = taken.union(draft.read("quarantine").select("detail_id"))
     setting_ids = draft.read("setting_definitions").select("setting_name", "setting_id")
     details = changes.join(setting_ids, "setting_name", "left").withColumnsRenamed(
         {"new_value": "value_new", "old_value": "value_old"}
     )
-    order = ["build_id", "position", *TARGET, "value_new"]
-    details = with_new_ids(details, "detail_id", taken, order).drop("position")
+    details = details.orderBy("build_id", "position", *TARGET, "value_new")
+    details = details.withColumn("detail_id", new_id(taken)).drop("position")
     details, *_ = draft.write(Append("build_details", details), *alongside)
 
-    counts = details.groupBy("build_id").agg(F.count("*").alias("changes"))
     report = builds.select("build_id", "build_name", "origin", "origin_id")
-    report = lookup(report, counts, ["build_id"]).fillna(0, ["changes"])
+    report = with_counts(report, details, ["build_id"], changes=F.lit(True))
     draft.write(Append("build_log", report.withColumn("version", F.lit(draft.version))))
 
 

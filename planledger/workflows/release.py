@@ -2,13 +2,12 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planledger.functions.text import differ, fold
+from planledger.functions.text import fold
 from planledger.model import TARGET, Run
-from planledger.operators.change_sets import chained_changes, final_requests
-from planledger.operators.keyed import keep_last, only
+from planledger.operators.change_sets import chained_changes, final_requests, net_changes
+from planledger.operators.keyed import only
 from planledger.operators.registry import builds_from
 from planledger.operators.requests import rejected_rows
 from planledger.operators.validation import error_report
@@ -42,23 +41,15 @@ def release(store: Store, run: Run, sheet_ids: Collection[int] | None = None) ->
     clean = backlog.join(errors.select("sheet_id").distinct(), "sheet_id", "left_anti")
     builds = register_sheets(draft, clean, run, import_type=None)
     tables = with_rows_of(builds, tables)
-    requests = materialize(final_requests(wanted_by_rows(tables).drop("modify_type"), tables))
-    store_changes(
-        draft,
-        builds,
-        chained_changes(requests),
-        Append("rejected_rows", rejected_rows(tables)),
-        Append("release_log", _net_changes(requests).withColumn("version", F.lit(draft.version))),
-    )
-    carry_out(draft, builds.withColumn("action", F.lit("deployed")), run)
-    return draft.publish()
-
-
-def _net_changes(requests: DataFrame) -> DataFrame:
-    values = requests.select(
+    requests = materialize(final_requests(wanted_by_rows(tables), tables))
+    log_rows = net_changes(requests).select(
         *TARGET,
-        fold("live_value").alias("value_before"),
+        fold("old_value").alias("value_before"),
         fold("new_value").alias("value_after"),
         "sheet_id",
+        F.lit(draft.version).alias("version"),
     )
-    return keep_last(values, TARGET, "sheet_id").where(differ("value_before", "value_after"))
+    reports = Append("rejected_rows", rejected_rows(tables)), Append("release_log", log_rows)
+    store_changes(draft, builds, chained_changes(requests), *reports)
+    carry_out(draft, builds.withColumn("action", F.lit("deployed")), run)
+    return draft.publish()
