@@ -19,7 +19,7 @@ from planledger.model import (
     TIER_SETTINGS,
 )
 from planledger.operators.entities import active_entities
-from planledger.operators.inheritance import inherit
+from planledger.operators.inheritance import chain_owners, inherit
 from planledger.operators.keyed import lookup
 from planledger.operators.live import narrowed_to, setting_rows
 from planledger.sources.tables import Tables
@@ -86,8 +86,7 @@ def audit_report(tables: Tables, entities: DataFrame | None = None) -> DataFrame
     if entities is None:
         entities = active_entities(tables)
     else:
-        owners = entities.select(F.explode(F.array("entity_id", "client_id")).alias("entity_id"))
-        tables = narrowed_to(tables, owners)
+        tables = narrowed_to(tables, chain_owners(entities))
 
     amounts = stored_tier_amounts(tables).select(
         F.col("plan_id").alias("entity_id"), "procedure_id", F.struct(*TIER_SETTINGS).alias("tiers")

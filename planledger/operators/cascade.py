@@ -41,9 +41,10 @@ def unwind(tables: Tables) -> DataFrame:
     hopeless = visits.where(F.col("is_first") & _drifts("live_value")).select("build_id")
     contested = visits.where("is_contested")
     refused = hopeless
-    for _ in range(contested.select("block").distinct().count()):
+    blocks = contested.select("block").distinct().count()
+    for passes in range(1, blocks + 1):
         assumed, refused = refused, materialize(_take_turns(contested, hopeless, refused))
-        if assumed.subtract(refused).union(refused.subtract(assumed)).isEmpty():
+        if passes < blocks and assumed.subtract(refused).union(refused.subtract(assumed)).isEmpty():
             break
 
     found = _with_value_found(contested, refused).select("build_id", *TARGET, "is_contested", "found")

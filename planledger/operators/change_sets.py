@@ -14,7 +14,7 @@ from planledger.functions.text import differ
 from planledger.model import ENTITY, TARGET
 from planledger.operators.inheritance import compare_with_current
 from planledger.operators.keyed import keep_last, lookup
-from planledger.operators.live import own_value_maps, with_live_tier_names
+from planledger.operators.live import live_tier_names, own_value_maps
 from planledger.operators.ordered import in_order, previous_row
 from planledger.operators.requests import per_setting
 from planledger.sources.tables import Tables
@@ -62,7 +62,7 @@ def final_requests(wanted: DataFrame, tables: Tables) -> DataFrame:
     applicable = F.map_filter(
         "new_values", lambda name, _: ~is_tier(name) | F.array_contains("live_tiers", name)
     )
-    rows = with_live_tier_names(last, tables).withColumn("new_values", applicable)
+    rows = lookup(last, live_tier_names(tables), ["entity_id"]).withColumn("new_values", applicable)
     return lookup(rows.drop("live_tiers"), own_value_maps(tables), ENTITY)
 
 

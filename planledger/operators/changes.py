@@ -17,7 +17,7 @@ from planledger.model import (
     TARGET,
     TREATMENT_LEVELS,
 )
-from planledger.operators.keyed import keep_last, with_counts
+from planledger.operators.keyed import keep_last, lookup, with_counts
 from planledger.operators.live import live_values, with_own_value
 from planledger.sources.tables import Tables, columns_of
 
@@ -31,13 +31,13 @@ def decode_details(tables: Tables) -> DataFrame:
     Both decode to nulls. The stored ``value_new`` and ``value_old`` stay beside the decoded values.
     """
     known = tables.builds.select("build_id", F.lit(True).alias("_known"))
-    details = tables.build_details.join(known, "build_id", "left")
+    details = lookup(tables.build_details, known, ["build_id"])
     return _decode(details, tables, F.isnotnull("_known")).drop("_known")
 
 
 def details_of(builds: DataFrame, tables: Tables, carry: Sequence[str] = ()) -> DataFrame:
     """The decoded details of some builds, usable or not, with the builds' columns ``carry``."""
-    details = tables.build_details.join(builds.select("build_id", *carry), "build_id")
+    details = lookup(tables.build_details, builds.select("build_id", *carry), ["build_id"], "inner")
     return _decode(details, tables, F.lit(True))
 
 

@@ -49,17 +49,21 @@ def applicable(targets: DataFrame, tables: Tables) -> DataFrame:
     return with_live_tier(targets, tables).where(~is_tier() | F.isnotnull("tier_id"))
 
 
-def net_effects(steps: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
-    """Reduce each key's steps to its ``deciding`` and its ``last`` one, and ``more`` aggregates."""
+def with_effect(steps: DataFrame) -> DataFrame:
+    """Add what each step would be as the ``deciding`` and as the ``last`` one of its target."""
     decides = ~is_tier() | (F.col("operation") != "update")
     deciding = F.struct("step", F.isnotnull("new_value").alias("leaves_value"))
-    return steps.groupBy(*key).agg(
-        F.max(F.when(decides, deciding)).alias("deciding"),
-        F.max(F.struct("step", "new_value", "build_id")).alias("last"),
-        *more,
+    return steps.withColumns(
+        {"deciding": F.when(decides, deciding), "last": F.struct("step", "new_value", "build_id")}
     )
 
 
+def net_effects(steps: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
+    """Reduce each key's steps to the ``deciding`` and the ``last`` one, and ``more`` aggregates."""
+    maxima = (F.max(name).alias(name) for name in ("deciding", "last"))
+    return with_effect(steps).groupBy(*key).agg(*maxima, *more)
+
+
 def value_after(start: Column | str) -> Column:
     """The own value that a net effect leaves of the value at its start."""
     has_value = F.coalesce("deciding.leaves_value", F.isnotnull(start))

@@ -8,7 +8,8 @@ Edges have the columns ``source`` and ``dest``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planledger.operators.keyed import lookup
+from planledger.operators.keyed import lookup, tiled_join
+from planledger.operators.ordered import in_order, next_row
 from planledger.sources.scratch import materialize
 
 # Each pass over a forest follows this many pointers, which quadruples their length.
@@ -55,27 +56,32 @@ def longest_paths(edges: DataFrame) -> DataFrame:
             return lengths
 
 
-def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Extend pairs of ``origin`` and ``node`` by all nodes that edges lead on to.
+def reachable(queues: DataFrame, origins: DataFrame) -> DataFrame:
+    """Pairs of an ``origin`` and each ``node`` that it leads to, ``directly`` or through others.
 
-    ``is_start`` tells the given pairs from those found. The shortcuts follow each node's least
-    successor, so they save most when ids rise along the paths.
+    The graph is given as distinct rows of ``queue`` and ``node``, where every node of a queue
+    leads to all greater ones in it. Those edges are never listed: an origin enters a queue at one
+    place and takes all that follows at once. ``origins`` is a single column of nodes.
     """
-    edges = materialize(edges.select(F.col("source").alias("node"), "dest").distinct())
-    shortcuts = edges.groupBy("node").agg(F.min("dest").alias("dest"))
-    found = materialize(starts.select("origin", "node", F.lit(0).alias("found_in")).distinct())
-    passes = 0
-    while not (frontier := found.where(F.col("found_in") == passes)).isEmpty():
-        passes += 1
-        onward = shortcuts.toDF("dest", "beyond")
-        shortcuts = shortcuts.join(onward, "dest").select("node", F.col("beyond").alias("dest"))
-        shortcuts = materialize(shortcuts)
-        arrivals = frontier.join(edges, "node").unionByName(found.join(shortcuts, "node"))
-        arrivals = arrivals.select("origin", "dest", F.lit(passes))
-        found = materialize(
-            found.union(arrivals).groupBy("origin", "node").agg(F.min("found_in").alias("found_in"))
-        )
-    return found.select("origin", "node", (F.col("found_in") == 0).alias("is_start"))
+    following = in_order(queues, ["queue"], ["node"], after=next_row("node"))
+    shortcuts = following.groupBy("node").agg(F.min("after.node").alias("dest")).dropna()
+
+    def behind(frontier: DataFrame) -> DataFrame:
+        entries = lookup(frontier, queues, ["node"], "inner").groupBy("origin", "queue")
+        pairs = tiled_join(queues, entries.agg(F.min("node").alias("entry")), ["queue"])
+        return pairs.where("node > entry").select("origin", "node")
+
+    starts = origins.toDF("node").withColumn("origin", F.col("node"))
+    frontier = materialize(behind(starts).distinct())
+    found = frontier.withColumn("directly", F.lit(True))
+    while not frontier.isEmpty():
+        doubled = lookup(shortcuts, shortcuts.toDF("dest", "beyond"), ["dest"], "inner")
+        shortcuts = materialize(doubled.selectExpr("node", "beyond AS dest"))
+        leaps = lookup(found, shortcuts, ["node"], "inner").select("origin", "dest")
+        arrivals = behind(frontier).union(leaps).distinct()
+        frontier = materialize(arrivals.join(found, ["origin", "node"], "left_anti"))
+        found = found.unionByName(frontier.withColumn("directly", F.lit(False)))
+    return found
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

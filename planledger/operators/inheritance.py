@@ -18,7 +18,7 @@ from planledger.model import (
     TREATMENT_LEVELS,
 )
 from planledger.operators.keyed import lookup
-from planledger.operators.live import own_value_maps, with_live_tier_names
+from planledger.operators.live import live_tier_names, own_value_maps
 from planledger.operators.requests import per_setting
 from planledger.sources.tables import Tables
 
@@ -33,9 +33,12 @@ HEIRS = {
 
 def with_client(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add each entity's ``client_id``: the client itself or the plan's, null for unknown plans."""
-    plans = tables.benefit_plans.select(F.col("plan_id").alias("entity_id"), "client_id")
-    client = F.when(on_level(*CLIENT_LEVELS), F.col("entity_id")).otherwise(F.col("client_id"))
-    return lookup(rows, plans, ["entity_id"]).withColumn("client_id", client)
+    return _with_plan(rows, _plan_clients(tables))
+
+
+def chain_owners(entities: DataFrame) -> DataFrame:
+    """As ``entity_id``, the plans and clients whose stored values can reach some entities."""
+    return entities.select(F.explode(F.array("entity_id", "client_id")).alias("entity_id"))
 
 
 def inherit(
@@ -84,17 +87,25 @@ def compare_with_current(wanted: DataFrame, tables: Tables, changed_only: bool =
     as any set of changes does. Tier amounts never inherit: without one the current value is the
     no-value marker, or null if the plan lacks the tier altogether.
     """
-    entities = with_live_tier_names(with_client(wanted, tables), tables)
+    plans = _plan_clients(tables).join(live_tier_names(tables), "entity_id", "full")
+    entities = _with_plan(wanted, plans)
     rows = _with_suppliers(entities, own_value_maps(tables), ["own_values"])
     if "new_values" in wanted.columns:
         wanted, rows = per_setting(wanted), per_setting(rows)
-    value, source = map(F.expr, _strongest("own_values[setting_name]", rows))
+    value, source = _strongest("own_values[setting_name]", rows)
+    rows = rows.selectExpr(
+        *wanted.columns,
+        f"{value} AS value",
+        f"{source} AS source",
+        "array_contains(live_tiers, setting_name) AS has_tier",
+    )
 
-    has_tier = F.expr("array_contains(live_tiers, setting_name)")
-    current = F.coalesce(value, F.when(~is_tier(), F.col("default_value")).when(has_tier, NO_VALUE))
+    has_tier = F.col("has_tier")
+    fallback = F.when(~is_tier(), F.col("default_value")).when(has_tier, NO_VALUE)
+    current = F.coalesce("value", fallback)
     source = (
-        F.when(~is_tier(), F.coalesce(source, F.lit("default")))
-        .when(value.isNotNull(), "amount")
+        F.when(~is_tier(), F.coalesce("source", F.lit("default")))
+        .when(F.isnotnull("value"), "amount")
         .when(has_tier, "no_amount")
         .otherwise("no_tier")
     )
@@ -113,6 +124,15 @@ def own_current_value() -> Column:
     return F.when(is_own, F.col("current_value"))
 
 
+def _plan_clients(tables: Tables) -> DataFrame:
+    return tables.benefit_plans.select(F.col("plan_id").alias("entity_id"), "client_id")
+
+
+def _with_plan(rows: DataFrame, plans: DataFrame) -> DataFrame:
+    client = F.when(on_level(*CLIENT_LEVELS), F.col("entity_id")).otherwise(F.col("client_id"))
+    return lookup(rows, plans, ["entity_id"]).withColumn("client_id", client)
+
+
 def _defaults(tables: Tables) -> DataFrame:
     return tables.setting_definitions.select("setting_name", "default_value")
 

@@ -18,7 +18,8 @@ def lookup(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "le
 
     Targets need the null-safe comparison, since two of the levels have no procedure. It also
     gives each side a shuffle of its own. Adaptive execution splits a hot key only then, and not
-    when ``other`` is an aggregate that is already partitioned by the key.
+    where a join shares its partitioning with an aggregate before or after it. For the same reason,
+    combine two tables with the same key first instead of looking them up one after the other.
     """
     renamed = {column: f"_other_{column}" for column in key}
     condition = F.expr(" AND ".join(f"{left} <=> {right}" for left, right in renamed.items()))

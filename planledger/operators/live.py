@@ -19,6 +19,7 @@ from planledger.model import (
 )
 from planledger.operators.catalog import configuration_settings
 from planledger.operators.keyed import keep_last, lookup
+from planledger.sources.scratch import materialize
 from planledger.sources.tables import Tables
 
 
@@ -111,20 +112,26 @@ def with_live_tier(rows: DataFrame, tables: Tables) -> DataFrame:
     return lookup(rows, live_tiers(tables), ["entity_id", "setting_name"])
 
 
-def with_live_tier_names(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add ``live_tiers``, the up to three tier settings that the plan ``entity_id`` can hold."""
+def live_tier_names(tables: Tables) -> DataFrame:
+    """Per plan (``entity_id``), the up to three tier settings it can hold, as ``live_tiers``."""
     names = F.collect_set("setting_name").alias("live_tiers")
-    return lookup(rows, active_tiers(tables).groupBy("entity_id").agg(names), ["entity_id"])
+    return active_tiers(tables).groupBy("entity_id").agg(names)
 
 
 def narrowed_to(tables: Tables, owners: DataFrame) -> Tables:
     """The tables with only the live rows of the clients and plans in ``owners.entity_id``.
 
-    Work on a few entities then filters the large tables as they are read and shuffles the rest.
+    ``owners`` should be a written table. If it is small, Spark then knows so beforehand, and
+    filters the settings and amounts as it reads them instead of shuffling them.
     """
     ids = owners.select("entity_id").distinct()
-    plan_ids = ids.withColumnRenamed("entity_id", "plan_id")
-    return tables.replacing(
-        setting_values=lookup(tables.setting_values, ids, ["entity_id"], "left_semi"),
-        incentive_tiers=lookup(tables.incentive_tiers, plan_ids, ["plan_id"], "left_semi"),
-    )
+
+    def load(name: str) -> DataFrame:
+        rows = getattr(tables, name)
+        if name == "setting_values":
+            return lookup(rows, ids, ["entity_id"], "left_semi")
+        if name == "incentive_tiers":
+            return materialize(lookup(rows, ids.toDF("plan_id"), ["plan_id"], "left_semi"))
+        return rows
+
+    return Tables(load)

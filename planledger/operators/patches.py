@@ -3,7 +3,7 @@
 Each written row notes in ``last_build_id`` which build gave it its value.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.changes import is_tier
@@ -12,7 +12,8 @@ from planledger.functions.text import extend_trail
 from planledger.functions.times import timestamp
 from planledger.model import TARGET, Run
 from planledger.operators.catalog import with_storable_code
-from planledger.operators.keyed import apply_patch, lookup, new_id
+from planledger.operators.effects import to_steps
+from planledger.operators.keyed import lookup, new_id
 from planledger.operators.live import is_payable, narrowed_to, setting_rows
 from planledger.sources.scratch import materialize
 from planledger.sources.tables import Tables
@@ -21,6 +22,12 @@ from planledger.sources.tables import Tables
 _SLOT = ["tier_id", "procedure_id"]
 
 
+def write_steps(changes: DataFrame, tables: Tables, undo: Column | None = None) -> DataFrame:
+    """The steps for changes that carry their ``ticket``, written once for both patches to read."""
+    needed = ["step", *TARGET, "setting_id", "tier_id", "operation", "new_value"]
+    return materialize(to_steps(changes, tables, undo).select(*needed, "build_id", "ticket"))
+
+
 def settings_patch(steps: DataFrame, tables: Tables, run: Run) -> DataFrame:
     """One ``setting_values`` row per changed target: its newest row updated, or a new one."""
     write = F.struct("step", "setting_id", "new_value", "ticket", "build_id")
@@ -87,23 +94,13 @@ def amounts_patch(steps: DataFrame, tables: Tables, run: Run) -> DataFrame:
     }
     stamped = {name: F.when(updated, new).otherwise(F.col(name)) for name, new in stamps.items()}
     return (
-        lookup(rows, slots, _SLOT, "inner")
+        lookup(rows, materialize(slots), _SLOT, "inner")
         .where(~was_stored | removed | updated)
         .withColumns({**stamped, "removed": removed})
         .drop("step", "cleared", "last_update", "tickets")
     )
 
 
-def tables_after(steps: DataFrame, tables: Tables, run: Run) -> Tables:
-    """The live tables as the steps would leave them. Nothing is published."""
-    settings = materialize(settings_patch(steps, tables, run))
-    amounts = materialize(amounts_patch(steps, tables, run))
-    return tables.replacing(
-        setting_values=apply_patch(tables.setting_values, settings, ["value_id"]),
-        incentive_amounts=apply_patch(tables.incentive_amounts, amounts, ["amount_id"]),
-    )
-
-
 def _since_last_delete(tier_steps: DataFrame) -> DataFrame:
     deletes = tier_steps.where("operation = 'delete'")
     last_deletes = deletes.groupBy(*_SLOT).agg(F.max("step").alias("last_delete"))

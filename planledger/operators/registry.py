@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from planledger.functions.changes import is_pending
 from planledger.functions.times import timestamp
-from planledger.model import Run
+from planledger.model import TARGET, Run
 from planledger.operators.changes import changes_of, check_drift
 from planledger.operators.keyed import greatest_id, only
 from planledger.operators.live import narrowed_to
 from planledger.operators.ordered import number_rows
+from planledger.sources.scratch import materialize
 from planledger.sources.tables import Tables
 
 
@@ -83,7 +84,7 @@ def decide_actions(
     if guard is Guard.NONE:
         rollbacks = to_undo.withColumn("action", F.lit("rolled_back"))
     else:
-        changes = changes_of(to_undo, tables)
+        changes = materialize(changes_of(to_undo, tables).select("build_id", *TARGET, "new_value"))
         judged = check_drift(to_undo, changes, narrowed_to(tables, changes))
         action = F.when(F.col(guard.value), "rolled_back").otherwise("refused")
         rollbacks = judged.select(*to_undo.columns, action.alias("action"))

@@ -20,20 +20,22 @@ _HASHES_PER_BAND = 5
 MIN_SIMILARITY = 0.8
 
 
-def names_within_two_edits(typed: DataFrame, known: DataFrame) -> DataFrame:
+def names_within_two_edits(
+    typed: DataFrame, known: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """Every pair of a ``typed_name`` and a ``known_name`` with an ``edit_distance`` up to two.
 
     A known name is filed under each way to blank out two of its parts. A typed name looks under
     the same ways, for each change of length that the two edits may have made. No pair is missed,
     and since three quarters of a name must agree, a common ending alone brings no candidate.
-    Pairs may repeat, and other columns of both sides are kept.
+    Pairs agree on the ``scope`` columns and may repeat. Other columns of both sides are kept.
     """
     blanked = list(combinations(range(_NAME_PARTS), 2))
     filed = _with_signatures(known, "known_name", blanked, growths=[0])
     probes = _with_signatures(typed, "typed_name", blanked, growths=[-1, 0, 1])
     distance = F.levenshtein("typed_name", "known_name", MAX_EDITS)
     return (
-        probes.join(filed, "signature")
+        probes.join(filed, ["signature", *scope])
         .drop("signature")
         .withColumn("edit_distance", distance)
         .where("edit_distance >= 0")

@@ -138,11 +138,10 @@ def export_live_sheet(spark: SparkSession, data_dir: str, output_dir: str | None
     tables = open_tables(spark, data_dir)
     kind = F.col("incentive_type")
     plans = tables.benefit_plans.select(F.col("plan_id").alias("entity_id"), "plan_name")
-    named = (
-        lookup(audit_report(tables).where(kind != INCONSISTENT), procedure_catalog(tables), ["procedure_id"])
-        .join(tables.client_accounts.select("client_id", "client_name"), "client_id")
-        .join(plans, "entity_id", "left")
-    )
+    named = audit_report(tables).where(kind != INCONSISTENT)
+    named = lookup(named, plans, ["entity_id"])
+    named = lookup(named, tables.client_accounts.select("client_id", "client_name"), ["client_id"])
+    named = lookup(named, procedure_catalog(tables), ["procedure_id"])
     rows = named.select(
         *ENTITY,
         mapped("entity_type", SHEET_LEVEL_NAMES).alias("hierarchy"),

@@ -1,4 +1,4 @@
-"""Rows that point nowhere, and keys that are stored twice."""
+"""Stored rows that point nowhere, repeat a key, are malformed or escape the audit."""
 
 from functools import reduce
 
@@ -6,13 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.functions.aggregates import not_all_equal
-from planledger.functions.changes import on_level
-from planledger.functions.numbers import procedure_id
-from planledger.functions.text import fold
-from planledger.model import CLIENT_LEVELS, PLAN, PLAN_LEVELS, TARGET, TREATMENT_LEVELS
+from planledger.functions.changes import is_tier, on_level
+from planledger.functions.numbers import is_below_zero, procedure_id, whole_number
+from planledger.functions.text import fold, matches
+from planledger.model import (
+    CLIENT_LEVELS,
+    DYNAMIC_PARAMETERS,
+    ENTITY,
+    PLAN,
+    PLAN_LEVELS,
+    TARGET,
+    TREATMENT_LEVELS,
+)
 from planledger.operators.catalog import procedure_catalog
-from planledger.operators.keyed import lookup
-from planledger.operators.live import active_tiers, amount_rows, setting_rows
+from planledger.operators.entities import active_entities, active_plans
+from planledger.operators.keyed import lookup, with_presence
+from planledger.operators.live import active_tiers, amount_rows, live_values, setting_rows
 from planledger.sources.store import open_tables
 
 # Each link between tables: its table and column, what it points to, and on which levels it must.
@@ -80,3 +89,46 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             repeated("amount", amount_rows(tables), "amount_id", F.min("amount") != F.max("amount"))
         )
     )
+
+
+def malformed_live_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Own values that no valid spreadsheet could have set, with the id of the row to correct.
+
+    The audit shows such a value only through its effect on every entity that inherits it.
+    """
+    setting, number = F.col("setting_name"), whole_number("value")
+    is_parameter = setting.isin(DYNAMIC_PARAMETERS)
+    bad_flag = (setting == "show_incentives") & ~matches("value", "true", "false")
+    bad_provider = (setting == "provider_type") & ~matches("value", "standard", "dynamic")
+    finding = (
+        F.when(bad_flag | bad_provider, "unknown_keyword")
+        .when(is_parameter & number.isNull(), "not_whole")
+        .when((is_parameter | is_tier()) & is_below_zero("value"), "negative")
+        .when((setting == "percentage_of_savings") & (number > 100), "above_100")
+    )
+    values = live_values(open_tables(spark, data_dir))
+    return values.withColumn("finding", finding).where("finding IS NOT NULL")
+
+
+def unaudited_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Own values of entities that the audit doesn't cover, and why it doesn't.
+
+    They pass no check today, yet apply as soon as their plan or treatment is switched on.
+    """
+    tables = open_tables(spark, data_dir)
+    owner = ["entity_id", "is_plan"]
+
+    def owners(plans: DataFrame, clients: DataFrame) -> DataFrame:
+        both = plans.selectExpr("plan_id", "true").union(clients.selectExpr("client_id", "false"))
+        return both.toDF(*owner)
+
+    known, active = owners(tables.benefit_plans, tables.client_accounts), active_plans(tables)
+    values = lookup(live_values(tables), active_entities(tables), ENTITY, "left_anti")
+    rows = values.withColumn("is_plan", on_level(*PLAN_LEVELS))
+    rows = lookup(rows, with_presence(known, owners(active, active), owner, "is_active"), owner)
+    reason = (
+        F.when(F.isnull("is_active"), "unknown_entity")
+        .when(~F.col("is_active"), "inactive")
+        .otherwise("not_covered")
+    )
+    return rows.select(*values.columns, reason.alias("reason"))

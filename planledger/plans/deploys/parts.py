@@ -1,65 +1,74 @@
-"""The three writes of a deploy, each alone on a new store, to see what it does to its table."""
+"""The three writes of a deploy, each on its own, for review or to hand to another system.
+
+Each job publishes the new version of its table as ``next_<table>``, which leaves the live one
+alone. It always starts from the live table, so running it again applies nothing twice.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planledger.functions.times import timestamp
 from planledger.model import DEFAULT_RUN, Run
 from planledger.operators.changes import pending_changes
-from planledger.operators.effects import to_steps
 from planledger.operators.keyed import greatest_id
-from planledger.operators.patches import amounts_patch, settings_patch
+from planledger.operators.patches import amounts_patch, settings_patch, write_steps
 from planledger.operators.registry import after_actions, decide_actions
 from planledger.sources.scratch import materialize
-from planledger.sources.store import Merge, open_store
+from planledger.sources.store import Merge, Store, open_tables
 from planledger.sources.tables import Tables, columns_of
 
 
-def upsert_setting_values(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def upsert_setting_values(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """The settings table after the pending builds, each row kept, updated or inserted."""
-    draft = open_store(spark, data_dir).begin()
-    before = draft.tables
-    patch = settings_patch(_pending_steps(before), before, run)
-    draft.write(Merge("setting_values", patch, ["value_id"]))
-
+    tables = open_tables(spark, data_dir)
+    patch = settings_patch(_pending_steps(tables), tables, run)
     key, *columns = columns_of("setting_values")
-    action = F.when(F.isnull("prior_id"), "inserted").when(F.isnull("last_build_id"), "kept")
+    is_written = F.isnotnull("last_build_id") & (F.col("date_modified") == timestamp(run.time))
+    action = F.when(F.isnull("prior_id"), "inserted").when(is_written, "updated").otherwise("kept")
     return (
-        draft.publish()
-        .read("setting_values")
-        .withColumn("prior_id", _prior_id(before.setting_values, key))
-        .select("prior_id", *columns, action.otherwise("updated").alias("action"))
+        _publish_next("setting_values", patch, data_dir, store_dir)
+        .withColumn("prior_id", _prior_id(tables.setting_values, key))
+        .select("prior_id", *columns, action.alias("action"))
     )
 
 
-def merge_incentive_amounts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def merge_incentive_amounts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """The amounts table after the pending builds, with audit stamps and extended ticket trails."""
-    draft = open_store(spark, data_dir).begin()
-    before = draft.tables
-    patch = amounts_patch(_pending_steps(before), before, run)
-    draft.write(Merge("incentive_amounts", patch, ["amount_id"]))
-
+    tables = open_tables(spark, data_dir)
+    patch = amounts_patch(_pending_steps(tables), tables, run)
     key, *columns = columns_of("incentive_amounts")
-    prior_id = _prior_id(before.incentive_amounts, key).alias("prior_id")
-    return draft.publish().read("incentive_amounts").select(prior_id, *columns)
+    merged = _publish_next("incentive_amounts", patch, data_dir, store_dir)
+    return merged.select(_prior_id(tables.incentive_amounts, key).alias("prior_id"), *columns)
 
 
-def registry_transitions(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def registry_transitions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """The registry after a run of guarded rollbacks and deploys, with each build's action."""
-    draft = open_store(spark, data_dir).begin()
-    actions = materialize(decide_actions(draft.tables))
-    moved = after_actions(actions.where("action <> 'refused'"), run)
-    draft.write(Merge("builds", moved.drop("action"), ["build_id"]))
+    actions = materialize(decide_actions(open_tables(spark, data_dir)))
+    patch = after_actions(actions.where("action <> 'refused'"), run).drop("action")
     return (
-        draft.publish()
-        .read("builds")
+        _publish_next("builds", patch, data_dir, store_dir)
         .join(actions.select("build_id", "action"), "build_id", "left")
         .fillna("none", ["action"])
         .select("build_id", "action", "is_deployed", "date_last_deployed", "date_last_rolled_back")
     )
 
 
+def _publish_next(table: str, patch: DataFrame, data_dir: str, store_dir: str | None) -> DataFrame:
+    name, key = f"next_{table}", next(iter(columns_of(table)))
+    draft = Store(patch.sparkSession, store_dir).begin()
+    draft.link(data_dir, {table: name})
+    draft.write(Merge(name, patch, [key]))
+    return draft.publish().read(name)
+
+
 def _pending_steps(tables: Tables) -> DataFrame:
-    return materialize(to_steps(pending_changes(tables, ["ticket"]), tables))
+    return write_steps(pending_changes(tables, ["ticket"]), tables)
 
 
 def _prior_id(before: DataFrame, key: str) -> Column:

@@ -8,8 +8,10 @@ from planledger.model import TARGET
 from planledger.operators.cascade import unwind
 from planledger.operators.changes import changes_of, check_drift
 from planledger.operators.graphs import reachable
-from planledger.operators.keyed import lookup, tiled_join
-from planledger.operators.ordered import in_order, last_before
+from planledger.operators.impact import type_changes
+from planledger.operators.keyed import keep_last, lookup
+from planledger.operators.patches import write_steps
+from planledger.operators.registry import Guard, decide_actions
 from planledger.sources.scratch import materialize
 from planledger.sources.store import open_tables
 
@@ -21,6 +23,20 @@ def drift_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_drift(deployed, changes_of(deployed, tables), tables)
 
 
+def rollback_impact_preview(
+    spark: SparkSession, data_dir: str, guard: Guard = Guard.DRIFT
+) -> DataFrame:
+    """The entities whose incentive type the requested rollbacks would change.
+
+    The guard looks only at a build's own targets, so a rollback that passes it can still leave
+    an entity inconsistent with what other builds have set since.
+    """
+    tables = open_tables(spark, data_dir)
+    builds = decide_actions(tables, rollback=True, guard=guard).where("action = 'rolled_back'")
+    changes = changes_of(builds, tables, ["ticket", "date_last_deployed"])
+    return type_changes(write_steps(changes, tables, undo=F.lit(True)), tables)
+
+
 def rollback_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of trying a guarded rollback of every deployed build, newest first.
 
@@ -44,31 +60,19 @@ def rollback_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollback_prerequisites(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested rollback, the later builds on its targets, those on theirs, and so on."""
     tables = open_tables(spark, data_dir)
-    deployed = tables.builds.where("is_deployed").withColumn(
-        "turn", F.struct("date_last_deployed", "build_id")
-    )
-    carried = ["turn", "rollback_requested"]
-    touches = changes_of(deployed, tables, carried).select(*TARGET, "build_id", *carried)
-    touches = materialize(touches.distinct())
+    turn = F.struct("date_last_deployed", "build_id")
+    deployed = tables.builds.where("is_deployed").withColumn("node", turn)
+    touches = materialize(changes_of(deployed, tables, ["node"]).select(*TARGET, "node").distinct())
 
     # Targets with the same builds give the same links, so one of them stands for all. This keeps
     # copies of a large build from being paired once per target.
-    queues = (
+    shared = (
         touches.groupBy(*TARGET)
-        .agg(set_fingerprint("build_id").alias("queue"))
+        .agg(set_fingerprint("node.build_id").alias("queue"))
         .where("queue.size > 1")
-        .groupBy("queue")
-        .agg(F.min(F.struct(*TARGET)).alias("target"))
-        .select("queue", "target.*")
     )
-    members = materialize(lookup(touches, queues, TARGET, "inner").drop(*TARGET))
-
-    requested = members.where("rollback_requested").selectExpr(
-        "queue", "build_id AS origin", "turn AS origin_turn"
+    shared = keep_last(shared, ["queue"], F.struct(*TARGET))
+    queues = materialize(lookup(touches, shared, TARGET, "inner").select("queue", "node"))
+    return reachable(queues, deployed.where("rollback_requested").select("node")).selectExpr(
+        "origin.build_id", "node.build_id AS prerequisite_build_id", "directly AS shares_target"
     )
-    covering = tiled_join(members, requested, ["queue"]).where("turn > origin_turn")
-    edges = in_order(members, ["queue"], ["turn"], source=last_before(F.col("build_id")))
-    return reachable(
-        covering.withColumnRenamed("build_id", "node"),
-        edges.where("source IS NOT NULL").withColumnRenamed("build_id", "dest"),
-    ).toDF("build_id", "prerequisite_build_id", "shares_target")

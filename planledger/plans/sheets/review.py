@@ -15,12 +15,15 @@ from planledger.operators.ordered import in_order, lower_median, previous_row
 from planledger.operators.requests import (
     client_names,
     per_setting,
+    plan_names,
     requested_values,
     resolved_rows,
     sheet_requests,
+    with_name_keys,
 )
 from planledger.operators.similarity import names_within_two_edits
 from planledger.operators.validation import filled_rows
+from planledger.sources.scratch import materialize
 from planledger.sources.store import open_tables
 
 # The live type of an entity that the audit doesn't cover.
@@ -104,27 +107,18 @@ def sheet_resubmission_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each client name that matches no client, the closest active one within two edits."""
     tables = open_tables(spark, data_dir)
-    clients = client_names(tables)
-    unknown = (
-        filled_rows(tables.import_rows)
-        .where("client_name IS NOT NULL")
-        .groupBy(fold("client_name").alias("typed_name"))
-        .agg(F.count("*").alias("affected_rows"))
-        .join(clients.select(F.col("client_key").alias("typed_name")).distinct(), "typed_name", "anti")
-    )
-    active = (
-        clients.where("is_active")
-        .groupBy(F.col("client_key").alias("known_name"))
-        .agg(F.min("client_id").alias("suggested_client_id"))
-    )
-    closest = (
-        names_within_two_edits(unknown.select("typed_name"), active)
-        .groupBy("typed_name")
-        .agg(F.min(F.struct("edit_distance", "suggested_client_id")).alias("closest"))
-    )
-    return unknown.join(closest, "typed_name", "left").select(
-        "typed_name", "affected_rows", "closest.suggested_client_id", "closest.edit_distance"
-    )
+    typed = with_name_keys(filled_rows(tables.import_rows))
+    return _suggestions(typed, client_names(tables), "client_key", "client_id", scope=[])
+
+
+def plan_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each plan name that a known client lacks, its closest active plan within two edits."""
+    tables = open_tables(spark, data_dir)
+    scope = ["client_key"]
+    typed = with_name_keys(filled_rows(tables.import_rows))
+    suggestions = _suggestions(typed, plan_names(tables), "plan_key", "plan_id", scope)
+    of_known = lookup(suggestions, client_names(tables).select(*scope).distinct(), scope, "left_semi")
+    return of_known.withColumnRenamed("client_key", "client_name")
 
 
 def requested_amount_outliers(
@@ -167,3 +161,26 @@ def frequent_client_treatments(spark: SparkSession, data_dir: str, one_in: int =
         .agg(F.count("*").alias("estimated_rows"))
         .where(F.col("estimated_rows") * one_in >= total)
     )
+
+
+def _suggestions(
+    rows: DataFrame, known: DataFrame, name: str, id_column: str, scope: list[str]
+) -> DataFrame:
+    """Count the rows per unknown name, and find the closest active one; ties go to the least id."""
+    key, suggested = [*scope, "typed_name"], f"suggested_{id_column}"
+    counts = rows.where(F.isnotnull(name)).groupBy(*scope, name).count().toDF(*key, "affected_rows")
+    names = known.select(*scope, name).distinct().toDF(*key)
+    unknown = materialize(counts.join(names, key, "left_anti"))
+    active = (
+        known.where("is_active")
+        .groupBy(*scope, F.col(name).alias("known_name"))
+        .agg(F.min(id_column).alias(suggested))
+    )
+    closest = (
+        names_within_two_edits(unknown.select(*key), active, scope)
+        .groupBy(*key)
+        .agg(F.min(F.struct("edit_distance", suggested)).alias("closest"))
+    )
+    return unknown.join(closest, key, "left").select(
+        *key, "affected_rows", f"closest.{suggested}", "closest.edit_distance"
+    )

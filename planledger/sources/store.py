@@ -13,7 +13,7 @@ grows with its changes and not with the live tables.
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -160,18 +160,21 @@ class Draft(Snapshot):
     def __init__(self, base: Snapshot):
         super().__init__(base.store, base.version + 1, dict(base._contents), dict(base.marks))
 
-    def link(self, location: str) -> None:
-        """Take over the tables of a folder or of another store in place, without copying them."""
+    def link(self, location: str, names: Mapping[str, str] | None = None) -> None:
+        """Take over tables of a folder or of another store in place, without copying them.
+
+        ``names`` maps those to take to their names here; by default all come under their own.
+        """
         spark = self.store.spark
         source = Store(spark, files.qualified(spark, location))
-        snapshot = source.snapshot()
-        for name, table in snapshot._contents.items():
+        offered = source.snapshot()._contents or {
+            name: _Table(columns_of(name), [table_path(source.root, name)]) for name in SCHEMAS
+        }
+        for name, own_name in (names or {name: name for name in offered}).items():
+            table = offered[name]
             parts = [source.resolve(folder) for folder in table.parts]
             patches = [source.resolve(folder) for folder in table.patches]
-            self._contents[name] = _Table(table.columns, parts, patches, table.key)
-        if not snapshot.version:
-            for name in SCHEMAS:
-                self._contents[name] = _Table(columns_of(name), [table_path(source.root, name)])
+            self._contents[own_name] = _Table(table.columns, parts, patches, table.key)
 
     def write(self, *edits: Replace | Append | Merge) -> list[DataFrame]:
         """Carry out edits of different tables side by side. Returns each one's rows as written."""

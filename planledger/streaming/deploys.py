@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from planledger.model import TARGET
 from planledger.operators.changes import decode_details, pending_changes, unusable
-from planledger.operators.effects import net_effects, to_steps, value_after
+from planledger.operators.effects import to_steps, value_after, with_effect
 from planledger.operators.live import live_values
 from planledger.sources.store import Append, Draft, Merge, Replace, Store
 from planledger.sources.tables import Tables
@@ -22,16 +22,19 @@ def deploy_changes(
     its proper place in build order. A removed value stays as a row with a null ``value`` for the
     same reason. Unusable details go to ``unusable_details``.
     """
-    start = store.begin()
-    if "own_values" not in start:
-        values = live_values(tables).select(*TARGET, "value", F.col("value").alias("start_value"))
-        start.write(Replace("own_values", values.withColumn("last_build_id", F.lit(None).cast("bigint"))))
-        start.publish()
+    first = store.begin()
+    if "own_values" not in first:
+        values = live_values(tables).selectExpr(
+            *TARGET, "value", "bigint(NULL) AS last_build_id", "value AS start_value"
+        )
+        first.write(Replace("own_values", values))
+        first.publish()
+    maxima = {name: F.max(name) for name in ("start_value", "deciding", "last")}
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
         arrived = tables.replacing(build_details=batch)
-        effects = net_effects(to_steps(pending_changes(arrived), tables), TARGET)
-        maxima = {name: F.max(name) for name in ("start_value", "deciding", "last")}
+        effects = with_effect(to_steps(pending_changes(arrived), tables))
+        effects = effects.withColumn("start_value", F.lit(None).cast("string"))
         state = (
             accumulate(effects, draft, "own_values", TARGET, maxima)
             .withColumn("value", value_after("start_value"))

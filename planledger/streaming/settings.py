@@ -10,40 +10,75 @@ from planledger.model import CLIENT, INCENTIVE_SETTINGS, PLAN, TARGET
 from planledger.operators.audit import with_incentive_settings
 from planledger.operators.changes import deployed_changes
 from planledger.operators.entities import active_entities, affected_entities
-from planledger.operators.keyed import keep_last, lookup
-from planledger.operators.live import setting_rows
+from planledger.operators.inheritance import chain_owners
+from planledger.operators.keyed import lookup
+from planledger.operators.live import narrowed_to, setting_rows
 from planledger.operators.ordered import in_order, last_before
+from planledger.sources.scratch import materialize
 from planledger.sources.store import Append, Draft, Merge, Store
 from planledger.sources.tables import Tables, columns_of
-from planledger.streaming.sink import start_stream
+from planledger.streaming.sink import accumulate, start_stream
 
 
 def watch_for_drift(
     writes: DataFrame, tables: Tables, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Append to ``drift_alerts`` each write that contradicts the build in force at its own date."""
+    dated = deployed_changes(tables).where(~is_tier() & F.isnotnull("date_last_deployed"))
+    change = F.struct("build_id", "detail_id", "new_value").alias("change")
+    history = materialize(dated.select(*TARGET, "date_last_deployed", change))
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
-        alerts = contradicting_writes(tables.replacing(setting_values=batch))
-        draft.write(Append("drift_alerts", alerts))
+        arrived = setting_rows(tables.replacing(setting_values=batch))
+        draft.write(Append("drift_alerts", _contradicting_writes(arrived, history)))
 
     return start_stream("watch_for_drift", writes, store, write_batch, interval)
 
 
-def contradicting_writes(tables: Tables) -> DataFrame:
-    """The dated settings rows that differ from the last change deployed to their target by then.
+def track_plan_settings(
+    writes: DataFrame, tables: Tables, store: Store, interval: str | None = None
+) -> StreamingQuery:
+    """Keep in ``plan_settings`` the five effective incentive settings of every active plan.
+
+    ``newest_writes`` holds the write that counts for each client and plan setting. The first batch
+    resolves all plans; later ones only those that were written to, themselves or their client.
+    """
+    key = ["entity_type", "entity_id", "setting_id"]
+    newest = {
+        name: F.max_by(name, "value_id") for name in columns_of("setting_values") if name not in key
+    }
+    is_general = on_level(CLIENT, PLAN)
+
+    def write_batch(batch: DataFrame, draft: Draft) -> None:
+        arrived = setting_rows(tables.replacing(setting_values=batch))
+        arrived = arrived.where(is_general & F.col("setting_name").isin(INCENTIVE_SETTINGS))
+        state = accumulate(arrived, draft, "newest_writes", key, newest)
+        (written,) = draft.write(Merge("newest_writes", state, key))
+
+        current = tables.replacing(setting_values=draft.read("newest_writes").where(is_general))
+        if "plan_settings" in draft:
+            changed = setting_rows(tables.replacing(setting_values=written.where(is_general)))
+            plans = materialize(affected_entities(changed, tables).where(on_level(PLAN)))
+            current = narrowed_to(current, chain_owners(plans))
+        else:
+            plans = active_entities(tables).where(on_level(PLAN))
+        rows = with_incentive_settings(plans, current)
+        rows = rows.selectExpr("entity_id AS plan_id", "client_id", *INCENTIVE_SETTINGS)
+        draft.write(Merge("plan_settings", rows, ["plan_id"]))
+
+    return start_stream("track_plan_settings", writes, store, write_batch, interval)
+
+
+def _contradicting_writes(writes: DataFrame, history: DataFrame) -> DataFrame:
+    """The dated writes that differ from the last change deployed to their target by then.
 
     Writes and changes are sorted into one timeline per target. Joining them would pair every
     write of a busy target with every change to it.
     """
-    writes = setting_rows(tables).where("date_modified IS NOT NULL")
-    writes = writes.select(*TARGET, "date_modified", "value_id", "setting_value")
-    changes = deployed_changes(tables).where(~is_tier() & F.isnotnull("date_last_deployed"))
-    changes = lookup(changes, writes.select(*TARGET).distinct(), TARGET, "left_semi").select(
-        *TARGET,
-        F.col("date_last_deployed").alias("date_modified"),
-        F.struct("build_id", "detail_id", "new_value").alias("change"),
-    )
+    writes = writes.where("date_modified IS NOT NULL")
+    writes = materialize(writes.select(*TARGET, "date_modified", "value_id", "setting_value"))
+    changes = lookup(history, writes.select(*TARGET).distinct(), TARGET, "left_semi")
+    changes = changes.withColumnRenamed("date_last_deployed", "date_modified")
     timeline = writes.unionByName(changes, allowMissingColumns=True)
     # Changes have no value id, so they sort before the writes of the same moment.
     order = ["date_modified", "value_id", "change"]
@@ -60,36 +95,3 @@ def contradicting_writes(tables: Tables) -> DataFrame:
             F.col("setting_value").alias("written_value"),
         )
     )
-
-
-def track_plan_settings(
-    writes: DataFrame, tables: Tables, store: Store, interval: str | None = None
-) -> StreamingQuery:
-    """Keep in ``plan_settings`` the five effective incentive settings of every active plan.
-
-    ``newest_writes`` holds the write that counts for each client and plan setting. The first batch
-    resolves all plans; later ones only those that were written to, themselves or their client.
-    """
-    stored_columns = list(columns_of("setting_values"))
-    key = ["entity_type", "entity_id", "setting_id"]
-
-    def write_batch(batch: DataFrame, draft: Draft) -> None:
-        arrived = setting_rows(tables.replacing(setting_values=batch)).where(
-            on_level(CLIENT, PLAN) & F.col("setting_name").isin(INCENTIVE_SETTINGS)
-        )
-        rivals = arrived.select(*stored_columns)
-        if "newest_writes" in draft:
-            stored = draft.read("newest_writes")
-            rivals = rivals.unionByName(lookup(stored, rivals.select(*key).distinct(), key, "left_semi"))
-            entities = affected_entities(arrived, tables)
-        else:
-            entities = active_entities(tables)
-        draft.write(Merge("newest_writes", keep_last(rivals, key, "value_id"), key))
-
-        current = tables.replacing(setting_values=draft.read("newest_writes").where(on_level(CLIENT, PLAN)))
-        plans = with_incentive_settings(entities.where(on_level(PLAN)), current).select(
-            F.col("entity_id").alias("plan_id"), "client_id", *INCENTIVE_SETTINGS
-        )
-        draft.write(Merge("plan_settings", plans, ["plan_id"]))
-
-    return start_stream("track_plan_settings", writes, store, write_batch, interval)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from planledger.operators.keyed import lookup
+from planledger.sources.scratch import materialize, scratch_scope
 from planledger.sources.store import Draft, Store
 
 
@@ -27,6 +28,7 @@ def start_stream(
     """
     mark = f"stream:{name}"
 
+    @scratch_scope()
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         draft = store.begin()
         if batch_id > draft.marks.get(mark, -1):
@@ -34,8 +36,8 @@ def start_stream(
             draft.marks[mark] = batch_id
             draft.publish()
 
-    writer = stream.writeStream.foreachBatch(publish_batch)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(publish_batch).trigger(**trigger)
     return writer.start(checkpointLocation=f"{store.root}/streams/{name}")
 
 
@@ -43,7 +45,10 @@ def accumulate(
     rows: DataFrame, draft: Draft, table: str, key: Sequence[str], aggregates: dict[str, Column]
 ) -> DataFrame:
     """The new state of a batch's keys: its rows aggregated together with the stored ones."""
-    if table in draft:
-        stored = lookup(draft.read(table), rows.select(*key).distinct(), key, "left_semi")
-        rows = rows.unionByName(stored, allowMissingColumns=True)
-    return rows.groupBy(*key).agg(*(column.alias(name) for name, column in aggregates.items()))
+    columns = [column.alias(name) for name, column in aggregates.items()]
+    arrived = rows.groupBy(*key).agg(*columns)
+    if table not in draft:
+        return arrived
+    arrived = materialize(arrived)
+    stored = lookup(draft.read(table), arrived.select(*key), key, "left_semi")
+    return arrived.unionByName(stored, allowMissingColumns=True).groupBy(*key).agg(*columns)

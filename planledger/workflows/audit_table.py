@@ -7,7 +7,7 @@ from planledger.operators.audit import REPORT_COLUMNS, REPORT_VALUES, audit_repo
 from planledger.operators.changes import changes_of
 from planledger.operators.entities import affected_entities
 from planledger.operators.keyed import lookup
-from planledger.sources.scratch import materialize
+from planledger.sources.scratch import materialize, scratch_scope
 from planledger.sources.store import Merge, Replace, Snapshot, Store
 from planledger.workflows.deploy import actions_since
 
@@ -23,6 +23,7 @@ def store_audit(store: Store) -> Snapshot:
     return draft.publish()
 
 
+@scratch_scope()
 def refresh_audit(store: Store) -> Snapshot:
     """Bring the stored report up to date with the builds that have run since.
 

@@ -11,12 +11,14 @@ from planledger.operators.keyed import new_id, only, with_counts
 from planledger.operators.registry import builds_from, new_builds
 from planledger.operators.requests import as_requests, rejected_rows, sheet_requests
 from planledger.operators.validation import complete_sheets, has_known_modify_type
+from planledger.sources.scratch import scratch_scope
 from planledger.sources.store import Append, Draft, Merge, Snapshot, Store
 from planledger.sources.tables import Tables, columns_of
 
 SHEET_ORIGIN = "sheet"
 
 
+@scratch_scope()
 def build_sheets(
     store: Store, run: Run, sheet_ids: Collection[int] | None = None, inherit: bool = False
 ) -> Snapshot:
@@ -38,6 +40,7 @@ def build_sheets(
     return draft.publish()
 
 
+@scratch_scope()
 def build_from_values(
     store: Store, run: Run, origin: str, headers: DataFrame, wanted: DataFrame
 ) -> Snapshot:
@@ -55,6 +58,7 @@ def build_from_values(
     return draft.publish()
 
 
+@scratch_scope()
 def propose_build(store: Store, run: Run, build_name: str, wanted: DataFrame) -> Snapshot:
     """Store targets with a ``new_value`` as one pending build against their own values.
 

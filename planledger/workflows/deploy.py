@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from planledger.functions.times import timestamp
 from planledger.model import Run
 from planledger.operators.changes import details_of, unusable, usable
-from planledger.operators.effects import to_steps
-from planledger.operators.patches import amounts_patch, settings_patch
+from planledger.operators.patches import amounts_patch, settings_patch, write_steps
 from planledger.operators.registry import Guard, after_actions, decide_actions
-from planledger.sources.scratch import materialize
+from planledger.sources.scratch import materialize, scratch_scope
 from planledger.sources.store import Append, Draft, Merge, Snapshot, Store
 
 
+@scratch_scope()
 def run_builds(
     store: Store,
     run: Run,
@@ -55,7 +55,7 @@ def carry_out(draft: Draft, actions: DataFrame, run: Run) -> None:
     tables = draft.tables
     accepted = actions.where("action <> 'refused'")
     details = details_of(accepted, tables, ["action", "ticket", "date_last_deployed"])
-    steps = materialize(to_steps(usable(details), tables, undo=F.col("action") == "rolled_back"))
+    steps = write_steps(usable(details), tables, undo=F.col("action") == "rolled_back")
     log_rows = actions.select(
         F.lit(draft.version).alias("version"),
         "build_id",

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from planledger.functions.times import timestamp
 from planledger.model import HEADER_OF_CELL, Run
-from planledger.operators.keyed import greatest_id, keep_last
+from planledger.operators.keyed import greatest_id, keep_last, lookup
 from planledger.operators.ordered import number_rows
 from planledger.operators.validation import folded_headers, missing_headers
 from planledger.sources import sheet_files
-from planledger.sources.scratch import materialize
+from planledger.sources.scratch import materialize, scratch_scope
 from planledger.sources.store import Append, Draft, Merge, Snapshot, Store
 
 _ID_COLUMNS = ["sheet_id", "row_id"]
@@ -19,6 +19,7 @@ _FILE_VERSION = ["file", "size", "modified_at"]
 _SKIPPED_BY_NAME = 1000
 
 
+@scratch_scope()
 def stage_sheet_files(store: Store, source_dir: str, run: Run) -> Snapshot:
     """Load a folder of CSV exports, each with ``sheet_id``, ``row_id`` and the required columns.
 
@@ -115,15 +116,16 @@ def _read_cells(source_dir: str, accepted: DataFrame, refused: DataFrame) -> Dat
     )
 
 
-def _numbered_rows(rows: DataFrame, draft: Draft) -> DataFrame:
+def _numbered_rows(loaded: DataFrame, draft: Draft) -> DataFrame:
     """New rows with their number in the sheet. A sheet that gains rows is numbered afresh."""
-    rows = keep_last(rows, ["row_id"], "file").drop("file")
+    rows = keep_last(loaded, ["row_id"], "file").drop("file")
+    sheet_ids = loaded.select("sheet_id")
     if "import_rows" in draft:
         staged = draft.read("import_rows").select(*rows.columns)
         rows = rows.join(staged, "row_id", "left_anti")
         grown = rows.select("sheet_id").distinct()
-        rows = rows.unionByName(staged.join(grown, "sheet_id", "left_semi"))
-    return number_rows(rows, ["sheet_id"], ["row_id"], "row_number")
+        sheet_ids = rows = rows.unionByName(lookup(staged, grown, ["sheet_id"], "left_semi"))
+    return number_rows(rows, ["sheet_id"], ["row_id"], "row_number", sized_by=sheet_ids)
 
 
 def _new_sheets(rows: DataFrame, accepted: DataFrame, draft: Draft, run: Run) -> DataFrame:

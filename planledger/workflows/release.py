@@ -11,7 +11,7 @@ from planledger.operators.keyed import only
 from planledger.operators.registry import builds_from
 from planledger.operators.requests import rejected_rows
 from planledger.operators.validation import error_report
-from planledger.sources.scratch import materialize
+from planledger.sources.scratch import materialize, scratch_scope
 from planledger.sources.store import Append, Replace, Snapshot, Store
 from planledger.workflows.builds import (
     SHEET_ORIGIN,
@@ -24,6 +24,7 @@ from planledger.workflows.deploy import carry_out
 from planledger.workflows.validation import ERROR_ORDER, checked_rows
 
 
+@scratch_scope()
 def release(store: Store, run: Run, sheet_ids: Collection[int] | None = None) -> Snapshot:
     """Release the clean sheets that have no build yet, as if one by one in ``sheet_id`` order.
 

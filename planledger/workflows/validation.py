@@ -12,12 +12,14 @@ from planledger.operators.validation import (
     sheet_summary,
     with_error_types,
 )
+from planledger.sources.scratch import scratch_scope
 from planledger.sources.store import Replace, Snapshot, Store
 from planledger.sources.tables import Tables
 
 ERROR_ORDER = ["sheet_id", "row_number", "error_type"]
 
 
+@scratch_scope()
 def validate_sheets(store: Store, sheet_ids: Collection[int] | None = None) -> Snapshot:
     """Validate the given sheets, by default all, and publish four reports on them.
 

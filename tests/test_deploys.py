@@ -3,11 +3,12 @@ from decimal import Decimal
 
 import pytest
 
-from planledger.model import DEFAULT_RUN, Run
+from planledger.model import DEFAULT_RUN, ENTITY, Run
 from planledger.operators.audit import REPORT_COLUMNS, audit_report
 from planledger.operators.live import live_values
 from planledger.operators.registry import Guard, decide_actions
 from planledger.plans.deploys.parts import merge_incentive_amounts
+from planledger.plans.deploys.undoing import rollback_impact_preview
 from planledger.sources.store import Store, open_store, open_tables
 from planledger.workflows.audit_table import AUDIT_TABLE, refresh_audit
 from planledger.workflows.deploy import deploy, roll_back, run_builds
@@ -81,6 +82,18 @@ def test_the_refreshed_audit_equals_a_fresh_one(worked_off):
     assert refresh_audit(worked_off.store).version == refreshed.version
 
 
+def test_the_preview_of_rollbacks_shows_what_they_then_do(spark, odd_dir):
+    def types(tables):
+        rows = bag(audit_report(tables), *ENTITY, "incentive_type")
+        return {row[:-1]: row[-1] for row in rows}
+
+    before = types(open_tables(spark, odd_dir))
+    after = types(roll_back(open_store(spark, odd_dir), DEFAULT_RUN, guard=Guard.NONE).tables)
+    expected = {(*key, before[key], after[key]): 1 for key in before if before[key] != after[key]}
+    preview = rollback_impact_preview(spark, odd_dir, Guard.NONE)
+    assert expected and bag(preview, *ENTITY, "type_before", "type_after") == expected
+
+
 def test_amount_changes_take_effect_in_turn(spark, tmp_path):
     steps = [("11", "10"), ("20", None), ("21", "20"), ("22", "21"), ("30", None)]
     folder = write_tables(

@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from itertools import combinations
 from unittest import mock
 
 import pyarrow as pa
@@ -65,14 +66,18 @@ def check_longest_paths(spark, edges):
 
 
 def check_reachable(spark, edges):
-    onward, origins = successors(edges), (0, 3, 4, 10)
-    starts = [edge for edge in edges if edge[0] in origins]
+    queues = [*edges, range(1, 90, 7)]
+    onward = successors(pair for queue in queues for pair in combinations(queue, 2))
+    origins = (0, 3, 4, 8)
     expected = {
-        (origin, node, (origin, node) in starts): 1
+        (origin, node, node in onward[origin]): 1
         for origin in origins
         for node in reached_from(origin, onward)
     }
-    result = graphs.reachable(frame(spark, starts, ["origin", "node"]), frame(spark, edges))
+    members = [(number, node) for number, queue in enumerate(queues) for node in queue]
+    result = graphs.reachable(
+        frame(spark, members, ["queue", "node"]), frame(spark, zip(origins), ["node"])
+    )
     assert bag(result) == expected
 
 

@@ -86,6 +86,7 @@ def test_lookup_in_an_aggregate_lets_spark_split_a_hot_key(spark):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "32",
     }.items():
         session.conf.set(setting, value)

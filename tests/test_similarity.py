@@ -5,7 +5,7 @@ import pyarrow as pa
 
 from planledger.operators.similarity import names_within_two_edits, similar_sets
 from planledger.plans.audits.overlap import similar_plan_schedules
-from planledger.plans.sheets.review import client_name_suggestions
+from planledger.plans.sheets.review import client_name_suggestions, plan_name_suggestions
 from tests.support.shop import sheet_row
 from tests.support.tables import bag, stated, write_tables
 
@@ -71,6 +71,24 @@ def test_suggestion_is_the_closest_active_client_with_the_least_id(spark, tmp_pa
     ]
 
 
+def test_a_plan_is_suggested_from_its_own_client_only(spark, tmp_path):
+    # The misspellings are made up for the test.
+    typed = [("Acme", "Gold"), ("Acme", "Glod"), ("ACME", "Silver"), ("Nobody", "Glod")]
+    folder = write_tables(
+        tmp_path,
+        client_accounts=[(1, "Acme", True), (2, "Birch", True)],
+        benefit_plans=[(5, 2, "Glod", True), (6, 2, "Silver", True), (7, 1, "Gold", True)],
+        import_rows=[
+            *(sheet_row(client_name=client, plan_name=plan) for client, plan in typed),
+            sheet_row(hierarchy="Client", plan_name="Ignored"),
+        ],
+    )
+    assert sorted(bag(plan_name_suggestions(spark, folder)).elements()) == [
+        ("acme", "glod", 1, 7, 2),
+        ("acme", "silver", 1, None, None),
+    ]
+
+
 def test_similar_sets_finds_all_copies_and_nearly_all_near_copies(spark):
     source = random.Random(0)
     sets = []

@@ -4,7 +4,8 @@ from types import SimpleNamespace
 import pytest
 
 from planledger.sources import store as store_module
-from planledger.sources.scratch import materialize, shared_folder
+from planledger.sources.files import exists
+from planledger.sources.scratch import materialize, scratch_scope, shared_folder
 from planledger.sources.store import (
     Append,
     ConcurrentUpdate,
@@ -106,6 +107,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_removes_only_what_was_materialized_in_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(spark.range(3)).inputFiles()
+    after = materialize(spark.range(3))
+    assert before.count() == after.count() == 3
+    assert not any(exists(spark, path) for path in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
