@@ -136,9 +136,13 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(handler=handler)
         sub.add_argument("store", help="the store's folder")
         if ids:
-            sub.add_argument(f"--{ids}", type=int, nargs="+", metavar="ID", help=f"only these {ids}")
+            sub.add_argument(
+                f"--{ids}", type=int, nargs="+", metavar="ID", help=f"only these {ids}"
+            )
         sub.add_argument("--user", default=getpass.getuser(), help="the name for audit stamps")
-        sub.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="run time")
+        sub.add_argument(
+            "--at", type=datetime.fromisoformat, default=datetime.now(), help="run time"
+        )
         sub.add_argument("--environment", default=UNKNOWN_ENVIRONMENT, help="noted on new builds")
         sub.add_argument("--rows", type=int, default=20, help="how many result rows to show")
         sub.add_argument("--output", help="write the whole result to this new folder instead")

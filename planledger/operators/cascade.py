@@ -1,12 +1,18 @@
 """Guarded rollbacks of the whole history, where each one changes what the next one finds.
 
-Whether a build passes depends on the outcome of every newer build on its targets, so this is a
-sequential process. It is solved as a fixed point. The turns are cut into blocks of a bounded
-number of changes. Each pass works out from the outcomes assumed so far what every block finds
-when it starts, and then takes the turns of all blocks side by side. After n passes at least the
-first n blocks are right, and outcomes that no longer change are the true ones.
+Whether a build passes depends on the outcome of every newer build on its targets, so builds that
+are connected through targets have to take turns. Separate components do so side by side.
+
+A component too large for one task is cut into blocks of turns and solved as a fixed point. Each
+pass works out from the outcomes assumed so far what every block finds when it starts, and then
+runs all blocks at once. After n passes at least the first n blocks are right, and outcomes that no
+longer change are the true ones.
 """
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +21,8 @@ from planledger.functions.text import fold, holds
 from planledger.model import TARGET
 from planledger.operators.changes import deployed_changes, has_drifted
 from planledger.operators.effects import net_effects, to_steps, value_after
-from planledger.operators.keyed import lookup, with_presence
+from planledger.operators.graphs import connected_components
+from planledger.operators.keyed import lookup, shuffle_partitions, with_presence
 from planledger.operators.live import live_values, with_own_value
 from planledger.operators.ordered import (
     in_order,
@@ -28,6 +35,8 @@ from planledger.operators.ordered import (
 from planledger.sources.scratch import materialize
 from planledger.sources.tables import Tables
 
+_BLOCK = ["component", "block"]
+
 
 def unwind(tables: Tables) -> DataFrame:
     """Per deployed build with changes: how many drifted ``at_turn``, and how many ``at_start``."""
@@ -36,21 +45,20 @@ def unwind(tables: Tables) -> DataFrame:
     folded = [fold(name).alias(name) for name in ("new_value", "old_value", "live_value")]
     steps = materialize(steps.select("build_id", *TARGET, "step", "operation", *folded))
 
-    visits = materialize(_visits(steps))
-    # Nothing comes before a target's first visit, so drift there is final.
-    hopeless = visits.where(F.col("is_first") & _drifts("live_value")).select("build_id")
-    contested = visits.where("is_contested")
-    refused = hopeless
-    blocks = contested.select("block").distinct().count()
+    visits = materialize(_with_blocks(materialize(_visits(steps))))
+    # Nothing comes before a target's first visit, so drift there is a safe first assumption.
+    refused = visits.where(F.isnull("previous") & _drifts("live_value")).select("build_id")
+    blocks = visits.select("block").distinct().count()
     for passes in range(1, blocks + 1):
-        assumed, refused = refused, materialize(_take_turns(contested, hopeless, refused))
+        assumed, refused = refused, materialize(_take_turns(visits, refused))
         if passes < blocks and assumed.subtract(refused).union(refused.subtract(assumed)).isEmpty():
             break
 
-    found = _with_value_found(contested, refused).select("build_id", *TARGET, "is_contested", "found")
-    at_turn = F.when(F.col("is_contested"), F.col("found")).otherwise(F.col("live_value"))
+    key = ["build_id", *TARGET]
+    final = _with_value_found(visits, refused).select(*key, F.struct("found").alias("visit"))
+    at_turn = F.when(F.isnull("visit"), F.col("live_value")).otherwise(F.col("visit.found"))
     return (
-        lookup(steps, found, ["build_id", *TARGET])
+        lookup(steps, final, key)
         .groupBy("build_id")
         .agg(
             F.count_if(has_drifted("old_value", at_turn)).alias("at_turn"),
@@ -60,34 +68,38 @@ def unwind(tables: Tables) -> DataFrame:
 
 
 def _visits(steps: DataFrame) -> DataFrame:
-    """One row per build and target: what the build expects there and what undoing it does."""
-    sizes = steps.groupBy("build_id").agg(F.min("step").alias("step"), F.count("*").alias("size"))
-    turns = in_order(sizes, [], ["step"], turn=total_before(F.col("size")))
-    block = F.expr(f"turn DIV {max_group_rows(steps.sparkSession)}")
+    """Per build and target: what the build expects there, and what undoing it does.
 
-    effects = net_effects(
+    A target that a build has to itself can't affect any outcome unless it has drifted.
+    """
+    visits = net_effects(
         steps,
         ["build_id", *TARGET, "live_value"],
         F.min("old_value").alias("least_expected"),
         F.max("old_value").alias("greatest_expected"),
-    ).withColumns(
-        {"leaves_value": F.col("deciding.leaves_value"), "new_value": F.col("last.new_value")}
-    )
-    visits = lookup(effects.drop("deciding", "last"), turns.select("build_id", "turn"), ["build_id"])
-    visits = in_order(
-        visits.withColumn("block", block),
-        TARGET,
-        ["turn"],
-        sized_by=steps,
-        before=previous_row("block"),
-        after=next_row("block"),
+    ).selectExpr(
+        "* EXCEPT (deciding, last)", "last.step", "deciding.leaves_value", "last.new_value"
     )
-    return visits.selectExpr(
-        "* EXCEPT (before, after)",
-        "before IS NULL AS is_first",
-        "before IS NOT NULL OR after IS NOT NULL AS is_contested",
-        "block <=> before.block OR block <=> after.block AS shared_in_block",
+    neighbours = {"previous": previous_row("build_id"), "following": next_row("build_id")}
+    visits = in_order(visits, TARGET, ["step"], sized_by=steps, **neighbours)
+    is_shared = F.isnotnull("previous") | F.isnotnull("following")
+    return visits.where(is_shared | _drifts("live_value")).drop("following")
+
+
+def _with_blocks(visits: DataFrame) -> DataFrame:
+    """Add each build's component, its ``turn`` there, and the block that the turn starts in."""
+    edges = visits.selectExpr("previous.build_id AS source", "build_id AS dest")
+    components = connected_components(edges).withColumnRenamed("node", "build_id")
+    builds = (
+        visits.groupBy("build_id")
+        .agg(F.min("step").alias("step"), F.count("*").alias("size"))
+        .join(components, "build_id", "left")
+        .withColumn("component", F.coalesce("component", "build_id"))
     )
+    turns = in_order(builds, ["component"], ["step"], components, turn=total_before(F.col("size")))
+    block = f"turn DIV {max_group_rows(visits.sparkSession)} AS block"
+    turns = turns.selectExpr("build_id", "component", "turn", block)
+    return lookup(visits.drop("step"), turns, ["build_id"])
 
 
 def _drifts(found: str) -> Column:
@@ -97,49 +109,55 @@ def _drifts(found: str) -> Column:
 def _with_value_found(visits: DataFrame, refused: DataFrame) -> DataFrame:
     """Add the value that each visit finds if just the ``refused`` builds are left in place."""
     undone = ~F.col("refused")
-    scanned = in_order(
-        with_presence(visits, refused, ["build_id"], "refused"),
-        TARGET,
-        ["turn"],
-        sized_by=visits,
-        deciding=last_before(F.when(undone & F.isnotnull("leaves_value"), F.struct("leaves_value"))),
-        last=last_before(F.when(undone, F.struct("new_value"))),
+    decides = undone & F.isnotnull("leaves_value")
+    running = {
+        "deciding": last_before(F.when(decides, F.struct("leaves_value"))),
+        "last": last_before(F.when(undone, F.struct("new_value"))),
+        "before": previous_row("block"),
+        "after": next_row("block"),
+    }
+    flagged = with_presence(visits, refused, ["build_id"], "refused")
+    return in_order(flagged, TARGET, ["turn"], sized_by=visits, **running).select(
+        *visits.columns,
+        value_after("live_value").alias("found"),
+        F.expr("block <=> before.block OR block <=> after.block").alias("shared_in_block"),
     )
-    return scanned.withColumn("found", value_after("live_value")).drop("deciding", "last")
 
 
-def _take_turns(contested: DataFrame, hopeless: DataFrame, assumed: DataFrame) -> DataFrame:
+def _take_turns(visits: DataFrame, assumed: DataFrame) -> DataFrame:
     """The builds that are refused if every block starts from the ``assumed`` refusals."""
 
-    def refusals_in_block(block: pa.Table) -> pa.Table:
-        turns, values, refused = {}, {}, []
-        for visit in block.sort_by("turn").to_pylist():
-            turns.setdefault(visit["build_id"], []).append(visit)
-            values.setdefault(visit["target"], visit["found"])
-        for build_id, visits in turns.items():
-            comparisons = [
-                (visit["least_expected"], visit["greatest_expected"], values[visit["target"]])
-                for visit in visits
-            ]
-            if any(None not in texts and len(set(texts)) > 1 for texts in comparisons):
-                refused.append(build_id)
-                continue
-            for visit in visits:
-                if visit["leaves_value"] is not None or values[visit["target"]] is not None:
-                    values[visit["target"]] = visit["new_value"]
-        return pa.table({"build_id": pa.array(refused, pa.int64())})
-
-    visits = materialize(_with_value_found(contested, assumed))
-    alone = visits.where(~F.col("shared_in_block") & _drifts("found"))
-    outright = alone.select("build_id").union(hopeless)
-    # Only a block's last build can overrun it, and that one brings along just the targets which
-    # the others have too. So a task gets at most twice the block size, however large a build is.
+    def refusals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, block in groupby(rows, itemgetter(*_BLOCK)):
+            if refused := list(refusals_in_block(block)):
+                yield pa.record_batch({"build_id": pa.array(refused, pa.int64())})
+
+    def refusals_in_block(block: Iterator[dict]) -> Iterator[int]:
+        values = {}
+        for build_id, turn in groupby(block, itemgetter("build_id")):
+            drifted, restored = False, {}
+            for visit in turn:
+                value = values.setdefault(visit["target"], visit["found"])
+                texts = {value, visit["least_expected"], visit["greatest_expected"]}
+                drifted |= visit["drifted_elsewhere"] or (None not in texts and len(texts) > 1)
+                if visit["leaves_value"] is not None or value is not None:
+                    restored[visit["target"]] = visit["new_value"]
+            if drifted:
+                yield build_id
+            else:
+                values.update(restored)
+
+    # A target that only one build of a block has needs no turns. Only a block's last build can
+    # overrun it, so what is left is at most twice the block size, however large that build is.
+    visits = materialize(_with_value_found(visits, assumed))
+    outright = visits.where(~F.col("shared_in_block") & _drifts("found")).select("build_id")
     in_turn = (
-        visits.where("shared_in_block")
-        .join(outright, "build_id", "left_anti")
+        with_presence(visits.where("shared_in_block"), outright, ["build_id"], "drifted_elsewhere")
         .withColumn("target", F.to_json(F.struct(*TARGET)))
-        .drop(*TARGET, "live_value", "refused", "is_first", "is_contested", "shared_in_block")
-        .groupBy("block")
-        .applyInArrow(refusals_in_block, "build_id bigint")
+        .drop(*TARGET, "live_value", "previous", "shared_in_block")
+        .repartition(shuffle_partitions(visits.sparkSession), *_BLOCK)
+        .sortWithinPartitions(*_BLOCK, "turn")
+        .mapInArrow(refusals, "build_id bigint")
     )
     return outright.union(in_turn).distinct()

@@ -43,7 +43,9 @@ def details_of(builds: DataFrame, tables: Tables, carry: Sequence[str] = ()) ->
 
 def usable(details: DataFrame) -> DataFrame:
     """The changes among decoded details."""
-    return details.where("problem IS NULL").drop("problem", "value_new", "value_old", "stored_procedure_id")
+    return details.where("problem IS NULL").drop(
+        "problem", "value_new", "value_old", "stored_procedure_id"
+    )
 
 
 def unusable(details: DataFrame) -> DataFrame:
@@ -70,7 +72,8 @@ def deployed_changes(tables: Tables) -> DataFrame:
 def last_per_build(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per build and target, some columns of its last change."""
     key = ["build_id", *TARGET]
-    return keep_last(changes.select(*key, "detail_id", *columns), key, "detail_id").drop("detail_id")
+    last = keep_last(changes.select(*key, "detail_id", *columns), key, "detail_id")
+    return last.drop("detail_id")
 
 
 def invert(changes: DataFrame, where: Column | None = None) -> DataFrame:

@@ -80,7 +80,9 @@ def with_effective_value(
     )
 
 
-def compare_with_current(wanted: DataFrame, tables: Tables, changed_only: bool = False) -> DataFrame:
+def compare_with_current(
+    wanted: DataFrame, tables: Tables, changed_only: bool = False
+) -> DataFrame:
     """One row per wanted value, with ``current_value``, its ``source`` and ``would_change``.
 
     ``wanted`` has an entity and a map ``new_values``, or else a ``setting_name`` and ``new_value``
@@ -165,6 +167,10 @@ def _with_suppliers(
 
 def _strongest(value: str, rows: DataFrame) -> tuple[str, str]:
     """SQL for the first non-null value that the levels offer, and for the name of its level."""
-    offers = {level: f"_level_{level}.{value}" for level in HEIRS if f"_level_{level}" in rows.columns}
-    cases = (f"WHEN {offer} IS NOT NULL THEN '{LEVEL_NAMES[level]}'" for level, offer in offers.items())
+    offers = {
+        level: f"_level_{level}.{value}" for level in HEIRS if f"_level_{level}" in rows.columns
+    }
+    cases = (
+        f"WHEN {offer} IS NOT NULL THEN '{LEVEL_NAMES[level]}'" for level, offer in offers.items()
+    )
     return f"coalesce({', '.join(offers.values())})", f"CASE {' '.join(cases)} END"

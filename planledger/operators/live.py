@@ -24,7 +24,7 @@ from planledger.sources.tables import Tables
 
 
 def setting_rows(tables: Tables) -> DataFrame:
-    """The stored rows that belong to a configuration target, with that target, superseded or not."""
+    """The stored rows of configuration targets, with their target, superseded or not."""
     names = configuration_settings(tables).select("setting_id", "setting_name")
     procedure = F.when(on_level(*TREATMENT_LEVELS), procedure_id("treatment_code"))
     return (

@@ -90,7 +90,8 @@ def fewest_settings(tables: Tables, active_only: bool = False) -> DataFrame:
     if active_only:
         entities = active_entities(tables)
     else:
-        entities = active_entities(_all_active(tables)).unionByName(own.select(*ENTITY, "client_id"))
+        with_values = own.select(*ENTITY, "client_id")
+        entities = active_entities(_all_active(tables)).unionByName(with_values)
     entities = materialize(entities.distinct())
 
     general = lookup(own.where(on_level(CLIENT, PLAN)), entities, ENTITY, "left_semi")

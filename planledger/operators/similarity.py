@@ -75,7 +75,9 @@ def similar_sets(entries: DataFrame, owner: str, entry: Sequence[str], min_size:
         .withColumn("similarity", F.expr("shared / (kind.size + other_kind.size - shared)"))
         .where(F.col("similarity") >= MIN_SIMILARITY)
     )
-    pairs = tiled_join(kinds.join(members, "kind"), members.toDF("other_kind", "other"), ["other_kind"])
+    pairs = tiled_join(
+        kinds.join(members, "kind"), members.toDF("other_kind", "other"), ["other_kind"]
+    )
     return pairs.where("kind <> other_kind OR owner < other").select(
         F.least("owner", "other").alias("owner"),
         F.greatest("owner", "other").alias("other"),
@@ -114,7 +116,9 @@ def _sketch_sets(entries: DataFrame, entry: Sequence[str]) -> DataFrame:
     """Per owner, the fingerprint of its set as ``kind``, and its MinHash ``bands``."""
     seeds = iter(range(_BANDS * _HASHES_PER_BAND))
     bands = [
-        F.xxhash64(*(F.expr(f"min(xxhash64({next(seeds)}, hash))") for _ in range(_HASHES_PER_BAND)))
+        F.xxhash64(
+            *(F.expr(f"min(xxhash64({next(seeds)}, hash))") for _ in range(_HASHES_PER_BAND))
+        )
         for _ in range(_BANDS)
     ]
     return (

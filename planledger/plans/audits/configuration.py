@@ -72,7 +72,9 @@ def tier_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_tier_amounts(tables).join(active_plans(tables), "plan_id", "left_semi")
 
 
-def incentive_type_qa(spark: SparkSession, data_dir: str, view: str = "incentive_type_qa") -> DataFrame:
+def incentive_type_qa(
+    spark: SparkSession, data_dir: str, view: str = "incentive_type_qa"
+) -> DataFrame:
     """Audit every active entity: its settings, tier amounts and incentive type, 0 if none fits.
 
     The report is also registered as a view, so that the session can query it in SQL.
@@ -84,12 +86,13 @@ def incentive_type_qa(spark: SparkSession, data_dir: str, view: str = "incentive
 
 def qa_inconsistency_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each inconsistent entity fits no incentive type, and on which levels to look."""
+    standard, dynamic = matches("provider_type", "standard"), matches("provider_type", "dynamic")
     reason = (
-        F.when(~matches("provider_type", "standard", "dynamic"), "unknown_provider")
+        F.when(~standard & ~dynamic, "unknown_provider")
         .when(~matches("show_incentives", "true", "false"), "unknown_show_flag")
-        .when(matches("provider_type", "dynamic") & matches("show_incentives", "false"), "hidden_dynamic")
+        .when(dynamic & matches("show_incentives", "false"), "hidden_dynamic")
         .when(F.col("priced"), "leftover_amounts")
-        .when(matches("provider_type", "standard"), "static_without_amounts")
+        .when(standard, "static_without_amounts")
         .otherwise("dynamic_parameter_missing")
     )
     report = audit_report(open_tables(spark, data_dir))
@@ -130,7 +133,9 @@ def qa_review_sample(spark: SparkSession, data_dir: str, size: int = 3, seed: in
     return with_counts(drawn.drop("rank"), report, group, group_size=F.lit(True))
 
 
-def export_live_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_live_sheet(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the consistent entities as a spreadsheet to edit and submit, and return its rows.
 
     ``output_dir`` must not exist yet.

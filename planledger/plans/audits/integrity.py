@@ -50,10 +50,11 @@ def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     no shuffle.
     """
     tables = open_tables(spark, data_dir)
+    procedures = procedure_catalog(tables)
 
     def broken(table: str, column: str, points_to: str, levels: list[int] | None) -> DataFrame:
         rows = getattr(tables, table)
-        known = procedure_catalog(tables) if points_to == "procedures" else getattr(tables, points_to)
+        known = procedures if points_to == "procedures" else getattr(tables, points_to)
         key = procedure_id(column) if column == "treatment_code" else F.col(column)
         links = (rows.where(on_level(*levels)) if levels else rows).select(
             F.lit(table).alias("table_name"),

@@ -101,5 +101,7 @@ def identical_plan_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_plan_schedules(spark: SparkSession, data_dir: str, min_entries: int = 10) -> DataFrame:
     """Pairs of plans that share at least four fifths of their tier amounts, such as old copies."""
     amounts = live_amounts(open_tables(spark, data_dir))
-    pairs = similar_sets(amounts, "entity_id", ["procedure_id", "setting_name", "amount"], min_entries)
+    pairs = similar_sets(
+        amounts, "entity_id", ["procedure_id", "setting_name", "amount"], min_entries
+    )
     return pairs.toDF("plan_id", "other_plan_id", "shared_entries", "similarity")

@@ -31,9 +31,11 @@ def build_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_settings(spark: SparkSession, data_dir: str, changed_only: bool = False) -> DataFrame:
-    """For every change, today's effective value, the level supplying it, and whether they differ."""
+    """For every change, today's effective value, its source, and whether they differ."""
     tables = open_tables(spark, data_dir)
-    changes = changes_of(tables.builds, tables).select("detail_id", "build_id", *TARGET, "new_value")
+    changes = changes_of(tables.builds, tables).select(
+        "detail_id", "build_id", *TARGET, "new_value"
+    )
     return compare_with_current(changes, tables, changed_only).drop("new_value")
 
 
@@ -79,7 +81,10 @@ def change_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bool_or(is_change).alias("is_changed"),
         )
         .groupBy("build_id")
-        .agg(*(F.sum(name).alias(name) for name in counted), F.count_if("is_changed").alias("entities"))
+        .agg(
+            *(F.sum(name).alias(name) for name in counted),
+            F.count_if("is_changed").alias("entities"),
+        )
     )
     builds = tables.builds.select("build_id", build_state().alias("state"))
     return builds.join(per_build, "build_id", "left").fillna(0)
@@ -103,8 +108,12 @@ def config_apply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         order = [*order, "setting_name", "detail_id"]
         rows = number_rows(rows, ["build_id"], order, name, sized_by=tables.build_details)
 
-    client_keys = tables.client_accounts.select(F.col("client_id").alias("entity_id"), "external_key")
-    rows = with_own_value(lookup(rows, client_keys, ["entity_id"]), live_settings(tables), "live_value")
+    client_keys = tables.client_accounts.select(
+        F.col("client_id").alias("entity_id"), "external_key"
+    )
+    rows = with_own_value(
+        lookup(rows, client_keys, ["entity_id"]), live_settings(tables), "live_value"
+    )
     target_key = F.when(on_level(*CLIENT_LEVELS), F.col("external_key"))
     return rows.select(
         "detail_id",
@@ -125,7 +134,7 @@ def config_apply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_apply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tier change with the tier and stored amount it would hit, and the trail it would leave."""
+    """Each tier change with the tier and amount it would hit, and the trail it would leave."""
     tables = open_tables(spark, data_dir)
     changes = with_live_tier(changes_of(tables.builds, tables, ["ticket"]).where(is_tier()), tables)
     tier_numbers = {name: number for number, name in TIER_NAMES.items()}

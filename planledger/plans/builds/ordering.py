@@ -36,7 +36,9 @@ def release_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the pending builds that are connected through tickets, plans or clients."""
     tables = open_tables(spark, data_dir)
     pending = tables.builds.where(is_pending())
-    by_ticket = pending.where("ticket IS NOT NULL").select("build_id", fold("ticket").alias("ticket"))
+    by_ticket = pending.where("ticket IS NOT NULL").select(
+        "build_id", fold("ticket").alias("ticket")
+    )
     by_owner = pending_changes(tables).select(
         "build_id", "entity_id", on_level(*CLIENT_LEVELS).alias("is_client")
     )

@@ -38,7 +38,7 @@ def rollback_builds(
     build_ids: Collection[int] | None = None,
     run: Run = DEFAULT_RUN,
 ) -> DataFrame:
-    """Undo the requested builds unless they drifted, and show each change's value before and after."""
+    """Undo the requested builds unless they drifted, and show the values before and after."""
     store = open_store(spark, data_dir, store_dir)
     after = roll_back(store, run, build_ids)
     before = store.snapshot(after.version - 1)
@@ -124,7 +124,9 @@ def _control_totals(phases: dict[str, Snapshot]) -> DataFrame:
         for table, columns in measured.items()
     )
     spark = phases["before"].store.spark
-    every_phase = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(phases))).alias("phase"))
+    every_phase = spark.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(phases))).alias("phase")
+    )
     rows = reduce(lambda left, right: left.unionByName(right, True), parts, every_phase)
     return rows.groupBy("phase").agg(
         F.count("value_id").alias("setting_rows"),

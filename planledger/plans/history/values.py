@@ -50,7 +50,9 @@ def settings_as_of(
 ) -> DataFrame:
     """The own values at a past moment: today's, less the changes deployed since."""
     tables = open_tables(spark, data_dir)
-    recorded = F.struct(F.col("old_value").alias("value"), F.col("build_id").alias("undone_build_id"))
+    recorded = F.struct(
+        F.col("old_value").alias("value"), F.col("build_id").alias("undone_build_id")
+    )
     undone = (
         deployed_changes(tables)
         .where(F.col("date_last_deployed") > timestamp(moment))

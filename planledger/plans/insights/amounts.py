@@ -46,7 +46,9 @@ def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.withColumns(amounts).drop("sketch")
 
 
-def tier_amount_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def tier_amount_model(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Learn tier amounts from four fifths of the plans, and predict those of the others.
 
     The held-out error is logged and stored as ``price_model_report``, beside that of always

@@ -47,7 +47,9 @@ def rollback_risk_model(
     test = scored.where("data_split = 'test'")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
     area = evaluator.evaluate(test) if 0 < _rollback_rate(test) < 1 else None
-    report = test.agg(F.count("*").alias("test_builds"), F.lit(area).cast("double").alias("roc_area"))
+    report = test.agg(
+        F.count("*").alias("test_builds"), F.lit(area).cast("double").alias("roc_area")
+    )
     log.info("Risk model: %s", publish_table(report, "risk_model_report", store_dir).first())
     return scored.selectExpr("build_id", "data_split", "label = 1 AS was_rolled_back", "risk")
 
@@ -89,4 +91,6 @@ def _with_risk(builds: DataFrame) -> DataFrame:
     hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=_FEATURES, outputCol="features")
     features = hasher.transform(builds)
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(features.where(is_training))
-    return model.transform(features).withColumn("risk", F.round(vector_to_array("probability")[1], 6))
+    return model.transform(features).withColumn(
+        "risk", F.round(vector_to_array("probability")[1], 6)
+    )

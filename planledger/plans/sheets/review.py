@@ -51,7 +51,9 @@ def sheet_vs_live_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_conflicting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities that one sheet names in several rows, and on how many settings those disagree."""
     tables = open_tables(spark, data_dir)
-    conflicts = sum(not_all_equal(fold(value)).cast("bigint") for value in requested_values().values())
+    conflicts = sum(
+        not_all_equal(fold(value)).cast("bigint") for value in requested_values().values()
+    )
     return (
         resolved_rows(tables)
         .groupBy("sheet_id", *ENTITY)
@@ -70,7 +72,9 @@ def sheet_resubmission_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     sheets = tables.import_sheets.where("ticket IS NOT NULL").withColumn("ticket", fold("ticket"))
     pairs = (
-        in_order(sheets, ["ticket"], ["submitted_at", "sheet_id"], previous=previous_row("sheet_id"))
+        in_order(
+            sheets, ["ticket"], ["submitted_at", "sheet_id"], previous=previous_row("sheet_id")
+        )
         .where("previous IS NOT NULL")
         .selectExpr("sheet_id AS later", "previous.sheet_id AS earlier")
     )
@@ -117,7 +121,9 @@ def plan_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     scope = ["client_key"]
     typed = with_name_keys(filled_rows(tables.import_rows))
     suggestions = _suggestions(typed, plan_names(tables), "plan_key", "plan_id", scope)
-    of_known = lookup(suggestions, client_names(tables).select(*scope).distinct(), scope, "left_semi")
+    of_known = lookup(
+        suggestions, client_names(tables).select(*scope).distinct(), scope, "left_semi"
+    )
     return of_known.withColumnRenamed("client_key", "client_name")
 
 

@@ -19,7 +19,8 @@ def validate_import(
 
     A sheet that lacks a column is reported for that alone, under row 0.
     """
-    return validate_sheets(open_store(spark, data_dir, store_dir), sheet_ids).read("validation_errors")
+    reports = validate_sheets(open_store(spark, data_dir, store_dir), sheet_ids)
+    return reports.read("validation_errors")
 
 
 def sheet_column_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,7 +196,7 @@ class Draft(Snapshot):
         try:
             files.create_text(self.store.spark, self.store.version_path(self.version), listing)
         except FileExistsError as error:
-            raise ConcurrentUpdate(f"{self.store.root} already has version {self.version}.") from error
+            raise ConcurrentUpdate(f"Version {self.version} exists already.") from error
         log.info("Published version %d of %s", self.version, self.store.root)
         return Snapshot(self.store, self.version, dict(self._contents), dict(self.marks))
 

@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from planledger.model import SHEET_IMPORT_TYPE, TARGET, Run
 from planledger.operators.change_sets import exact_changes, inherited_changes
+from planledger.operators.inheritance import chain_owners, with_client
 from planledger.operators.keyed import new_id, only, with_counts
+from planledger.operators.live import narrowed_to
 from planledger.operators.registry import builds_from, new_builds
 from planledger.operators.requests import as_requests, rejected_rows, sheet_requests
 from planledger.operators.validation import complete_sheets, has_known_modify_type
-from planledger.sources.scratch import scratch_scope
+from planledger.sources.scratch import materialize, scratch_scope
 from planledger.sources.store import Append, Draft, Merge, Snapshot, Store
 from planledger.sources.tables import Tables, columns_of
 
 SHEET_ORIGIN = "sheet"
 
+# New builds count as few while there are this many plans for each.
+_PLANS_PER_BUILD = 100
+
 
 @scratch_scope()
 def build_sheets(
@@ -31,7 +36,7 @@ def build_sheets(
     sheets = complete_sheets(only(draft.tables.import_sheets, "sheet_id", sheet_ids))
     builds = register_sheets(draft, sheets, run, SHEET_IMPORT_TYPE if inherit else None)
     tables = with_rows_of(builds, draft.tables)
-    wanted = wanted_by_rows(tables)
+    wanted, tables = focus(wanted_by_rows(tables), builds, tables)
     if inherit:
         changes = inherited_changes(wanted, tables)
     else:
@@ -54,7 +59,7 @@ def build_from_values(
     builds = register(draft, headers.withColumn("added_by", F.lit(run.user)), origin, run)
     wanted = as_requests(wanted.select("origin_id", *TARGET, "new_value", "position"))
     wanted = wanted.join(builds.select("origin_id", "build_id"), "origin_id")
-    store_changes(draft, builds, inherited_changes(wanted, draft.tables))
+    store_changes(draft, builds, inherited_changes(*focus(wanted, builds, draft.tables)))
     return draft.publish()
 
 
@@ -76,28 +81,37 @@ def propose_build(store: Store, run: Run, build_name: str, wanted: DataFrame) ->
     build = builds.first()
     if build is None:
         return store.snapshot()
-    wanted = as_requests(wanted.select(*TARGET, "new_value")).withColumns(
-        {"build_id": F.lit(build.build_id).cast("bigint"), "position": F.lit(0), "entity_name": nothing}
+    wanted = wanted.select(
+        F.lit(build.build_id).cast("bigint").alias("build_id"),
+        *TARGET,
+        "new_value",
+        F.lit(0).alias("position"),
+        nothing.alias("entity_name"),
     )
-    store_changes(draft, builds, exact_changes(wanted, draft.tables))
+    store_changes(draft, builds, exact_changes(as_requests(wanted), draft.tables))
     return draft.publish()
 
 
 def register(draft: Draft, headers: DataFrame, origin: str, run: Run) -> DataFrame:
     """Append registry rows for the sources that have no build yet, and return them."""
-    (builds,) = draft.write(Append("builds", new_builds(headers, draft.read("builds"), origin, run)))
+    (builds,) = draft.write(
+        Append("builds", new_builds(headers, draft.read("builds"), origin, run))
+    )
     # Details of a build that was never registered would otherwise pass for part of a new one.
     strays = draft.read("build_details").join(builds, "build_id", "left_semi")
     if not strays.isEmpty():
         strays = strays.select(*columns_of("build_details"))
+        key = ["detail_id"]
         draft.write(
-            Merge("build_details", strays.withColumn("removed", F.lit(True)), ["detail_id"]),
-            Merge("quarantine", strays.withColumn("problem", F.lit("unknown_build")), ["detail_id"]),
+            Merge("build_details", strays.withColumn("removed", F.lit(True)), key),
+            Merge("quarantine", strays.withColumn("problem", F.lit("unknown_build")), key),
         )
     return builds
 
 
-def register_sheets(draft: Draft, sheets: DataFrame, run: Run, import_type: str | None) -> DataFrame:
+def register_sheets(
+    draft: Draft, sheets: DataFrame, run: Run, import_type: str | None
+) -> DataFrame:
     """:func:`register` for rows of ``import_sheets``."""
     headers = sheets.select(
         F.col("sheet_id").alias("origin_id"),
@@ -121,6 +135,14 @@ def wanted_by_rows(tables: Tables) -> DataFrame:
     return sheet_requests(tables).withColumnRenamed("row_id", "position")
 
 
+def focus(wanted: DataFrame, builds: DataFrame, tables: Tables) -> tuple[DataFrame, Tables]:
+    """Wanted values, and the tables to compare them with: for few builds, only what they need."""
+    if builds.count() * _PLANS_PER_BUILD > tables.benefit_plans.count():
+        return wanted, tables
+    wanted = materialize(wanted)
+    return wanted, narrowed_to(tables, materialize(chain_owners(with_client(wanted, tables))))
+
+
 def store_changes(draft: Draft, builds: DataFrame, changes: DataFrame, *alongside: Append) -> None:
     """Append the changes of new builds as details, and a line per build to ``build_log``."""
     taken = draft.read("build_details").select("detail_id")

@@ -84,13 +84,12 @@ def submit_sheet(
         ),
         timestamp(run.time).alias("sent_at"),
     )
-    texts = dict(
-        sheet_name=sheet_name, build_name=build_name, ticket=ticket, notes=notes, submitted_by=run.user
-    )
+    texts = {"sheet_name": sheet_name, "build_name": build_name, "ticket": ticket, "notes": notes}
     entry = store.spark.range(1, numPartitions=1).select(
         id_column,
         F.lit(sheet.columns).alias("headers"),
         *(F.lit(text).cast("string").alias(name) for name, text in texts.items()),
+        F.lit(run.user).alias("submitted_by"),
         timestamp(run.time).alias("submitted_at"),
     )
     draft.write(Append("import_rows", rows), Append("import_sheets", entry))
@@ -107,7 +106,9 @@ def _read_cells(source_dir: str, accepted: DataFrame, refused: DataFrame) -> Dat
     )
     width = accepted.agg(F.max(F.size("headers"))).first()[0] or 1
     skipped = [row.file for row in refused.select("file").take(_SKIPPED_BY_NAME)]
-    cells = (f"element_at(cells, positions[{index}]) AS {name}" for index, name in enumerate(wanted))
+    cells = (
+        f"element_at(cells, positions[{index}]) AS {name}" for index, name in enumerate(wanted)
+    )
     return (
         sheet_files.read_records(accepted.sparkSession, source_dir, width)
         .where(~F.col("file").isin(skipped))

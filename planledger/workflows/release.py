@@ -15,6 +15,7 @@ from planledger.sources.scratch import materialize, scratch_scope
 from planledger.sources.store import Append, Replace, Snapshot, Store
 from planledger.workflows.builds import (
     SHEET_ORIGIN,
+    focus,
     register_sheets,
     store_changes,
     wanted_by_rows,
@@ -42,7 +43,7 @@ def release(store: Store, run: Run, sheet_ids: Collection[int] | None = None) ->
     clean = backlog.join(errors.select("sheet_id").distinct(), "sheet_id", "left_anti")
     builds = register_sheets(draft, clean, run, import_type=None)
     tables = with_rows_of(builds, tables)
-    requests = materialize(final_requests(wanted_by_rows(tables), tables))
+    requests = materialize(final_requests(*focus(wanted_by_rows(tables), builds, tables)))
     log_rows = net_changes(requests).select(
         *TARGET,
         fold("old_value").alias("value_before"),

@@ -37,11 +37,13 @@ def set_up_store(store: Store, tables: Tables, also_copy: Iterable[str] = ()) ->
     and within files, so reading one build skips the others by their Parquet statistics.
     """
     details = decode_details(tables)
-    changes = usable(details).withColumnsRenamed({"new_value": "value_new", "old_value": "value_old"})
+    changes = usable(details).withColumnsRenamed(
+        {"new_value": "value_new", "old_value": "value_old"}
+    )
     changes = changes.select(*columns_of("build_details"), "setting_name", "operation")
     draft = store.begin()
     draft.write(
-        *(Replace(name, _constant_table(store.spark, *lookup)) for name, lookup in _LOOKUPS.items()),
+        *(Replace(name, _constant_table(store.spark, *spec)) for name, spec in _LOOKUPS.items()),
         Replace("setting_definitions", tables.setting_definitions),
         Replace("builds", tables.builds),
         Replace("build_details", changes.orderBy("build_id", "detail_id")),
@@ -67,4 +69,6 @@ def inventory(snapshot: Snapshot) -> DataFrame:
 
 def _constant_table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     entries = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(entries.cast(f"array<struct<{schema}>>")))
+    return spark.range(1, numPartitions=1).select(
+        F.inline(entries.cast(f"array<struct<{schema}>>"))
+    )

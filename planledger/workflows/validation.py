@@ -29,7 +29,9 @@ def validate_sheets(store: Store, sheet_ids: Collection[int] | None = None) -> S
     """
     draft = store.begin()
     sheets = only(draft.tables.import_sheets, "sheet_id", sheet_ids)
-    tables = draft.tables.replacing(import_rows=only(draft.tables.import_rows, "sheet_id", sheet_ids))
+    tables = draft.tables.replacing(
+        import_rows=only(draft.tables.import_rows, "sheet_id", sheet_ids)
+    )
     (rows,) = draft.write(Replace("validation_rows", checked_rows(sheets, tables)))
     draft.write(
         Replace("validation_columns", column_diff(sheets, rows)),

@@ -30,7 +30,9 @@ _VALUES = {
 def odd_tables(seed: int) -> dict[str, list]:
     """Rows for all twelve tables."""
     maker = _Maker(random.Random(seed))
-    clients = maker.rows(7, lambda: (maker.pick(_CLIENT_NAMES), maker.flag(), maker.pick(["K1", None])))
+    clients = maker.rows(
+        7, lambda: (maker.pick(_CLIENT_NAMES), maker.flag(), maker.pick(["K1", None]))
+    )
     clients[0] = (1, "Acme", True, "K0")
     plans = maker.rows(14, maker.plan)
     plans[0] = (1, 1, "Gold", True)
@@ -125,7 +127,8 @@ class _Maker:
         ]
         headers = self.mostly([REQUIRED_HEADERS], layouts, 0.5)
         name = self.pick(["Spring rates", " x", "  ", "", "\t", None])
-        return "A sheet", headers, name, self.pick(_TICKETS), None, self.pick(["ana", None]), self.time()
+        ticket, sender = self.pick(_TICKETS), self.pick(["ana", None])
+        return "A sheet", headers, name, ticket, None, sender, self.time()
 
     def sheet_row(self, sheets):
         sheet_id = self.mostly(range(1, 29), [1, 1, 99], 0.2)
@@ -143,7 +146,8 @@ class _Maker:
         }
         if kind == "Dynamic":
             cells["di_savings"] = self.pick(["25", "050", " +50 "])
-            cells["di_max_incentive"], cells["di_min_incentive"] = self.pick([("50", "0"), ("25 ", "7")])
+            limits = self.pick([("50", "0"), ("25 ", "7")])
+            cells["di_max_incentive"], cells["di_min_incentive"] = limits
         elif kind != "CTO":
             cells["static_tier_1"] = self.pick(_AMOUNTS)
             cells["static_tier_2"] = self.mostly(_AMOUNTS, [None], 0.5)
@@ -165,11 +169,14 @@ class _Maker:
             "ticket": [],
             **dict.fromkeys(CELLS[6:12], _AMOUNTS + _NOT_AMOUNTS + _EXTREMES),
         }
-        for cell in self.source.choices([*faults, "client_name", "plan_name"], k=self.pick([1, 2, 4])):
+        candidates = [*faults, "client_name", "plan_name"]
+        for cell in self.source.choices(candidates, k=self.pick([1, 2, 4])):
             cells[cell] = self.pick([*faults[cell], None])
 
     def build(self):
-        deployed, rolled_back = self.pick([(True, False), (False, False)] * 3 + [(False, True), (True, True)])
+        deployed, rolled_back = self.pick(
+            [(True, False), (False, False)] * 3 + [(False, True), (True, True)]
+        )
         return (
             "A build",
             deployed,
@@ -189,7 +196,9 @@ class _Maker:
         setting_id = self.mostly([6, 6, 7, 8] if is_tier else list(_VALUES), [101, 999], 0.04)
 
         def value():
-            texts = _VALUES.get(setting_id) or [self.mostly(_AMOUNTS, _NOT_AMOUNTS + _EXTREMES, 0.08)]
+            texts = _VALUES.get(setting_id) or [
+                self.mostly(_AMOUNTS, _NOT_AMOUNTS + _EXTREMES, 0.08)
+            ]
             return self.mostly(texts, [None, "NO_VALUE"], 0.3)
 
         return (

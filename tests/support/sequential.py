@@ -30,7 +30,9 @@ class Ledger:
             self.changes[change["build_id"]].append(change)
 
     def pending(self):
-        waiting = (b for b in self.builds if not b["is_deployed"] and not b["date_last_rolled_back"])
+        waiting = (
+            b for b in self.builds if not b["is_deployed"] and not b["date_last_rolled_back"]
+        )
         return [build["build_id"] for build in waiting]
 
     def newest_first(self, requested_only=False):

@@ -4,12 +4,17 @@ import pytest
 from planledger.model import DEFAULT_RUN, TARGET
 from planledger.operators.live import live_values
 from planledger.plans.builds.contents import build_summary_counts, current_settings
-from planledger.plans.builds.creation import create_builds_from_changes, create_change_store
+from planledger.plans.builds.creation import (
+    create_builds_exact,
+    create_builds_from_changes,
+    create_builds_inherited,
+    create_change_store,
+)
 from planledger.sources.store import Store, open_store
 from planledger.workflows.builds import SHEET_ORIGIN, build_sheets, stored_changes
 from planledger.workflows.deploy import deploy
 from tests.support.shop import PROCEDURE, SHOP, detail, sheet_row, stored
-from tests.support.tables import bag, write_tables
+from tests.support.tables import bag, stated, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +22,9 @@ def folder(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("shop"),
         **SHOP,
-        setting_values=[stored(2, "provider_type", "Standard "), stored(5, "show_incentives", "false")],
+        setting_values=[
+            stored(2, "provider_type", "Standard "), stored(5, "show_incentives", "false")
+        ],
         builds=[{"build_id": 40, "is_deployed": True}],
         build_details=[detail(41, "welcome_banner", "A stray row", None)],
         import_sheets=[{"build_name": "  ", "ticket": "T-9"}, {"headers": ["Note"]}, {}],
@@ -42,9 +49,13 @@ def changes(snapshot):
 
 def test_each_complete_sheet_is_registered_and_reported(built):
     log = built.read("build_log")
-    assert set(bag(log, "build_id", "build_name", "changes")) == {(41, "Build 41", 7), (42, "A build", 0)}
-    assert list(bag(built.read("builds").where("build_id = 41"), "ticket", "import_type")) == [("T-9", None)]
-    assert list(bag(built.read("rejected_rows"), "plan_name", "reject_reason")) == [("Platinum", "plan")]
+    assert set(bag(log, "build_id", "build_name", "changes")) == {
+        (41, "Build 41", 7), (42, "A build", 0)
+    }
+    entry = built.read("builds").where("build_id = 41")
+    assert bag(entry, "ticket", "import_type") == {("T-9", None): 1}
+    rejected = built.read("rejected_rows")
+    assert bag(rejected, "plan_name", "reject_reason") == {("Platinum", "plan"): 1}
 
 
 def test_a_stray_detail_does_not_join_the_new_build_with_its_id(built):
@@ -76,6 +87,14 @@ def test_an_inheriting_build_skips_what_is_inherited_anyway(spark, folder):
     }
 
 
+@pytest.mark.parametrize("job", [create_builds_exact, create_builds_inherited])
+def test_a_sheet_built_alone_gets_the_same_changes_as_among_all(spark, sample_dir, job):
+    among_all = stated(job.__name__, sample_dir).drop_columns("build_id")
+    [((sheet_id,), _)] = bag(among_all, "sheet_id").most_common(1)
+    alone = job(spark, sample_dir, sheet_ids=[sheet_id]).drop("build_id")
+    assert bag(alone) == {row: 1 for row in bag(among_all) if row[0] == sheet_id}
+
+
 def test_each_level_inherits_from_the_strongest_one_above_it(spark, tmp_path):
     live = {
         "show_incentives": [1, 2, 5, 6],
@@ -87,7 +106,9 @@ def test_each_level_inherits_from_the_strongest_one_above_it(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         **SHOP,
-        setting_values=[stored(level, name, f"on {level}") for name in live for level in live[name]],
+        setting_values=[
+            stored(level, name, f"on {level}") for name in live for level in live[name]
+        ],
         builds=[{}],
         build_details=[detail(1, name, "ON 1", None) for name in live],
     )
@@ -101,7 +122,9 @@ def test_each_level_inherits_from_the_strongest_one_above_it(spark, tmp_path):
 
 
 def test_renewing_twice_renews_once(spark, odd_dir, tmp_path):
-    first, second = (bag(create_builds_from_changes(spark, odd_dir, str(tmp_path))) for _ in range(2))
+    first, second = (
+        bag(create_builds_from_changes(spark, odd_dir, str(tmp_path))) for _ in range(2)
+    )
     store = Store(spark, str(tmp_path))
     assert first == second
     assert store.snapshot().read("builds").count() == store.snapshot(2).read("builds").count()

@@ -6,10 +6,14 @@ import pytest
 from planledger.operators.ordered import MAX_GROUP_ROWS_SETTING
 from planledger.plans.deploys.undoing import rollback_cascade
 from tests.support.sequential import Ledger
-from tests.support.shop import SHOP, detail, stored
+from tests.support.shop import detail, stored
 from tests.support.tables import bag, concurrently, write_tables
 
-BLOCK_ROWS = {"sample": None, "odd": None, "chain": None, "tangle": None, "tangle_in_blocks": 60}
+BLOCK_ROWS = {
+    **dict.fromkeys(["sample", "odd", "chain", "tangle"]),
+    "tangle_in_blocks": 8,
+    "refused_elsewhere": 3,
+}
 
 
 def chain():
@@ -23,21 +27,37 @@ def chain():
 
 
 def tangle():
-    """Builds that cross on a few settings and amounts with a few values."""
+    """Sixty plans, each with twelve builds that cross on a few targets with a few values."""
     source = random.Random(3)
-    settings = ["static_tier_1", "static_tier_2", "static_tier_3", "percentage_of_savings"]
-    details = [
-        detail(
-            source.randint(1, 90),
-            source.choice(settings),
-            *source.sample(["1.00", "2.00", "3.00", None], 2),
-            procedure=source.randint(1, 2),
-        )
-        for _ in range(200)
-    ]
-    amounts = [{"tier_id": 71, "procedure_id": 1, "amount": "1.00"}]
-    builds = [{"is_deployed": True}] * 90
-    return SHOP | {"builds": builds, "build_details": details, "incentive_amounts": amounts}
+    settings = ["static_tier_1", "static_tier_2", "percentage_of_savings", "welcome_banner"]
+    plans, values = range(1, 61), ["1.00", "2.00", "3.00", None]
+
+    def change(plan):
+        build_id = plan + len(plans) * source.randrange(12)
+        row = detail(build_id, source.choice(settings), *source.sample(values, 2))
+        return row | {"entity_id": plan, "procedure_id": source.randint(1, 2)}
+
+    return {
+        "builds": [{"is_deployed": True}] * (12 * len(plans)),
+        "build_details": [change(plan) for plan in plans for _ in range(28)],
+        "incentive_tiers": [(plan, plan, 1, True) for plan in plans],
+        "incentive_amounts": [(plan, plan, 1, "1.00") for plan in plans],
+    }
+
+
+def refused_elsewhere():
+    """Builds 2 and 1 share a block, and 2 is refused over a target it shares with another block."""
+    names = ["welcome_banner", "provider_type"]
+    return {
+        "builds": [{"is_deployed": True}] * 5,
+        "build_details": [
+            *(detail(number, names[0], f"v{number}", f"v{number - 1}") for number in (5, 4, 3)),
+            detail(2, names[0], "something else", "v1"),
+            detail(2, names[1], "b", "a"),
+            detail(1, names[1], "a", None),
+        ],
+        "setting_values": [stored(6, names[0], "v5"), stored(6, names[1], "b")],
+    }
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +69,7 @@ def outcomes(spark, sample_dir, odd_dir, tmp_path_factory):
         "chain": write_tables(tmp_path_factory.mktemp("chain"), **chain()),
         "tangle": tangled,
         "tangle_in_blocks": tangled,
+        "refused_elsewhere": write_tables(tmp_path_factory.mktemp("few"), **refused_elsewhere()),
     }
 
     def run(case):

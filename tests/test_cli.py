@@ -28,7 +28,8 @@ def test_a_sheet_goes_from_a_file_to_the_live_tables_and_back(spark, tmp_path, c
 
     assert run("deploy") == 0
     amounts = open_tables(spark, store).incentive_amounts
-    assert list(bag(amounts, "tier_id", "amount", "added_by", "modified_reason")) == [(71, 50, "ana", "T-1")]
+    added = bag(amounts, "tier_id", "amount", "added_by", "modified_reason")
+    assert added == {(71, 50, "ana", "T-1"): 1}
     assert run("run", "drift_guard", "--output", tmp_path / "report") == 0
     assert spark.read.parquet(str(tmp_path / "report")).first().may_roll_back_strict
 

@@ -114,7 +114,8 @@ def test_amount_changes_take_effect_in_turn(spark, tmp_path):
             detail(4, "static_tier_3", "1", None),
         ],
     )
-    assert set(bag(merge_incentive_amounts(spark, folder), "prior_id", "amount", "modified_reason")) == {
+    merged = merge_incentive_amounts(spark, folder)
+    assert set(bag(merged, "prior_id", "amount", "modified_reason")) == {
         (1, Decimal(22), "T-0; T-1; T-4"),
         (2, Decimal(5), None),
         (3, Decimal(6), None),
@@ -138,7 +139,9 @@ def test_which_builds_a_run_takes(spark, tmp_path, arguments, expected):
     requested = {"is_deployed": True, "rollback_requested": True}
     folder = write_tables(
         tmp_path,
-        setting_values=[stored(2, "show_incentives", "TRUE "), stored(2, "provider_type", "standard")],
+        setting_values=[
+            stored(2, "show_incentives", "TRUE "), stored(2, "provider_type", "standard")
+        ],
         builds=[*[requested] * 3, {"is_deployed": True}, {"date_last_rolled_back": DAY}, {}],
         build_details=[
             detail(1, "show_incentives", "true", "false", level=2),

@@ -28,7 +28,9 @@ def with_other_held_out_answers(folder):
     for build in rows["builds"]:
         if build["build_id"] % 5 == 0:
             build["date_last_rolled_back"] = None if build["date_last_rolled_back"] else DAY
-    held_out = {tier["tier_id"] for tier in rows["incentive_tiers"] if (tier["plan_id"] or 1) % 5 == 0}
+    held_out = {
+        tier["tier_id"] for tier in rows["incentive_tiers"] if (tier["plan_id"] or 1) % 5 == 0
+    }
     for row in rows["incentive_amounts"]:
         if row["tier_id"] in held_out and row["amount"]:
             row["amount"] *= 3
@@ -46,7 +48,9 @@ def folders(odd_dir, tmp_path_factory):
     return {
         "larger": larger,
         "odd": odd_dir,
-        "altered": write_tables(tmp_path_factory.mktemp("altered"), **with_other_held_out_answers(larger)),
+        "altered": write_tables(
+            tmp_path_factory.mktemp("altered"), **with_other_held_out_answers(larger)
+        ),
         "untrainable": write_tables(tmp_path_factory.mktemp("untrainable"), **untrainable),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
@@ -150,7 +154,8 @@ def test_segments_are_tight(result, folders, tables):
             types[row["entity_id"]].append(row["incentive_type"])
     rows = result("plan_segments", tables)
     assert {row["plan_id"]: [row[name] for name in SHARES] for row in rows} == {
-        plan: [found.count(kind) / len(found) for kind in (1, 2, 3, 0)] for plan, found in types.items()
+        plan: [found.count(kind) / len(found) for kind in (1, 2, 3, 0)]
+        for plan, found in types.items()
     }
 
     def spread(members):

@@ -64,7 +64,8 @@ def test_text_is_read_as_documented(spark, function, ansi):
 
 def test_a_made_code_stands_for_its_procedure(spark):
     ids = spark.range(1).select(F.explode(F.lit([0, 421, 54321, 900421, 10**17])).alias("id"))
-    assert ids.where(~numbers.procedure_id(numbers.code_of_procedure("id")).eqNullSafe(ids.id)).isEmpty()
+    read_back = numbers.procedure_id(numbers.code_of_procedure("id"))
+    assert ids.where(~read_back.eqNullSafe(ids.id)).isEmpty()
 
 
 def test_null_is_the_same_only_as_null(spark):
@@ -74,7 +75,9 @@ def test_null_is_the_same_only_as_null(spark):
 
 
 def test_trail_skips_nulls_but_not_empty_text(spark):
-    cases = {("A", "B"): "A; B", (None, "B"): "B", ("A", None): "A", (None, None): None, ("", ""): "; "}
+    cases = {
+        ("A", "B"): "A; B", (None, "B"): "B", ("A", None): "A", (None, None): None, ("", ""): "; "
+    }
     trails = (extend_trail(text(trail), F.array(text(ticket))) for trail, ticket in cases)
     assert list(spark.range(1).select(*trails).first()) == list(cases.values())
 

@@ -92,7 +92,9 @@ def test_lookup_in_an_aggregate_lets_spark_split_a_hot_key(spark):
         session.conf.set(setting, value)
     key = F.when(F.col("id") % 3 != 0, F.col("id") % 5000).alias("key")
     rows = session.range(60_000, numPartitions=8).select(key, F.sha1(F.hex("id")).alias("load"))
-    joined = lookup(rows, keep_last(session.range(10_000).select(key, "id"), ["key"], "id"), ["key"])
+    joined = lookup(
+        rows, keep_last(session.range(10_000).select(key, "id"), ["key"], "id"), ["key"]
+    )
     assert joined.where("id IS NOT NULL").count() == 60_000
     assert largest_task_share(joined) < 0.1
 

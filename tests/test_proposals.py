@@ -69,7 +69,9 @@ def test_repair_leaves_no_finding_and_disturbs_nobody(deployed, folders, tables)
     after = by_entity(records(audit_report(repaired)))
 
     def terms(row):
-        return [fold(row[name]) if isinstance(row[name], str) else row[name] for name in REPORT_VALUES]
+        return [
+            fold(row[name]) if isinstance(row[name], str) else row[name] for name in REPORT_VALUES
+        ]
 
     assert changes and before.keys() == after.keys()
     for entity, row in after.items():
@@ -112,7 +114,9 @@ def test_no_other_rows_for_active_entities_are_fewer(spark, sample_dir):
     for members in families.values():
         costs = []
         for shared in {None, *(value for _, value, _ in members)}:
-            off = [(lv, v) for lv, v, above in members if v != (above if shared is None else shared)]
+            off = [
+                (lv, v) for lv, v, above in members if v != (above if shared is None else shared)
+            ]
             if all(level == 6 and value is not None for level, value in off):
                 costs.append(len(off) + (shared is not None))
         least += min(costs)

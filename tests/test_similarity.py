@@ -24,7 +24,8 @@ def edit_distance(left, right):
 def misspelt(name, source):
     for _ in range(source.randint(1, 3)):
         place = source.randint(0, len(name))
-        name = name[:place] + source.choice(["", "", *LETTERS]) + name[place + source.randint(0, 1) :]
+        letter, resume = source.choice(["", "", *LETTERS]), place + source.randint(0, 1)
+        name = name[:place] + letter + name[resume:]
     return name
 
 
@@ -104,7 +105,9 @@ def test_similar_sets_finds_all_copies_and_nearly_all_near_copies(spark):
         for (one, a), (other, b) in combinations(enumerate(sets), 2)
         if min(len(a), len(b)) >= 10 and 5 * len(a & b) >= 4 * len(a | b)
     }
-    entries = [{"set_id": index, "item": item} for index, items in enumerate(sets) for item in items]
+    entries = [
+        {"set_id": index, "item": item} for index, items in enumerate(sets) for item in items
+    ]
     frame = spark.createDataFrame(pa.Table.from_pylist(entries))
 
     found = bag(similar_sets(frame, "set_id", ["item"], min_size=10))

@@ -67,7 +67,9 @@ def test_later_patches_win_before_and_after_compaction(store, monkeypatch):
     publish(store, Replace("a", rows(store, "(1, 'a'), (2, 'b'), (NULL, 'c')")))
     publish(store, Merge("a", rows(store, "(1, 'x', true), (NULL, 'd', false)", flagged), ["id"]))
     patched = publish(store, Merge("a", rows(store, "(1, 'back'), (3, 'new')"), ["id"]))
-    assert bag(patched.read("a")) == dict.fromkeys([(1, "back"), (2, "b"), (3, "new"), (None, "d")], 1)
+    assert bag(patched.read("a")) == dict.fromkeys(
+        [(1, "back"), (2, "b"), (3, "new"), (None, "d")], 1
+    )
 
     compacted = publish(store, Merge("a", rows(store, "(3, 'x', true)", flagged), ["id"])).read("a")
     assert bag(compacted) == dict.fromkeys([(1, "back"), (2, "b"), (None, "d")], 1)
@@ -98,7 +100,9 @@ def test_a_store_made_from_another_sees_its_patches_and_leaves_it_alone(spark, o
     remove_build(original, 1)
     trial = open_store(spark, original.root)
     remove_build(trial, 2)
-    counts = [open_tables(spark, path).builds.count() for path in (odd_dir, original.root, trial.root)]
+    counts = [
+        open_tables(spark, path).builds.count() for path in (odd_dir, original.root, trial.root)
+    ]
     assert counts == [70, 69, 68]
 
 

@@ -44,7 +44,9 @@ def outcomes(spark, odd_dir, tmp_path_factory):
         arguments = spark, str(folder), str(folder / "store")
 
         for part, fault in enumerate([None, "after publishing", "before publishing"]):
-            pq.write_table(rows.take(order[part::3]), folder / f"{streamed}.parquet" / f"{part}.parquet")
+            pq.write_table(
+                rows.take(order[part::3]), folder / f"{streamed}.parquet" / f"{part}.parquet"
+            )
             if fault:
                 faults[str(folder / "store")] = fault
                 with pytest.raises(StreamingQueryException, match=fault):
@@ -64,7 +66,9 @@ def test_stream_ends_in_the_stated_result(outcomes, odd_dir, job):
 
 def test_every_filled_row_is_routed_once(outcomes, odd_dir):
     snapshot = outcomes["stream_validate_rows"].result()[1]
-    routed = bag(snapshot.read("passed_rows"), "row_id") + bag(snapshot.read("failed_rows"), "row_id")
+    routed = bag(snapshot.read("passed_rows"), "row_id") + bag(
+        snapshot.read("failed_rows"), "row_id"
+    )
     assert routed == bag(stated("import_amount_flags", odd_dir), "row_id")
     assert snapshot.read("failed_rows").where("size(error_types) = 0").isEmpty()
 
@@ -72,7 +76,12 @@ def test_every_filled_row_is_routed_once(outcomes, odd_dir):
 @pytest.mark.parametrize(
     ("job", "table", "statement", "columns"),
     [
-        ("stream_requested_state", "rejected_requests", "import_resolve_rows", ["row_id", "reject_reason"]),
+        (
+            "stream_requested_state",
+            "rejected_requests",
+            "import_resolve_rows",
+            ["row_id", "reject_reason"],
+        ),
         ("stream_deploy_changes", "unusable_details", "build_changes", ["detail_id", "problem"]),
     ],
 )
