@@ -15,7 +15,7 @@ from planledger.operators.registry import Guard
 from planledger.plans.directory import all_jobs
 from planledger.session import build_session
 from planledger.sources.sheet_files import read_sheet
-from planledger.sources.store import Snapshot, Store, open_tables
+from planledger.sources.store import Snapshot, Store, StoreError, open_tables
 from planledger.workflows.audit_table import AUDIT_TABLE, refresh_audit, store_audit
 from planledger.workflows.builds import build_sheets
 from planledger.workflows.deploy import deploy, roll_back
@@ -29,8 +29,9 @@ Outcome = tuple[DataFrame, DataFrame | None]
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The status is 1 if a sheet was held back or a rollback refused."""
-    args = _parser().parse_args(arguments)
+    """Run one command. The status is 1 if a sheet fails or a rollback is refused, 2 on misuse."""
+    parser = _parser()
+    args = parser.parse_args(arguments)
     if args.command == "jobs":
         for name, job in sorted(all_jobs().items()):
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
@@ -39,7 +40,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(message)s")
     logging.getLogger("planledger").setLevel(logging.INFO)
     store = Store(spark or build_session(), args.store)
-    shown, findings = args.handler(store, Run(args.user, args.at, args.environment), args)
+    try:
+        shown, findings = args.handler(store, Run(args.user, args.at, args.environment), args)
+    except StoreError as error:
+        parser.exit(2, f"{error}\n")
     if args.output:
         shown.write.parquet(args.output)
     else:
@@ -72,7 +76,7 @@ def _validate(store: Store, run: Run, args: argparse.Namespace) -> Outcome:
 
 
 def _build(store: Store, run: Run, args: argparse.Namespace) -> Outcome:
-    """Turn sheets into builds."""
+    """Turn sheets into builds. This checks their columns, but not the row rules."""
     return _added(build_sheets(store, run, args.sheets, args.inherit), "build_log"), None
 
 
@@ -115,8 +119,11 @@ def _show(store: Store, run: Run, args: argparse.Namespace) -> Outcome:
 def _run(store: Store, run: Run, args: argparse.Namespace) -> Outcome:
     """Run a named job on a store or a folder of tables, which it leaves unchanged."""
     job = all_jobs()[args.job]
-    options = {"run": run} if "run" in inspect.signature(job).parameters else {}
+    parameters = inspect.signature(job).parameters
+    options = {"run": run} if "run" in parameters else {}
     if args.into:
+        if "store_dir" not in parameters:
+            raise StoreError(f"{args.job} writes to no store; use --output for its result.")
         options["store_dir"] = args.into
     return job(store.spark, store.root, **options), None
 

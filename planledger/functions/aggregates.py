@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 
 def not_all_equal(value: Column) -> Column:
-    """Whether a group holds two different values, null being equal only to null."""
-    return F.min(F.struct(value)) != F.max(F.struct(value))
+    """Whether a group holds two different values, null being equal only to null.
+
+    Comparing 64-bit hashes lets Spark aggregate in a hash table, where texts would need a sort.
+    """
+    return F.min(F.xxhash64(value)) != F.max(F.xxhash64(value))
 
 
 def set_fingerprint(*columns: Column | str) -> Column:

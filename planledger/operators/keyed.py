@@ -49,14 +49,15 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
     can't see. Its left rows are dealt into tiles, and each tile meets its own copy of the right.
     """
     tiles = left.groupBy(*key).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
-    dealt = lookup(left, tiles, key, "inner").withColumn(
-        "_tile", F.pmod(F.xxhash64(*left.columns), "_tiles")
-    )
-    copied = lookup(right, tiles, key, "inner").withColumn(
-        "_tile", F.expr("explode(sequence(0L, _tiles - 1))")
-    )
+
+    def with_tile(rows: DataFrame, tile: Column) -> DataFrame:
+        sized = lookup(rows, tiles.where("_tiles > 1"), key).fillna(1, ["_tiles"])
+        return sized.withColumn("_tile", tile).drop("_tiles")
+
+    dealt = with_tile(left, F.pmod(F.xxhash64(*left.columns), "_tiles"))
     dealt = dealt.repartition(shuffle_partitions(left.sparkSession), *key, "_tile")
-    return dealt.join(copied.drop("_tiles"), [*key, "_tile"]).drop("_tiles", "_tile")
+    copied = with_tile(right, F.expr("explode(sequence(0L, _tiles - 1))"))
+    return dealt.join(copied.hint("merge"), [*key, "_tile"]).drop("_tile")
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:

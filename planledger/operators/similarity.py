@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.aggregates import set_fingerprint
-from planledger.operators.keyed import tiled_join
+from planledger.operators.keyed import shuffle_partitions, tiled_join
 from planledger.sources.scratch import materialize
 
 # A name is cut into this many parts. Two edits leave all but two of them as they were.
@@ -30,12 +30,12 @@ def names_within_two_edits(
     and since three quarters of a name must agree, a common ending alone brings no candidate.
     Pairs agree on the ``scope`` columns and may repeat. Other columns of both sides are kept.
     """
-    blanked = list(combinations(range(_NAME_PARTS), 2))
-    filed = _with_signatures(known, "known_name", blanked, growths=[0])
-    probes = _with_signatures(typed, "typed_name", blanked, growths=[-1, 0, 1])
+    filed = _with_signatures(known, "known_name", growths=[0])
+    probes = _with_signatures(typed, "typed_name", growths=[-1, 0, 1])
     distance = F.levenshtein("typed_name", "known_name", MAX_EDITS)
+    # Spark's size estimates don't see how many signatures a name has, so it mustn't broadcast.
     return (
-        probes.join(filed, ["signature", *scope])
+        probes.join(filed.hint("merge"), ["signature", *scope])
         .drop("signature")
         .withColumn("edit_distance", distance)
         .where("edit_distance >= 0")
@@ -86,30 +86,34 @@ def similar_sets(entries: DataFrame, owner: str, entry: Sequence[str], min_size:
     )
 
 
-def _with_signatures(
-    rows: DataFrame, name: str, blanked: list[tuple[int, int]], growths: list[int]
-) -> DataFrame:
-    """Repeat each row for the hashes of what is left of its name around two blanked parts."""
+def _with_signatures(rows: DataFrame, name: str, growths: list[int]) -> DataFrame:
+    """Repeat each row for the hashes of what is left of its name around two blanked parts.
+
+    ``growths`` are the changes of length that each of the two parts may have undergone.
+    """
     ways = ", ".join(
-        f"array({first}, {second}, {first_growth}, {second_growth})"
-        for (first, second), first_growth, second_growth in product(blanked, growths, growths)
+        f"struct{(*parts, *grown)}"
+        for parts in combinations(range(_NAME_PARTS), 2)
+        for grown in product(growths, repeat=2)
     )
+    columns = ["_first", "_second", "_first_growth", "_second_growth"]
+    first, second, first_growth, second_growth = map(F.col, columns)
+    length = F.length(name) - first_growth - second_growth
 
-    def signature(way: Column) -> Column:
-        first, second, first_growth, second_growth = (way[index] for index in range(4))
-        length = F.length(name) - first_growth - second_growth
-
-        def start(part: Column) -> Column:
-            return (length * part / _NAME_PARTS).cast("int")
+    def start(part: Column) -> Column:
+        return (length * part / _NAME_PARTS).cast("int")
 
-        head = F.left(name, start(first))
-        middle_from = start(first + 1)
-        middle = F.substring(name, middle_from + first_growth + 1, start(second) - middle_from)
-        tail = F.right(name, length - start(second + 1))
-        return F.xxhash64(length, first, second, head, middle, tail)
-
-    signatures = F.array_distinct(F.transform(F.expr(f"array({ways})"), signature))
-    return rows.withColumn("signature", F.explode(signatures))
+    head = F.left(name, start(first))
+    middle = F.substring(
+        name, start(first + 1) + first_growth + 1, start(second) - start(first + 1)
+    )
+    tail = F.right(name, length - start(second + 1))
+    signature = F.xxhash64(length, first, second, head, middle, tail)
+    return (
+        rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+        .select("*", F.inline(F.expr(f"array({ways})")).alias(*columns))
+        .select(*rows.columns, signature.alias("signature"))
+    )
 
 
 def _sketch_sets(entries: DataFrame, entry: Sequence[str]) -> DataFrame:

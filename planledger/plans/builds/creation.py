@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.functions.changes import is_pending
-from planledger.functions.text import differ
-from planledger.model import DEFAULT_RUN, SHEET_IMPORT_TYPE, TARGET, Run
+from planledger.functions.text import differ, mapped
+from planledger.model import (
+    DEFAULT_RUN,
+    ENTITY,
+    INCENTIVE_SETTINGS,
+    SHEET_IMPORT_TYPE,
+    TARGET,
+    TIER_SETTINGS,
+    Run,
+)
 from planledger.operators.changes import pending_changes
 from planledger.operators.inheritance import compare_with_current, own_current_value
-from planledger.operators.keyed import with_counts
 from planledger.operators.registry import builds_from
 from planledger.operators.requests import sheet_requests
 from planledger.operators.validation import complete_sheets, has_known_modify_type
@@ -115,23 +122,26 @@ def exact_vs_inherited_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     # One lookup serves both ways, since its source tells whether the value is the target's own.
     own = own_current_value()
     effective = F.when(F.col("source") != "no_amount", F.col("current_value"))
-    targets = (
+    findings = {
+        "exact": F.col("modify_ok") & differ("new_value", own),
+        "inherited": F.col("would_change"),
+        "old_differs": differ(own, effective),
+    }
+    # An entity's settings become the bits of one number, so that it crosses the shuffle as one row.
+    bits = {name: 1 << place for place, name in enumerate(INCENTIVE_SETTINGS + TIER_SETTINGS)}
+    bit = mapped("setting_name", bits)
+    counted = {
+        "in_both": "exact & inherited",
+        "only_exact": "exact & ~inherited",
+        "only_inherited": "inherited & ~exact",
+        "old_value_differs": "exact & inherited & old_differs",
+    }
+    counts = (
         compare_with_current(requests, tables)
-        .withColumn("exact", F.col("modify_ok") & differ("new_value", own))
-        .where("exact OR would_change")
-        .groupBy("sheet_id", *TARGET)
-        .agg(
-            F.bool_or("exact").alias("exact"),
-            F.bool_or("would_change").alias("inherited"),
-            F.bool_or(differ(own, effective)).alias("old_differs"),
-        )
-    )
-    return with_counts(
-        complete_sheets(tables.import_sheets).select("sheet_id"),
-        targets,
-        ["sheet_id"],
-        in_both=F.expr("exact AND inherited"),
-        only_exact=F.expr("exact AND NOT inherited"),
-        only_inherited=F.expr("inherited AND NOT exact"),
-        old_value_differs=F.expr("exact AND inherited AND old_differs"),
+        .groupBy("sheet_id", *ENTITY)
+        .agg(*(F.bit_or(bit * found.cast("int")).alias(name) for name, found in findings.items()))
+        .groupBy("sheet_id")
+        .agg(*(F.expr(f"sum(bit_count({mask})) AS {name}") for name, mask in counted.items()))
     )
+    sheets = complete_sheets(tables.import_sheets).select("sheet_id")
+    return sheets.join(counts, "sheet_id", "left").fillna(0)

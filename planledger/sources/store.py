@@ -33,7 +33,11 @@ log = logging.getLogger(__name__)
 MAX_PATCHES = 32
 
 
-class ConcurrentUpdate(RuntimeError):
+class StoreError(RuntimeError):
+    """A store can't do what was asked of it."""
+
+
+class ConcurrentUpdate(StoreError):
     """Another job published first. Nothing of this one is visible, and it can be run again."""
 
 
@@ -47,7 +51,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table. Columns that only the old or only the new rows have read as null."""
+    """Add rows with new keys. Columns that only the old or only the new rows have read as null."""
 
     table: str
     rows: DataFrame
@@ -133,14 +137,13 @@ class Snapshot:
     @property
     def tables(self) -> Tables:
         """The tables as they are now; later writes to a draft don't reach them."""
-        contents = dict(self._contents)
-        return Tables(lambda name: self._assemble(contents[name]))
+        return Tables(self._frozen().read)
 
     def read(self, name: str) -> DataFrame:
         """The rows of any stored table."""
-        return self._assemble(self._contents[name])
-
-    def _assemble(self, table: _Table) -> DataFrame:
+        if name not in self:
+            raise StoreError(f"{self.store.root} has no table {name}, only {self.table_names}.")
+        table = self._contents[name]
         rows = self._scan(table.columns, table.parts)
         if not table.patches:
             return rows
@@ -149,6 +152,9 @@ class Snapshot:
             patch = keep_last(patch, table.key, "_patch")
         return apply_patch(rows, patch.drop("_patch"), table.key)
 
+    def _frozen(self) -> "Snapshot":
+        return Snapshot(self.store, self.version, dict(self._contents), dict(self.marks))
+
     def _scan(self, columns: dict[str, str], folders: list[str]) -> DataFrame:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
         return self.store.spark.read.schema(schema).parquet(*map(self.store.resolve, folders))
@@ -179,7 +185,7 @@ class Draft(Snapshot):
     def write(self, *edits: Replace | Append | Merge) -> list[DataFrame]:
         """Carry out edits of different tables side by side. Returns each one's rows as written."""
         if len({edit.table for edit in edits}) < len(edits):
-            raise ValueError("Edits of one table must be written one after the other.")
+            raise StoreError("Edits of one table must be written one after the other.")
         write_one = inheritable_thread_target(self.store.spark)(self._write_one)
         with ThreadPoolExecutor(len(edits)) as pool:
             pending = [pool.submit(write_one, edit) for edit in edits]
@@ -198,7 +204,7 @@ class Draft(Snapshot):
         except FileExistsError as error:
             raise ConcurrentUpdate(f"Version {self.version} exists already.") from error
         log.info("Published version %d of %s", self.version, self.store.root)
-        return Snapshot(self.store, self.version, dict(self._contents), dict(self.marks))
+        return self._frozen()
 
     def _write_one(self, edit: Replace | Append | Merge) -> DataFrame:
         old = None if isinstance(edit, Replace) else self._contents.get(edit.table)
@@ -218,7 +224,7 @@ class Draft(Snapshot):
         else:
             new = _Table(old.columns | columns, old.parts, [*old.patches, folder], list(edit.key))
         if old and not old.columns.items() <= new.columns.items():
-            raise ValueError(f"The rows for {edit.table} change the type of a stored column.")
+            raise StoreError(f"The rows for {edit.table} change the type of a stored column.")
         self._contents[edit.table] = new
         if len(new.patches) >= MAX_PATCHES:
             self.compact(edit.table)

@@ -1,3 +1,5 @@
+import pytest
+
 from planledger.cli import main
 from planledger.model import REQUIRED_HEADERS
 from planledger.operators.live import live_values
@@ -37,6 +39,12 @@ def test_a_sheet_goes_from_a_file_to_the_live_tables_and_back(spark, tmp_path, c
     assert live_values(open_tables(spark, store)).isEmpty()
 
 
+def test_a_missing_table_is_reported_as_misuse(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["deploy", str(tmp_path)], spark)
+    assert "has no table builds" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -12,6 +12,7 @@ from planledger.sources.store import (
     Merge,
     Replace,
     Store,
+    StoreError,
     open_store,
     open_tables,
 )
@@ -80,7 +81,7 @@ def test_rows_may_add_columns_but_not_change_their_type(store):
     publish(store, Append("a", rows(store, "(1, 'a')")))
     grown = publish(store, Append("a", rows(store, "(2, true)", "id, flag")))
     assert set(bag(grown.read("a"))) == {(1, "a", None), (2, None, True)}
-    with pytest.raises(ValueError, match="type"):
+    with pytest.raises(StoreError, match="type"):
         publish(store, Append("a", rows(store, "(3, 3)")))
 
 
