@@ -78,11 +78,19 @@ def amounts_patch(steps: DataFrame, tables: Tables, run: Run) -> DataFrame:
         # No longer than the trail that a single updated row has to hold.
         F.sort_array(F.collect_list(ticket)).alias("tickets"),
     )
+    # Stored and added rows each get their own copy of a slot, so that the stored rows of a cleared
+    # one don't carry tickets that they have no use for.
+    was_stored, removed = F.col("was_stored"), F.col("removed")
+    slots = (
+        slots.withColumn("was_stored", F.explode(F.lit([True, False])))
+        .withColumn("removed", was_stored & F.col("cleared"))
+        .withColumns({name: F.when(~removed, F.col(name)) for name in ("last_update", "tickets")})
+        .drop("cleared")
+    )
     stored = tables.incentive_amounts.where(is_payable())
     rows = _added_amounts(changes, tables, run).unionByName(stored, allowMissingColumns=True)
+    rows = rows.withColumn("was_stored", F.isnull("step"))
 
-    was_stored = F.isnull("step")
-    removed = was_stored & F.col("cleared")
     updated = F.isnotnull("last_update") & (was_stored | F.expr("last_update.step > step"))
     tickets = F.filter("tickets", lambda update: was_stored | (update["step"] > F.col("step")))
     stamps = {
@@ -94,10 +102,10 @@ def amounts_patch(steps: DataFrame, tables: Tables, run: Run) -> DataFrame:
     }
     stamped = {name: F.when(updated, new).otherwise(F.col(name)) for name, new in stamps.items()}
     return (
-        lookup(rows, materialize(slots), _SLOT, "inner")
+        lookup(rows, materialize(slots), [*_SLOT, "was_stored"], "inner")
         .where(~was_stored | removed | updated)
-        .withColumns({**stamped, "removed": removed})
-        .drop("step", "cleared", "last_update", "tickets")
+        .withColumns(stamped)
+        .drop("step", "was_stored", "last_update", "tickets")
     )
 
 

@@ -1,23 +1,23 @@
 """Finding near matches through shared signatures, without comparing everything with everything."""
 
 from collections.abc import Sequence
-from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.aggregates import set_fingerprint
-from planledger.operators.keyed import shuffle_partitions, tiled_join
+from planledger.operators.keyed import lookup, shuffle_partitions, tiled_join
+from planledger.operators.ordered import number_rows
 from planledger.sources.scratch import materialize
 
-# A name is cut into this many parts. Two edits leave all but two of them as they were.
-_NAME_PARTS = 8
 MAX_EDITS = 2
+# More known names than this under one signature are told apart by finer signatures instead.
+_CROWD = 64
 
 # Two sets with 0.8 of their entries in common agree in some band 99.8 times in a hundred.
+MIN_SIMILARITY = 0.8
 _BANDS = 16
 _HASHES_PER_BAND = 5
-MIN_SIMILARITY = 0.8
 
 
 def names_within_two_edits(
@@ -25,59 +25,68 @@ def names_within_two_edits(
 ) -> DataFrame:
     """Every pair of a ``typed_name`` and a ``known_name`` with an ``edit_distance`` up to two.
 
-    A known name is filed under each way to blank out two of its parts. A typed name looks under
-    the same ways, for each change of length that the two edits may have made. No pair is missed,
-    and since three quarters of a name must agree, a common ending alone brings no candidate.
-    Pairs agree on the ``scope`` columns and may repeat. Other columns of both sides are kept.
+    Both sides must be distinct. Pairs agree on the ``scope`` columns and may repeat.
     """
-    filed = _with_signatures(known, "known_name", growths=[0])
-    probes = _with_signatures(typed, "typed_name", growths=[-1, 0, 1])
     distance = F.levenshtein("typed_name", "known_name", MAX_EDITS)
+    pairs = name_candidates(typed, known, scope).withColumn("edit_distance", distance)
+    return pairs.where("edit_distance >= 0")
+
+
+def name_candidates(
+    typed: DataFrame, known: DataFrame, scope: Sequence[str] = (), parts: int = 8
+) -> DataFrame:
+    """Pairs of names that agree outside two of their ``parts``, as all within two edits do.
+
+    A known name is filed under each way to blank out two parts. A typed name looks under the same
+    ways, for each change of length that the edits may have made. Where many names share a
+    signature, as numbered ones do, those names alone are matched again with smaller parts.
+    """
+    key = ["signature", *scope]
+    filed = _with_signatures(known, "known_name", parts, growths=[0])
+    probes = _with_signatures(typed, "typed_name", parts, growths=[-1, 0, 1])
+    sizes = filed.where(F.length("known_name") > parts).groupBy(*key).count()
+    crowded = materialize(sizes.where(F.col("count") > _CROWD))
     # Spark's size estimates don't see how many signatures a name has, so it mustn't broadcast.
-    return (
-        probes.join(filed.hint("merge"), ["signature", *scope])
-        .drop("signature")
-        .withColumn("edit_distance", distance)
-        .where("edit_distance >= 0")
+    pairs = probes.join(filed.join(crowded, key, "left_anti").hint("merge"), key).drop("signature")
+    if crowded.isEmpty():
+        return pairs
+    typed, known = (
+        materialize(side.join(crowded, key, "left_semi").drop("signature").distinct())
+        for side in (probes, filed)
     )
+    return pairs.unionByName(name_candidates(typed, known, scope, 2 * parts))
 
 
 def similar_sets(entries: DataFrame, owner: str, entry: Sequence[str], min_size: int) -> DataFrame:
     """Pairs ``owner`` < ``other`` whose sets of distinct entries have a Jaccard index from 0.8.
 
     Equal sets are represented by one owner until the end, so copies cost only the rows that they
-    add to the result, and they are all found. The others become candidates through MinHash bands
-    and are then counted exactly, giving ``shared`` and ``similarity``.
+    add to the result, and they are all found. The others are found by :func:`set_candidates` and
+    then counted exactly, giving ``shared`` and ``similarity``.
     """
-    entries = materialize(entries.select(F.col(owner).alias("owner"), *entry))
-    sets = materialize(_sketch_sets(entries, entry).where(F.col("kind.size") >= min_size))
-    members = sets.select("kind", "owner")
-    first_owners = members.groupBy("kind").agg(F.min("owner").alias("owner"))
-    bands = sets.join(first_owners, "owner", "left_semi").select(
-        "owner", "kind", F.explode("bands").alias("band")
-    )
-    smaller, larger = (pick("kind.size", "other_kind.size") for pick in (F.least, F.greatest))
-    candidates = (
-        tiled_join(bands, bands.toDF("other", "other_kind", "band"), ["band"])
-        .where((F.col("owner") < F.col("other")) & (smaller / larger >= MIN_SIMILARITY))
-        .drop("band")
-        .distinct()
+    entries = materialize(
+        entries.select(F.col(owner).alias("owner"), F.struct(*entry).alias("entry"))
     )
+    members = entries.groupBy("owner").agg(set_fingerprint("entry").alias("kind"))
+    members = materialize(members.where(F.col("kind.size") >= min_size))
+    kinds = members.groupBy("kind").agg(F.min("owner").alias("owner"), F.count("*").alias("copies"))
+    entries = materialize(entries.join(kinds.drop("copies"), "owner").drop("owner"))
+
     alike = (
-        candidates.join(entries, "owner")
-        .join(entries.withColumnRenamed("owner", "other"), ["other", *entry], "left_semi")
+        set_candidates(entries)
+        .join(entries, "kind")
+        .join(entries.withColumnRenamed("kind", "other_kind"), ["other_kind", "entry"], "left_semi")
         .groupBy("kind", "other_kind")
         .agg(F.count("*").alias("shared"))
     )
-    equal = members.groupBy("kind").count().where("count > 1").select("kind", "kind", "kind.size")
-    kinds = materialize(
+    equal = kinds.where("copies > 1").select("kind", "kind", "kind.size")
+    similar = materialize(
         alike.union(equal)
         .withColumn("similarity", F.expr("shared / (kind.size + other_kind.size - shared)"))
         .where(F.col("similarity") >= MIN_SIMILARITY)
     )
-    pairs = tiled_join(
-        kinds.join(members, "kind"), members.toDF("other_kind", "other"), ["other_kind"]
-    )
+    others = members.toDF("other", "other_kind")
+    pairs = tiled_join(similar.join(members, "kind"), others, ["other_kind"])
     return pairs.where("kind <> other_kind OR owner < other").select(
         F.least("owner", "other").alias("owner"),
         F.greatest("owner", "other").alias("other"),
@@ -86,47 +95,61 @@ def similar_sets(entries: DataFrame, owner: str, entry: Sequence[str], min_size:
     )
 
 
-def _with_signatures(rows: DataFrame, name: str, growths: list[int]) -> DataFrame:
+def set_candidates(entries: DataFrame) -> DataFrame:
+    """The pairs of different sets, ``kind`` < ``other_kind``, that are worth counting.
+
+    Candidates share a MinHash band and also one of their rarest entries. Similar sets always do
+    the latter, and it keeps apart the many sets that merely have a common core.
+    """
+    hashed = entries.select("kind", F.xxhash64("entry").alias("hash"))
+    counted = lookup(hashed, hashed.groupBy("hash").count(), ["hash"], "inner")
+    ranked = number_rows(counted, ["kind"], ["count", "hash"], "rank", sized_by=entries)
+    rarest = ranked.where(
+        f"count > 1 AND rank <= kind.size - ceil({MIN_SIMILARITY} * kind.size) + 1"
+    )
+
+    def band(number: int) -> Column:
+        seeds = range(number * _HASHES_PER_BAND, (number + 1) * _HASHES_PER_BAND)
+        return F.xxhash64(*(F.expr(f"min(xxhash64({seed}, hash))") for seed in seeds))
+
+    bands = hashed.groupBy("kind").agg(F.array(*map(band, range(_BANDS))).alias("bands"))
+    signatures = materialize(
+        lookup(rarest, bands, ["kind"], "inner")
+        .withColumn("band", F.explode("bands"))
+        .select("kind", F.xxhash64("hash", "band").alias("signature"))
+    )
+    # Fingerprints sort by size first, so the first set of a pair is the smaller one.
+    return (
+        tiled_join(signatures, signatures.toDF("other_kind", "signature"), ["signature"])
+        .where(f"kind < other_kind AND kind.size >= {MIN_SIMILARITY} * other_kind.size")
+        .drop("signature")
+        .distinct()
+    )
+
+
+def _with_signatures(rows: DataFrame, name: str, parts: int, growths: list[int]) -> DataFrame:
     """Repeat each row for the hashes of what is left of its name around two blanked parts.
 
     ``growths`` are the changes of length that each of the two parts may have undergone.
     """
-    ways = ", ".join(
-        f"struct{(*parts, *grown)}"
-        for parts in combinations(range(_NAME_PARTS), 2)
-        for grown in product(growths, repeat=2)
-    )
-    columns = ["_first", "_second", "_first_growth", "_second_growth"]
-    first, second, first_growth, second_growth = map(F.col, columns)
+    choices = {
+        "_second": F.expr(f"sequence(1, {parts - 1})"),
+        "_first": F.expr("sequence(0, _second - 1)"),
+        "_second_growth": F.lit(growths),
+        "_first_growth": F.lit(growths),
+    }
+    ways = rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+    for column, values in choices.items():
+        ways = ways.withColumn(column, F.explode(values))
+    second, first, second_growth, first_growth = map(F.col, choices)
     length = F.length(name) - first_growth - second_growth
 
     def start(part: Column) -> Column:
-        return (length * part / _NAME_PARTS).cast("int")
+        return (length * part / parts).cast("int")
 
     head = F.left(name, start(first))
-    middle = F.substring(
-        name, start(first + 1) + first_growth + 1, start(second) - start(first + 1)
-    )
+    between = start(second) - start(first + 1)
+    middle = F.substring(name, start(first + 1) + first_growth + 1, between)
     tail = F.right(name, length - start(second + 1))
     signature = F.xxhash64(length, first, second, head, middle, tail)
-    return (
-        rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
-        .select("*", F.inline(F.expr(f"array({ways})")).alias(*columns))
-        .select(*rows.columns, signature.alias("signature"))
-    )
-
-
-def _sketch_sets(entries: DataFrame, entry: Sequence[str]) -> DataFrame:
-    """Per owner, the fingerprint of its set as ``kind``, and its MinHash ``bands``."""
-    seeds = iter(range(_BANDS * _HASHES_PER_BAND))
-    bands = [
-        F.xxhash64(
-            *(F.expr(f"min(xxhash64({next(seeds)}, hash))") for _ in range(_HASHES_PER_BAND))
-        )
-        for _ in range(_BANDS)
-    ]
-    return (
-        entries.withColumn("hash", F.xxhash64(*entry))
-        .groupBy("owner")
-        .agg(set_fingerprint(*entry).alias("kind"), F.array(*bands).alias("bands"))
-    )
+    return ways.select(*rows.columns, signature.alias("signature"))

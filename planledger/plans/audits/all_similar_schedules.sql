@@ -1,7 +1,8 @@
 -- uses: live_amounts
 -- Every qualifying pair. The job may miss a few of those whose schedules aren't equal.
 WITH entries AS (
-    SELECT entity_id, procedure_id, setting_name, amount, count(*) OVER (PARTITION BY entity_id) AS size
+    SELECT entity_id, procedure_id, setting_name, amount,
+        count(*) OVER (PARTITION BY entity_id) AS size
     FROM live_amounts QUALIFY size >= 10
 )
 SELECT a.entity_id AS plan_id, b.entity_id AS other_plan_id, count(*) AS shared_entries,

@@ -1,5 +1,5 @@
 -- uses: effective_settings, tier_matrix
--- The audit report with each entity's client, the sources of its two texts, and whether it is priced.
+-- The audit report with each entity's client, two sources, and whether it is priced.
 WITH numbers AS (
     SELECT *, CASE WHEN regexp_full_match(value, ' *[+-]?([0-9]{1,15}([.][0-9]*)?|[.][0-9]+) *')
         THEN try_cast(trunc(try_cast(value AS DECIMAL(18, 2))) AS SMALLINT) END AS number
@@ -8,8 +8,10 @@ WITH numbers AS (
     SELECT entity_type, entity_id, procedure_id,
         left(any_value(value) FILTER (setting_name = 'show_incentives'), 6) AS show_incentives,
         left(any_value(value) FILTER (setting_name = 'provider_type'), 12) AS provider_type,
-        any_value(number) FILTER (setting_name = 'minimum_incentive_amount') AS minimum_incentive_amount,
-        any_value(number) FILTER (setting_name = 'maximum_incentive_amount') AS maximum_incentive_amount,
+        any_value(number) FILTER (setting_name = 'minimum_incentive_amount')
+            AS minimum_incentive_amount,
+        any_value(number) FILTER (setting_name = 'maximum_incentive_amount')
+            AS maximum_incentive_amount,
         any_value(number) FILTER (setting_name = 'percentage_of_savings') AS percentage_of_savings,
         any_value(source) FILTER (setting_name = 'provider_type') AS provider_source,
         any_value(source) FILTER (setting_name = 'show_incentives') AS show_source
@@ -23,7 +25,8 @@ SELECT w.*, u.client_id, static_tier_1, static_tier_2, static_tier_3,
         WHEN 'standard/false' THEN if(priced, 0, 1)
         WHEN 'standard/true' THEN if(priced OR w.entity_type <> 6, 2, 0)
         WHEN 'dynamic/true' THEN if(
-            NOT priced AND 0 NOT IN (minimum_incentive_amount, maximum_incentive_amount, percentage_of_savings),
+            NOT priced AND minimum_incentive_amount <> 0 AND maximum_incentive_amount <> 0
+                AND percentage_of_savings <> 0,
             3, 0
         )
         ELSE 0 END AS incentive_type

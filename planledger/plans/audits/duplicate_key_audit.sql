@@ -1,7 +1,8 @@
 -- uses: setting_rows, live_tiers
 SELECT * FROM (
-    SELECT 'setting' AS kind, entity_type, entity_id, procedure_id, setting_name, count(*) AS copies,
-        max(value_id) AS winner_id, count(DISTINCT [lower(rtrim(setting_value, ' '))]) > 1 AS conflicting
+    SELECT 'setting' AS kind, entity_type, entity_id, procedure_id, setting_name,
+        count(*) AS copies, max(value_id) AS winner_id,
+        count(DISTINCT [lower(rtrim(setting_value, ' '))]) > 1 AS conflicting
     FROM setting_rows GROUP BY ALL
     UNION ALL
     SELECT 'tier', 2, entity_id, NULL, setting_name, copies, tier_id, false FROM live_tiers

@@ -2,8 +2,9 @@
 WITH profiles AS (
     SELECT entity_id AS plan_id, client_id, list(
         row(
-            procedure_id, show_key, provider_key, minimum_incentive_amount, maximum_incentive_amount,
-            percentage_of_savings, static_tier_1, static_tier_2, static_tier_3
+            procedure_id, show_key, provider_key,
+            minimum_incentive_amount, maximum_incentive_amount, percentage_of_savings,
+            static_tier_1, static_tier_2, static_tier_3
         ) ORDER BY procedure_id
     ) AS profile
     FROM audited_entities WHERE entity_type IN (2, 6) GROUP BY ALL

@@ -1,5 +1,6 @@
 -- uses: setting_rows, live_amounts
-SELECT entity_type, entity_id, procedure_id, setting_name, setting_value AS value, value_id AS source_id
+SELECT entity_type, entity_id, procedure_id, setting_name, setting_value AS value,
+    value_id AS source_id
 FROM setting_rows
 QUALIFY setting_value IS NOT NULL AND row_number() OVER (
     PARTITION BY entity_type, entity_id, procedure_id, setting_name ORDER BY value_id DESC

@@ -12,7 +12,8 @@ SELECT *, CASE
     WHEN NOT regexp_full_match(value, ' *[+-]?[0-9]{1,15} *') OR try_cast(value AS INTEGER) IS NULL
         THEN 'not_whole'
     WHEN try_cast(value AS INTEGER) < 0 THEN 'negative'
-    WHEN try_cast(value AS INTEGER) > 100 AND setting_name = 'percentage_of_savings' THEN 'above_100'
+    WHEN try_cast(value AS INTEGER) > 100 AND setting_name = 'percentage_of_savings'
+        THEN 'above_100'
 END AS finding
 FROM live_values
 WHERE finding IS NOT NULL

@@ -16,7 +16,8 @@ WITH targets AS (
     GROUP BY ALL
 )
 SELECT concat(entity_type, '/', entity_id, '/', procedure_id, '/', setting_name) AS target,
-    CASE WHEN NOT regexp_full_match(setting_name, 'static_tier_[123]') THEN coalesce(supplier_name, 'default')
+    CASE WHEN NOT regexp_full_match(setting_name, 'static_tier_[123]')
+        THEN coalesce(supplier_name, 'default')
         WHEN value IS NOT NULL THEN 'amount' WHEN tier_id IS NOT NULL THEN 'no_amount'
         ELSE 'no_tier' END AS source,
     CASE source WHEN 'default' THEN default_value WHEN 'no_amount' THEN 'NO_VALUE'

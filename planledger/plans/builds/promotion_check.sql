@@ -8,7 +8,8 @@ WITH pairs AS (
     ) AS trial
     FROM builds p WHERE environment = 'PRD'
 ), targets AS (
-    SELECT promoted, CASE WHEN t.detail_id IS NULL THEN 'untried' WHEN p.detail_id IS NULL THEN 'dropped'
+    SELECT promoted, CASE WHEN t.detail_id IS NULL THEN 'untried' WHEN p.detail_id IS NULL
+        THEN 'dropped'
         WHEN p.new_key IS DISTINCT FROM t.new_key THEN 'changed' ELSE 'same' END AS status
     FROM (FROM pairs JOIN last_changes ON build_id = promoted) p
     FULL JOIN (FROM pairs JOIN last_changes ON build_id = trial) t USING (promoted, target)

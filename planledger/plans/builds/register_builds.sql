@@ -5,6 +5,7 @@ SELECT new_id AS build_id, sheet_id,
     TIMESTAMP '2025-01-01' AS date_added, submitted_by AS added_by, notes
 FROM (
     SELECT *,
-        (SELECT coalesce(max(build_id), 0) FROM builds) + row_number() OVER (ORDER BY sheet_id) AS new_id
+        (SELECT coalesce(max(build_id), 0) FROM builds) + row_number() OVER (ORDER BY sheet_id)
+            AS new_id
     FROM complete_sheets
 )

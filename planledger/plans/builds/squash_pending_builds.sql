@@ -7,7 +7,8 @@ WITH net AS (
     FROM changes WHERE is_pending GROUP BY ALL
 )
 SELECT entity_type, entity_id, procedure_id, setting_name, old_value, new_value,
-    CASE WHEN lower(rtrim(new_value, ' ')) IS NOT DISTINCT FROM lower(rtrim(old_value, ' ')) THEN 'none'
+    CASE WHEN lower(rtrim(new_value, ' ')) IS NOT DISTINCT FROM lower(rtrim(old_value, ' '))
+        THEN 'none'
         WHEN new_value IS NULL THEN 'delete' WHEN old_value IS NULL THEN 'insert'
         ELSE 'update' END AS operation,
     last_build_id, changes, build_count

@@ -1,7 +1,8 @@
 -- uses: current_values
 WITH judged AS (
     SELECT build_id, detail_id, old_key IS DISTINCT FROM
-        if(import_type IS NOT NULL AND NOT is_tier, lower(rtrim(current_value, ' ')), live_key) AS stale
+        if(import_type IS NOT NULL AND NOT is_tier, lower(rtrim(current_value, ' ')), live_key)
+            AS stale
     FROM changes JOIN current_values USING (target) LEFT JOIN own_values USING (target)
 )
 SELECT build_id, count(detail_id) AS changes, count(*) FILTER (stale) AS stale_changes,

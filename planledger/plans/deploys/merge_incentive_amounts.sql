@@ -1,6 +1,7 @@
 -- uses: changes, live_tiers
 WITH steps AS (
-    SELECT tier_id, procedure_id, operation, ticket, try_cast(new_value AS DECIMAL(18, 2)) AS new_amount,
+    SELECT tier_id, procedure_id, operation, ticket,
+        try_cast(new_value AS DECIMAL(18, 2)) AS new_amount,
         row_number() OVER (ORDER BY build_id, detail_id) AS place
     FROM changes JOIN live_tiers USING (entity_id, setting_name) WHERE is_pending
 ), all_rows AS (

@@ -7,7 +7,9 @@ WITH decided AS (
     FROM builds b LEFT JOIN drift_guard USING (build_id)
 )
 SELECT build_id, action,
-    CASE action WHEN 'deployed' THEN true WHEN 'rolled_back' THEN false ELSE is_deployed END AS is_deployed,
+    CASE action WHEN 'deployed' THEN true WHEN 'rolled_back' THEN false
+        ELSE is_deployed END AS is_deployed,
     if(action = 'deployed', TIMESTAMP '2025-01-01', date_last_deployed) AS date_last_deployed,
-    if(action = 'rolled_back', TIMESTAMP '2025-01-01', date_last_rolled_back) AS date_last_rolled_back
+    if(action = 'rolled_back', TIMESTAMP '2025-01-01', date_last_rolled_back)
+        AS date_last_rolled_back
 FROM decided

@@ -10,7 +10,8 @@ WITH steps AS (
     FROM changes c JOIN drift_guard USING (build_id) WHERE rollback_requested
 ), sequences AS (
     SELECT run, target, entity_type, entity_id, procedure_id, setting_name, list(
-        {value: value, build_id: build_id, needs_one: is_tier AND operation = 'update'} ORDER BY place
+        {value: value, build_id: build_id, needs_one: is_tier
+            AND operation = 'update'} ORDER BY place
     ) AS sequence
     FROM steps LEFT JOIN live_tiers USING (entity_id, setting_name)
     WHERE NOT is_tier OR tier_id IS NOT NULL

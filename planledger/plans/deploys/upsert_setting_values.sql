@@ -17,5 +17,6 @@ FROM setting_values v JOIN writes USING (value_id)
 UNION ALL
 SELECT NULL, entity_type, entity_id, coalesce(treatment_code, printf('%06d', procedure_id)),
     setting_id, new_value, TIMESTAMP '2025-01-01', ticket, 'inserted'
-FROM writes JOIN setting_definitions USING (setting_name) LEFT JOIN procedure_catalog USING (procedure_id)
+FROM writes JOIN setting_definitions USING (setting_name)
+    LEFT JOIN procedure_catalog USING (procedure_id)
 WHERE value_id IS NULL

@@ -55,7 +55,8 @@ def _with_segment(plans: DataFrame, segments: int) -> DataFrame:
         .repartition(1)
         .sortWithinPartitions(*_SHARES)
     )
-    means = KMeans(k=segments, weightCol="count", seed=0, tol=1e-3)
+    # The block solver fails when there are fewer points than segments.
+    means = KMeans(k=segments, weightCol="count", seed=0, tol=1e-3, solver="row")
     model = means.fit(materialize(grid).withColumn("features", point))
     assigned = model.transform(plans.withColumn("features", point))
     return assigned.select(*plans.columns, F.col("prediction").alias("segment"))

@@ -1,7 +1,8 @@
 WITH parsed AS (
     SELECT *,
         [
-            CASE WHEN regexp_full_match(cell, ' *[+-]?[0-9]{1,15} *') THEN try_cast(cell AS INTEGER) END
+            CASE WHEN regexp_full_match(cell, ' *[+-]?[0-9]{1,15} *')
+                THEN try_cast(cell AS INTEGER) END
             FOR cell IN [di_savings, di_max_incentive, di_min_incentive]
         ] AS whole,
         [

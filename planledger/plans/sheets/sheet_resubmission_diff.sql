@@ -6,7 +6,8 @@ WITH pairs AS (
     QUALIFY previous_sheet_id IS NOT NULL
 ), lines AS (
     SELECT sheet_id AS of_sheet, row_id,
-        [lower(rtrim(cell, ' ')) FOR cell IN [hierarchy, client_name, plan_name, treatment_code]] AS line,
+        [lower(rtrim(cell, ' ')) FOR cell IN [hierarchy, client_name, plan_name, treatment_code]]
+            AS line,
         [lower(rtrim(cell, ' ')) FOR cell IN [
             incentive_type, di_savings, di_max_incentive, di_min_incentive,
             static_tier_1, static_tier_2, static_tier_3

@@ -6,7 +6,8 @@ WITH columns_by_status AS (
         count(*) FILTER (status = 'extra') AS extra_columns
     FROM sheet_columns GROUP BY sheet_id
 ), row_counts AS (
-    SELECT sheet_id, count(*) AS total, count(modify_type) AS kept FROM import_rows GROUP BY sheet_id
+    SELECT sheet_id, count(*) AS total, count(modify_type) AS kept
+    FROM import_rows GROUP BY sheet_id
 ), failures AS (
     SELECT sheet_id, count(*) AS errors, count(DISTINCT row_number) AS failed_rows,
         first(error_type ORDER BY frequency DESC, error_type) AS top_error

@@ -11,7 +11,8 @@ WITH judged AS (
     LEFT JOIN import_amount_flags USING (row_id)
 )
 SELECT date_trunc('hour', sent_at) AS hour_start, count(*) AS total_rows,
-    count(*) FILTER (modify_type IS NULL) AS empty_rows, count(*) FILTER (failures > 0) AS failed_rows,
+    count(*) FILTER (modify_type IS NULL) AS empty_rows,
+    count(*) FILTER (failures > 0) AS failed_rows,
     count(modify_type) FILTER (failures = 0) AS passed_rows, sum(failures)::BIGINT AS errors
 FROM judged
 GROUP BY ALL

@@ -8,6 +8,7 @@ from planledger.functions.times import hour_start
 from planledger.model import ENTITY
 from planledger.operators.requests import rejected_rows, sheet_requests
 from planledger.operators.validation import filled_rows, with_error_types
+from planledger.sources.scratch import materialize
 from planledger.sources.store import Append, Draft, Merge, Store
 from planledger.sources.tables import Tables
 from planledger.streaming.sink import accumulate, start_stream
@@ -30,20 +31,17 @@ def validate_rows(
     key = ["hour_start"]
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
-        checked = with_error_types(batch, tables).persist()
+        checked = materialize(with_error_types(batch, tables))
         tallies = checked.select(
             hour_start("sent_at").alias("hour_start"),
             *(count.cast("bigint").alias(name) for name, count in counts.items()),
         )
         totals = accumulate(tallies, draft, "hourly_quality", key, sums)
-        try:
-            draft.write(
-                Append("passed_rows", filled_rows(checked).where(errors == 0).drop("error_types")),
-                Append("failed_rows", checked.where(errors > 0)),
-                Merge("hourly_quality", totals, key),
-            )
-        finally:
-            checked.unpersist()
+        draft.write(
+            Append("passed_rows", filled_rows(checked).where(errors == 0).drop("error_types")),
+            Append("failed_rows", checked.where(errors > 0)),
+            Merge("hourly_quality", totals, key),
+        )
 
     return start_stream("validate_rows", rows, store, write_batch, interval)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from planledger.operators.keyed import lookup
 from planledger.sources.scratch import materialize, scratch_scope
-from planledger.sources.store import Draft, Store
+from planledger.sources.store import Draft, Store, StoreError
 
 
 def start_stream(
@@ -31,9 +31,13 @@ def start_stream(
     @scratch_scope()
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         draft = store.begin()
-        if batch_id > draft.marks.get(mark, -1):
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        last_query_id, last_batch_id = draft.marks.get(mark, (query_id, -1))
+        if query_id != last_query_id:
+            raise StoreError(f"The checkpoint of {name} is gone, so it would count rows twice.")
+        if batch_id > last_batch_id:
             write_batch(batch, draft)
-            draft.marks[mark] = batch_id
+            draft.marks[mark] = (query_id, batch_id)
             draft.publish()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from planledger.functions.times import timestamp
 from planledger.model import HEADER_OF_CELL, Run
-from planledger.operators.keyed import greatest_id, keep_last, lookup
+from planledger.operators.keyed import keep_last, lookup, new_id
 from planledger.operators.ordered import number_rows
 from planledger.operators.validation import folded_headers, missing_headers
 from planledger.sources import sheet_files
@@ -15,8 +15,9 @@ from planledger.sources.store import Append, Draft, Merge, Snapshot, Store
 _ID_COLUMNS = ["sheet_id", "row_id"]
 _FILE_VERSION = ["file", "size", "modified_at"]
 
-# Up to this many unwanted files are kept out of the scan by name; a join drops the rows of others.
-_SKIPPED_BY_NAME = 1000
+# Up to this many new files are picked from the folder by name. Beyond that, all its files are
+# scanned and a join keeps the rows of the new ones.
+_PICKED_BY_NAME = 1000
 
 
 @scratch_scope()
@@ -39,7 +40,7 @@ def stage_sheet_files(store: Store, source_dir: str, run: Run) -> Snapshot:
 
     is_complete = F.size("missing_columns") == 0
     accepted, refused = found.where(is_complete).drop("missing_columns"), found.where(~is_complete)
-    records = materialize(_read_cells(source_dir, accepted, refused))
+    records = materialize(_read_cells(source_dir, accepted))
     ids = {name: F.col(name).try_cast("bigint") for name in _ID_COLUMNS}
     has_ids = ids["sheet_id"].isNotNull() & ids["row_id"].isNotNull()
     rows = records.where(has_ids).withColumns({**ids, "sent_at": timestamp(run.time)})
@@ -67,16 +68,17 @@ def submit_sheet(
     Rows keep their order. Missing and extra columns are recorded for validation to report.
     """
     draft = store.begin()
-    sheet_id = (draft.read("import_sheets").agg(F.max("sheet_id")).first()[0] or 0) + 1
+    sheets, stored_rows = draft.read("import_sheets"), draft.read("import_rows")
+    taken = sheets.select("sheet_id").union(stored_rows.select("sheet_id"))
+    sheet_id = (taken.agg(F.max("sheet_id")).first()[0] or 0) + 1
     id_column = F.lit(sheet_id).cast("bigint").alias("sheet_id")
-    row_id = greatest_id(draft.read("import_rows").select("row_id")) + 1
 
     by_position = sheet.toDF(*(f"cell_{position}" for position in range(len(sheet.columns))))
     found = {}
     for header, column in zip(sheet.columns, by_position.columns):
         found.setdefault(header.rstrip(" ").lower(), F.col(column))
     rows = by_position.select(
-        (row_id + F.monotonically_increasing_id()).alias("row_id"),
+        new_id(stored_rows.select("row_id")).alias("row_id"),
         id_column,
         *(
             found.get(header.lower(), F.lit(None)).cast("string").alias(cell)
@@ -97,7 +99,7 @@ def submit_sheet(
     return sheet_id
 
 
-def _read_cells(source_dir: str, accepted: DataFrame, refused: DataFrame) -> DataFrame:
+def _read_cells(source_dir: str, accepted: DataFrame) -> DataFrame:
     """The records of the accepted files, with ids and cells picked by each file's own header."""
     wanted = {name: name for name in _ID_COLUMNS} | HEADER_OF_CELL
     positions = F.transform(
@@ -105,16 +107,15 @@ def _read_cells(source_dir: str, accepted: DataFrame, refused: DataFrame) -> Dat
         lambda header: F.array_position(folded_headers(), header).cast("int"),
     )
     width = accepted.agg(F.max(F.size("headers"))).first()[0] or 1
-    skipped = [row.file for row in refused.select("file").take(_SKIPPED_BY_NAME)]
+    records = sheet_files.read_records(accepted.sparkSession, source_dir, width)
+    names = [row.file for row in accepted.select("file").take(_PICKED_BY_NAME + 1)]
+    if len(names) <= _PICKED_BY_NAME:
+        records = records.where(F.col("file").isin(names))
     cells = (
         f"element_at(cells, positions[{index}]) AS {name}" for index, name in enumerate(wanted)
     )
-    return (
-        sheet_files.read_records(accepted.sparkSession, source_dir, width)
-        .where(~F.col("file").isin(skipped))
-        .join(accepted.select("file", positions.alias("positions")), "file")
-        .selectExpr("file", *cells)
-    )
+    layouts = accepted.select("file", positions.alias("positions"))
+    return records.join(layouts, "file").selectExpr("file", *cells)
 
 
 def _numbered_rows(loaded: DataFrame, draft: Draft) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 
@@ -44,8 +45,14 @@ def splitting_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples():
+    """The folder that holds the sample tables in three sizes."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")

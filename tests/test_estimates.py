@@ -1,6 +1,5 @@
 """Sketches, samples and models, against exact figures and held-out data."""
 
-import os
 from collections import Counter, defaultdict
 from decimal import Decimal
 from statistics import fmean, median
@@ -38,8 +37,8 @@ def with_other_held_out_answers(folder):
 
 
 @pytest.fixture(scope="module")
-def folders(odd_dir, tmp_path_factory):
-    larger = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def folders(samples, odd_dir, tmp_path_factory):
+    larger = str(samples / "sf0.01")
     untrainable = SHOP | {
         "builds": [{"date_last_deployed": DAY}] * 6,
         "incentive_tiers": [(1, 5, 1, True)],
@@ -61,7 +60,7 @@ def result(spark, folders):
     cases = [
         *((job, t) for job in SKETCHES + MODELS + GROUPINGS for t in ("larger", "odd", "empty")),
         *((job, "altered") for job in MODELS + GROUPINGS),
-        *((job, "untrainable") for job in [*MODELS, "approx_amount_percentiles"]),
+        *((job, "untrainable") for job in [*MODELS, "approx_amount_percentiles", "plan_segments"]),
     ]
     outcomes = concurrently(lambda case: records(JOBS[case[0]](spark, folders[case[1]])), cases)
     return lambda *case: outcomes[case].result()
@@ -167,6 +166,10 @@ def test_segments_are_tight(result, folders, tables):
     assert segments <= set(range(6)) and within <= 0.2 * spread(rows)
 
 
+def test_a_single_plan_is_its_own_segment(result):
+    assert [row["segment"] for row in result("plan_segments", "untrainable")] == [0]
+
+
 def test_the_sample_draws_three_of_each_group_evenly(result, folders):
     groups = defaultdict(list)
     for row in stated("audited_entities", folders["larger"]).to_pylist():

@@ -18,7 +18,7 @@ def random_edges():
 
 
 def chain_with_detours():
-    """A long chain on the even nodes, where every tenth link also has a longer way round."""
+    """A long chain on the even nodes, where every tenth link also has a longer alternative."""
     links = [(node, node + 2) for node in range(0, CHAIN, 2)]
     detours = [(node + step, node + step + 1) for node in range(0, CHAIN, 20) for step in (0, 1)]
     return links + detours

@@ -67,9 +67,8 @@ def test_one_build_is_filtered_in_the_scan_which_reads_no_values(spark, sample_d
     assert "EqualTo(build_id,7)" in scan and "value_new" not in scan
 
 
-def test_a_small_deploy_filters_the_live_tables_before_any_shuffle(spark, sample_dir, plan_of):
-    larger_dir = sample_dir.replace("sf0.001", "sf0.1")
-    tables = open_tables(session_with(spark, broadcast_bytes=50_000), larger_dir)
+def test_a_small_deploy_filters_the_live_tables_before_any_shuffle(spark, samples, plan_of):
+    tables = open_tables(session_with(spark, broadcast_bytes=50_000), str(samples / "sf0.1"))
     changes = changes_of(tables.builds.where("build_id <= 3"), tables, ["ticket"])
     steps = write_steps(changes, tables)
     for table, patch in (("setting_values", settings_patch), ("incentive_amounts", amounts_patch)):

@@ -1,9 +1,14 @@
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow as pa
 
-from planledger.operators.similarity import names_within_two_edits, similar_sets
+from planledger.operators.similarity import (
+    name_candidates,
+    names_within_two_edits,
+    set_candidates,
+    similar_sets,
+)
 from planledger.plans.audits.overlap import similar_plan_schedules
 from planledger.plans.sheets.review import client_name_suggestions, plan_name_suggestions
 from tests.support.shop import sheet_row
@@ -46,6 +51,18 @@ def test_no_close_name_is_missed(spark):
     assert set(bag(found)) == expected
 
 
+def test_numbered_names_are_matched_exactly_without_pairing_them_all(spark):
+    source = random.Random(0)
+    numbers = [f"{number:06d}" for number in source.sample(range(10**6), 3040)]
+    typed, known = (
+        spark.createDataFrame(pa.table({column: [f"regional benefit fund {n}" for n in part]}))
+        for column, part in (("typed_name", numbers[:40]), ("known_name", numbers[40:]))
+    )
+    candidates = {(one[-6:], other[-6:]) for one, other in bag(name_candidates(typed, known))}
+    close = {pair for pair in product(numbers[:40], numbers[40:]) if edit_distance(*pair) <= 2}
+    assert close and close <= candidates and len(candidates) < 0.05 * 40 * 3000
+
+
 def test_suggestion_is_the_closest_active_client_with_the_least_id(spark, tmp_path):
     # The misspellings are made up for the test.
     typed = ["Acme", "Acne ", "ACNE", "Sante", "Dormant", "Dormunt", "Acme Holdings", None]
@@ -116,6 +133,14 @@ def test_similar_sets_finds_all_copies_and_nearly_all_near_copies(spark):
     assert len(missed) <= 0.05 * len(expected) and all(pair[3] < 1 for pair in missed)
 
 
+def test_a_common_core_alone_makes_no_candidates(spark):
+    entries = spark.range(500 * 20).selectExpr(
+        "struct(20L AS size, id DIV 20 AS owner) AS kind",
+        "if(id % 20 < 14, -(id % 20), id) AS entry",
+    )
+    assert set_candidates(entries).isEmpty()
+
+
 def test_similar_schedules_of_the_sample(spark, sample_dir):
     expected = bag(stated("all_similar_schedules", sample_dir))
     assert expected and bag(similar_plan_schedules(spark, sample_dir)) == expected

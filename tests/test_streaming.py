@@ -1,6 +1,7 @@
 """Streams end in the batch result when rows come shuffled, in parts, and with failures between."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from planledger.plans.streams import catch_up
 from planledger.sources.store import Draft, Store
-from planledger.sources.tables import SCHEMAS
+from planledger.sources.tables import SCHEMAS, read_stream
+from planledger.streaming.sink import start_stream
 from tests.support.tables import bag, concurrently, stated
 
 STREAMED_TABLE = {
@@ -88,3 +90,14 @@ def test_every_filled_row_is_routed_once(outcomes, odd_dir):
 def test_every_bad_row_is_quarantined_once(outcomes, odd_dir, job, table, statement, columns):
     expected = stated(statement, odd_dir).select(columns).drop_null()
     assert bag(outcomes[job].result()[1].read(table), *columns) == bag(expected)
+
+
+def test_a_stream_without_its_checkpoint_refuses_to_go_on(spark, odd_dir, tmp_path):
+    def follow(root):
+        rows = read_stream(spark, odd_dir, "builds")
+        start_stream("builds", rows, Store(spark, str(root)), lambda *_: None).awaitTermination()
+
+    follow(tmp_path / "store")
+    shutil.copytree(tmp_path / "store" / "versions", tmp_path / "copy" / "versions")
+    with pytest.raises(StreamingQueryException, match="checkpoint of builds is gone"):
+        follow(tmp_path / "copy")
