@@ -5,11 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planledger.functions.changes import on_level
 from planledger.functions.numbers import MONEY
+from planledger.model import PLAN_TREATMENT
 from planledger.operators.catalog import procedure_catalog
+from planledger.operators.entities import active_entities
 from planledger.operators.inheritance import with_client
 from planledger.operators.keyed import lookup
-from planledger.operators.live import live_amounts
+from planledger.operators.live import live_amounts, live_tiers
 from planledger.operators.price_model import PriceModel
 from planledger.sources.scratch import materialize
 from planledger.sources.store import open_tables, publish_table
@@ -29,9 +32,10 @@ def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sketch holds whole cents, so every estimate is an amount that some plan really pays.
     """
+    tables = open_tables(spark, data_dir)
     cents = (F.col("amount") * 100).cast("bigint")
     sketches = (
-        _categorised_amounts(open_tables(spark, data_dir))
+        _with_category(live_amounts(tables), tables)
         .groupBy("category_code", "setting_name")
         .agg(
             F.count("*").alias("amount_count"),
@@ -55,7 +59,7 @@ def tier_amount_model(
     predicting the median.
     """
     tables = open_tables(spark, data_dir)
-    examples = materialize(with_client(_categorised_amounts(tables).where("amount > 0"), tables))
+    examples = _examples(tables)
     is_held_out = F.col("entity_id") % _HOLD_OUT_EVERY == 0
     training = examples.where(~is_held_out)
     predictions = PriceModel.fit(training).predict(examples.where(is_held_out))
@@ -76,7 +80,35 @@ def tier_amount_model(
     )
 
 
-def _categorised_amounts(tables: Tables) -> DataFrame:
+def proposed_price_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An amount for each covered treatment and live tier of the active plans that pay none yet.
+
+    The model is that of :func:`tier_amount_model`, fitted to all plans.
+    """
+    tables = open_tables(spark, data_dir)
+    examples = _examples(tables)
+    treatments = active_entities(tables).where(on_level(PLAN_TREATMENT))
+    unused_tiers = live_tiers(tables).join(
+        examples.select("entity_id").distinct(), "entity_id", "anti"
+    )
+    targets = _with_category(lookup(treatments, unused_tiers, ["entity_id"], "inner"), tables)
+    return (
+        PriceModel.fit(examples)
+        .predict(targets)
+        .select(
+            F.col("entity_id").alias("plan_id"),
+            "procedure_id",
+            "setting_name",
+            F.col("predicted_amount").try_cast(MONEY).alias("proposed_amount"),
+        )
+    )
+
+
+def _examples(tables: Tables) -> DataFrame:
+    paid = live_amounts(tables).where("amount > 0")
+    return materialize(with_client(_with_category(paid, tables), tables))
+
+
+def _with_category(rows: DataFrame, tables: Tables) -> DataFrame:
     categories = procedure_catalog(tables).select("procedure_id", "category_code")
-    amounts = lookup(live_amounts(tables), categories, ["procedure_id"])
-    return amounts.fillna("UNKNOWN", ["category_code"])
+    return lookup(rows, categories, ["procedure_id"]).fillna("UNKNOWN", ["category_code"])

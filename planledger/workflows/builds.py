@@ -36,12 +36,16 @@ def build_sheets(
     sheets = complete_sheets(only(draft.tables.import_sheets, "sheet_id", sheet_ids))
     builds = register_sheets(draft, sheets, run, SHEET_IMPORT_TYPE if inherit else None)
     tables = with_rows_of(builds, draft.tables)
-    wanted, tables = focus(wanted_by_rows(tables), builds, tables)
-    if inherit:
-        changes = inherited_changes(wanted, tables)
-    else:
-        changes = exact_changes(wanted.where(has_known_modify_type()), tables)
-    store_changes(draft, builds, changes, Append("rejected_rows", rejected_rows(tables)))
+    # Only an exact build asks what a row's modify type is.
+    rows = tables.import_rows
+    is_unknown = F.lit(not inherit) & F.isnotnull("modify_type") & ~has_known_modify_type()
+    tables = tables.replacing(import_rows=rows.where(~is_unknown))
+    rejected = rejected_rows(tables).unionByName(
+        rows.where(is_unknown).withColumn("reject_reason", F.lit("modify_type"))
+    )
+    compare = inherited_changes if inherit else exact_changes
+    changes = compare(*focus(wanted_by_rows(tables), builds, tables))
+    store_changes(draft, builds, changes, Append("rejected_rows", rejected))
     return draft.publish()
 
 

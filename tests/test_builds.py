@@ -33,6 +33,7 @@ def folder(tmp_path_factory):
             sheet_row(static_tier_1="10"),
             sheet_row(static_tier_1="90.00"),
             sheet_row(plan_name="Platinum"),
+            sheet_row(modify_type="upsert", static_tier_1="10"),
             sheet_row(sheet_id=2),
         ],
     )
@@ -55,7 +56,10 @@ def test_each_complete_sheet_is_registered_and_reported(built):
     entry = built.read("builds").where("build_id = 41")
     assert bag(entry, "ticket", "import_type") == {("T-9", None): 1}
     rejected = built.read("rejected_rows")
-    assert bag(rejected, "plan_name", "reject_reason") == {("Platinum", "plan"): 1}
+    assert bag(rejected, "plan_name", "reject_reason") == {
+        ("Platinum", "plan"): 1,
+        ("Gold", "modify_type"): 1,
+    }
 
 
 def test_a_stray_detail_does_not_join_the_new_build_with_its_id(built):

@@ -12,7 +12,7 @@ from planledger.model import ENTITY
 from planledger.plans.directory import all_jobs
 from planledger.sources.tables import SCHEMAS
 from tests.support.shop import SHOP
-from tests.support.tables import DAY, concurrently, records, stated, write_tables
+from tests.support.tables import DAY, bag, concurrently, records, stated, write_tables
 
 JOBS = all_jobs()
 SKETCHES = ["approx_amount_percentiles", "approx_targets_changed"]
@@ -126,6 +126,23 @@ def test_predicted_amounts_beat_the_median_by_far(result, folders):
     assert error <= 0.4 * fmean(abs(row["actual_amount"] - usual) for row in rows)
 
 
+def test_a_new_plan_is_offered_what_its_client_pays_elsewhere(spark, tmp_path):
+    # Client 2 pays twice as much as client 1, and a second tier half as much as a first.
+    paid = {11: "100.00", 12: "50.00", 21: "200.00", 22: "100.00"}
+    folder = write_tables(
+        tmp_path,
+        client_accounts=[(1, "Acme", True), (2, "Birch", True)],
+        benefit_plans=[(1, 1, "Gold", True), (2, 2, "Gold", True), (3, 2, "New", True)],
+        covered_treatments=[(2, 5, "7001", True)],
+        incentive_tiers=[(tier_id, *divmod(tier_id, 10), True) for tier_id in [*paid, 31, 32]],
+        incentive_amounts=[(tier_id, tier_id, 7001, amount) for tier_id, amount in paid.items()],
+    )
+    assert set(bag(JOBS["proposed_price_lists"](spark, folder))) == {
+        (3, 7001, "static_tier_1", 200),
+        (3, 7001, "static_tier_2", 100),
+    }
+
+
 def test_models_cope_with_odd_rows_and_with_nothing_to_learn(result):
     risks = [row["risk"] for row in result("rollback_risk_model", "odd")]
     assert len(risks) == 70 and all(0 <= risk <= 1 for risk in risks)
