@@ -69,28 +69,12 @@ def amounts_patch(steps: DataFrame, tables: Tables, run: Run) -> DataFrame:
     its tier and procedure, an update changes them all, and an insert adds one. So nothing before
     the last delete matters, and a row that is left takes every update that follows its insert.
     """
-    changes = _since_last_delete(steps.where(is_tier()))
-    is_update = F.col("operation") == "update"
-    ticket = F.when(is_update & F.isnotnull("ticket"), F.struct("step", "ticket"))
-    slots = changes.groupBy(*_SLOT).agg(
-        F.bool_or(F.col("operation") == "delete").alias("cleared"),
-        F.max(F.when(is_update, F.struct("step", "amount", "build_id"))).alias("last_update"),
-        # No longer than the trail that a single updated row has to hold.
-        F.sort_array(F.collect_list(ticket)).alias("tickets"),
-    )
-    # Stored and added rows each get their own copy of a slot, so that the stored rows of a cleared
-    # one don't carry tickets that they have no use for.
-    was_stored, removed = F.col("was_stored"), F.col("removed")
-    slots = (
-        slots.withColumn("was_stored", F.explode(F.lit([True, False])))
-        .withColumn("removed", was_stored & F.col("cleared"))
-        .withColumns({name: F.when(~removed, F.col(name)) for name in ("last_update", "tickets")})
-        .drop("cleared")
-    )
-    stored = tables.incentive_amounts.where(is_payable())
-    rows = _added_amounts(changes, tables, run).unionByName(stored, allowMissingColumns=True)
-    rows = rows.withColumn("was_stored", F.isnull("step"))
+    changes = steps.where(is_tier()).withColumn("amount", F.col("new_value").try_cast(MONEY))
+    rows = materialize(_concerned_amounts(changes, tables, run))
+    remaining = rows.where("NOT removed")
+    updates = _updates_per_slot(changes.where("operation = 'update'"), remaining)
 
+    was_stored = F.isnull("step")
     updated = F.isnotnull("last_update") & (was_stored | F.expr("last_update.step > step"))
     tickets = F.filter("tickets", lambda update: was_stored | (update["step"] > F.col("step")))
     stamps = {
@@ -102,27 +86,24 @@ def amounts_patch(steps: DataFrame, tables: Tables, run: Run) -> DataFrame:
     }
     stamped = {name: F.when(updated, new).otherwise(F.col(name)) for name, new in stamps.items()}
     return (
-        lookup(rows, materialize(slots), [*_SLOT, "was_stored"], "inner")
-        .where(~was_stored | removed | updated)
+        lookup(remaining, updates, _SLOT)
+        .where(~was_stored | updated)
         .withColumns(stamped)
-        .drop("step", "was_stored", "last_update", "tickets")
+        .drop("last_update", "tickets")
+        .unionByName(rows.where("removed"))
+        .drop("step")
     )
 
 
-def _since_last_delete(tier_steps: DataFrame) -> DataFrame:
-    deletes = tier_steps.where("operation = 'delete'")
+def _concerned_amounts(changes: DataFrame, tables: Tables, run: Run) -> DataFrame:
+    """The stored rows of the changed slots, and the added ones that last, with their ``step``."""
+    deletes = changes.where("operation = 'delete'")
     last_deletes = deletes.groupBy(*_SLOT).agg(F.max("step").alias("last_delete"))
-    return (
-        lookup(tier_steps, last_deletes, _SLOT)
-        .where("last_delete IS NULL OR step >= last_delete")
-        .withColumn("amount", F.col("new_value").try_cast(MONEY))
-        .select(*_SLOT, "step", "operation", "build_id", "ticket", "amount")
-    )
 
-
-def _added_amounts(changes: DataFrame, tables: Tables, run: Run) -> DataFrame:
-    inserts = changes.where("operation = 'insert'")
-    return inserts.orderBy("step").select(
+    payable = tables.incentive_amounts.where(is_payable())
+    stored = lookup(payable, changes.select(*_SLOT).distinct(), _SLOT, "left_semi")
+    inserts = changes.where("operation = 'insert'").orderBy("step")
+    added = inserts.select(
         new_id(tables.incentive_amounts.select("amount_id")).alias("amount_id"),
         *_SLOT,
         "amount",
@@ -134,3 +115,29 @@ def _added_amounts(changes: DataFrame, tables: Tables, run: Run) -> DataFrame:
         F.col("build_id").alias("last_build_id"),
         "step",
     )
+    return (
+        lookup(added.unionByName(stored, allowMissingColumns=True), last_deletes, _SLOT)
+        .withColumn("removed", F.isnull("step") & F.isnotnull("last_delete"))
+        .where("step IS NULL OR last_delete IS NULL OR step > last_delete")
+        .drop("last_delete")
+    )
+
+
+def _updates_per_slot(updates: DataFrame, rows: DataFrame) -> DataFrame:
+    """The last update that reaches any of a slot's rows, and the tickets of all that do.
+
+    The list of tickets is just what the trail of the slot's oldest row has to hold.
+    """
+    # Wrapped in a struct, the null step of a stored row counts as the earliest.
+    position = F.struct("step")
+    oldest = rows.groupBy(*_SLOT).agg(F.min(position).alias("oldest"))
+    ticket = F.when(F.isnotnull("ticket"), F.struct("step", "ticket"))
+    return (
+        lookup(updates, oldest, _SLOT, "inner")
+        .where(position > F.col("oldest"))
+        .groupBy(*_SLOT)
+        .agg(
+            F.max(F.struct("step", "amount", "build_id")).alias("last_update"),
+            F.sort_array(F.collect_list(ticket)).alias("tickets"),
+        )
+    )

@@ -11,13 +11,21 @@ from planledger.functions.changes import operation
 from planledger.functions.text import differ
 from planledger.model import DEFAULT_RUN, TARGET, Run
 from planledger.operators.changes import changes_of
+from planledger.operators.keyed import lookup
 from planledger.operators.live import live_values, narrowed_to, with_own_value
 from planledger.operators.registry import Guard
 from planledger.sources.scratch import materialize
-from planledger.sources.store import Snapshot, Store, open_store
+from planledger.sources.store import Replace, Snapshot, Store, open_store
 from planledger.workflows.deploy import actions_since, deploy, roll_back, run_builds
 from planledger.workflows.release import release
 
+# The tables that a deploy changes, and the columns from which the drill takes control totals.
+_MEASURED = {
+    "setting_values": ["value_id"],
+    "incentive_amounts": ["amount_id", "amount", "modified_reason"],
+    "builds": ["is_deployed"],
+}
+
 
 def deploy_builds(
     spark: SparkSession,
@@ -44,7 +52,8 @@ def rollback_builds(
     before = store.snapshot(after.version - 1)
     builds = actions_since(after, before.version).withColumnRenamed("action", "outcome")
     changes = changes_of(builds, after.tables, ["outcome"])
-    return _with_values(changes.select("detail_id", "build_id", *TARGET, "outcome"), before, after)
+    changes = changes.select("detail_id", "build_id", *TARGET, "outcome")
+    return lookup(changes, materialize(_values_around(changes, before, after)), TARGET)
 
 
 def deploy_or_undo_builds(
@@ -64,7 +73,7 @@ def deploy_or_undo_builds(
     before = store.snapshot(after.version - 1)
     touched = changes_of(actions_since(after, before.version), after.tables)
     return (
-        _with_values(touched.select(*TARGET).distinct(), before, after)
+        _values_around(touched, before, after)
         .where(differ("value_before", "value_after"))
         .withColumn("net_operation", operation("value_after", "value_before"))
     )
@@ -83,12 +92,16 @@ def release_sheets(
 
 
 def resume_stopped_deploy(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """A recovery drill on a new store: cut a deploy short, restart it, and run it once more.
+    """A recovery drill on a copy: cut a deploy short, restart it, and run it once more.
 
     Returns what a reader sees after each phase, which shows that the cluster's file system gives
     deploys their all-or-nothing behaviour.
     """
-    root = open_store(spark, data_dir).root
+    first = Store(spark).begin()
+    first.link(data_dir)
+    first.write(*(Replace(table, first.read(table)) for table in _MEASURED))
+    root = first.publish().store.root
+
     seen = {"before": Store(spark, root).snapshot()}
     with suppress(_Outage):
         deploy(_FailingStore(spark, root), run)
@@ -113,15 +126,10 @@ class _FailingStore(Store):
 
 
 def _control_totals(phases: dict[str, Snapshot]) -> DataFrame:
-    measured = {
-        "setting_values": ["value_id"],
-        "incentive_amounts": ["amount_id", "amount", "modified_reason"],
-        "builds": ["is_deployed"],
-    }
     parts = (
         snapshot.read(table).select(F.lit(phase).alias("phase"), *columns)
         for phase, snapshot in phases.items()
-        for table, columns in measured.items()
+        for table, columns in _MEASURED.items()
     )
     spark = phases["before"].store.spark
     every_phase = spark.range(1, numPartitions=1).select(
@@ -137,8 +145,9 @@ def _control_totals(phases: dict[str, Snapshot]) -> DataFrame:
     )
 
 
-def _with_values(targets: DataFrame, before: Snapshot, after: Snapshot) -> DataFrame:
-    rows = targets = materialize(targets)
+def _values_around(changes: DataFrame, before: Snapshot, after: Snapshot) -> DataFrame:
+    """Each changed target with its own value in two versions."""
+    rows = targets = materialize(changes.select(*TARGET).distinct())
     for name, snapshot in (("value_before", before), ("value_after", after)):
         rows = with_own_value(rows, live_values(narrowed_to(snapshot.tables, targets)), name)
     return rows

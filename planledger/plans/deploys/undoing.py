@@ -32,7 +32,8 @@ def rollback_impact_preview(
     an entity inconsistent with what other builds have set since.
     """
     tables = open_tables(spark, data_dir)
-    builds = decide_actions(tables, rollback=True, guard=guard).where("action = 'rolled_back'")
+    actions = materialize(decide_actions(tables, rollback=True, guard=guard))
+    builds = actions.where("action = 'rolled_back'")
     changes = changes_of(builds, tables, ["ticket", "date_last_deployed"])
     return type_changes(write_steps(changes, tables, undo=F.lit(True)), tables)
 

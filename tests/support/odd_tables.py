@@ -21,7 +21,7 @@ _EXTREMES = ["2147483647", "2147483648", "999999999999999.995", "100000000000000
 _PARAMETERS = [*["25", "50", "50.00", "49.995", "-7"] * 3, "0", "0.4", "40000", "n/a"]
 _VALUES = {
     47: [*["true", "TRUE", "false", "False "] * 4, "false x", "yes", ""],
-    58: ["Welcome", "WELCOME ", "Welcome ", "NULL", "no_value", "NO_VALUE"],
+    58: ["Welcome", "WELCOME ", "Welcome\u00a0", "NULL", "no_value", "NO_VALUE"],
     67: [*["standard", "Standard ", "dynamic", "dynamic"] * 3, "standard    plus", "other"],
     **dict.fromkeys((68, 69, 70), _PARAMETERS),
 }
@@ -161,7 +161,7 @@ class _Maker:
     def spoil(self, cells):
         faults = {
             "hierarchy": ["Employer", " Plan", "Plan", "Client", ""],
-            "client_name": [*_CLIENT_NAMES, "ÉTOILE SANTÉ", "Etoile Sante", "Acne", "Acme "],
+            "client_name": [*_CLIENT_NAMES, "ÉTOILE SANTÉ", "Etoile Sante", "Acne", "Acme\u00a0"],
             "plan_name": [*_PLAN_NAMES, "Platinum"],
             "treatment_code": _CODES,
             "incentive_type": ["Other", "", "CTO", "Dynamic"],

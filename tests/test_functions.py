@@ -11,7 +11,14 @@ from planledger.functions.times import hour_start, month_start, seconds_between,
 NOT_NUMBERS = ["", " ", ".", "+", "$5", "1,000", "1e3", "1.2.3", "- 5", "\t5", "5\n", "٣", "1" * 16]
 
 EXPECTED = {
-    fold: {"ÉTOILE  ": "étoile", " A": " a", "A\t": "a\t", "A ": "a ", "": "", None: None},
+    fold: {
+        "ÉTOILE  ": "étoile",
+        " A": " a",
+        "A\t": "a\t",
+        "A\u00a0": "a\u00a0",
+        "": "",
+        None: None,
+    },
     numbers.procedure_id: {
         "00421": 900421,
         "900421": 900421,

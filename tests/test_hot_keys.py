@@ -8,6 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from planledger.operators.changes import changes_of
+from planledger.operators.inheritance import compare_with_current
 from planledger.operators.keyed import TILE_ROWS, keep_last, lookup, tiled_join
 from planledger.operators.ordered import (
     MAX_GROUP_ROWS_SETTING,
@@ -18,6 +20,7 @@ from planledger.operators.ordered import (
     number_rows,
     total_before,
 )
+from planledger.sources.store import open_tables
 from tests.support.tables import bag
 
 
@@ -79,7 +82,9 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark):
     assert largest_task_share(numbered) < 0.2
 
 
-def test_lookup_in_an_aggregate_lets_spark_split_a_hot_key(spark):
+@pytest.fixture
+def shuffling_spark(spark):
+    """A session that treats these small tables as large, and isn't told to force a split."""
     session = spark.newSession()
     for setting, value in {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -90,6 +95,27 @@ def test_lookup_in_an_aggregate_lets_spark_split_a_hot_key(spark):
         "spark.sql.shuffle.partitions": "32",
     }.items():
         session.conf.set(setting, value)
+    return session
+
+
+def test_a_hot_build_and_target_stay_spread_through_the_hierarchy(shuffling_spark, sample_dir):
+    details = shuffling_spark.range(60_000, numPartitions=8).selectExpr(
+        "id AS detail_id",
+        "if(id % 3 = 0, 1, id % 80 + 1) AS build_id",
+        "6 AS entity_type",
+        "if(id % 3 = 1, 1, id % 1000) AS entity_id",
+        "if(id % 3 = 1, 7001, id % 997) AS procedure_id",
+        "58L AS setting_id",
+        "sha1(hex(id)) AS value_new",
+        "string(NULL) AS value_old",
+    )
+    tables = open_tables(shuffling_spark, sample_dir).replacing(build_details=details)
+    compared = compare_with_current(changes_of(tables.builds, tables), tables)
+    assert largest_task_share(compared) < 0.1
+
+
+def test_lookup_in_an_aggregate_lets_spark_split_a_hot_key(shuffling_spark):
+    session = shuffling_spark
     key = F.when(F.col("id") % 3 != 0, F.col("id") % 5000).alias("key")
     rows = session.range(60_000, numPartitions=8).select(key, F.sha1(F.hex("id")).alias("load"))
     joined = lookup(

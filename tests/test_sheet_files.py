@@ -37,7 +37,7 @@ def test_files_of_any_layout_are_staged_exactly_and_once(spark, tmp_path):
     reordered += [["extra", *row[::-1]] for row in [*second, ("two", 9, *CELLS)]]
     write_csv(inbox / "plain.csv", [header, *first])
     write_csv(inbox / "copy of plain.csv", [header, *first])
-    write_csv(inbox / "more" / "reordered.csv", reordered, newline="\r\n", mark="﻿")
+    write_csv(inbox / "more" / "reordered.csv", reordered, newline="\r\n", mark="\ufeff")
     write_csv(inbox / "short.csv", [header[:-1], (3, 1, *CELLS[:-1])])
 
     staged = stage_sheet_files(store, str(inbox), DEFAULT_RUN)
