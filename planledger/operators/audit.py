@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from planledger.functions.changes import on_level
 from planledger.functions.numbers import small_integer
-from planledger.functions.text import holds, matches
+from planledger.functions.text import fold, holds
 from planledger.model import (
     CTO,
     DYNAMIC,
@@ -108,12 +108,13 @@ def has_dynamic_parameters() -> Column:
 
 
 def _incentive_type() -> Column:
-    standard, dynamic = matches("provider_type", "standard"), matches("provider_type", "dynamic")
-    shown, hidden = matches("show_incentives", "true"), matches("show_incentives", "false")
+    """The type that provider and show flag stand for, if amounts and parameters bear it out."""
     priced = F.col("priced")
-    return (
-        F.when(standard & hidden & ~priced, CTO)
-        .when(standard & shown & (priced | ~on_level(PLAN_TREATMENT)), STATIC)
-        .when(dynamic & shown & has_dynamic_parameters() & ~priced, DYNAMIC)
-        .otherwise(INCONSISTENT)
-    )
+    types = {
+        "standard/false": F.when(~priced, CTO),
+        "standard/true": F.when(priced | ~on_level(PLAN_TREATMENT), STATIC),
+        "dynamic/true": F.when(~priced & has_dynamic_parameters(), DYNAMIC),
+    }
+    claimed = F.concat(fold("provider_type"), F.lit("/"), fold("show_incentives"))
+    place = F.array_position(F.lit(list(types)), claimed).cast("int") - 1
+    return F.coalesce(F.get(F.array(*types.values()), place), F.lit(INCONSISTENT))

@@ -85,13 +85,11 @@ def in_order(
 
     ``order`` must be unique within a group. ``sized_by`` may name rows with about the same
     groups that are cheaper to compute. Sizes only choose the way a group is computed; the
-    result is the same either way.
+    result is the same either way. Without ``group``, all rows are one group and always sliced.
     """
     if not group:
-        whole = F.lit(True)
-        sized_by = (rows if sized_by is None else sized_by).withColumn("_whole", whole)
-        rows = rows.withColumn("_whole", whole)
-        return in_order(rows, ["_whole"], order, sized_by, **columns).drop("_whole")
+        ranges = rows.withColumn("_whole", F.lit(True)).repartitionByRange(*order)
+        return _sliced(ranges, ["_whole"], order, columns).drop("_whole")
 
     limit = max_group_rows(rows.sparkSession)
     oversized = _oversized_groups(rows if sized_by is None else sized_by, group, limit)
@@ -102,8 +100,8 @@ def in_order(
     wanted_slices = math.ceil((oversized.agg(F.sum("_rows")).first()[0] or limit) / limit)
     slices = min(wanted_slices, shuffle_partitions(rows.sparkSession))
     ordinary = _windowed(lookup(rows, oversized, group, "left_anti"), group, order, columns)
-    split = _sliced(lookup(rows, oversized, group, "left_semi"), group, order, columns, slices)
-    return ordinary.unionByName(split)
+    ranges = lookup(rows, oversized, group, "left_semi").repartitionByRange(slices, *group, *order)
+    return ordinary.unionByName(_sliced(ranges, group, order, columns))
 
 
 def number_rows(
@@ -152,14 +150,12 @@ def _windowed(
 
 
 def _sliced(
-    rows: DataFrame,
+    ranges: DataFrame,
     group: Sequence[str],
     order: Sequence[Column | str],
     columns: dict[str, Running],
-    slices: int,
 ) -> DataFrame:
     # Range boundaries can differ between two evaluations, so the slices are written down.
-    ranges = rows.repartitionByRange(slices, *group, *order)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     slice_key = [*group, "_slice"]
 

@@ -39,7 +39,7 @@ def new_builds(headers: DataFrame, registry: DataFrame, origin: str, run: Run) -
     ``notes``. The registry remembers each build's origin, so none is made twice.
     """
     fresh = headers.join(builds_from(registry, origin), "origin_id", "left_anti")
-    numbered = number_rows(fresh, [], ["origin_id"], "position", sized_by=headers)
+    numbered = number_rows(fresh, [], ["origin_id"], "position")
     build_id = greatest_id(registry.select("build_id")) + F.col("position")
     given_name = F.when(F.trim("build_name") != "", F.col("build_name"))
     never = F.lit(None).cast("timestamp_ntz")

@@ -164,8 +164,12 @@ def with_error_types(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add ``error_types``, the array of rules that a row fails. Empty rows fail none."""
     flagged = with_amount_flags(with_lookup_flags(rows, tables))
     is_filled = F.isnotnull("modify_type")
-    failures = [F.when(is_filled & ~F.col(flag), error) for flag, error in ROW_RULES.items()]
-    return flagged.select(*rows.columns, F.array_compact(F.array(*failures)).alias("error_types"))
+    failures = [
+        F.when(is_filled & ~F.col(flag), error).otherwise("") for flag, error in ROW_RULES.items()
+    ]
+    # Dropping nulls with array_compact instead would take all the rules out of generated code.
+    error_types = F.array_remove(F.array(*failures), "")
+    return flagged.select(*rows.columns, error_types.alias("error_types"))
 
 
 def error_report(sheets: DataFrame, checked_rows: DataFrame) -> DataFrame:

@@ -143,8 +143,7 @@ def export_live_sheet(
     tables = open_tables(spark, data_dir)
     kind = F.col("incentive_type")
     plans = tables.benefit_plans.select(F.col("plan_id").alias("entity_id"), "plan_name")
-    named = audit_report(tables).where(kind != INCONSISTENT)
-    named = lookup(named, plans, ["entity_id"])
+    named = lookup(audit_report(tables), plans, ["entity_id"])
     named = lookup(named, tables.client_accounts.select("client_id", "client_name"), ["client_id"])
     named = lookup(named, procedure_catalog(tables), ["procedure_id"])
     rows = named.select(
@@ -161,7 +160,7 @@ def export_live_sheet(
         mapped(kind, INCENTIVE_TYPE_NAMES).alias("incentive_type"),
         F.lit("update").alias("modify_type"),
     )
-    rows = materialize(rows)
+    rows = materialize(rows).where("incentive_type IS NOT NULL")
     output_dir = output_dir or new_output_folder(spark, "live-sheet")
     write_sheet(rows, output_dir)
     log.info("Exported the live configuration to %s", output_dir)

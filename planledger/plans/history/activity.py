@@ -62,7 +62,8 @@ def build_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_targets_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct targets that deploys changed, in each month and up to its end.
 
-    The changes are read once into a small sketch per month; only the sketches are accumulated.
+    The changes are read once into a small sketch per month; only those sketches, one row for
+    each month of the calendar, are brought together to be accumulated.
     """
     changes = deployed_changes(open_tables(spark, data_dir)).where("date_last_deployed IS NOT NULL")
     months = changes.groupBy(month_start("date_last_deployed").alias("month_start")).agg(

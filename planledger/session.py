@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     # Split a hot join key even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which is slower than not fusing their operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs consist of many plans that share stages. These two let them share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,12 +1,13 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from planledger.model import DEFAULT_RUN
+from planledger.operators import patches
 from planledger.operators.changes import changes_of
-from planledger.operators.patches import amounts_patch, settings_patch, write_steps
 from planledger.plans.builds.contents import build_summary_counts
 from planledger.plans.directory import all_jobs
 from planledger.sources.store import open_tables
@@ -70,7 +71,13 @@ def test_one_build_is_filtered_in_the_scan_which_reads_no_values(spark, sample_d
 def test_a_small_deploy_filters_the_live_tables_before_any_shuffle(spark, samples, plan_of):
     tables = open_tables(session_with(spark, broadcast_bytes=50_000), str(samples / "sf0.1"))
     changes = changes_of(tables.builds.where("build_id <= 3"), tables, ["ticket"])
-    steps = write_steps(changes, tables)
-    for table, patch in (("setting_values", settings_patch), ("incentive_amounts", amounts_patch)):
-        above = steps_above_scan(plan_of(patch(steps, tables, DEFAULT_RUN)), table)
+    steps = patches.write_steps(changes, tables)
+    with mock.patch.object(patches, "materialize", wraps=patches.materialize) as written:
+        patches.amounts_patch(steps, tables, DEFAULT_RUN)
+    readers = {
+        "setting_values": patches.settings_patch(steps, tables, DEFAULT_RUN),
+        "incentive_amounts": written.call_args.args[0],
+    }
+    for table, rows in readers.items():
+        above = steps_above_scan(plan_of(rows), table)
         assert "Exchange" not in "".join(above[: above.index("BroadcastHashJoin")])
