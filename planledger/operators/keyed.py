@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# How many left rows of one key a task pairs with the right side in a tiled join.
 TILE_ROWS = 1000
 
 

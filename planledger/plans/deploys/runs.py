@@ -97,8 +97,7 @@ def resume_stopped_deploy(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     Returns what a reader sees after each phase, which shows that the cluster's file system gives
     deploys their all-or-nothing behaviour.
     """
-    first = Store(spark).begin()
-    first.link(data_dir)
+    first = open_store(spark, data_dir).begin()
     first.write(*(Replace(table, first.read(table)) for table in _MEASURED))
     root = first.publish().store.root
 

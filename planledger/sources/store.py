@@ -166,21 +166,21 @@ class Draft(Snapshot):
     def __init__(self, base: Snapshot):
         super().__init__(base.store, base.version + 1, dict(base._contents), dict(base.marks))
 
-    def link(self, location: str, names: Mapping[str, str] | None = None) -> None:
+    def link(self, location: str, names: Mapping[str, str]) -> None:
         """Take over tables of a folder or of another store in place, without copying them.
 
-        ``names`` maps those to take to their names here; by default all come under their own.
+        ``names`` maps those to take to their names here. One that a store lacks is passed over.
         """
         spark = self.store.spark
         source = Store(spark, files.qualified(spark, location))
         offered = source.snapshot()._contents or {
-            name: _Table(columns_of(name), [table_path(source.root, name)]) for name in SCHEMAS
+            name: _Table(columns_of(name), [table_path(source.root, name)]) for name in names
         }
-        for name, own_name in (names or {name: name for name in offered}).items():
+        for name in names.keys() & offered.keys():
             table = offered[name]
             parts = [source.resolve(folder) for folder in table.parts]
             patches = [source.resolve(folder) for folder in table.patches]
-            self._contents[own_name] = _Table(table.columns, parts, patches, table.key)
+            self._contents[names[name]] = _Table(table.columns, parts, patches, table.key)
 
     def write(self, *edits: Replace | Append | Merge) -> list[DataFrame]:
         """Carry out edits of different tables side by side. Returns each one's rows as written."""
@@ -238,14 +238,15 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
 
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> Store:
-    """The store that a job writes to. A new one starts with the tables of ``data_dir``.
+    """The store that a job writes to. A new one starts with the twelve tables of ``data_dir``.
 
-    Without ``store_dir`` it is made in the shared folder. ``data_dir`` is never written to.
+    Without ``store_dir`` it is made in the shared folder. ``data_dir`` is never written to. If it
+    is a store, its logs stay behind, since they count in its versions.
     """
     store = Store(spark, store_dir)
     if not store.latest_version():
         draft = store.begin()
-        draft.link(data_dir)
+        draft.link(data_dir, {name: name for name in SCHEMAS})
         draft.publish()
     return store
 

@@ -8,6 +8,7 @@ from planledger.operators.audit import REPORT_COLUMNS, audit_report
 from planledger.operators.live import live_values
 from planledger.operators.registry import Guard, decide_actions
 from planledger.plans.deploys.parts import merge_incentive_amounts
+from planledger.plans.deploys.runs import rollback_builds
 from planledger.plans.deploys.undoing import rollback_impact_preview
 from planledger.sources.store import Store, open_store, open_tables
 from planledger.workflows.audit_table import AUDIT_TABLE, refresh_audit
@@ -75,6 +76,18 @@ def test_repeating_a_run_publishes_nothing(worked_off):
     assert worked_off.store.latest_version() == latest
 
 
+def test_a_dry_run_on_a_store_reports_only_its_own_work(spark, worked_off):
+    latest = worked_off.store.latest_version()
+    assert rollback_builds(spark, worked_off.store.root, build_ids=[]).isEmpty()
+    assert worked_off.store.latest_version() == latest
+
+
+def test_merging_amounts_into_a_store_again_applies_nothing_twice(spark, odd_dir):
+    root = open_store(spark, odd_dir).root
+    first, second = (bag(merge_incentive_amounts(spark, root, root)) for _ in range(2))
+    assert first == second
+
+
 def test_the_refreshed_audit_equals_a_fresh_one(worked_off):
     refreshed = refresh_audit(worked_off.store)
     fresh = audit_report(refreshed.tables)

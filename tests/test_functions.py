@@ -1,5 +1,8 @@
+import random
 from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +72,23 @@ def test_text_is_read_as_documented(spark, function, ansi):
     assert dict(texts.select("text", function("text")).collect()) == EXPECTED[function]
 
 
+def test_random_text_is_an_amount_exactly_when_a_plain_reading_says_so(spark):
+    def read(cell):
+        body = cell.strip(" ")
+        whole, _, fraction = (body[1:] if body[:1] in "+-" else body).partition(".")
+        digits = whole + fraction
+        if not (digits.isascii() and digits.isdigit() and len(whole) <= 15):
+            return None
+        return str(Decimal(body).quantize(Decimal("0.01"), ROUND_HALF_UP) + 0)
+
+    source = random.Random(0)
+    symbols = "0059" * 6 + "..  +-e,\n"
+    cells = {"".join(source.choices(symbols, k=source.randint(0, 19))) for _ in range(20_000)}
+    texts = spark.createDataFrame(pa.table({"text": sorted(cells)}))
+    amounts = dict(texts.select("text", numbers.amount_text("text")).collect())
+    assert amounts == {cell: read(cell) for cell in cells}
+
+
 def test_a_made_code_stands_for_its_procedure(spark):
     ids = spark.range(1).select(F.explode(F.lit([0, 421, 54321, 900421, 10**17])).alias("id"))
     read_back = numbers.procedure_id(numbers.code_of_procedure("id"))
