@@ -94,4 +94,5 @@ class Run:
     environment: str = UNKNOWN_ENVIRONMENT
 
 
+# The stamps of a named job whose caller gives none. They are fixed, so a dry run is repeatable.
 DEFAULT_RUN = Run("deployer", datetime(2025, 1, 1))

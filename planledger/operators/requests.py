@@ -59,9 +59,9 @@ def resolved_rows(tables: Tables) -> DataFrame:
     clients = client_names(tables).select(F.col("client_id").alias("entity_id"), "client_key")
     plans = plan_names(tables).select(F.col("plan_id").alias("entity_id"), *_NAME_KEY)
     directory = plans.unionByName(clients, allowMissingColumns=True)
-    named = _with_procedure(with_name_keys(rows.where("modify_type IS NOT NULL")))
+    named = rows.where("modify_type IS NOT NULL AND client_name IS NOT NULL")
     reason = _reject_reason(F.isnotnull("entity_id"), plan_found=F.isnotnull("plan_key"))
-    matched = lookup(named, directory, _NAME_KEY, "inner")
+    matched = lookup(_with_procedure(with_name_keys(named)), directory, _NAME_KEY, "inner")
     return matched.where(reason.isNull()).select(*rows.columns, *ENTITY)
 
 
@@ -72,9 +72,7 @@ def rejected_rows(tables: Tables) -> DataFrame:
     keyed = with_presence(keyed, client_names(tables), ["client_key"], "client_found")
     keyed = with_presence(keyed, plan_names(tables), _NAME_KEY, "plan_found")
     reason = _reject_reason(F.col("client_found"), F.col("plan_found"))
-    return keyed.select(*rows.columns, reason.alias("reject_reason")).where(
-        "reject_reason IS NOT NULL"
-    )
+    return keyed.where(reason.isNotNull()).select(*rows.columns, reason.alias("reject_reason"))
 
 
 def requested_values() -> dict[str, Column]:

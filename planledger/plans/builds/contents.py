@@ -33,9 +33,8 @@ def build_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_settings(spark: SparkSession, data_dir: str, changed_only: bool = False) -> DataFrame:
     """For every change, today's effective value, its source, and whether they differ."""
     tables = open_tables(spark, data_dir)
-    changes = changes_of(tables.builds, tables).select(
-        "detail_id", "build_id", *TARGET, "new_value"
-    )
+    changes = changes_of(tables.builds, tables)
+    changes = changes.select("detail_id", "build_id", *TARGET, "new_value")
     return compare_with_current(changes, tables, changed_only).drop("new_value")
 
 
@@ -91,7 +90,7 @@ def change_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def config_apply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each build's settings upserts as the application addresses them, with three values.
+    """Each build's settings upserts by external address, with new, recorded and live value.
 
     ``step`` numbers them from the general levels to the specific, ``step_specific_first`` the
     other way, for systems that take the upserts one at a time.
@@ -108,12 +107,9 @@ def config_apply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         order = [*order, "setting_name", "detail_id"]
         rows = number_rows(rows, ["build_id"], order, name, sized_by=tables.build_details)
 
-    client_keys = tables.client_accounts.select(
-        F.col("client_id").alias("entity_id"), "external_key"
-    )
-    rows = with_own_value(
-        lookup(rows, client_keys, ["entity_id"]), live_settings(tables), "live_value"
-    )
+    client_keys = tables.client_accounts.selectExpr("client_id AS entity_id", "external_key")
+    rows = lookup(rows, client_keys, ["entity_id"])
+    rows = with_own_value(rows, live_settings(tables), "live_value")
     target_key = F.when(on_level(*CLIENT_LEVELS), F.col("external_key"))
     return rows.select(
         "detail_id",

@@ -47,7 +47,8 @@ def register_builds(
 ) -> DataFrame:
     """Give each sheet with all its columns a build id and name in the registry.
 
-    This is the first step of building a sheet, on its own: the builds get no changes.
+    This is the first step of building a sheet, on its own. The builds get no changes, and their
+    sheets count as built from then on.
     """
     draft = open_store(spark, data_dir, store_dir).begin()
     register_sheets(draft, complete_sheets(draft.tables.import_sheets), run, SHEET_IMPORT_TYPE)

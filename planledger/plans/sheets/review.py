@@ -71,10 +71,9 @@ def sheet_resubmission_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a sheet adds, removes or changes against the one before it on its ticket."""
     tables = open_tables(spark, data_dir)
     sheets = tables.import_sheets.where("ticket IS NOT NULL").withColumn("ticket", fold("ticket"))
+    arrival = ["submitted_at", "sheet_id"]
     pairs = (
-        in_order(
-            sheets, ["ticket"], ["submitted_at", "sheet_id"], previous=previous_row("sheet_id")
-        )
+        in_order(sheets, ["ticket"], arrival, previous=previous_row("sheet_id"))
         .where("previous IS NOT NULL")
         .selectExpr("sheet_id AS later", "previous.sheet_id AS earlier")
     )
@@ -121,9 +120,8 @@ def plan_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     scope = ["client_key"]
     typed = with_name_keys(filled_rows(tables.import_rows))
     suggestions = _suggestions(typed, plan_names(tables), "plan_key", "plan_id", scope)
-    of_known = lookup(
-        suggestions, client_names(tables).select(*scope).distinct(), scope, "left_semi"
-    )
+    clients = client_names(tables).select(*scope).distinct()
+    of_known = lookup(suggestions, clients, scope, "left_semi")
     return of_known.withColumnRenamed("client_key", "client_name")
 
 

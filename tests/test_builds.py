@@ -11,7 +11,12 @@ from planledger.plans.builds.creation import (
     create_change_store,
 )
 from planledger.sources.store import Store, open_store
-from planledger.workflows.builds import SHEET_ORIGIN, build_sheets, stored_changes
+from planledger.workflows.builds import (
+    SHEET_ORIGIN,
+    build_from_values,
+    build_sheets,
+    stored_changes,
+)
 from planledger.workflows.deploy import deploy
 from tests.support.shop import PROCEDURE, SHOP, detail, sheet_row, stored
 from tests.support.tables import bag, stated, write_tables
@@ -125,6 +130,29 @@ def test_each_level_inherits_from_the_strongest_one_above_it(spark, tmp_path):
     }
 
 
+def test_ready_made_values_become_builds_in_either_encoding(spark, folder):
+    headers = spark.sql(
+        """SELECT *, 'T-5' AS ticket, 'Script' AS import_type, string(NULL) AS notes
+        FROM VALUES (10L, NULL), (20L, 'Nothing new') AS sets (origin_id, build_name)"""
+    )
+    wanted = spark.sql(
+        """SELECT *, 0 AS position FROM VALUES
+            (10L, 2, 7L, -1L, 'provider_type', 'dynamic'),
+            (10L, 1, 1L, NULL, 'show_incentives', 'false'),
+            (20L, 6, 7L, 900421L, 'static_tier_1', 'NO_VALUE'),
+            (20L, 6, 7L, 900421L, 'static_tier_2', NULL)
+        AS wanted (origin_id, entity_type, entity_id, procedure_id, setting_name, new_value)"""
+    )
+    snapshot = build_from_values(open_store(spark, folder), DEFAULT_RUN, "script", headers, wanted)
+    log = bag(snapshot.read("build_log"), "build_name", "changes")
+    assert set(log) == {("Build 41", 2), ("Nothing new", 0)}
+    stored_rows = stored_changes(snapshot, "script", "set_id")
+    assert set(bag(stored_rows, "procedure_id", "new_value", "old_value")) == {
+        (-1, "dynamic", "Standard "),
+        (-1, "false", "true"),
+    }
+
+
 def test_renewing_twice_renews_once(spark, odd_dir, tmp_path):
     first, second = (
         bag(create_builds_from_changes(spark, odd_dir, str(tmp_path))) for _ in range(2)
