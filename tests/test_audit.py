@@ -14,7 +14,7 @@ DYNAMIC = {
 # Own values of a plan treatment, whether an amount is stored for it, and the type that results.
 CASES = [
     ({"show_incentives": "false"}, False, 1),
-    ({"show_incentives": "FALSE and more"}, False, 1),
+    ({"show_incentives": "FALSE and more", "provider_type": "Standard"}, False, 1),
     ({"show_incentives": "false"}, True, 0),
     ({}, True, 2),
     ({}, False, 0),
