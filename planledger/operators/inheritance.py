@@ -14,6 +14,7 @@ from planledger.model import (
     LEVEL_NAMES,
     NO_VALUE,
     PLAN,
+    PLAN_LEVELS,
     PLAN_TREATMENT,
     TREATMENT_LEVELS,
 )
@@ -33,7 +34,7 @@ HEIRS = {
 
 def with_client(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add each entity's ``client_id``: the client itself or the plan's, null for unknown plans."""
-    return _with_plan(rows, _plan_clients(tables))
+    return lookup(rows, _plan_clients(tables), ["entity_id"]).withColumn("client_id", _client())
 
 
 def chain_owners(entities: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def inherit(
     so settings may stand side by side in one row or one per row. ``<value>_source`` names the
     level that supplied a value; both are null where no level does.
     """
-    rows = _with_suppliers(entities, own, values, per, include_own)
+    rows = _with_suppliers(entities, own, values, list(HEIRS), per, include_own)
     added = []
     for value in values:
         strongest, source = _strongest(value, rows)
@@ -89,9 +90,11 @@ def compare_with_current(
     as any set of changes does. Tier amounts never inherit: without one the current value is the
     no-value marker, or null if the plan lacks the tier altogether.
     """
-    plans = _plan_clients(tables).join(live_tier_names(tables), "entity_id", "full")
-    entities = _with_plan(wanted, plans)
-    rows = _with_suppliers(entities, own_value_maps(tables), ["own_values"])
+    own = own_value_maps(tables)
+    rows = wanted.withColumn("is_plan", on_level(*PLAN_LEVELS))
+    rows = lookup(rows, _owners(own, tables), ["entity_id", "is_plan"])
+    rows = rows.withColumn("client_id", _client())
+    rows = _with_suppliers(rows, own, ["own_values"], TREATMENT_LEVELS)
     if "new_values" in wanted.columns:
         wanted, rows = per_setting(wanted), per_setting(rows)
     value, source = _strongest("own_values[setting_name]", rows)
@@ -130,9 +133,26 @@ def _plan_clients(tables: Tables) -> DataFrame:
     return tables.benefit_plans.select(F.col("plan_id").alias("entity_id"), "client_id")
 
 
-def _with_plan(rows: DataFrame, plans: DataFrame) -> DataFrame:
-    client = F.when(on_level(*CLIENT_LEVELS), F.col("entity_id")).otherwise(F.col("client_id"))
-    return lookup(rows, plans, ["entity_id"]).withColumn("client_id", client)
+def _client() -> Column:
+    return F.when(on_level(*CLIENT_LEVELS), F.col("entity_id")).otherwise(F.col("client_id"))
+
+
+def _owners(own: DataFrame, tables: Tables) -> DataFrame:
+    """All that a plan or client gives its entities, so that wanted rows fetch it in one join."""
+
+    def offer(level: int, owner: str) -> DataFrame:
+        columns = f"entity_id AS {owner}", f"struct(own_values) AS _level_{level}"
+        return own.where(on_level(level)).selectExpr(*columns)
+
+    clients = offer(CLIENT, "client_id")
+    plans = (
+        _plan_clients(tables)
+        .join(live_tier_names(tables), "entity_id", "full")
+        .join(offer(PLAN, "entity_id"), "entity_id", "full")
+    )
+    plans = lookup(plans, clients, ["client_id"]).selectExpr("*", "true AS is_plan")
+    clients = clients.selectExpr("*", "client_id AS entity_id", "false AS is_plan")
+    return plans.unionByName(clients, allowMissingColumns=True)
 
 
 def _defaults(tables: Tables) -> DataFrame:
@@ -143,13 +163,14 @@ def _with_suppliers(
     entities: DataFrame,
     own: DataFrame,
     values: Sequence[str],
+    levels: Sequence[int],
     per: Sequence[str] = (),
     include_own: bool = True,
 ) -> DataFrame:
     """Add a struct ``_level_<n>`` with the values that each level offers an entity."""
     rows, offers = entities, []
-    for level, heirs in HEIRS.items():
-        receivers = [level, *heirs] if include_own else heirs
+    for level in levels:
+        receivers = [level, *HEIRS[level]] if include_own else HEIRS[level]
         if not receivers:
             continue
         owner = "client_id" if level in CLIENT_LEVELS else "entity_id"
