@@ -1,0 +1,34 @@
+"""Binary files that tasks write and read themselves, on any store that PyArrow can reach.
+
+Every attempt of a task writes under a name of its own and reports that name in its result.
+Readers follow the stored results and never list a folder, so a lost attempt's file is never read.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """A file opened for reading at any offset."""
+    file_system, path = _locate(uri)
+    return file_system.open_input_file(path)
+
+
+@contextmanager
+def new_file(folder: str, stem: str, extension: str) -> Iterator[tuple[str, pa.NativeFile]]:
+    """The address of a new file and a stream to it. It gets its extension once it is whole."""
+    uri = f"{folder}/{stem}-{uuid4().hex}{extension}"
+    file_system, path = _locate(uri)
+    file_system.create_dir(path.rpartition("/")[0])
+    with file_system.open_output_stream(f"{path}.partial", compression=None) as stream:
+        yield uri, stream
+    file_system.move(f"{path}.partial", path)
