@@ -38,7 +38,7 @@ _ENTRY = {
     "length": "bigint",
 }
 _BEFORE_HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?"
-_URL_PARTS = _BEFORE_HOST + r"([^/?#:]*)(?::(?:80|443)\b)?([^?#]*)"
+_URL_PARTS = _BEFORE_HOST + r"([^/?#:]*)(?::(?:80|443)\b)?([^/?#]*)([^?#]*)"
 
 
 def url_key(url: Column) -> Column:
@@ -48,11 +48,11 @@ def url_key(url: Column) -> Column:
     fragment make no difference.
     """
     plain = F.regexp_replace(F.lower(url), r"[\x00-\x20]", "%20")
-    host, path = (F.regexp_extract(plain, _URL_PARTS, group) for group in (1, 2))
+    host, port, path = (F.regexp_extract(plain, _URL_PARTS, group) for group in (1, 2, 3))
     parameters = F.split(F.regexp_extract(plain, r"^[^?#]*\?([^#]*)", 1), "&")
     query = F.array_join(F.sort_array(F.array_remove(parameters, "")), "&")
     site = F.array_join(F.reverse(F.split(host, r"\.")), ",")
-    page = F.concat(site, F.lit(")/"), F.btrim(path, F.lit("/")))
+    page = F.concat(site, port, F.lit(")/"), F.btrim(path, F.lit("/")))
     return F.concat_ws("?", page, F.nullif(query, F.lit("")))
 
 
