@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from planledger.functions.changes import on_level
 from planledger.functions.numbers import small_integer
-from planledger.functions.text import fold, holds
+from planledger.functions.text import holds, matches
 from planledger.model import (
     CTO,
     DYNAMIC,
@@ -99,7 +99,7 @@ def audit_report(tables: Tables, entities: DataFrame | None = None) -> DataFrame
         **{name: tiers[name] for name in TIER_SETTINGS},
         "priced": tiers.isNotNull(),
     }
-    return rows.withColumns(typed).drop("tiers").withColumn("incentive_type", _incentive_type())
+    return rows.withColumns(typed).drop("tiers").withColumn("incentive_type", incentive_type())
 
 
 def has_dynamic_parameters() -> Column:
@@ -107,14 +107,14 @@ def has_dynamic_parameters() -> Column:
     return holds(F.expr(" AND ".join(f"{name} <> 0" for name in DYNAMIC_PARAMETERS)))
 
 
-def _incentive_type() -> Column:
+def incentive_type() -> Column:
     """The type that provider and show flag stand for, if amounts and parameters bear it out."""
+    standard, dynamic = matches("provider_type", "standard"), matches("provider_type", "dynamic")
+    shown, hidden = matches("show_incentives", "true"), matches("show_incentives", "false")
     priced = F.col("priced")
-    types = {
-        "standard/false": F.when(~priced, CTO),
-        "standard/true": F.when(priced | ~on_level(PLAN_TREATMENT), STATIC),
-        "dynamic/true": F.when(~priced & has_dynamic_parameters(), DYNAMIC),
-    }
-    claimed = F.concat(fold("provider_type"), F.lit("/"), fold("show_incentives"))
-    place = F.array_position(F.lit(list(types)), claimed).cast("int") - 1
-    return F.coalesce(F.get(F.array(*types.values()), place), F.lit(INCONSISTENT))
+    return (
+        F.when(standard & hidden & ~priced, CTO)
+        .when(standard & shown & (priced | ~on_level(PLAN_TREATMENT)), STATIC)
+        .when(dynamic & shown & ~priced & has_dynamic_parameters(), DYNAMIC)
+        .otherwise(INCONSISTENT)
+    )

@@ -21,14 +21,13 @@ SELECT w.*, u.client_id, static_tier_1, static_tier_2, static_tier_3,
     m.plan_id IS NOT NULL AS priced,
     lower(rtrim(provider_type, ' ')) AS provider_key,
     lower(rtrim(show_incentives, ' ')) AS show_key,
-    CASE provider_key || '/' || show_key
-        WHEN 'standard/false' THEN if(priced, 0, 1)
-        WHEN 'standard/true' THEN if(priced OR w.entity_type <> 6, 2, 0)
-        WHEN 'dynamic/true' THEN if(
-            NOT priced AND minimum_incentive_amount <> 0 AND maximum_incentive_amount <> 0
-                AND percentage_of_savings <> 0,
-            3, 0
-        )
+    CASE
+        WHEN provider_key = 'standard' AND show_key = 'false' AND NOT priced THEN 1
+        WHEN provider_key = 'standard' AND show_key = 'true' AND (priced OR w.entity_type <> 6)
+            THEN 2
+        WHEN provider_key = 'dynamic' AND show_key = 'true' AND NOT priced
+            AND minimum_incentive_amount <> 0 AND maximum_incentive_amount <> 0
+            AND percentage_of_savings <> 0 THEN 3
         ELSE 0 END AS incentive_type
 FROM wide w
 JOIN entity_universe u ON u.entity_type = w.entity_type AND u.entity_id = w.entity_id
