@@ -43,13 +43,21 @@ def with_counts(
     return lookup(rows, counts, key).fillna(0, list(conditions))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    tile_rows: int = TILE_ROWS,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
     """An inner join for keys that repeat on both sides, where the result itself is their pairs.
 
     Such a key can be small in bytes and still make most of the work, which adaptive execution
     can't see. Its left rows are dealt into tiles, and each tile meets its own copy of the right.
+    ``sized_by`` may name rows with about the same keys as the left that are cheaper to count.
     """
-    tiles = left.groupBy(*key).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
+    counted = left if sized_by is None else sized_by
+    tiles = counted.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
 
     def with_tile(rows: DataFrame, tile: Column) -> DataFrame:
         sized = lookup(rows, tiles.where("_tiles > 1"), key).fillna(1, ["_tiles"])
@@ -83,6 +91,16 @@ def only(rows: DataFrame, column: str, ids: Collection[int] | None) -> DataFrame
     return rows if ids is None else rows.where(F.col(column).isin(list(ids)))
 
 
+def within(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows from the least to the greatest value in a single column of ids.
+
+    Unlike the join that has to follow, these bounds reach the scan and let it skip files.
+    """
+    (name,) = ids.columns
+    least, greatest = ids.agg(F.min(name), F.max(name)).first()
+    return rows.where(F.col(column).between(F.lit(least), F.lit(greatest)))
+
+
 def greatest_id(ids: DataFrame) -> Column:
     """The greatest value in a single column of ids as a scalar subquery, 0 if there is none."""
     (column,) = ids.columns

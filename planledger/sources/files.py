@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in a form that doesn't depend on the working folder."""
     file_system, location = _locate(spark, path)

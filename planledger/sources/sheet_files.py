@@ -1,31 +1,59 @@
-"""Spreadsheet exports as UTF-8 CSV, read and written without altering a cell."""
+"""Spreadsheet exports as UTF-8 CSV, read and written without altering a cell.
 
-from uuid import uuid4
+Tasks parse the files themselves. Spark's CSV source would pass over names that start with an
+underscore, rewrite line ends inside cells, and can't be given a table of the files to open.
+"""
 
+import csv
+import io
+import re
+import sys
+from collections.abc import Iterator
+from itertools import batched, islice
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from planledger.model import HEADER_OF_CELL
+from planledger.operators.keyed import shuffle_partitions
+from planledger.sources.files import is_folder, qualified
+from planledger.sources.task_files import files_below, open_stream
+
+# The parser travels with the jobs that use it, so executors don't need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A file whose cells may hold line breaks can't be split between tasks, so files are kept small.
 ROWS_PER_FILE = 1_000_000
+MAX_CELL_CHARACTERS = 1 << 24
 
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-
-def _reading() -> dict:
-    # Spark takes "" for null unless it is told to expect some other text, which no cell has.
-    return {**_QUOTING, "multiLine": True, "nullValue": uuid4().hex}
+_ROWS_PER_BATCH = 5000
+# What Hadoop's writers leave beside the data.
+_BOOKKEEPING = re.compile(r"_SUCCESS|\..+\.crc")
+_FILE = pa.struct(
+    {"file": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+)
+_RECORD = pa.struct({"record": pa.int64(), "cells": pa.list_(pa.string()), "problem": pa.string()})
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file``, ``size`` and ``modified_at`` of the files in and below a folder."""
-    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return listing.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    folder = qualified(spark, folder)
+
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (
+            (uri, info.size, info.mtime)
+            for uri, info in files_below(folder)
+            if not _BOOKKEEPING.fullmatch(info.base_name)
+        )
+        for some in batched(found, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, _FILE))
+
+    return spark.range(1, numPartitions=1).mapInArrow(listing, from_arrow_type(_FILE))
 
 
 def with_headers(listing: DataFrame) -> DataFrame:
@@ -33,33 +61,41 @@ def with_headers(listing: DataFrame) -> DataFrame:
 
     @F.udf("array<string>", useArrow=True)
     def first_record(uri: str) -> list[str]:
-        import csv
-        import io
+        return next((cells for _, cells, _ in _records(uri)), [])
 
-        from pyarrow.fs import FileSystem
+    return _spread(listing).withColumn("headers", first_record("file"))
 
-        file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        with file_system.open_input_stream(path) as stream:
-            text = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="")
-            try:
-                return next(filter(None, csv.reader(text)), [])
-            except csv.Error:
-                return []
 
-    return listing.withColumn("headers", first_record("file"))
+def read_records(files: DataFrame) -> DataFrame:
+    """Each row of ``files`` once for every record after the header of its ``file``.
+
+    Records have their number as ``record``, their ``cells``, and the ``problem`` ``malformed`` if
+    their quoting is broken, ``encoding`` if they aren't UTF-8, or ``too_many_cells``.
+    """
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, uri in enumerate(batch["file"].to_pylist()):
+                for some in batched(islice(_records(uri), 1, None), _ROWS_PER_BATCH):
+                    file, records = batch.take([row] * len(some)), pa.array(some, _RECORD)
+                    yield pa.record_batch(file.columns + records.flatten(), schema.names)
 
-def read_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
-    """The records after the header of every file: ``file``, and the first ``width`` ``cells``."""
-    names = [f"cell_{position}" for position in range(width)]
-    schema = ", ".join(f"{name} string" for name in names)
-    records = spark.read.csv(folder, schema, header=True, recursiveFileLookup=True, **_reading())
-    return records.select(F.col("_metadata.file_path").alias("file"), F.array(names).alias("cells"))
+    schema = StructType([*files.schema, *from_arrow_type(_RECORD)])
+    return _spread(files).sortWithinPartitions("file").mapInArrow(parse, schema)
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """One spreadsheet with its own headers as column names and every cell as text."""
-    return spark.read.csv(path, header=True, **_reading())
+    """One spreadsheet, in a file or a folder of parts, under its own headers and all as text.
+
+    A record with a problem fails the read.
+    """
+    path = qualified(spark, path)
+    single = spark.range(1, numPartitions=1).select(F.lit(path).alias("file"))
+    files = list_files(spark, path).select("file") if is_folder(spark, path) else single
+    headers = with_headers(files).agg(F.max("headers")).first()[0] or []
+    message = F.format_string("Record %d of %s: %s", "record", "file", "problem")
+    records = read_records(files).where(F.assert_true(F.isnull("problem"), message).isNull())
+    return records.select(*(F.get("cells", n).alias(name or "") for n, name in enumerate(headers)))
 
 
 def write_sheet(rows: DataFrame, path: str) -> None:
@@ -70,3 +106,41 @@ def write_sheet(rows: DataFrame, path: str) -> None:
     )
     writer = rows.select(*cells).write.options(**_QUOTING, maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    return files.repartitionByRange(shuffle_partitions(files.sparkSession), "file")
+
+
+def _records(uri: str) -> Iterator[tuple[int, list[str | None], str | None]]:
+    """Number, cells and problem of a file's records. The header is number 0."""
+    csv.field_size_limit(MAX_CELL_CHARACTERS)
+    undecodable = []
+
+    def decoded(lines: Iterator[str]) -> Iterator[str]:
+        for line in lines:
+            valid = line.encode(errors="surrogateescape").decode(errors="replace")
+            if valid != line:
+                undecodable.append(line)
+            yield valid
+
+    with open_stream(uri) as stream:
+        text = io.TextIOWrapper(stream, "utf-8-sig", errors="surrogateescape", newline="")
+        reader = csv.reader(decoded(text), quoting=csv.QUOTE_NOTNULL, strict=True)
+        number, width = 0, None
+        while True:
+            undecodable.clear()
+            try:
+                cells = next(filter(None, reader), None)
+            except csv.Error:
+                cells = []
+            if cells is None:
+                return
+            width = width or len(cells)
+            if not cells:
+                yield number, cells, "malformed"
+            elif any(cells[width:]):
+                yield number, cells, "too_many_cells"
+            else:
+                yield number, cells, "encoding" if undecodable else None
+            number += 1

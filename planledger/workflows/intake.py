@@ -4,29 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.times import timestamp
-from planledger.model import HEADER_OF_CELL, Run
-from planledger.operators.keyed import keep_last, lookup, new_id
+from planledger.model import CELLS, HEADER_OF_CELL, Run
+from planledger.operators.keyed import lookup, new_id, within
 from planledger.operators.ordered import number_rows
 from planledger.operators.validation import folded_headers, missing_headers
 from planledger.sources import sheet_files
 from planledger.sources.scratch import materialize, scratch_scope
 from planledger.sources.store import Append, Draft, Merge, Snapshot, Store
+from planledger.sources.tables import columns_of
 
 _ID_COLUMNS = ["sheet_id", "row_id"]
 _FILE_VERSION = ["file", "size", "modified_at"]
 
-# Up to this many new files are picked from the folder by name. Beyond that, all its files are
-# scanned and a join keeps the rows of the new ones.
-_PICKED_BY_NAME = 1000
-
 
 @scratch_scope()
 def stage_sheet_files(store: Store, source_dir: str, run: Run) -> Snapshot:
     """Load a folder of CSV exports, each with ``sheet_id``, ``row_id`` and the required columns.
 
-    Columns are found by name, so files may order and spell them differently; all layouts are read
-    in one scan. Files that lack a column go to ``quarantined_files``, and rows without readable
-    ids to ``quarantined_records``. Files and rows that are already staged are skipped.
+    Columns are found by name, so files may order and spell them differently. Files that lack one
+    go to ``quarantined_files`` and are read no further. Files that were seen before are skipped,
+    and so are rows that repeat a sheet, id and cells. Every other record is either staged or put
+    in ``quarantined_records`` with its ``problem``.
     """
     draft = store.begin()
     listing = sheet_files.list_files(store.spark, source_dir)
@@ -40,16 +38,16 @@ def stage_sheet_files(store: Store, source_dir: str, run: Run) -> Snapshot:
 
     is_complete = F.size("missing_columns") == 0
     accepted, refused = found.where(is_complete).drop("missing_columns"), found.where(~is_complete)
-    records = materialize(_read_cells(source_dir, accepted))
-    ids = {name: F.col(name).try_cast("bigint") for name in _ID_COLUMNS}
-    has_ids = ids["sheet_id"].isNotNull() & ids["row_id"].isNotNull()
-    rows = records.where(has_ids).withColumns({**ids, "sent_at": timestamp(run.time)})
+    records = materialize(_read_cells(accepted))
+    rows = materialize(_without_repeats(records.where("problem IS NULL"), draft))
+    new_rows = rows.where("problem IS NULL").withColumn("sent_at", timestamp(run.time))
+    set_aside = records.unionByName(rows).where("problem IS NOT NULL")
     draft.write(
-        Merge("import_rows", _numbered_rows(rows, draft), ["row_id"]),
-        Append("import_sheets", _new_sheets(rows, accepted, draft, run)),
+        Merge("import_rows", _numbered_rows(new_rows, draft), _ID_COLUMNS),
+        Append("import_sheets", _new_sheets(new_rows, accepted, draft, run)),
         Append("staged_files", accepted),
         Append("quarantined_files", refused),
-        Append("quarantined_records", records.where(~has_ids)),
+        Append("quarantined_records", set_aside),
     )
     return draft.publish()
 
@@ -99,35 +97,60 @@ def submit_sheet(
     return sheet_id
 
 
-def _read_cells(source_dir: str, accepted: DataFrame) -> DataFrame:
-    """The records of the accepted files, with ids and cells picked by each file's own header."""
+def _read_cells(accepted: DataFrame) -> DataFrame:
+    """The records of the accepted files, with ids and cells picked by each file's own header.
+
+    A record with a ``problem`` also keeps all its ``cells`` as they were found.
+    """
     wanted = {name: name for name in _ID_COLUMNS} | HEADER_OF_CELL
     positions = F.transform(
         F.lit([header.lower() for header in wanted.values()]),
         lambda header: F.array_position(folded_headers(), header).cast("int"),
     )
-    width = accepted.agg(F.max(F.size("headers"))).first()[0] or 1
-    records = sheet_files.read_records(accepted.sparkSession, source_dir, width)
-    names = [row.file for row in accepted.select("file").take(_PICKED_BY_NAME + 1)]
-    if len(names) <= _PICKED_BY_NAME:
-        records = records.where(F.col("file").isin(names))
-    cells = (
-        f"element_at(cells, positions[{index}]) AS {name}" for index, name in enumerate(wanted)
+    records = sheet_files.read_records(accepted.select("file", positions.alias("positions")))
+    cells = {name: F.expr(f"get(cells, positions[{n}] - 1)") for n, name in enumerate(wanted)}
+    cells |= {name: cells[name].try_cast("bigint") for name in _ID_COLUMNS}
+    lacks_ids = cells["sheet_id"].isNull() | cells["row_id"].isNull()
+    problem = F.coalesce("problem", F.when(lacks_ids, "no_ids"))
+    return records.select(
+        "file",
+        "record",
+        problem.alias("problem"),
+        F.when(problem.isNotNull(), F.col("cells")).alias("cells"),
+        *(cell.alias(name) for name, cell in cells.items()),
     )
-    layouts = accepted.select("file", positions.alias("positions"))
-    return records.join(layouts, "file").selectExpr("file", *cells)
 
 
-def _numbered_rows(loaded: DataFrame, draft: Draft) -> DataFrame:
+def _without_repeats(records: DataFrame, draft: Draft) -> DataFrame:
+    """The first record under each sheet and row id, and as ``conflicting_row`` those that differ.
+
+    A staged row comes before all records, and records come in the order of their files' names.
+    """
+    content = F.xxhash64(F.to_json(F.struct(*CELLS))).alias("content")
+    versions = records.select(*_ID_COLUMNS, "file", "record", content)
+    if "import_rows" in draft:
+        staged = _staged_rows_of(records, draft).select(*_ID_COLUMNS, content)
+        versions = versions.unionByName(staged, allowMissingColumns=True)
+    contested = versions.groupBy(*_ID_COLUMNS).agg(
+        F.min(F.struct("file", "record", "content")).alias("first"), F.count("*").alias("versions")
+    )
+    rows = records.join(contested.where("versions > 1"), _ID_COLUMNS, "left")
+    is_first = F.isnull("first") | F.expr("first.file <=> file AND first.record <=> record")
+    rows = rows.withColumn("problem", F.when(content != F.col("first.content"), "conflicting_row"))
+    return rows.where(is_first | F.isnotnull("problem")).select(*records.columns)
+
+
+def _staged_rows_of(rows: DataFrame, draft: Draft) -> DataFrame:
+    staged = within(draft.read("import_rows"), "sheet_id", rows.select("sheet_id"))
+    return lookup(staged, rows.select("sheet_id").distinct(), ["sheet_id"], "left_semi")
+
+
+def _numbered_rows(new_rows: DataFrame, draft: Draft) -> DataFrame:
     """New rows with their number in the sheet. A sheet that gains rows is numbered afresh."""
-    rows = keep_last(loaded, ["row_id"], "file").drop("file")
-    sheet_ids = loaded.select("sheet_id")
+    rows = new_rows.select(*columns_of("import_rows"))
     if "import_rows" in draft:
-        staged = draft.read("import_rows").select(*rows.columns)
-        rows = rows.join(staged, "row_id", "left_anti")
-        grown = rows.select("sheet_id").distinct()
-        sheet_ids = rows = rows.unionByName(lookup(staged, grown, ["sheet_id"], "left_semi"))
-    return number_rows(rows, ["sheet_id"], ["row_id"], "row_number", sized_by=sheet_ids)
+        rows = rows.unionByName(_staged_rows_of(rows, draft).select(*rows.columns))
+    return number_rows(rows, ["sheet_id"], ["row_id"], "row_number")
 
 
 def _new_sheets(rows: DataFrame, accepted: DataFrame, draft: Draft, run: Run) -> DataFrame:

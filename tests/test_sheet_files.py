@@ -48,7 +48,8 @@ def test_files_of_any_layout_are_staged_exactly_and_once(spark, tmp_path):
     )
     (refused,) = records(staged.read("quarantined_files"))
     assert refused["file"].endswith("short.csv") and refused["missing_columns"] == ["Note"]
-    assert list(bag(staged.read("quarantined_records"), "sheet_id", "row_id")) == [("two", "9")]
+    (unreadable,) = records(staged.read("quarantined_records"))
+    assert unreadable["problem"] == "no_ids" and unreadable["cells"][-2:] == ["9", "two"]
     assert stage_sheet_files(store, str(inbox), DEFAULT_RUN).version == staged.version
 
     write_csv(inbox / "late.csv", [header, second[0], (2, 6, *CELLS)])
@@ -58,6 +59,46 @@ def test_files_of_any_layout_are_staged_exactly_and_once(spark, tmp_path):
     assert bag(grown.read("import_sheets"), "sheet_id") == {(1,): 1, (2,): 1}
 
 
+def noted(sheet_id, row_id, note):
+    return sheet_id, row_id, *[None] * 15, note
+
+
+def test_every_record_is_staged_exactly_or_set_aside(spark, tmp_path):
+    inbox, store = tmp_path / "in box", Store(spark)
+    header = ["sheet_id", "row_id", *REQUIRED_HEADERS]
+    write_csv(inbox / "_under.csv", [header, noted(1, 1, "a"), noted(1, 2, "b")])
+    write_csv(inbox / "é 100% #[1].csv", [header, noted(2, 1, "x\r\ny"), noted(2, 2, "")], "\r\n")
+    others = [noted(1, 1, "a"), noted(1, 2, "other"), (*noted(3, 1, "c"), "surplus")]
+    write_csv(inbox / "others.csv", [header, *others])
+    # Two records are corrupted on purpose, and a good one follows them.
+    with (inbox / "others.csv").open("ab") as file:
+        file.write(b'3,2,"closed"too early\n3,3,\xff\n3,4\n')
+
+    staged = stage_sheet_files(store, str(inbox), DEFAULT_RUN)
+    assert bag(staged.read("import_rows"), "sheet_id", "row_id", "note") == dict.fromkeys(
+        [(1, 1, "a"), (1, 2, "b"), (2, 1, "x\r\ny"), (2, 2, ""), (3, 4, None)], 1
+    )
+    assert bag(staged.read("quarantined_records"), "record", "problem") == dict.fromkeys(
+        [(2, "conflicting_row"), (3, "too_many_cells"), (4, "malformed"), (5, "encoding")], 1
+    )
+
+    write_csv(inbox / "A later file.csv", [header, noted(2, 2, None)])
+    again = stage_sheet_files(store, str(inbox), DEFAULT_RUN)
+    assert bag(again.read("import_rows")) == bag(staged.read("import_rows"))
+    assert bag(again.read("quarantined_records"), "problem")["conflicting_row",] == 2
+
+
+def test_a_thousand_and_one_files_load_beside_a_malformed_one(spark, tmp_path):
+    header = ["sheet_id", "row_id", *REQUIRED_HEADERS]
+    for sheet_id in range(1001):
+        write_csv(tmp_path / f"{sheet_id}.csv", [header, noted(sheet_id, 1, "fine")])
+    # This file is made up to overwhelm a parser.
+    (tmp_path / "malformed.csv").write_bytes(b"a,b\n" + b"," * 50_000 + b'\n"' + bytes(range(256)))
+    staged = stage_sheet_files(Store(spark), str(tmp_path), DEFAULT_RUN)
+    assert staged.read("import_rows").count() == 1001
+    assert staged.read("quarantined_files").first().file.endswith("malformed.csv")
+
+
 def test_written_cells_come_back_unchanged(spark, tmp_path):
     texts = awkward_texts(500)
     cells = pa.table({"hierarchy": texts, "note": texts[::-1]})
