@@ -5,14 +5,11 @@ are connected through targets have to take turns. Separate components do so side
 
 A component too large for one task is cut into blocks of turns and solved as a fixed point. Each
 pass works out from the outcomes assumed so far what every block finds when it starts, and then
-runs all blocks at once. After n passes at least the first n blocks are right, and outcomes that no
-longer change are the true ones.
+runs all blocks at once. Up to the first block whose outcomes change, all started from the truth.
+Those blocks are settled and take no part in later passes.
 """
 
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +19,7 @@ from planledger.model import TARGET
 from planledger.operators.changes import deployed_changes, has_drifted
 from planledger.operators.effects import net_effects, to_steps, value_after
 from planledger.operators.graphs import connected_components
-from planledger.operators.keyed import lookup, shuffle_partitions, with_presence
+from planledger.operators.keyed import lookup, with_presence
 from planledger.operators.live import live_values, with_own_value
 from planledger.operators.ordered import (
     in_order,
@@ -32,10 +29,11 @@ from planledger.operators.ordered import (
     previous_row,
     total_before,
 )
-from planledger.sources.scratch import materialize
+from planledger.sources.scratch import Passes, materialize
 from planledger.sources.tables import Tables
 
 _BLOCK = ["component", "block"]
+_OUTCOME = [*_BLOCK, "build_id"]
 
 
 def unwind(tables: Tables) -> DataFrame:
@@ -46,13 +44,7 @@ def unwind(tables: Tables) -> DataFrame:
     steps = materialize(steps.select("build_id", *TARGET, "step", "operation", *folded))
 
     visits = materialize(_with_blocks(materialize(_visits(steps))))
-    # Nothing comes before a target's first visit, so drift there is a safe first assumption.
-    refused = visits.where(F.isnull("previous") & _drifts("live_value")).select("build_id")
-    blocks = visits.select("block").distinct().count()
-    for passes in range(1, blocks + 1):
-        assumed, refused = refused, materialize(_take_turns(visits, refused))
-        if passes < blocks and assumed.subtract(refused).union(refused.subtract(assumed)).isEmpty():
-            break
+    refused = _refused_builds(visits)
 
     key = ["build_id", *TARGET]
     final = _with_value_found(visits, refused).select(*key, F.struct("found").alias("visit"))
@@ -67,6 +59,33 @@ def unwind(tables: Tables) -> DataFrame:
     )
 
 
+def _refused_builds(visits: DataFrame) -> DataFrame:
+    """``build_id``, component and block of the builds that find drift at their turn."""
+    # Nothing comes before a target's first visit, so drift there is a safe first assumption.
+    refused = visits.where(F.isnull("previous") & _drifts("live_value")).select(*_OUTCOME)
+    passes = Passes()
+    with passes.next():
+        visits = materialize(_with_value_found(visits, refused))
+    while True:
+        with passes.next():
+            settled = refused.join(visits.select(*_BLOCK).distinct(), _BLOCK, "left_anti")
+            assumed, refused = refused, materialize(settled.unionByName(_take_turns(visits)))
+            changed = assumed.subtract(refused).union(refused.subtract(assumed))
+            firsts = changed.groupBy("component").agg(F.min("block").alias("first_change"))
+            visits = lookup(visits, firsts, ["component"], "inner")
+            if visits.where("block > 0 AND block > first_change").isEmpty():
+                return refused
+            visits = materialize(_unsettled(visits.drop("found", "shared_in_block"), refused))
+
+
+def _unsettled(visits: DataFrame, refused: DataFrame) -> DataFrame:
+    """The visits after the ``first_change``, with what the settled blocks leave as live values."""
+    later = _with_value_found(visits, refused).where("block > first_change")
+    later = materialize(later.drop("first_change", "live_value"))
+    starts = later.groupBy(*TARGET).agg(F.min_by("found", "turn").alias("live_value"))
+    return lookup(later, starts, TARGET)
+
+
 def _visits(steps: DataFrame) -> DataFrame:
     """Per build and target: what the build expects there, and what undoing it does.
 
@@ -124,40 +143,42 @@ def _with_value_found(visits: DataFrame, refused: DataFrame) -> DataFrame:
     )
 
 
-def _take_turns(visits: DataFrame, assumed: DataFrame) -> DataFrame:
-    """The builds that are refused if every block starts from the ``assumed`` refusals."""
-
-    def refusals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, block in groupby(rows, itemgetter(*_BLOCK)):
-            if refused := list(refusals_in_block(block)):
-                yield pa.record_batch({"build_id": pa.array(refused, pa.int64())})
-
-    def refusals_in_block(block: Iterator[dict]) -> Iterator[int]:
-        values = {}
-        for build_id, turn in groupby(block, itemgetter("build_id")):
-            drifted, restored = False, {}
-            for visit in turn:
-                value = values.setdefault(visit["target"], visit["found"])
-                texts = {value, visit["least_expected"], visit["greatest_expected"]}
-                drifted |= visit["drifted_elsewhere"] or (None not in texts and len(texts) > 1)
-                if visit["leaves_value"] is not None or value is not None:
-                    restored[visit["target"]] = visit["new_value"]
-            if drifted:
-                yield build_id
+def _take_turns(visits: DataFrame) -> DataFrame:
+    """The builds that are refused if every block starts from the values ``found``."""
+
+    def refusals(block: pa.Table) -> pa.Table:
+        block = block.sort_by("turn")
+        column = {name: block[name].to_numpy() for name in block.column_names}
+        _, first_visit, target = np.unique(column["target"], return_index=True, return_inverse=True)
+        values = column["found"][first_visit]
+        _, starts = np.unique(column["turn"], return_index=True)
+        refused = np.zeros(len(block), bool)
+        for turn in map(slice, starts, [*starts[1:], None]):
+            found, expected = values[target[turn]], column["least_expected"][turn]
+            differs = (found != expected) | (found != column["greatest_expected"][turn])
+            drifted = differs & (found != 0) & (expected != 0)
+            if drifted.any() or column["drifted_elsewhere"][turn.start]:
+                refused[turn.start] = True
             else:
-                values.update(restored)
+                takes = column["decides"][turn] | (found != 0)
+                values[target[turn][takes]] = column["new_value"][turn][takes]
+        return block.filter(refused).select(_OUTCOME)
 
     # A target that only one build of a block has needs no turns. Only a block's last build can
     # overrun it, so what is left is at most twice the block size, however large that build is.
-    visits = materialize(_with_value_found(visits, assumed))
-    outright = visits.where(~F.col("shared_in_block") & _drifts("found")).select("build_id")
-    in_turn = (
-        with_presence(visits.where("shared_in_block"), outright, ["build_id"], "drifted_elsewhere")
-        .withColumn("target", F.to_json(F.struct(*TARGET)))
-        .drop(*TARGET, "live_value", "previous", "shared_in_block")
-        .repartition(shuffle_partitions(visits.sparkSession), *_BLOCK)
-        .sortWithinPartitions(*_BLOCK, "turn")
-        .mapInArrow(refusals, "build_id bigint")
+    outright = visits.where(~F.col("shared_in_block") & _drifts("found")).select(*_OUTCOME)
+    shared = visits.where("shared_in_block").select(
+        *_OUTCOME,
+        "turn",
+        F.xxhash64(*TARGET).alias("target"),
+        F.isnotnull("leaves_value").alias("decides"),
+        *(_code(name) for name in ("found", "least_expected", "greatest_expected", "new_value")),
     )
+    shared = with_presence(shared, outright, ["build_id"], "drifted_elsewhere")
+    in_turn = shared.groupBy(*_BLOCK).applyInArrow(refusals, outright.schema)
     return outright.union(in_turn).distinct()
+
+
+def _code(value: str) -> Column:
+    """A number for a value, 0 for none."""
+    return F.when(F.isnotnull(value), F.xxhash64(value).bitwiseOR(1)).otherwise(0).alias(value)

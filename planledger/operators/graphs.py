@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from planledger.operators.keyed import lookup, tiled_join
 from planledger.operators.ordered import in_order, next_row
-from planledger.sources.scratch import materialize
+from planledger.sources.scratch import Passes, materialize
 
 # Each pass over a forest follows this many pointers, which quadruples their length.
 _JUMPS_PER_PASS = 3
@@ -25,9 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("source <> dest").select(
         F.greatest("source", "dest").alias("high"), F.least("source", "dest").alias("low")
     )
-    links = materialize(links.distinct())
+    passes = Passes()
+    with passes.next():
+        links = materialize(links.distinct())
     while True:
-        links = materialize(_join_lower_neighbours(_skip_to_least_neighbour(links)))
+        with passes.next():
+            links = materialize(_join_lower_neighbours(_skip_to_least_neighbour(links)))
         if links.where("moved").isEmpty():
             return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
@@ -40,18 +43,11 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select(F.col("dest").alias("node"), "source").distinct())
     picks = edges.groupBy("node").agg(F.max("source").alias("ancestor"))
-    picks = materialize(picks)
+    picks, passes = materialize(picks), Passes()
     while True:
-        lengths = _depths(picks.select("node", "ancestor"))
-        offers = lookup(edges, lengths.toDF("source", "behind"), ["source"]).fillna(0, ["behind"])
-        best = offers.groupBy("node").agg(F.max(F.struct("behind", "source")).alias("offer"))
-        picks = materialize(
-            best.join(lengths, "node").select(
-                "node",
-                F.col("offer.source").alias("ancestor"),
-                F.expr("offer.behind + 1 > length").alias("improves"),
-            )
-        )
+        with passes.next():
+            lengths = _depths(picks.select("node", "ancestor"))
+            picks = materialize(_best_predecessors(edges, lengths))
         if picks.where("improves").isEmpty():
             return lengths
 
@@ -84,6 +80,16 @@ def reachable(queues: DataFrame, origins: DataFrame) -> DataFrame:
     return found
 
 
+def _best_predecessors(edges: DataFrame, lengths: DataFrame) -> DataFrame:
+    offers = lookup(edges, lengths.toDF("source", "behind"), ["source"]).fillna(0, ["behind"])
+    best = offers.groupBy("node").agg(F.max(F.struct("behind", "source")).alias("offer"))
+    return best.join(lengths, "node").select(
+        "node",
+        F.col("offer.source").alias("ancestor"),
+        F.expr("offer.behind + 1 > length").alias("improves"),
+    )
+
+
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("least"))
 
@@ -108,7 +114,7 @@ def _join_lower_neighbours(links: DataFrame) -> DataFrame:
 
 
 def _depths(forest: DataFrame) -> DataFrame:
-    pointers = forest.withColumn("length", F.lit(1))
+    pointers, passes = forest.withColumn("length", F.lit(1)), Passes()
     while True:
         onward = pointers.select("node", "ancestor", "length").toDF("ancestor", "beyond", "more")
         for _ in range(_JUMPS_PER_PASS):
@@ -118,6 +124,7 @@ def _depths(forest: DataFrame) -> DataFrame:
                 "length + coalesce(more, 0) AS length",
                 "beyond IS NOT NULL AS moved",
             )
-        pointers = materialize(pointers)
+        with passes.next():
+            pointers = materialize(pointers)
         if pointers.where("moved").isEmpty():
             return pointers.select("node", "length")

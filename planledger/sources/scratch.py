@@ -56,3 +56,23 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
+
+
+class Passes:
+    """The passes of a loop. What one materializes is removed as soon as the next has ended."""
+
+    def __init__(self):
+        self._previous = ExitStack()
+        if scope := _scope.get():
+            scope.push(self._previous)
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        current = ExitStack()
+        token = _scope.set(current)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+            self._previous.close()
+            self._previous.push(current)
