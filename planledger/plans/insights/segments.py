@@ -2,23 +2,19 @@
 
 import logging
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.functions.changes import on_level
 from planledger.model import PLAN_TREATMENT
 from planledger.operators.audit import TYPE_LABELS, audit_report
+from planledger.operators.clusters import cluster_of
 from planledger.sources.scratch import materialize
 from planledger.sources.store import open_tables, publish_table
 
 log = logging.getLogger(__name__)
 
 _SHARES = {f"{label}_share": number for label, number in TYPE_LABELS.items()}
-# Shares are rounded to multiples of one in this many for the fit. As the four add up to one, that
-# leaves fewer than 8,000 different points for any number of plans.
-_GRID = 20
 
 
 def plan_segments(
@@ -34,29 +30,10 @@ def plan_segments(
     )
     treatments = audit_report(open_tables(spark, data_dir)).where(on_level(PLAN_TREATMENT))
     plans = materialize(treatments.groupBy(F.col("entity_id").alias("plan_id")).agg(*shares))
-    assigned = _with_segment(plans, segments)
+    assigned = plans.withColumn("segment", cluster_of(plans, list(_SHARES), segments))
 
     report = assigned.groupBy("segment").agg(
         F.count("*").alias("plans"), *(F.avg(name).alias(name) for name in _SHARES)
     )
     log.info("Segments: %s", publish_table(report, "segment_report", store_dir).take(segments))
     return assigned
-
-
-def _with_segment(plans: DataFrame, segments: int) -> DataFrame:
-    if plans.isEmpty():
-        return plans.withColumn("segment", F.lit(0))
-    point = array_to_vector(F.array(*_SHARES))
-    # K-means iterates over the weighted grid instead of the plans. In a fixed order, the grid also
-    # gives the same segments however the plans are partitioned.
-    grid = (
-        plans.groupBy(*((F.round(F.col(name) * _GRID) / _GRID).alias(name) for name in _SHARES))
-        .count()
-        .repartition(1)
-        .sortWithinPartitions(*_SHARES)
-    )
-    # The block solver fails when there are fewer points than segments.
-    means = KMeans(k=segments, weightCol="count", seed=0, tol=1e-3, solver="row")
-    model = means.fit(materialize(grid).withColumn("features", point))
-    assigned = model.transform(plans.withColumn("features", point))
-    return assigned.select(*plans.columns, F.col("prediction").alias("segment"))
