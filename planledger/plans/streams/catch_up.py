@@ -1,5 +1,7 @@
 """Each job takes in the files that its stream hasn't seen yet, and returns its table.
 
+Files arrive in ``arrivals_dir``, by default the streamed table's place in ``data_dir``. The other
+tables come from ``data_dir``, which may be a store.
 Run again with the same ``store_dir``, a job goes on where it stopped.
 """
 
@@ -10,52 +12,70 @@ from pyspark.sql.streaming import StreamingQuery
 
 from planledger.model import TARGET
 from planledger.operators.requests import per_setting
-from planledger.sources.store import Snapshot, Store
-from planledger.sources.tables import Tables, read_folder, read_stream
+from planledger.sources.files import exists
+from planledger.sources.store import Snapshot, Store, StoreError, open_tables
+from planledger.sources.tables import Tables, read_stream, table_path
 from planledger.streaming.deploys import deploy_changes
 from planledger.streaming.settings import track_plan_settings, watch_for_drift
 from planledger.streaming.sheets import track_requests, validate_rows
 
 
 def stream_validate_rows(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    arrivals_dir: str | None = None,
 ) -> DataFrame:
     """Validate and route arriving sheet rows, and return the quality counts per hour."""
-    result = _catch_up(spark, data_dir, store_dir, "import_rows", validate_rows)
+    result = _catch_up(spark, data_dir, store_dir, arrivals_dir, "import_rows", validate_rows)
     return result.read("hourly_quality")
 
 
 def stream_requested_state(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    arrivals_dir: str | None = None,
 ) -> DataFrame:
     """Follow arriving sheet rows, and return the value last asked for on each target."""
-    result = _catch_up(spark, data_dir, store_dir, "import_rows", track_requests)
+    result = _catch_up(spark, data_dir, store_dir, arrivals_dir, "import_rows", track_requests)
     state = per_setting(result.read("requested_state").select("*", "latest.*"))
     return state.select(*TARGET, "new_value", "row_id", "sent_at", "requests")
 
 
 def stream_deploy_changes(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    arrivals_dir: str | None = None,
 ) -> DataFrame:
     """Apply arriving changes of pending builds, and return the own values that result."""
-    result = _catch_up(spark, data_dir, store_dir, "build_details", deploy_changes)
+    result = _catch_up(spark, data_dir, store_dir, arrivals_dir, "build_details", deploy_changes)
     values = result.read("own_values").where("value IS NOT NULL")
     return values.select(*TARGET, "value", "last_build_id")
 
 
 def stream_drift_alerts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    arrivals_dir: str | None = None,
 ) -> DataFrame:
     """Watch arriving settings writes, and return those that contradict the build then in force."""
-    result = _catch_up(spark, data_dir, store_dir, "setting_values", watch_for_drift)
+    result = _catch_up(spark, data_dir, store_dir, arrivals_dir, "setting_values", watch_for_drift)
     return result.read("drift_alerts")
 
 
 def stream_plan_settings(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    arrivals_dir: str | None = None,
 ) -> DataFrame:
     """Follow arriving client and plan settings, and return each active plan's effective ones."""
-    result = _catch_up(spark, data_dir, store_dir, "setting_values", track_plan_settings)
+    result = _catch_up(
+        spark, data_dir, store_dir, arrivals_dir, "setting_values", track_plan_settings
+    )
     return result.read("plan_settings")
 
 
@@ -63,10 +83,14 @@ def _catch_up(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None,
+    arrivals_dir: str | None,
     table: str,
     start: Callable[[DataFrame, Tables, Store], StreamingQuery],
 ) -> Snapshot:
+    arrivals = arrivals_dir or table_path(data_dir, table)
+    if not exists(spark, arrivals):
+        raise StoreError(f"{arrivals} doesn't exist. Name the folder in which {table} arrive.")
     store = Store(spark, store_dir)
-    query = start(read_stream(spark, data_dir, table), read_folder(spark, data_dir), store)
+    query = start(read_stream(spark, arrivals, table), open_tables(spark, data_dir), store)
     query.awaitTermination()
     return store.snapshot()

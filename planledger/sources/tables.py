@@ -89,10 +89,11 @@ def read_folder(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def read_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, arrivals: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """A table of a folder as a stream of the files that it has and gets."""
+    """Rows of a table as a stream of the Parquet files that a folder has and gets."""
     # As a pattern, the path may be a single file; otherwise Spark insists on a folder.
-    pattern = table_path(data_dir, f"{{{name}}}")
+    parent, separator, last = arrivals.rstrip("/").rpartition("/")
+    pattern = f"{parent}{separator}{{{last}}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from planledger.plans.streams import catch_up
-from planledger.sources.store import Draft, Store
+from planledger.sources.store import Draft, Store, StoreError, open_store
 from planledger.sources.tables import SCHEMAS, read_stream
 from planledger.streaming.sink import start_stream
 from tests.support.tables import bag, concurrently, stated
@@ -66,6 +66,17 @@ def test_stream_ends_in_the_stated_result(outcomes, odd_dir, job):
     assert outcomes[job].result()[0] == bag(stated(job, odd_dir))
 
 
+def test_streams_take_their_other_tables_from_a_store(spark, odd_dir):
+    def run(job):
+        root, arrivals = open_store(spark, odd_dir).root, f"{odd_dir}/{STREAMED_TABLE[job]}.parquet"
+        with pytest.raises(StoreError, match="Name the folder"):
+            getattr(catch_up, job)(spark, root)
+        return bag(getattr(catch_up, job)(spark, root, root, arrivals))
+
+    for job, result in concurrently(run, STREAMED_TABLE).items():
+        assert result.result() == bag(stated(job, odd_dir)), job
+
+
 def test_every_filled_row_is_routed_once(outcomes, odd_dir):
     snapshot = outcomes["stream_validate_rows"].result()[1]
     routed = bag(snapshot.read("passed_rows"), "row_id") + bag(
@@ -94,7 +105,7 @@ def test_every_bad_row_is_quarantined_once(outcomes, odd_dir, job, table, statem
 
 def test_a_stream_without_its_checkpoint_refuses_to_go_on(spark, odd_dir, tmp_path):
     def follow(root):
-        rows = read_stream(spark, odd_dir, "builds")
+        rows = read_stream(spark, f"{odd_dir}/builds.parquet", "builds")
         start_stream("builds", rows, Store(spark, str(root)), lambda *_: None).awaitTermination()
 
     follow(tmp_path / "store")
