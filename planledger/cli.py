@@ -27,6 +27,14 @@ from planledger.workflows.validation import validate_sheets
 # What a command shows, and the rows whose presence makes it end with status 1.
 Outcome = tuple[DataFrame, DataFrame | None]
 
+# The options of the run command, and the parameters of a job that they fill.
+_JOB_OPTIONS = {
+    "into": "store_dir",
+    "builds": "build_ids",
+    "sheets": "sheet_ids",
+    "arrivals": "arrivals_dir",
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The status is 1 if a sheet fails or a rollback is refused, 2 on misuse."""
@@ -94,7 +102,7 @@ def _rollback(store: Store, run: Run, args: argparse.Namespace) -> Outcome:
 def _release(store: Store, run: Run, args: argparse.Namespace) -> Outcome:
     """Validate, build and deploy sheets. Why some were held back is stored as release_errors."""
     result = release(store, run, args.sheets)
-    return _added(result, "build_log"), result.read("release_errors")
+    return _added(result, "build_log"), _added(result, "release_errors")
 
 
 def _audit(store: Store, run: Run, args: argparse.Namespace) -> Outcome:
@@ -121,10 +129,11 @@ def _run(store: Store, run: Run, args: argparse.Namespace) -> Outcome:
     job = all_jobs()[args.job]
     parameters = inspect.signature(job).parameters
     options = {"run": run} if "run" in parameters else {}
-    if args.into:
-        if "store_dir" not in parameters:
-            raise StoreError(f"{args.job} writes to no store; use --output for its result.")
-        options["store_dir"] = args.into
+    for option, parameter in _JOB_OPTIONS.items():
+        if (value := getattr(args, option)) is not None:
+            if parameter not in parameters:
+                raise StoreError(f"{args.job} takes no --{option}.")
+            options[parameter] = value
     return job(store.spark, store.root, **options), None
 
 
@@ -137,12 +146,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="List the named jobs.")
 
-    def command(handler: Callable[..., Outcome], ids: str | None = None) -> argparse.ArgumentParser:
+    def command(handler: Callable[..., Outcome], *kinds: str) -> argparse.ArgumentParser:
         name, text = handler.__name__.lstrip("_"), handler.__doc__
         sub = commands.add_parser(name, help=text, description=text)
         sub.set_defaults(handler=handler)
         sub.add_argument("store", help="the store's folder")
-        if ids:
+        for ids in kinds:
             sub.add_argument(
                 f"--{ids}", type=int, nargs="+", metavar="ID", help=f"only these {ids}"
             )
@@ -175,7 +184,8 @@ def _parser() -> argparse.ArgumentParser:
     show = command(_show)
     show.add_argument("table")
     show.add_argument("--version", type=int, help="an earlier version of the store")
-    run = command(_run)
+    run = command(_run, "builds", "sheets")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("--into", help="the store that the job writes to")
+    run.add_argument("--arrivals", help="the folder in which a stream's Parquet files arrive")
     return parser

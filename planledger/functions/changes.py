@@ -49,6 +49,11 @@ def value_or_marker(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(NO_VALUE))
 
 
+def without_marker(value: Column | str) -> Column:
+    """The opposite of :func:`value_or_marker`."""
+    return F.nullif(value, F.lit(NO_VALUE))
+
+
 def procedure_or_marker(procedure: Column | str) -> Column:
     """A procedure id as builds with inherited old values store it, without nulls."""
     return F.coalesce(procedure, F.lit(NO_PROCEDURE))

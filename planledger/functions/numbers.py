@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
+# A code has at most eighteen digits.
+GREATEST_CODED_PROCEDURE = 10**18 - 1
+
 # Stricter than a cast: no exponents, separators, currency signs or white space other than spaces.
 _NUMBER = r"^ *[+-]?(?:[0-9]{1,15}(?:\.[0-9]*)?|\.[0-9]+) *\z"
 _WHOLE_NUMBER = r"^ *[+-]?[0-9]{1,15} *\z"

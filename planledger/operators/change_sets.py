@@ -9,7 +9,13 @@ setting only afterwards, when the settings that change nothing can be dropped at
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planledger.functions.changes import is_tier, operation, procedure_or_marker, value_or_marker
+from planledger.functions.changes import (
+    is_tier,
+    operation,
+    procedure_or_marker,
+    value_or_marker,
+    without_marker,
+)
 from planledger.functions.text import differ
 from planledger.model import ENTITY, TARGET
 from planledger.operators.inheritance import compare_with_current
@@ -26,10 +32,12 @@ def exact_changes(wanted: DataFrame, tables: Tables) -> DataFrame:
     """The wanted values that differ from their target's own, which becomes the old value.
 
     Undoing such a build restores the own values exactly. Rows also need an ``entity_name``.
+    The no-value marker counts as null, because that is how a stored change is read.
     """
-    compared = lookup(wanted, own_value_maps(tables), ENTITY)
+    compared = _per_setting(lookup(wanted, own_value_maps(tables), ENTITY), "own_values")
     return (
-        _differences(compared, "own_values")
+        compared.withColumns({name: without_marker(name) for name in ("new_value", "old_value")})
+        .where(differ("new_value", "old_value"))
         .groupBy(*_CHANGE)
         .agg(
             F.min_by("entity_name", "position").alias("entity_name"),
@@ -84,6 +92,9 @@ def net_changes(requests: DataFrame) -> DataFrame:
     return _differences(keep_last(requests, ENTITY, "build_id"), "own_values")
 
 
+def _per_setting(wanted: DataFrame, old_values: str) -> DataFrame:
+    return per_setting(wanted).withColumn("old_value", F.try_element_at(old_values, "setting_name"))
+
+
 def _differences(wanted: DataFrame, old_values: str) -> DataFrame:
-    rows = per_setting(wanted).withColumn("old_value", F.try_element_at(old_values, "setting_name"))
-    return rows.where(differ("new_value", "old_value"))
+    return _per_setting(wanted, old_values).where(differ("new_value", "old_value"))

@@ -1,12 +1,12 @@
 """Stored build details, decoded into changes."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.changes import is_configuration, is_pending, is_tier, on_level, operation
-from planledger.functions.numbers import amount_text, is_number_or_null
+from planledger.functions.numbers import GREATEST_CODED_PROCEDURE, amount_text, is_number_or_null
 from planledger.functions.text import differ, holds, same
 from planledger.model import (
     CLIENT,
@@ -17,13 +17,29 @@ from planledger.model import (
     TARGET,
     TREATMENT_LEVELS,
 )
-from planledger.operators.keyed import keep_last, lookup, with_counts
+from planledger.operators.keyed import keep_last, lookup, only, with_counts, within
 from planledger.operators.live import live_values, with_own_value
 from planledger.sources.tables import Tables, columns_of
 
 CHANGE_COLUMNS = ["detail_id", "build_id", *TARGET, "new_value", "old_value", "operation"]
 
 
+def of_builds(tables: Tables, build_ids: Collection[int] | None) -> Tables:
+    """The tables with only the builds that a caller named, if any, and only their details."""
+    if build_ids is None:
+        return tables
+    return tables.replacing(
+        builds=only(tables.builds, "build_id", build_ids),
+        build_details=only(tables.build_details, "build_id", build_ids),
+    )
+
+
+def near_builds(tables: Tables, builds: DataFrame) -> Tables:
+    """The tables with only the details in the id range of some builds."""
+    ids = builds.select("build_id")
+    return tables.replacing(build_details=within(tables.build_details, "build_id", ids))
+
+
 def decode_details(tables: Tables) -> DataFrame:
     """Every detail row with its target, values and operation, or the ``problem`` that bars it.
 
@@ -54,6 +70,12 @@ def unusable(details: DataFrame) -> DataFrame:
     return as_stored.where("problem IS NOT NULL").select(*columns_of("build_details"), "problem")
 
 
+def with_lost_settings(details: DataFrame) -> DataFrame:
+    """Give the problem ``no_code`` to settings that are lost because no code can stand for them."""
+    is_lost = ~is_tier() & (F.col("procedure_id") > GREATEST_CODED_PROCEDURE)
+    return details.withColumn("problem", F.coalesce("problem", F.when(is_lost, "no_code")))
+
+
 def changes_of(builds: DataFrame, tables: Tables, carry: Sequence[str] = ()) -> DataFrame:
     """The changes of some builds, with the builds' columns ``carry``."""
     return usable(details_of(builds, tables, carry))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from planledger.functions.changes import is_pending
 from planledger.functions.times import timestamp
 from planledger.model import TARGET, Run
-from planledger.operators.changes import changes_of, check_drift
+from planledger.operators.changes import changes_of, check_drift, near_builds
 from planledger.operators.keyed import greatest_id, only
 from planledger.operators.live import narrowed_to
 from planledger.operators.ordered import number_rows
@@ -61,6 +61,15 @@ def new_builds(headers: DataFrame, registry: DataFrame, origin: str, run: Run) -
     )
 
 
+def reopened(builds: DataFrame, headers: DataFrame) -> DataFrame:
+    """The empty builds that ``headers`` name, as pending ones of the headers' import type."""
+    never = F.lit(None).cast("timestamp_ntz")
+    named = builds.drop("import_type").join(headers.select("origin_id", "import_type"), "origin_id")
+    return named.withColumns(
+        {"is_deployed": F.lit(False), "date_last_deployed": never, "date_last_rolled_back": never}
+    )
+
+
 def decide_actions(
     tables: Tables,
     build_ids: Collection[int] | None = None,
@@ -84,7 +93,8 @@ def decide_actions(
     if guard is Guard.NONE:
         rollbacks = to_undo.withColumn("action", F.lit("rolled_back"))
     else:
-        changes = materialize(changes_of(to_undo, tables).select("build_id", *TARGET, "new_value"))
+        changes = changes_of(to_undo, near_builds(tables, to_undo))
+        changes = materialize(changes.select("build_id", *TARGET, "new_value"))
         judged = check_drift(to_undo, changes, narrowed_to(tables, changes))
         action = F.when(F.col(guard.value), "rolled_back").otherwise("refused")
         rollbacks = judged.select(*to_undo.columns, action.alias("action"))

@@ -24,7 +24,7 @@ from planledger.model import (
 from planledger.operators.keyed import lookup, with_presence
 from planledger.sources.tables import Tables
 
-_NAME_KEY = ["client_key", "plan_key"]
+NAME_KEY = ["client_key", "plan_key"]
 
 
 def client_names(tables: Tables) -> DataFrame:
@@ -53,26 +53,38 @@ def with_name_keys(rows: DataFrame) -> DataFrame:
     )
 
 
-def resolved_rows(tables: Tables) -> DataFrame:
-    """The usable sheet rows with their entity, once for every client or plan that they name."""
+def matched_rows(tables: Tables) -> DataFrame:
+    """All sheet rows, once for every client or plan that they name, or with a ``reject_reason``.
+
+    A job that needs both :func:`resolved` and :func:`rejected` rows looks names up only here.
+    """
     rows = tables.import_rows
     clients = client_names(tables).select(F.col("client_id").alias("entity_id"), "client_key")
-    plans = plan_names(tables).select(F.col("plan_id").alias("entity_id"), *_NAME_KEY)
+    plans = plan_names(tables).select(F.col("plan_id").alias("entity_id"), *NAME_KEY)
     directory = plans.unionByName(clients, allowMissingColumns=True)
-    named = rows.where("modify_type IS NOT NULL AND client_name IS NOT NULL")
-    reason = _reject_reason(F.isnotnull("entity_id"), plan_found=F.isnotnull("plan_key"))
-    matched = lookup(_with_procedure(with_name_keys(named)), directory, _NAME_KEY, "inner")
-    return matched.where(reason.isNull()).select(*rows.columns, *ENTITY)
+    matched = lookup(_with_procedure(with_name_keys(rows)), directory, NAME_KEY)
+    return matched.select(*rows.columns, *ENTITY, _reject_reason().alias("reject_reason"))
 
 
-def rejected_rows(tables: Tables) -> DataFrame:
-    """The sheet rows that :func:`resolved_rows` leaves out, each with its ``reject_reason``."""
-    rows = tables.import_rows
-    keyed = _with_procedure(with_name_keys(rows))
-    keyed = with_presence(keyed, client_names(tables), ["client_key"], "client_found")
-    keyed = with_presence(keyed, plan_names(tables), _NAME_KEY, "plan_found")
-    reason = _reject_reason(F.col("client_found"), F.col("plan_found"))
-    return keyed.where(reason.isNotNull()).select(*rows.columns, reason.alias("reject_reason"))
+def resolved(matched: DataFrame) -> DataFrame:
+    """The usable ones of :func:`matched_rows`."""
+    # The first two conditions follow from the last, but they can be applied before the lookup.
+    usable = "modify_type IS NOT NULL AND entity_id IS NOT NULL AND reject_reason IS NULL"
+    return matched.where(usable).drop("reject_reason")
+
+
+def rejected(matched: DataFrame, tables: Tables) -> DataFrame:
+    """The other ones of :func:`matched_rows`. Of two unknown names, the client's is the reason."""
+    rows = matched.where("reject_reason IS NOT NULL").drop(*ENTITY)
+    keyed = rows.withColumn("client_key", fold("client_name"))
+    reason = F.expr("if(reject_reason = 'plan' AND NOT client_found, 'client', reject_reason)")
+    checked = with_presence(keyed, client_names(tables), ["client_key"], "client_found")
+    return checked.withColumn("reject_reason", reason).select(*rows.columns)
+
+
+def resolved_rows(tables: Tables) -> DataFrame:
+    """The usable sheet rows with their entity, once for every client or plan that they name."""
+    return resolved(matched_rows(tables))
 
 
 def requested_values() -> dict[str, Column]:
@@ -91,7 +103,12 @@ def requested_values() -> dict[str, Column]:
 
 
 def sheet_requests(tables: Tables) -> DataFrame:
-    """The resolved rows with a map ``new_values`` of all they ask for, and the name as typed."""
+    """All usable sheet rows :func:`with_requests`."""
+    return with_requests(resolved_rows(tables))
+
+
+def with_requests(rows: DataFrame) -> DataFrame:
+    """Add to resolved rows a map ``new_values`` of all they ask for, and the name as typed."""
     values = requested_values()
 
     def as_map(names: Sequence[str]) -> Column:
@@ -99,7 +116,7 @@ def sheet_requests(tables: Tables) -> DataFrame:
 
     new_values = F.when(on_level(PLAN_TREATMENT), as_map(INCENTIVE_SETTINGS + TIER_SETTINGS))
     name = F.when(on_level(*CLIENT_LEVELS), F.col("client_name")).otherwise(F.col("plan_name"))
-    return resolved_rows(tables).withColumns(
+    return rows.withColumns(
         {"new_values": new_values.otherwise(as_map(INCENTIVE_SETTINGS)), "entity_name": name}
     )
 
@@ -121,13 +138,13 @@ def _with_procedure(rows: DataFrame) -> DataFrame:
     return rows.withColumn("procedure_id", procedure)
 
 
-def _reject_reason(client_found: Column, plan_found: Column) -> Column:
+def _reject_reason() -> Column:
     tiers_are_amounts = reduce(and_, map(is_number_or_null, TIER_SETTINGS))
     return (
         F.when(F.isnull("modify_type"), "empty")
         .when(F.isnull("entity_type"), "hierarchy")
-        .when(~client_found, "client")
-        .when(on_level(*PLAN_LEVELS) & ~plan_found, "plan")
+        .when(on_level(*CLIENT_LEVELS) & F.isnull("entity_id"), "client")
+        .when(on_level(*PLAN_LEVELS) & (F.isnull("entity_id") | F.isnull("plan_name")), "plan")
         .when(on_level(*TREATMENT_LEVELS) & F.isnull("procedure_id"), "code")
         .when(on_level(PLAN_TREATMENT) & ~tiers_are_amounts, "amount")
     )

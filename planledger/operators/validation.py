@@ -22,7 +22,7 @@ from planledger.model import (
     TREATMENT_LEVELS,
 )
 from planledger.operators.keyed import lookup, with_presence
-from planledger.operators.requests import client_names, plan_names, with_name_keys
+from planledger.operators.requests import NAME_KEY, client_names, plan_names, with_name_keys
 from planledger.sources.tables import Tables
 
 # The row rules: each one's flag, and the error type under which its failure is reported.
@@ -107,15 +107,18 @@ def column_diff(sheets: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def with_lookup_flags(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add the flags of :data:`LOOKUP_RULES`. Names are looked up as sets, so no row multiplies."""
+    """Add the flags of :data:`LOOKUP_RULES`.
+
+    Each distinct pair of names is judged once, so the rows pass one join and none multiplies.
+    """
     active_clients = client_names(tables).where("is_active")
     active_plans = plan_names(tables).where("is_active")
     codes = tables.treatment_codes.select(fold("treatment_code").alias("code_key"))
 
     keyed = with_name_keys(rows).withColumn("code_key", fold("treatment_code"))
-    keyed = with_presence(keyed, codes, ["code_key"], "code_found")
-    keyed = with_presence(keyed, active_clients, ["client_key"], "client_found")
-    keyed = with_presence(keyed, active_plans, ["client_key", "plan_key"], "plan_found")
+    names = with_presence(keyed.select(*NAME_KEY).distinct(), active_plans, NAME_KEY, "plan_found")
+    names = with_presence(names, active_clients, ["client_key"], "client_found")
+    keyed = lookup(with_presence(keyed, codes, ["code_key"], "code_found"), names, NAME_KEY)
 
     level = F.col("entity_type")
     rules = {

@@ -1,4 +1,4 @@
-"""What builds contain, and what applying them would involve."""
+"""What builds contain, and what applying them would involve. ``build_ids`` picks some."""
 
 from collections.abc import Collection
 
@@ -17,6 +17,7 @@ from planledger.operators.changes import (
     deployed_changes,
     details_of,
     invert,
+    of_builds,
 )
 from planledger.operators.inheritance import compare_with_current
 from planledger.operators.keyed import lookup, only
@@ -63,9 +64,11 @@ def build_summary_counts(
     )
 
 
-def change_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_operation_counts(
+    spark: SparkSession, data_dir: str, build_ids: Collection[int] | None = None
+) -> DataFrame:
     """Each build's state and size: operations, unusable rows, tier changes and entities."""
-    tables = open_tables(spark, data_dir)
+    tables = of_builds(open_tables(spark, data_dir), build_ids)
     is_change = F.isnull("problem")
     counted = {
         **{f"{name}s": F.col("operation") == name for name in ("insert", "update", "delete")},
@@ -89,13 +92,15 @@ def change_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return builds.join(per_build, "build_id", "left").fillna(0)
 
 
-def config_apply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def config_apply_plan(
+    spark: SparkSession, data_dir: str, build_ids: Collection[int] | None = None
+) -> DataFrame:
     """Each build's settings upserts by external address, with new, recorded and live value.
 
     ``step`` numbers them from the general levels to the specific, ``step_specific_first`` the
     other way, for systems that take the upserts one at a time.
     """
-    tables = open_tables(spark, data_dir)
+    tables = of_builds(open_tables(spark, data_dir), build_ids)
     filing = configuration_settings(tables).select("setting_name", "group_key", "category_name")
     rows = changes_of(tables.builds, tables, ["ticket"]).join(filing, "setting_name")
     rows = lookup(rows, procedure_catalog(tables), ["procedure_id"])
@@ -129,9 +134,11 @@ def config_apply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def amount_apply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_apply_plan(
+    spark: SparkSession, data_dir: str, build_ids: Collection[int] | None = None
+) -> DataFrame:
     """Each tier change with the tier and amount it would hit, and the trail it would leave."""
-    tables = open_tables(spark, data_dir)
+    tables = of_builds(open_tables(spark, data_dir), build_ids)
     changes = with_live_tier(changes_of(tables.builds, tables, ["ticket"]).where(is_tier()), tables)
     tier_numbers = {name: number for number, name in TIER_NAMES.items()}
     return lookup(changes, live_amounts(tables, ["modified_reason"]), TARGET).select(
@@ -150,9 +157,11 @@ def amount_apply_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def invert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def invert_changes(
+    spark: SparkSession, data_dir: str, build_ids: Collection[int] | None = None
+) -> DataFrame:
     """The changes that would undo each deployed build, numbered from its last change back."""
-    tables = open_tables(spark, data_dir)
+    tables = of_builds(open_tables(spark, data_dir), build_ids)
     inverted = invert(deployed_changes(tables)).select(*CHANGE_COLUMNS)
     newest_first = [F.bitwise_not("detail_id")]
     return number_rows(inverted, ["build_id"], newest_first, "undo_step", tables.build_details)

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planledger.functions.changes import is_pending
+from planledger.functions.changes import is_pending, without_marker
 from planledger.functions.text import differ, mapped
 from planledger.model import (
     DEFAULT_RUN,
@@ -47,8 +47,8 @@ def register_builds(
 ) -> DataFrame:
     """Give each sheet with all its columns a build id and name in the registry.
 
-    This is the first step of building a sheet, on its own. The builds get no changes, and their
-    sheets count as built from then on.
+    This is the first step of building a sheet, on its own. The builds stay empty until their
+    sheets are built or released.
     """
     draft = open_store(spark, data_dir, store_dir).begin()
     register_sheets(draft, complete_sheets(draft.tables.import_sheets), run, SHEET_IMPORT_TYPE)
@@ -121,10 +121,10 @@ def exact_vs_inherited_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     requests = sheet_requests(tables).withColumn("modify_ok", has_known_modify_type())
     # One lookup serves both ways, since its source tells whether the value is the target's own.
-    own = own_current_value()
+    own = without_marker(own_current_value())
     effective = F.when(F.col("source") != "no_amount", F.col("current_value"))
     findings = {
-        "exact": F.col("modify_ok") & differ("new_value", own),
+        "exact": F.col("modify_ok") & differ(without_marker("new_value"), own),
         "inherited": F.col("would_change"),
         "old_differs": differ(own, effective),
     }

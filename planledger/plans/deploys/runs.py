@@ -34,9 +34,11 @@ def deploy_builds(
     build_ids: Collection[int] | None = None,
     run: Run = DEFAULT_RUN,
 ) -> DataFrame:
-    """Deploy the pending builds, and return all own values with the build that set each."""
+    """Deploy the pending builds, and return all own values with the run's build that set each."""
     deployed = deploy(open_store(spark, data_dir, store_dir), run, build_ids)
-    return live_values(deployed.tables, ["last_build_id"]).drop("source_id")
+    values = live_values(deployed.tables, ["last_build_id", "last_version"])
+    in_this_run = F.when(F.col("last_version") == deployed.version, F.col("last_build_id"))
+    return values.select(*TARGET, "value", in_this_run.alias("last_build_id"))
 
 
 def rollback_builds(
@@ -86,9 +88,9 @@ def release_sheets(
     sheet_ids: Collection[int] | None = None,
     run: Run = DEFAULT_RUN,
 ) -> DataFrame:
-    """Validate, build and deploy the backlog of sheets, and return the log of released values."""
+    """Validate, build and deploy the backlog of sheets, and return this release's net changes."""
     released = release(open_store(spark, data_dir, store_dir), run, sheet_ids)
-    return released.read("release_log").drop("version")
+    return released.read("release_log").where(F.col("version") == released.version).drop("version")
 
 
 def resume_stopped_deploy(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -1,12 +1,14 @@
 """Which deployed builds can be rolled back, and what stands in the way of the others."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.functions.aggregates import set_fingerprint
 from planledger.model import TARGET
 from planledger.operators.cascade import unwind
-from planledger.operators.changes import changes_of, check_drift
+from planledger.operators.changes import changes_of, check_drift, of_builds
 from planledger.operators.graphs import reachable
 from planledger.operators.impact import type_changes
 from planledger.operators.keyed import keep_last, lookup
@@ -16,23 +18,28 @@ from planledger.sources.scratch import materialize
 from planledger.sources.store import open_tables
 
 
-def drift_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every deployed build, whether the live values still are what it wrote."""
-    tables = open_tables(spark, data_dir)
+def drift_guard(
+    spark: SparkSession, data_dir: str, build_ids: Collection[int] | None = None
+) -> DataFrame:
+    """For every deployed build, or the given ones, whether the live values still are what it wrote."""
+    tables = of_builds(open_tables(spark, data_dir), build_ids)
     deployed = tables.builds.where("is_deployed").select("build_id")
     return check_drift(deployed, changes_of(deployed, tables), tables)
 
 
 def rollback_impact_preview(
-    spark: SparkSession, data_dir: str, guard: Guard = Guard.DRIFT
+    spark: SparkSession,
+    data_dir: str,
+    guard: Guard = Guard.DRIFT,
+    build_ids: Collection[int] | None = None,
 ) -> DataFrame:
-    """The entities whose incentive type the requested rollbacks would change.
+    """The entities whose incentive type the requested rollbacks, or the given ones, would change.
 
     The guard looks only at a build's own targets, so a rollback that passes it can still leave
     an entity inconsistent with what other builds have set since.
     """
-    tables = open_tables(spark, data_dir)
-    actions = materialize(decide_actions(tables, rollback=True, guard=guard))
+    tables = of_builds(open_tables(spark, data_dir), build_ids)
+    actions = materialize(decide_actions(tables, build_ids, rollback=True, guard=guard))
     builds = actions.where("action = 'rolled_back'")
     changes = changes_of(builds, tables, ["ticket", "date_last_deployed"])
     return type_changes(write_steps(changes, tables, undo=F.lit(True)), tables)

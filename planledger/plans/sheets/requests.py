@@ -9,7 +9,14 @@ from planledger.functions.numbers import procedure_id
 from planledger.model import ENTITY, TARGET
 from planledger.operators.catalog import procedure_catalog
 from planledger.operators.keyed import lookup
-from planledger.operators.requests import per_setting, rejected_rows, resolved_rows, sheet_requests
+from planledger.operators.requests import (
+    matched_rows,
+    per_setting,
+    rejected,
+    resolved,
+    sheet_requests,
+)
+from planledger.sources.scratch import materialize
 from planledger.sources.store import open_tables, publish_table
 
 
@@ -21,10 +28,11 @@ def import_resolve_rows(
     The rejected rows are stored with all their cells as ``unresolved_rows``, for correction.
     """
     tables = open_tables(spark, data_dir)
-    resolved = resolved_rows(tables).select("row_id", "sheet_id", *ENTITY)
-    rejected = publish_table(rejected_rows(tables), "unresolved_rows", store_dir)
-    reasons = rejected.select("row_id", "sheet_id", "reject_reason")
-    return resolved.unionByName(reasons, allowMissingColumns=True)
+    matched = materialize(matched_rows(tables))
+    unresolved = publish_table(rejected(matched, tables), "unresolved_rows", store_dir)
+    reasons = unresolved.select("row_id", "sheet_id", "reject_reason")
+    entities = resolved(matched).select("row_id", "sheet_id", *ENTITY)
+    return entities.unionByName(reasons, allowMissingColumns=True)
 
 
 def requested_settings(spark: SparkSession, data_dir: str) -> DataFrame:

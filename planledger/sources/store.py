@@ -13,7 +13,7 @@ grows with its changes and not with the live tables.
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -152,6 +152,10 @@ class Snapshot:
             patch = keep_last(patch, table.key, "_patch")
         return apply_patch(rows, patch.drop("_patch"), table.key)
 
+    def agrees_with(self, other: "Snapshot", names: Iterable[str]) -> bool:
+        """Whether none of some tables was written between two versions."""
+        return all(self._contents.get(name) == other._contents.get(name) for name in names)
+
     def _frozen(self) -> "Snapshot":
         return Snapshot(self.store, self.version, dict(self._contents), dict(self.marks))
 

@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from planledger.functions.changes import is_pending
 from planledger.model import TARGET
-from planledger.operators.changes import decode_details, pending_changes, unusable
+from planledger.operators.changes import (
+    decode_details,
+    details_of,
+    unusable,
+    usable,
+    with_lost_settings,
+)
 from planledger.operators.effects import to_steps, value_after, with_effect
 from planledger.operators.live import live_values
 from planledger.sources.store import Append, Draft, Merge, Replace, Store
@@ -20,7 +27,7 @@ def deploy_changes(
 
     A row keeps its starting value and the net effect of all changes so far, so a late change takes
     its proper place in build order. A removed value stays as a row with a null ``value`` for the
-    same reason. Unusable details go to ``unusable_details``.
+    same reason. Details that can't take effect go to ``unusable_details``.
     """
     first = store.begin()
     if "own_values" not in first:
@@ -33,16 +40,18 @@ def deploy_changes(
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
         arrived = tables.replacing(build_details=batch)
-        effects = with_effect(to_steps(pending_changes(arrived), tables))
+        pending = with_lost_settings(details_of(tables.builds.where(is_pending()), arrived))
+        effects = with_effect(to_steps(usable(pending), tables))
         effects = effects.withColumn("start_value", F.lit(None).cast("string"))
         state = (
             accumulate(effects, draft, "own_values", TARGET, maxima)
             .withColumn("value", value_after("start_value"))
             .withColumn("last_build_id", F.when(F.isnotnull("value"), F.col("last.build_id")))
         )
+        lost = unusable(pending).where("problem = 'no_code'")
         draft.write(
             Merge("own_values", state, TARGET),
-            Append("unusable_details", unusable(decode_details(arrived))),
+            Append("unusable_details", unusable(decode_details(arrived)).union(lost)),
         )
 
     return start_stream("deploy_changes", details, store, write_batch, interval)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from planledger.functions.times import hour_start
 from planledger.model import ENTITY
-from planledger.operators.requests import rejected_rows, sheet_requests
+from planledger.operators.requests import matched_rows, rejected, resolved, with_requests
 from planledger.operators.validation import filled_rows, with_error_types
 from planledger.sources.scratch import materialize
 from planledger.sources.store import Append, Draft, Merge, Store
@@ -60,14 +60,14 @@ def track_requests(
     }
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
-        arrived = tables.replacing(import_rows=batch)
-        requests = sheet_requests(arrived).selectExpr(
+        matched = materialize(matched_rows(tables.replacing(import_rows=batch)))
+        requests = with_requests(resolved(matched)).selectExpr(
             *ENTITY, "struct(sent_at, row_id, new_values) AS latest", "1L AS requests"
         )
         state = accumulate(requests, draft, "requested_state", ENTITY, combined)
         draft.write(
             Merge("requested_state", state, ENTITY),
-            Append("rejected_requests", rejected_rows(arrived)),
+            Append("rejected_requests", rejected(matched, tables)),
         )
 
     return start_stream("track_requests", rows, store, write_batch, interval)

@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from planledger.model import SHEET_IMPORT_TYPE, TARGET, Run
 from planledger.operators.change_sets import exact_changes, inherited_changes
+from planledger.operators.changes import near_builds
 from planledger.operators.inheritance import chain_owners, with_client
-from planledger.operators.keyed import new_id, only, with_counts
+from planledger.operators.keyed import new_id, with_counts, within
 from planledger.operators.live import narrowed_to
-from planledger.operators.registry import builds_from, new_builds
-from planledger.operators.requests import as_requests, rejected_rows, sheet_requests
+from planledger.operators.registry import builds_from, new_builds, reopened
+from planledger.operators.requests import (
+    as_requests,
+    matched_rows,
+    rejected,
+    resolved,
+    with_requests,
+)
 from planledger.operators.validation import complete_sheets, has_known_modify_type
 from planledger.sources.scratch import materialize, scratch_scope
 from planledger.sources.store import Append, Draft, Merge, Snapshot, Store
 from planledger.sources.tables import Tables, columns_of
+from planledger.workflows.validation import of_sheets
 
 SHEET_ORIGIN = "sheet"
 
@@ -33,19 +41,17 @@ def build_sheets(
     ``inherit`` the effective ones. Rows that can't be used go to ``rejected_rows``.
     """
     draft = store.begin()
-    sheets = complete_sheets(only(draft.tables.import_sheets, "sheet_id", sheet_ids))
+    tables = of_sheets(draft.tables, sheet_ids)
+    sheets = complete_sheets(tables.import_sheets)
     builds = register_sheets(draft, sheets, run, SHEET_IMPORT_TYPE if inherit else None)
-    tables = with_rows_of(builds, draft.tables)
-    # Only an exact build asks what a row's modify type is.
-    rows = tables.import_rows
-    is_unknown = F.lit(not inherit) & F.isnotnull("modify_type") & ~has_known_modify_type()
-    tables = tables.replacing(import_rows=rows.where(~is_unknown))
-    rejected = rejected_rows(tables).unionByName(
-        rows.where(is_unknown).withColumn("reject_reason", F.lit("modify_type"))
-    )
+    rows = rows_of(builds, tables)
+    if not inherit:
+        is_unknown = F.isnotnull("modify_type") & ~has_known_modify_type()
+        unknown = rows.where(is_unknown).withColumn("reject_reason", F.lit("modify_type"))
+        rows = rows.where(~is_unknown).union(unknown.dropDuplicates(["sheet_id", "row_id"]))
     compare = inherited_changes if inherit else exact_changes
-    changes = compare(*focus(wanted_by_rows(tables), builds, tables))
-    store_changes(draft, builds, changes, Append("rejected_rows", rejected))
+    changes = compare(*focus(wanted_by(rows), builds, tables))
+    store_changes(draft, builds, changes, Append("rejected_rows", rejected(rows, tables)))
     return draft.publish()
 
 
@@ -97,12 +103,35 @@ def propose_build(store: Store, run: Run, build_name: str, wanted: DataFrame) ->
 
 
 def register(draft: Draft, headers: DataFrame, origin: str, run: Run) -> DataFrame:
-    """Append registry rows for the sources that have no build yet, and return them."""
-    (builds,) = draft.write(
-        Append("builds", new_builds(headers, draft.read("builds"), origin, run))
-    )
-    # Details of a build that was never registered would otherwise pass for part of a new one.
-    strays = draft.read("build_details").join(builds, "build_id", "left_semi")
+    """Write registry rows for the sources that aren't built yet, and return them.
+
+    A source that was registered earlier but never given its changes keeps its build, which takes
+    on the headers' import type and is pending again.
+    """
+    waiting = reopened(waiting_builds(draft, origin), headers)
+    fresh = new_builds(headers, draft.read("builds"), origin, run)
+    (builds,) = draft.write(Append("builds", fresh))
+    _quarantine_strays(draft, builds)
+    if waiting.isEmpty():
+        return builds
+    (waiting,) = draft.write(Merge("builds", waiting, ["build_id"]))
+    return builds.unionByName(waiting)
+
+
+def waiting_builds(snapshot: Snapshot, origin: str) -> DataFrame:
+    """The builds of one origin that are registered, but have neither details nor a log line."""
+    registry = snapshot.read("builds")
+    builds = builds_from(registry, origin)
+    if "origin" not in registry.columns:
+        return builds
+    if "build_log" in snapshot:
+        builds = builds.join(snapshot.read("build_log"), "build_id", "left_anti")
+    return builds.join(near_builds(snapshot.tables, builds).build_details, "build_id", "left_anti")
+
+
+def _quarantine_strays(draft: Draft, builds: DataFrame) -> None:
+    """Details of a build that was never registered would otherwise pass for part of a new one."""
+    strays = near_builds(draft.tables, builds).build_details.join(builds, "build_id", "left_semi")
     if not strays.isEmpty():
         strays = strays.select(*columns_of("build_details"))
         key = ["detail_id"]
@@ -110,7 +139,6 @@ def register(draft: Draft, headers: DataFrame, origin: str, run: Run) -> DataFra
             Merge("build_details", strays.withColumn("removed", F.lit(True)), key),
             Merge("quarantine", strays.withColumn("problem", F.lit("unknown_build")), key),
         )
-    return builds
 
 
 def register_sheets(
@@ -128,15 +156,16 @@ def register_sheets(
     return register(draft, headers, SHEET_ORIGIN, run)
 
 
-def with_rows_of(builds: DataFrame, tables: Tables) -> Tables:
-    """The tables with only the sheet rows behind some new builds, each with its ``build_id``."""
+def rows_of(builds: DataFrame, tables: Tables) -> DataFrame:
+    """The sheet rows behind some builds, read and matched once, each with its ``build_id``."""
+    rows = within(tables.import_rows, "sheet_id", builds.select("origin_id"))
     ids = builds.select(F.col("origin_id").alias("sheet_id"), "build_id")
-    return tables.replacing(import_rows=tables.import_rows.join(ids, "sheet_id"))
+    return materialize(matched_rows(tables.replacing(import_rows=rows.join(ids, "sheet_id"))))
 
 
-def wanted_by_rows(tables: Tables) -> DataFrame:
-    """The values that the rows of :func:`with_rows_of` want, positioned as the rows are."""
-    return sheet_requests(tables).withColumnRenamed("row_id", "position")
+def wanted_by(rows: DataFrame) -> DataFrame:
+    """The values that the usable ones of :func:`rows_of` want, positioned as the rows are."""
+    return with_requests(resolved(rows)).withColumnRenamed("row_id", "position")
 
 
 def focus(wanted: DataFrame, builds: DataFrame, tables: Tables) -> tuple[DataFrame, Tables]:
@@ -147,8 +176,10 @@ def focus(wanted: DataFrame, builds: DataFrame, tables: Tables) -> tuple[DataFra
     return wanted, narrowed_to(tables, materialize(chain_owners(with_client(wanted, tables))))
 
 
-def store_changes(draft: Draft, builds: DataFrame, changes: DataFrame, *alongside: Append) -> None:
-    """Append the changes of new builds as details, and a line per build to ``build_log``."""
+def store_changes(
+    draft: Draft, builds: DataFrame, changes: DataFrame, *alongside: Append
+) -> DataFrame:
+    """Append and return new builds' changes as details. ``build_log`` gets a line per build."""
     taken = draft.read("build_details").select("detail_id")
     if "quarantine" in draft:
         taken = taken.union(draft.read("quarantine").select("detail_id"))
@@ -163,6 +194,7 @@ def store_changes(draft: Draft, builds: DataFrame, changes: DataFrame, *alongsid
     report = builds.select("build_id", "build_name", "origin", "origin_id")
     report = with_counts(report, details, ["build_id"], changes=F.lit(True))
     draft.write(Append("build_log", report.withColumn("version", F.lit(draft.version))))
+    return details
 
 
 def stored_changes(snapshot: Snapshot, origin: str, id_name: str) -> DataFrame:

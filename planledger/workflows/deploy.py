@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from planledger.functions.times import timestamp
 from planledger.model import Run
-from planledger.operators.changes import details_of, unusable, usable
+from planledger.operators.changes import (
+    details_of,
+    near_builds,
+    of_builds,
+    unusable,
+    usable,
+    with_lost_settings,
+)
 from planledger.operators.patches import amounts_patch, settings_patch, write_steps
 from planledger.operators.registry import Guard, after_actions, decide_actions
 from planledger.sources.scratch import materialize, scratch_scope
 from planledger.sources.store import Append, Draft, Merge, Snapshot, Store
+from planledger.sources.tables import SCHEMAS, Tables
 
 
 @scratch_scope()
@@ -25,15 +33,16 @@ def run_builds(
     """Deploy builds (``rollback=False``), undo them (``True``), or work off the whole queue.
 
     Settings, amounts and registry are published together. Every build concerned, refused ones
-    too, gets a row in ``run_log``. Repeating the last run changes nothing and returns the
-    version that it published.
+    too, gets a row in ``run_log``. Repeating the last run, with no table written in between,
+    changes nothing and returns the version that it published.
     """
     request = repr((run, build_ids and sorted(build_ids), rollback, guard.name))
     draft = store.begin()
     last_request, last_version = draft.marks.get("last_run", (None, None))
-    if request == last_request:
-        return store.snapshot(last_version)
-    carry_out(draft, materialize(decide_actions(draft.tables, build_ids, rollback, guard)), run)
+    if request == last_request and draft.agrees_with(last := store.snapshot(last_version), SCHEMAS):
+        return last
+    tables = of_builds(draft.tables, build_ids)
+    carry_out(draft, materialize(decide_actions(tables, build_ids, rollback, guard)), tables, run)
     draft.marks["last_run"] = (request, draft.version)
     return draft.publish()
 
@@ -50,12 +59,19 @@ def roll_back(
     return run_builds(store, run, build_ids, rollback=True, guard=guard)
 
 
-def carry_out(draft: Draft, actions: DataFrame, run: Run) -> None:
-    """Write to a draft all that follows from registry rows with an ``action``."""
-    tables = draft.tables
+def carry_out(draft: Draft, actions: DataFrame, tables: Tables, run: Run) -> None:
+    """Write to a draft all that follows from stored registry rows with an ``action``.
+
+    Written settings and amounts note the draft's version as ``last_version``. Details that can't
+    take effect go to ``quarantine``: unusable ones, and settings for a procedure without a code.
+    """
     accepted = actions.where("action <> 'refused'")
-    details = details_of(accepted, tables, ["action", "ticket", "date_last_deployed"])
+    carried = ["action", "ticket", "date_last_deployed"]
+    details = details_of(accepted, near_builds(tables, accepted), carried)
     steps = write_steps(usable(details), tables, undo=F.col("action") == "rolled_back")
+    stamp = {"last_version": F.lit(draft.version)}
+    settings = settings_patch(steps, tables, run).withColumns(stamp)
+    amounts = amounts_patch(steps, tables, run).withColumns(stamp)
     log_rows = actions.select(
         F.lit(draft.version).alias("version"),
         "build_id",
@@ -64,10 +80,10 @@ def carry_out(draft: Draft, actions: DataFrame, run: Run) -> None:
         F.lit(run.user).alias("run_by"),
     )
     draft.write(
-        Merge("setting_values", settings_patch(steps, tables, run), ["value_id"]),
-        Merge("incentive_amounts", amounts_patch(steps, tables, run), ["amount_id"]),
+        Merge("setting_values", settings, ["value_id"]),
+        Merge("incentive_amounts", amounts, ["amount_id"]),
         Merge("builds", after_actions(accepted, run).drop("action"), ["build_id"]),
-        Merge("quarantine", unusable(details), ["detail_id"]),
+        Merge("quarantine", unusable(with_lost_settings(details)), ["detail_id"]),
         Append("run_log", log_rows),
     )
 

@@ -2,27 +2,29 @@
 
 from collections.abc import Collection
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.text import fold
 from planledger.model import TARGET, Run
 from planledger.operators.change_sets import chained_changes, final_requests, net_changes
-from planledger.operators.keyed import only
+from planledger.operators.keyed import within
 from planledger.operators.registry import builds_from
-from planledger.operators.requests import rejected_rows
+from planledger.operators.requests import rejected
 from planledger.operators.validation import error_report
 from planledger.sources.scratch import materialize, scratch_scope
-from planledger.sources.store import Append, Replace, Snapshot, Store
+from planledger.sources.store import Append, Draft, Replace, Snapshot, Store
 from planledger.workflows.builds import (
     SHEET_ORIGIN,
     focus,
     register_sheets,
+    rows_of,
     store_changes,
-    wanted_by_rows,
-    with_rows_of,
+    waiting_builds,
+    wanted_by,
 )
 from planledger.workflows.deploy import carry_out
-from planledger.workflows.validation import ERROR_ORDER, checked_rows
+from planledger.workflows.validation import ERROR_ORDER, checked_rows, of_sheets
 
 
 @scratch_scope()
@@ -30,20 +32,25 @@ def release(store: Store, run: Run, sheet_ids: Collection[int] | None = None) ->
     """Release the clean sheets that have no build yet, as if one by one in ``sheet_id`` order.
 
     Each gets a deployed build whose old values are what the sheets before it left, so it can be
-    rolled back like any other. Sheets with errors are held back and listed in ``release_errors``.
-    ``release_log`` gets the net change of every target. All of it is published at once.
+    rolled back like any other. Sheets with errors are held back, and ``release_errors`` keeps the
+    latest report on each. ``release_log`` gets the net change of every target under this
+    ``version``. All of it is published at once.
     """
     draft = store.begin()
-    tables = draft.tables
-    built = builds_from(tables.builds, SHEET_ORIGIN, "sheet_id")
-    backlog = only(tables.import_sheets, "sheet_id", sheet_ids).join(built, "sheet_id", "left_anti")
-    errors = error_report(backlog, checked_rows(backlog, tables))
-    (errors,) = draft.write(Replace("release_errors", errors.orderBy(*ERROR_ORDER)))
+    tables = of_sheets(draft.tables, sheet_ids)
+    backlog = tables.import_sheets.join(_built_sheets(draft), "sheet_id", "left_anti")
+    rows = within(tables.import_rows, "sheet_id", backlog.select("sheet_id"))
+    errors = error_report(backlog, checked_rows(backlog, tables.replacing(import_rows=rows)))
+    errors = errors.withColumn("version", F.lit(draft.version))
+    if "release_errors" in draft:
+        others = draft.read("release_errors").join(backlog, "sheet_id", "left_anti")
+        errors = errors.unionByName(others, allowMissingColumns=True)
+    (errors,) = draft.write(Replace("release_errors", errors.sortWithinPartitions(*ERROR_ORDER)))
 
     clean = backlog.join(errors.select("sheet_id").distinct(), "sheet_id", "left_anti")
     builds = register_sheets(draft, clean, run, import_type=None)
-    tables = with_rows_of(builds, tables)
-    requests = materialize(final_requests(*focus(wanted_by_rows(tables), builds, tables)))
+    rows = rows_of(builds, tables)
+    requests = materialize(final_requests(*focus(wanted_by(rows), builds, tables)))
     log_rows = net_changes(requests).select(
         *TARGET,
         fold("old_value").alias("value_before"),
@@ -51,7 +58,14 @@ def release(store: Store, run: Run, sheet_ids: Collection[int] | None = None) ->
         "sheet_id",
         F.lit(draft.version).alias("version"),
     )
-    reports = Append("rejected_rows", rejected_rows(tables)), Append("release_log", log_rows)
-    store_changes(draft, builds, chained_changes(requests), *reports)
-    carry_out(draft, builds.withColumn("action", F.lit("deployed")), run)
+    reports = Append("rejected_rows", rejected(rows, tables)), Append("release_log", log_rows)
+    details = store_changes(draft, builds, chained_changes(requests), *reports)
+    deploys = builds.withColumn("action", F.lit("deployed"))
+    carry_out(draft, deploys, tables.replacing(build_details=details), run)
     return draft.publish()
+
+
+def _built_sheets(draft: Draft) -> DataFrame:
+    """The sheets that have a build, unless that still waits for its changes."""
+    registered = builds_from(draft.read("builds"), SHEET_ORIGIN, "sheet_id")
+    return registered.join(waiting_builds(draft, SHEET_ORIGIN), "build_id", "left_anti")

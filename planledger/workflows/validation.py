@@ -28,10 +28,8 @@ def validate_sheets(store: Store, sheet_ids: Collection[int] | None = None) -> S
     ``validation_summary`` each sheet's row counts and verdict.
     """
     draft = store.begin()
-    sheets = only(draft.tables.import_sheets, "sheet_id", sheet_ids)
-    tables = draft.tables.replacing(
-        import_rows=only(draft.tables.import_rows, "sheet_id", sheet_ids)
-    )
+    tables = of_sheets(draft.tables, sheet_ids)
+    sheets = tables.import_sheets
     (rows,) = draft.write(Replace("validation_rows", checked_rows(sheets, tables)))
     draft.write(
         Replace("validation_columns", column_diff(sheets, rows)),
@@ -41,8 +39,16 @@ def validate_sheets(store: Store, sheet_ids: Collection[int] | None = None) -> S
     return draft.publish()
 
 
+def of_sheets(tables: Tables, sheet_ids: Collection[int] | None) -> Tables:
+    """The tables with only the sheets that a caller named, if any, and only their rows."""
+    return tables.replacing(
+        import_sheets=only(tables.import_sheets, "sheet_id", sheet_ids),
+        import_rows=only(tables.import_rows, "sheet_id", sheet_ids),
+    )
+
+
 def checked_rows(sheets: DataFrame, tables: Tables) -> DataFrame:
     """The rows of some sheets with their ``row_number`` and ``error_types``."""
-    rows = tables.import_rows.join(sheets, "sheet_id", "left_semi")
-    checked = with_error_types(rows, tables)
+    # Coming last, the join with the sheets shares its shuffle with the numbering.
+    checked = with_error_types(tables.import_rows, tables).join(sheets, "sheet_id", "left_semi")
     return number_rows(checked, ["sheet_id"], ["row_id"], "row_number", tables.import_rows)

@@ -4,6 +4,7 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from planledger.model import DEFAULT_RUN
 from planledger.operators import patches
@@ -11,7 +12,8 @@ from planledger.operators.changes import changes_of
 from planledger.plans.builds.contents import build_summary_counts
 from planledger.plans.directory import all_jobs
 from planledger.sources.store import open_tables
-from tests.support.tables import concurrently
+from tests.support.shop import SHOP, detail, sheet_row
+from tests.support.tables import concurrently, write_tables
 
 LAZY_JOBS = [
     "change_reach",
@@ -68,6 +70,41 @@ def test_one_build_is_filtered_in_the_scan_which_reads_no_values(spark, sample_d
     assert "EqualTo(build_id,7)" in scan and "value_new" not in scan
 
 
+@pytest.mark.parametrize(
+    ("job", "arguments"),
+    [
+        ("create_builds_exact", {"sheet_ids": [2]}),
+        ("release_sheets", {"sheet_ids": [2]}),
+        ("deploy_builds", {"build_ids": [2]}),
+        ("deploy_builds", {}),
+        ("rollback_builds", {"build_ids": [1]}),
+        ("rollback_builds", {}),
+        ("drift_guard", {"build_ids": [1]}),
+        ("config_apply_plan", {"build_ids": [1]}),
+    ],
+)
+def test_ids_reach_every_scan_of_the_two_largest_tables(spark, tmp_path, job, arguments):
+    folder = write_tables(
+        tmp_path,
+        **SHOP,
+        import_sheets=[{}, {}],
+        import_rows=[sheet_row(), sheet_row(sheet_id=2)],
+        builds=[{"is_deployed": True, "rollback_requested": True}, {}],
+        build_details=[detail(build_id, "welcome_banner", "a", None) for build_id in (1, 2)],
+    )
+    with mock.patch.object(
+        DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet
+    ) as write:
+        result = all_jobs()[job](session_with(spark, -1), folder, **arguments)
+    frames = [result, *(call.args[0]._df for call in write.call_args_list)]
+    plans = "".join(frame._jdf.queryExecution().executedPlan().toString() for frame in frames)
+    scans = re.findall(r"FileScan parquet \[[^]]*(?:value_new|client_name#\d+,plan_name).*", plans)
+    scans = [scan for scan in scans if re.search(r"(import_rows|build_details)\.parquet", scan)]
+    assert scans
+    for scan in scans:
+        assert re.search(r"PushedFilters: .*(EqualTo|OrEqual)\((sheet|build)_id,", scan)
+
+
 def test_a_small_deploy_filters_the_live_tables_before_any_shuffle(spark, samples, plan_of):
     tables = open_tables(session_with(spark, broadcast_bytes=50_000), str(samples / "sf0.1"))
     changes = changes_of(tables.builds.where("build_id <= 3"), tables, ["ticket"])
