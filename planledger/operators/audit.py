@@ -44,19 +44,13 @@ def own_incentive_settings(tables: Tables) -> DataFrame:
     return rows.groupBy(*ENTITY).agg(*newest).toDF(*ENTITY, *INCENTIVE_SETTINGS)
 
 
-def with_incentive_settings(entities: DataFrame, tables: Tables) -> DataFrame:
-    """Add the five effective incentive settings as text, each with a ``<setting>_source``.
+def with_incentive_settings(entities: DataFrame | None, tables: Tables) -> DataFrame:
+    """Some entities, or all active ones, with the five effective incentive settings as text.
 
-    The settings travel side by side, so each entity passes the joins once and not five times.
+    Each comes with a ``<setting>_source``. The settings travel side by side, so an entity passes
+    the joins once and not five times.
     """
-    definitions = tables.setting_definitions.where(F.col("setting_name").isin(INCENTIVE_SETTINGS))
-    defaults = dict(definitions.select("setting_name", "default_value").collect())
-    fallbacks = {}
-    for name in INCENTIVE_SETTINGS:
-        fallbacks[name] = F.coalesce(name, F.lit(defaults.get(name)))
-        fallbacks[f"{name}_source"] = F.coalesce(f"{name}_source", F.lit("default"))
-    inherited = inherit(entities, own_incentive_settings(tables), INCENTIVE_SETTINGS)
-    return inherited.withColumns(fallbacks)
+    return _effective(entities, tables, own_incentive_settings(tables), INCENTIVE_SETTINGS)
 
 
 def stored_tier_amounts(tables: Tables) -> DataFrame:
@@ -83,23 +77,32 @@ def audit_report(tables: Tables, entities: DataFrame | None = None) -> DataFrame
     Besides :data:`REPORT_COLUMNS`, rows have their ``client_id``, the source of each setting, and
     ``priced``, which says whether any amount is stored for them.
     """
-    if entities is None:
-        entities = active_entities(tables)
-    else:
+    if entities is not None:
         tables = narrowed_to(tables, chain_owners(entities))
-
     amounts = stored_tier_amounts(tables).select(
-        F.col("plan_id").alias("entity_id"), "procedure_id", F.struct(*TIER_SETTINGS).alias("tiers")
+        F.lit(PLAN_TREATMENT).alias("entity_type"),
+        F.col("plan_id").alias("entity_id"),
+        "procedure_id",
+        F.struct(*TIER_SETTINGS).alias("tiers"),
     )
-    rows = with_incentive_settings(lookup(entities, amounts, ["entity_id", "procedure_id"]), tables)
-    tiers = F.when(on_level(PLAN_TREATMENT), F.col("tiers"))
+    # Amounts join the settings of their level first, so that entities fetch both at once.
+    settings = own_incentive_settings(tables)
+    specific = settings.where(on_level(PLAN_TREATMENT)).join(amounts, ENTITY, "full")
+    specific = specific.withColumn("entity_type", F.lit(PLAN_TREATMENT))
+    own = specific.unionByName(settings.where(~on_level(PLAN_TREATMENT)), allowMissingColumns=True)
+    return classified(_effective(entities, tables, own, [*INCENTIVE_SETTINGS, "tiers"]))
+
+
+def classified(rows: DataFrame) -> DataFrame:
+    """Turn effective settings as text and the struct ``tiers`` into the report's values."""
     typed = {
         **{name: F.substring(name, 1, width) for name, width in _TEXT_WIDTHS.items()},
         **{name: small_integer(name) for name in DYNAMIC_PARAMETERS},
-        **{name: tiers[name] for name in TIER_SETTINGS},
-        "priced": tiers.isNotNull(),
+        **{name: F.col("tiers")[name] for name in TIER_SETTINGS},
+        "priced": F.isnotnull("tiers"),
     }
-    return rows.withColumns(typed).drop("tiers").withColumn("incentive_type", incentive_type())
+    rows = rows.withColumns(typed).drop("tiers", "tiers_source")
+    return rows.withColumn("incentive_type", incentive_type())
 
 
 def has_dynamic_parameters() -> Column:
@@ -118,3 +121,17 @@ def incentive_type() -> Column:
         .when(dynamic & shown & ~priced & has_dynamic_parameters(), DYNAMIC)
         .otherwise(INCONSISTENT)
     )
+
+
+def _effective(
+    entities: DataFrame | None, tables: Tables, own: DataFrame, values: list[str]
+) -> DataFrame:
+    definitions = tables.setting_definitions.where(F.col("setting_name").isin(INCENTIVE_SETTINGS))
+    defaults = dict(definitions.select("setting_name", "default_value").collect())
+    fallbacks = {}
+    for name in INCENTIVE_SETTINGS:
+        fallbacks[name] = F.coalesce(name, F.lit(defaults.get(name)))
+        fallbacks[f"{name}_source"] = F.coalesce(f"{name}_source", F.lit("default"))
+    if entities is None:
+        return active_entities(tables, own, values).withColumns(fallbacks)
+    return inherit(entities, own, values).withColumns(fallbacks)

@@ -1,15 +1,29 @@
 """The active entities on all four levels."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.changes import on_level
 from planledger.functions.numbers import procedure_id
-from planledger.model import CLIENT, CLIENT_TREATMENT, ENTITY, PLAN, PLAN_TREATMENT
-from planledger.operators.inheritance import inherit
-from planledger.operators.keyed import lookup
+from planledger.model import (
+    CLIENT,
+    CLIENT_LEVELS,
+    CLIENT_TREATMENT,
+    ENTITY,
+    PLAN,
+    PLAN_LEVELS,
+    PLAN_TREATMENT,
+)
+from planledger.operators.inheritance import with_offer, with_strongest
+from planledger.operators.keyed import lookup, tiled_join, with_presence
+from planledger.sources.scratch import materialize
 from planledger.sources.tables import Tables
 
+# How many plans of one client meet its treatment list in the same task.
+_PLANS_PER_TILE = 50
+
 
 def active_plans(tables: Tables) -> DataFrame:
     """``plan_id`` and ``client_id`` of the active plans of active clients."""
@@ -18,48 +32,74 @@ def active_plans(tables: Tables) -> DataFrame:
     return plans.join(clients, "client_id", "left_semi").select("plan_id", "client_id")
 
 
-def active_entities(tables: Tables) -> DataFrame:
+def active_entities(
+    tables: Tables, own: DataFrame | None = None, values: Sequence[str] = ()
+) -> DataFrame:
     """Every active client, plan, client treatment and plan treatment, with its ``client_id``.
 
     A client counts only if it has an active plan. A plan covers the active treatments on its
     client's list and all treatments on its own.
+
+    With ``own``, entities also inherit its ``values`` as in :func:`inheritance.inherit`. Three of
+    the levels are looked up before plans and lists are multiplied, so the product passes one join.
     """
-    plans = active_plans(tables)
-    clients = plans.select("client_id").distinct()
-    covered = tables.covered_treatments.withColumn("procedure_id", procedure_id("treatment_code"))
-    covered = covered.where("procedure_id IS NOT NULL")
-    client_lists = (
-        covered.where(on_level(CLIENT_TREATMENT) & F.col("is_active"))
-        .select(F.col("entity_id").alias("client_id"), "procedure_id")
-        .distinct()
-    )
-    plan_lists = covered.where(on_level(PLAN_TREATMENT)).select(
-        F.col("entity_id").alias("plan_id"), "procedure_id"
-    )
-    client_treatments = lookup(client_lists, clients, ["client_id"], "left_semi")
-    plan_treatments = (
-        plans.join(client_lists, "client_id").unionByName(plans.join(plan_lists, "plan_id"))
-    ).distinct()
-
-    def level(rows: DataFrame, entity_type: int, owner: str) -> DataFrame:
-        has_procedure = "procedure_id" in rows.columns
-        return rows.select(
-            F.lit(entity_type).alias("entity_type"),
-            F.col(owner).alias("entity_id"),
-            "procedure_id" if has_procedure else F.lit(None).cast("bigint").alias("procedure_id"),
-            "client_id",
-        )
 
-    return (
-        level(clients, CLIENT, "client_id")
-        .unionByName(level(plans, PLAN, "plan_id"))
-        .unionByName(level(client_treatments, CLIENT_TREATMENT, "client_id"))
-        .unionByName(level(plan_treatments, PLAN_TREATMENT, "plan_id"))
+    def offered(rows: DataFrame, *levels: int) -> DataFrame:
+        for level in levels if values else ():
+            rows = with_offer(rows, own, values, level)
+        return rows
+
+    # An owner without an ``entity_id`` is the client, and a null procedure the owner itself.
+    plans = active_plans(tables).withColumnRenamed("plan_id", "entity_id")
+    clients = offered(plans.select("client_id").distinct(), CLIENT)
+    plans = offered(plans, CLIENT, PLAN)
+    client_lists, plan_lists = _treatment_lists(tables)
+    lists = client_lists.unionByName(tables.client_accounts.select("client_id"), True)
+    lists = offered(lists, CLIENT_TREATMENT)
+
+    owners = plans.unionByName(clients, allowMissingColumns=True)
+    listed = tiled_join(owners, lists, ["client_id"], _PLANS_PER_TILE, tables.benefit_plans)
+    unlisted = plans.join(plan_lists, "entity_id")
+    unlisted = unlisted.join(client_lists, ["client_id", "procedure_id"], "left_anti")
+    rows = listed.unionByName(offered(unlisted, CLIENT_TREATMENT))
+
+    is_client, is_treatment = F.isnull("entity_id"), F.isnotnull("procedure_id")
+    level = (
+        F.when(is_client & is_treatment, CLIENT_TREATMENT)
+        .when(is_client, CLIENT)
+        .when(is_treatment, PLAN_TREATMENT)
+        .otherwise(PLAN)
     )
+    rows = rows.withColumns({"entity_type": level, "entity_id": F.nvl("entity_id", "client_id")})
+    if values:
+        rows = with_offer(rows, own, values, PLAN_TREATMENT, per=["entity_type"])
+    return with_strongest(rows, [*ENTITY, "client_id"], values)
 
 
 def affected_entities(changed: DataFrame, tables: Tables) -> DataFrame:
-    """The active entities that are in ``changed`` or inherit from one that is."""
-    marked = changed.select(*ENTITY).distinct().withColumn("affected", F.lit(True))
-    entities = inherit(active_entities(tables), marked, ["affected"])
+    """The active entities that are in ``changed`` or inherit from one that is.
+
+    Only the changed plans and the plans of changed clients are expanded.
+    """
+    marked = materialize(changed.select(*ENTITY).distinct().withColumn("affected", F.lit(True)))
+    plans = tables.benefit_plans.where("is_active")
+    for owner, levels in (("plan_id", PLAN_LEVELS), ("client_id", CLIENT_LEVELS)):
+        ids = marked.where(on_level(*levels)).select(F.col("entity_id").alias(owner))
+        plans = with_presence(plans, ids, [owner], f"{owner}_changed")
+    plans = materialize(plans.where("plan_id_changed OR client_id_changed"))
+    owners = plans.select(F.explode(F.array("plan_id", "client_id")).alias("entity_id")).distinct()
+    covered = lookup(tables.covered_treatments, owners, ["entity_id"], "left_semi")
+    nearby = tables.replacing(benefit_plans=plans, covered_treatments=covered)
+    entities = active_entities(nearby, marked, ["affected"])
     return entities.where("affected").select(*ENTITY, "client_id")
+
+
+def _treatment_lists(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The distinct procedures that clients (``client_id``) and plans (``entity_id``) list."""
+    covered = tables.covered_treatments.withColumn("procedure_id", procedure_id("treatment_code"))
+    covered = covered.where("procedure_id IS NOT NULL")
+    of_clients = covered.where(on_level(CLIENT_TREATMENT) & F.col("is_active"))
+    return (
+        of_clients.select(F.col("entity_id").alias("client_id"), "procedure_id").distinct(),
+        covered.where(on_level(PLAN_TREATMENT)).select("entity_id", "procedure_id").distinct(),
+    )

@@ -56,11 +56,31 @@ def inherit(
     level that supplied a value; both are null where no level does.
     """
     rows = _with_suppliers(entities, own, values, list(HEIRS), per, include_own)
+    return with_strongest(rows, entities.columns, values)
+
+
+def with_offer(
+    rows: DataFrame, own: DataFrame, values: Sequence[str], level: int, per: Sequence[str] = ()
+) -> DataFrame:
+    """Add a struct ``_level_<n>`` with the values that ``own`` holds for a row on one level.
+
+    Client levels are looked up by ``client_id``, and plan levels by ``entity_id``.
+    """
+    owner = "client_id" if level in CLIENT_LEVELS else "entity_id"
+    key = ["procedure_id", *per] if level in TREATMENT_LEVELS else list(per)
+    stored = own.where(on_level(level)).select(
+        F.col("entity_id").alias(owner), *key, F.struct(*values).alias(f"_level_{level}")
+    )
+    return lookup(rows, stored, [owner, *key])
+
+
+def with_strongest(rows: DataFrame, columns: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Some ``columns`` of rows with offers, and each value's strongest offer and its source."""
     added = []
     for value in values:
         strongest, source = _strongest(value, rows)
         added += [f"{strongest} AS {value}", f"{source} AS {value}_source"]
-    return rows.selectExpr(*entities.columns, *added)
+    return rows.selectExpr(*columns, *added)
 
 
 def with_effective_value(
@@ -173,15 +193,10 @@ def _with_suppliers(
         receivers = [level, *HEIRS[level]] if include_own else HEIRS[level]
         if not receivers:
             continue
-        owner = "client_id" if level in CLIENT_LEVELS else "entity_id"
-        key = ["procedure_id", *per] if level in TREATMENT_LEVELS else list(per)
         offer = f"_level_{level}"
-        stored = own.where(on_level(level)).select(
-            F.col("entity_id").alias(owner), *key, F.struct(*values).alias(offer)
-        )
         # Rows that don't inherit from this level ignore their match. Nulling their key instead
         # would send them all to one task.
-        rows = lookup(rows, stored, [owner, *key])
+        rows = with_offer(rows, own, values, level, per)
         offers.append(F.when(on_level(*receivers), F.col(offer)).alias(offer))
     return rows.select(*entities.columns, *offers)
 

@@ -62,7 +62,7 @@ def effective_settings(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in INCENTIVE_SETTINGS
     )
-    resolved = with_incentive_settings(active_entities(tables), tables)
+    resolved = with_incentive_settings(None, tables)
     return resolved.select(*ENTITY, F.inline(F.array(*settings)))
 
 
@@ -174,4 +174,4 @@ def refresh_qa_table(
     store = open_store(spark, data_dir, store_dir)
     refresh_audit(store)
     deploy(store, run)
-    return refresh_audit(store).read(AUDIT_TABLE)
+    return refresh_audit(store).read(AUDIT_TABLE).select(*REPORT_COLUMNS, "changed")

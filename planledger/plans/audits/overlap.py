@@ -19,7 +19,7 @@ from planledger.model import (
 )
 from planledger.operators.audit import audit_report, own_incentive_settings
 from planledger.operators.entities import active_entities
-from planledger.operators.inheritance import inherit, with_client, with_effective_value
+from planledger.operators.inheritance import with_client, with_effective_value
 from planledger.operators.keyed import lookup
 from planledger.operators.live import live_amounts, live_settings
 from planledger.operators.similarity import similar_sets
@@ -51,8 +51,8 @@ def shadowed_plan_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     plan_values = own.where(on_level(PLAN)).select(
         "entity_id", F.struct(*INCENTIVE_SETTINGS).alias("plan")
     )
-    leaves = active_entities(tables).where(on_level(PLAN_TREATMENT))
-    rows = inherit(lookup(leaves, plan_values, ["entity_id"], "inner"), own, INCENTIVE_SETTINGS)
+    leaves = active_entities(tables, own, INCENTIVE_SETTINGS).where(on_level(PLAN_TREATMENT))
+    rows = lookup(leaves, plan_values, ["entity_id"], "inner")
 
     findings = []
     for name in INCENTIVE_SETTINGS:

@@ -48,6 +48,7 @@ def track_plan_settings(
         name: F.max_by(name, "value_id") for name in columns_of("setting_values") if name not in key
     }
     is_general = on_level(CLIENT, PLAN)
+    unlisted = tables.replacing(covered_treatments=tables.covered_treatments.limit(0))
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
         arrived = setting_rows(tables.replacing(setting_values=batch))
@@ -58,10 +59,10 @@ def track_plan_settings(
         current = tables.replacing(setting_values=draft.read("newest_writes").where(is_general))
         if "plan_settings" in draft:
             changed = setting_rows(tables.replacing(setting_values=written.where(is_general)))
-            plans = materialize(affected_entities(changed, tables).where(on_level(PLAN)))
+            plans = materialize(affected_entities(changed, unlisted).where(on_level(PLAN)))
             current = narrowed_to(current, chain_owners(plans))
         else:
-            plans = active_entities(tables).where(on_level(PLAN))
+            plans = active_entities(unlisted).where(on_level(PLAN))
         rows = with_incentive_settings(plans, current)
         rows = rows.selectExpr("entity_id AS plan_id", "client_id", *INCENTIVE_SETTINGS)
         draft.write(Merge("plan_settings", rows, ["plan_id"]))

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from planledger.model import ENTITY
 from planledger.operators.audit import REPORT_COLUMNS, REPORT_VALUES, audit_report
-from planledger.operators.changes import changes_of
+from planledger.operators.changes import changes_of, near_builds
 from planledger.operators.entities import affected_entities
 from planledger.operators.keyed import lookup
 from planledger.sources.scratch import materialize, scratch_scope
@@ -28,7 +28,8 @@ def refresh_audit(store: Store) -> Snapshot:
     """Bring the stored report up to date with the builds that have run since.
 
     Only the entities that those builds changed, and those that inherit from them, are audited
-    again. Rows that come out different are merged in and marked as ``changed``.
+    again. Rows that come out different are merged in. They keep the values that were stored
+    ``first``, and are ``changed`` for as long as they differ from those.
     """
     draft = store.begin()
     if AUDIT_TABLE not in draft.marks:
@@ -39,13 +40,16 @@ def refresh_audit(store: Store) -> Snapshot:
         return store.snapshot()
 
     tables = draft.tables
-    entities = materialize(affected_entities(changes_of(builds, tables), tables))
+    changes = changes_of(builds, near_builds(tables, builds))
+    entities = materialize(affected_entities(changes, tables))
     values = F.struct(*REPORT_VALUES)
-    stored = draft.read(AUDIT_TABLE).select(*ENTITY, values.alias("stored"))
+    stored = draft.read(AUDIT_TABLE)
+    first = F.coalesce("first", values) if "first" in stored.columns else values
+    stored = stored.select(*ENTITY, values.alias("stored"), first.alias("first"))
     different = (
-        lookup(audit_report(tables, entities), stored, ENTITY, "inner")
+        lookup(stored, materialize(audit_report(tables, entities)), ENTITY, "inner")
         .where(values != F.col("stored"))
-        .select(*REPORT_COLUMNS, F.lit(True).alias("changed"))
+        .select(*REPORT_COLUMNS, (values != F.col("first")).alias("changed"), "first")
     )
     draft.write(Merge(AUDIT_TABLE, different, ENTITY))
     draft.marks[AUDIT_TABLE] = draft.version

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from planledger.operators.changes import changes_of
+from planledger.operators.entities import active_entities
 from planledger.operators.inheritance import compare_with_current
 from planledger.operators.keyed import TILE_ROWS, keep_last, lookup, tiled_join
 from planledger.operators.ordered import (
@@ -21,6 +22,7 @@ from planledger.operators.ordered import (
     total_before,
 )
 from planledger.sources.store import open_tables
+from planledger.sources.tables import Tables
 from tests.support.tables import bag
 
 
@@ -131,3 +133,25 @@ def test_tiled_join_spreads_the_pairs_of_one_key(spark):
     pairs = tiled_join(left, right, ["key"])
     assert bag(pairs) == bag(left.join(right, "key"))
     assert largest_task_share(pairs) < 0.4
+
+
+def test_a_client_with_a_third_of_the_plans_is_expanded_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    columns = {
+        "client_accounts": (5000, "id AS client_id"),
+        "benefit_plans": (30_000, "id AS plan_id", "if(id % 3 = 0, 0, id % 5000) AS client_id"),
+        "covered_treatments": (
+            25_000, "id DIV 5 AS entity_id", "5 AS entity_type", "string(id % 5) AS treatment_code"
+        ),
+    }
+
+    def load(name):
+        size, *expressions = columns[name]
+        return session.range(size).selectExpr(*expressions, "true AS is_active")
+
+    entities = active_entities(Tables(load)).withColumn("task", F.spark_partition_id())
+    sizes = bag(entities.toArrow(), "task").values()
+    assert sum(sizes) == 6 * 35_000 and max(sizes) < 2 * statistics.median(sizes)
