@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from planledger.llm.task_files import new_file, open_file
 from planledger.operators.keyed import shuffle_partitions
 from planledger.operators.ordered import in_order, total_before
 from planledger.sources.scratch import materialize
+from planledger.sources.task_files import new_file, open_file
 
 FAN_IN = 64
 BLOCK_LINES = 500

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.llm.batches import offsets_of
-from planledger.llm.task_files import new_file, open_file
 from planledger.llm.tokenizing import Encoder
 from planledger.operators.keyed import shuffle_partitions
 from planledger.operators.ordered import in_order, total_before
 from planledger.sources.files import qualified
 from planledger.sources.scratch import materialize
+from planledger.sources.task_files import new_file, open_file
 
 FILE_BYTES = 128 << 20
 

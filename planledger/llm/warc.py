@@ -23,11 +23,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from planledger.functions.times import timestamp
 from planledger.llm.batches import in_slices
 from planledger.llm.subsets import broadcast_if_small
-from planledger.llm.task_files import new_file, open_file
 from planledger.llm.text import or_empty
 from planledger.operators.keyed import lookup, shuffle_partitions
 from planledger.sources.files import qualified
 from planledger.sources.scratch import materialize
+from planledger.sources.task_files import new_file, open_file
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 256 << 20
