@@ -1,6 +1,7 @@
 """Each operator applied to a whole table of a folder, with digests in place of bulky outputs."""
 
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,5 +148,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_groups(read_table(spark, data_dir, "documents"))
 
 
+def statement(name: str) -> str:
+    """The result of a query stated in DuckDB's SQL, for tables whose ids are unique."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _listed(texts: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(texts)), ",")
