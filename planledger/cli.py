@@ -62,7 +62,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _init(store: Store, run: Run, args: argparse.Namespace) -> Outcome:
     """Set up a store with a copy of a folder's tables."""
     tables = open_tables(store.spark, args.data_dir)
-    return inventory(set_up_store(store, tables, OTHER_TABLES)), None
+    return inventory(set_up_store(store, tables, run, OTHER_TABLES)), None
 
 
 def _submit(store: Store, run: Run, args: argparse.Namespace) -> Outcome:

@@ -20,7 +20,6 @@ from planledger.model import (
 )
 from planledger.operators.entities import active_entities
 from planledger.operators.inheritance import chain_owners, inherit
-from planledger.operators.keyed import lookup
 from planledger.operators.live import narrowed_to, setting_rows
 from planledger.sources.tables import Tables
 
@@ -90,14 +89,9 @@ def audit_report(tables: Tables, entities: DataFrame | None = None) -> DataFrame
     specific = settings.where(on_level(PLAN_TREATMENT)).join(amounts, ENTITY, "full")
     specific = specific.withColumn("entity_type", F.lit(PLAN_TREATMENT))
     own = specific.unionByName(settings.where(~on_level(PLAN_TREATMENT)), allowMissingColumns=True)
-    return classified(_effective(entities, tables, own, [*INCENTIVE_SETTINGS, "tiers"]))
-
-
-def classified(rows: DataFrame) -> DataFrame:
-    """Turn effective settings as text and the struct ``tiers`` into the report's values."""
+    rows = _effective(entities, tables, own, [*INCENTIVE_SETTINGS, "tiers"])
     typed = {
-        **{name: F.substring(name, 1, width) for name, width in _TEXT_WIDTHS.items()},
-        **{name: small_integer(name) for name in DYNAMIC_PARAMETERS},
+        **{name: as_reported(name, F.col(name)) for name in INCENTIVE_SETTINGS},
         **{name: F.col("tiers")[name] for name in TIER_SETTINGS},
         "priced": F.isnotnull("tiers"),
     }
@@ -105,6 +99,19 @@ def classified(rows: DataFrame) -> DataFrame:
     return rows.withColumn("incentive_type", incentive_type())
 
 
+def as_reported(setting: str, value: Column) -> Column:
+    """The value of an incentive setting as the report shows and judges it."""
+    if setting in _TEXT_WIDTHS:
+        return F.substring(value, 1, _TEXT_WIDTHS[setting])
+    return small_integer(value)
+
+
+def incentive_defaults(tables: Tables) -> dict[str, str | None]:
+    """The default values of those of the five incentive settings that are defined."""
+    definitions = tables.setting_definitions.where(F.col("setting_name").isin(INCENTIVE_SETTINGS))
+    return dict(definitions.select("setting_name", "default_value").collect())
+
+
 def has_dynamic_parameters() -> Column:
     """Whether a report row has a percentage, a cap and a floor other than zero."""
     return holds(F.expr(" AND ".join(f"{name} <> 0" for name in DYNAMIC_PARAMETERS)))
@@ -126,9 +133,7 @@ def incentive_type() -> Column:
 def _effective(
     entities: DataFrame | None, tables: Tables, own: DataFrame, values: list[str]
 ) -> DataFrame:
-    definitions = tables.setting_definitions.where(F.col("setting_name").isin(INCENTIVE_SETTINGS))
-    defaults = dict(definitions.select("setting_name", "default_value").collect())
-    fallbacks = {}
+    defaults, fallbacks = incentive_defaults(tables), {}
     for name in INCENTIVE_SETTINGS:
         fallbacks[name] = F.coalesce(name, F.lit(defaults.get(name)))
         fallbacks[f"{name}_source"] = F.coalesce(f"{name}_source", F.lit("default"))

@@ -1,6 +1,6 @@
 """What a run would do to the audit, worked out without publishing anything."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.model import DEFAULT_RUN, ENTITY, INCONSISTENT
@@ -26,13 +26,17 @@ def type_changes(steps: DataFrame, tables: Tables) -> DataFrame:
     )
     before = audit_report(tables, entities).withColumnRenamed("incentive_type", "type_before")
     after = audit_report(patched, entities).selectExpr(*ENTITY, "incentive_type AS type_after")
-    effect = (
-        F.when(F.col("type_after") == INCONSISTENT, "breaks")
-        .when(F.col("type_before") == INCONSISTENT, "repairs")
-        .otherwise("switches")
-    )
     return (
         lookup(before, after, ENTITY, "inner")
         .where("type_before <> type_after")
-        .select(*ENTITY, "client_id", "type_before", "type_after", effect.alias("effect"))
+        .select(*ENTITY, "client_id", "type_before", "type_after", type_effect().alias("effect"))
+    )
+
+
+def type_effect() -> Column:
+    """What going from ``type_before`` to a different ``type_after`` means for an entity."""
+    return (
+        F.when(F.col("type_after") == INCONSISTENT, "breaks")
+        .when(F.col("type_before") == INCONSISTENT, "repairs")
+        .otherwise("switches")
     )

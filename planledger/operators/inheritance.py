@@ -149,6 +149,12 @@ def own_current_value() -> Column:
     return F.when(is_own, F.col("current_value"))
 
 
+def recorded_basis() -> Column:
+    """The ``current_value`` as a build of the row's ``import_type`` would record it today."""
+    inherits = F.isnotnull("import_type") & ~is_tier()
+    return F.when(inherits, F.col("current_value")).otherwise(own_current_value())
+
+
 def _plan_clients(tables: Tables) -> DataFrame:
     return tables.benefit_plans.select(F.col("plan_id").alias("entity_id"), "client_id")
 

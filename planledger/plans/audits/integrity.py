@@ -22,7 +22,8 @@ from planledger.operators.catalog import procedure_catalog
 from planledger.operators.entities import active_entities, active_plans
 from planledger.operators.keyed import lookup, with_presence
 from planledger.operators.live import active_tiers, amount_rows, live_values, setting_rows
-from planledger.sources.store import open_tables
+from planledger.sources.store import open_store, open_tables
+from planledger.workflows.archive import ARCHIVED, archive
 
 # Each link between tables: its table and column, what it points to, and on which levels it must.
 _LINKS = [
@@ -133,3 +134,17 @@ def unaudited_values(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("not_covered")
     )
     return rows.select(*values.columns, reason.alias("reason"))
+
+
+def archive_dead_rows(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Move the rows that give no live value to the archives, and list those moved with why."""
+    archived = archive(open_store(spark, data_dir, store_dir))
+    moved = (
+        archived.read(f"archived_{table}")
+        .where(F.col("version") == archived.version)
+        .selectExpr(f"'{table}' AS table_name", f"{key} AS record_id", "reason", "superseded_by")
+        for table, key in ARCHIVED.items()
+    )
+    return reduce(DataFrame.union, moved)

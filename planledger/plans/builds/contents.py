@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.functions.changes import build_state, is_tier, on_level
-from planledger.functions.numbers import MONEY
-from planledger.functions.text import extend_trail, fold, mapped
-from planledger.model import CLIENT_LEVELS, LEVEL_NAMES, TARGET, TIER_NAMES
-from planledger.operators.catalog import configuration_settings, procedure_catalog
+from planledger.functions.text import fold, mapped
+from planledger.model import LEVEL_NAMES, TARGET
+from planledger.operators.apply_plans import amount_plan, settings_plan
+from planledger.operators.catalog import procedure_catalog
 from planledger.operators.changes import (
     CHANGE_COLUMNS,
     changes_of,
@@ -21,9 +21,9 @@ from planledger.operators.changes import (
 )
 from planledger.operators.inheritance import compare_with_current
 from planledger.operators.keyed import lookup, only
-from planledger.operators.live import live_amounts, live_settings, with_live_tier, with_own_value
 from planledger.operators.ordered import number_rows
-from planledger.sources.store import open_tables
+from planledger.sources.store import Store, open_tables
+from planledger.workflows.review import review
 
 
 def build_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,37 +101,7 @@ def config_apply_plan(
     other way, for systems that take the upserts one at a time.
     """
     tables = of_builds(open_tables(spark, data_dir), build_ids)
-    filing = configuration_settings(tables).select("setting_name", "group_key", "category_name")
-    rows = changes_of(tables.builds, tables, ["ticket"]).join(filing, "setting_name")
-    rows = lookup(rows, procedure_catalog(tables), ["procedure_id"])
-    orders = {
-        "step": ["entity_type", "entity_id", "treatment_code", "group_key"],
-        "step_specific_first": [-F.col("entity_type"), "entity_id", "procedure_id"],
-    }
-    for name, order in orders.items():
-        order = [*order, "setting_name", "detail_id"]
-        rows = number_rows(rows, ["build_id"], order, name, sized_by=tables.build_details)
-
-    client_keys = tables.client_accounts.selectExpr("client_id AS entity_id", "external_key")
-    rows = lookup(rows, client_keys, ["entity_id"])
-    rows = with_own_value(rows, live_settings(tables), "live_value")
-    target_key = F.when(on_level(*CLIENT_LEVELS), F.col("external_key"))
-    return rows.select(
-        "detail_id",
-        "build_id",
-        "entity_type",
-        "entity_id",
-        target_key.otherwise(F.col("entity_id").cast("string")).alias("target_key"),
-        "treatment_code",
-        "setting_name",
-        "group_key",
-        "category_name",
-        "new_value",
-        "old_value",
-        "live_value",
-        F.col("ticket").alias("reason"),
-        *orders,
-    )
+    return settings_plan(changes_of(tables.builds, tables, ["ticket"]), tables)
 
 
 def amount_apply_plan(
@@ -139,22 +109,7 @@ def amount_apply_plan(
 ) -> DataFrame:
     """Each tier change with the tier and amount it would hit, and the trail it would leave."""
     tables = of_builds(open_tables(spark, data_dir), build_ids)
-    changes = with_live_tier(changes_of(tables.builds, tables, ["ticket"]).where(is_tier()), tables)
-    tier_numbers = {name: number for number, name in TIER_NAMES.items()}
-    return lookup(changes, live_amounts(tables, ["modified_reason"]), TARGET).select(
-        "detail_id",
-        "build_id",
-        F.col("entity_id").alias("plan_id"),
-        "procedure_id",
-        mapped("setting_name", tier_numbers).alias("tier_number"),
-        "tier_id",
-        "amount_id",
-        "operation",
-        F.col("new_value").try_cast(MONEY).alias("new_amount"),
-        F.col("old_value").try_cast(MONEY).alias("old_amount"),
-        F.col("amount").alias("live_amount"),
-        extend_trail("modified_reason", F.array("ticket")).alias("reason"),
-    )
+    return amount_plan(changes_of(tables.builds, tables, ["ticket"]), tables)
 
 
 def invert_changes(
@@ -165,3 +120,17 @@ def invert_changes(
     inverted = invert(deployed_changes(tables)).select(*CHANGE_COLUMNS)
     newest_first = [F.bitwise_not("detail_id")]
     return number_rows(inverted, ["build_id"], newest_first, "undo_step", tables.build_details)
+
+
+def review_builds(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    build_ids: Collection[int] | None = None,
+) -> DataFrame:
+    """Judge each build alone: may it be deployed or rolled back, and what would that break?
+
+    The apply plans, mismatching changes and affected entities behind the verdicts are stored too.
+    """
+    tables = of_builds(open_tables(spark, data_dir), build_ids)
+    return review(tables, Store(spark, store_dir)).read("review_verdicts")

@@ -16,11 +16,12 @@ from planledger.model import (
     TIER_SETTINGS,
     Run,
 )
-from planledger.operators.changes import pending_changes
+from planledger.operators.changes import decode_details, pending_changes
 from planledger.operators.inheritance import compare_with_current, own_current_value
 from planledger.operators.registry import builds_from
 from planledger.operators.requests import sheet_requests
 from planledger.operators.validation import complete_sheets, has_known_modify_type
+from planledger.sources.scratch import materialize
 from planledger.sources.store import Store, open_store, open_tables
 from planledger.workflows.builds import (
     SHEET_ORIGIN,
@@ -29,17 +30,45 @@ from planledger.workflows.builds import (
     register_sheets,
     stored_changes,
 )
-from planledger.workflows.setup import inventory, set_up_store
+from planledger.workflows.setup import inventory, lookups, set_up_store
 
 RENEWAL = "Renewal"
 _CHANGE = [*TARGET, "new_value", "old_value"]
 
 
 def create_change_store(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Create the lookups, registry, changes and quarantine, and list what each then holds."""
-    return inventory(set_up_store(Store(spark, store_dir), open_tables(spark, data_dir)))
+    return inventory(set_up_store(Store(spark, store_dir), open_tables(spark, data_dir), run))
+
+
+def lookup_catalog(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Store the three lookups with their audit columns, and count each entry's uses in builds."""
+    tables = open_tables(spark, data_dir)
+    draft = Store(spark, store_dir).begin()
+    draft.write(*lookups(tables, run))
+    stored = draft.publish()
+    used_by = ["entity_type", "operation", "setting_id"]
+    uses = materialize(decode_details(tables).groupBy(*used_by).count())
+
+    def entries(table: str, entry_id: str, name: str, key: str) -> DataFrame:
+        counts = uses.groupBy(key).agg(F.sum("count").alias("detail_rows"))
+        listed = stored.read(table).join(counts, key, "left").withColumn("table_name", F.lit(table))
+        return listed.withColumnsRenamed({entry_id: "entry_id", name: "entry_name"})
+
+    levels = entries("entity_types", "entity_type", "name", "entity_type")
+    operations = entries("change_operations", "operation_id", "operation", "operation")
+    settings = entries("settings", "setting_id", "setting_name", "setting_id")
+    catalog = levels.unionByName(operations, True).unionByName(settings, True)
+    return catalog.select(
+        *("table_name", "entry_id", "entry_name", "display_name", "is_implemented"),
+        *("date_added", "added_by", "date_modified", "modified_by", "modified_version"),
+        "modified_reason",
+        F.zeroifnull("detail_rows").alias("detail_rows"),
+    )
 
 
 def register_builds(

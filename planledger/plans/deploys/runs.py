@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from planledger.functions.changes import operation
 from planledger.functions.text import differ
 from planledger.model import DEFAULT_RUN, TARGET, Run
-from planledger.operators.changes import changes_of
+from planledger.operators.changes import changes_of, near_builds
 from planledger.operators.keyed import lookup
 from planledger.operators.live import live_values, narrowed_to, with_own_value
 from planledger.operators.registry import Guard
@@ -53,7 +53,7 @@ def rollback_builds(
     after = roll_back(store, run, build_ids)
     before = store.snapshot(after.version - 1)
     builds = actions_since(after, before.version).withColumnRenamed("action", "outcome")
-    changes = changes_of(builds, after.tables, ["outcome"])
+    changes = changes_of(builds, near_builds(after.tables, builds), ["outcome"])
     changes = changes.select("detail_id", "build_id", *TARGET, "outcome")
     return lookup(changes, materialize(_values_around(changes, before, after)), TARGET)
 
@@ -73,7 +73,8 @@ def deploy_or_undo_builds(
     store = open_store(spark, data_dir, store_dir)
     after = run_builds(store, run, build_ids, rollback, Guard.NONE)
     before = store.snapshot(after.version - 1)
-    touched = changes_of(actions_since(after, before.version), after.tables)
+    builds = actions_since(after, before.version)
+    touched = changes_of(builds, near_builds(after.tables, builds))
     return (
         _values_around(touched, before, after)
         .where(differ("value_before", "value_after"))

@@ -21,7 +21,7 @@ from planledger.sources.store import open_tables
 def drift_guard(
     spark: SparkSession, data_dir: str, build_ids: Collection[int] | None = None
 ) -> DataFrame:
-    """For every deployed build, or the given ones, whether the live values still are what it wrote."""
+    """For each deployed build, or each given one, whether the live values are what it wrote."""
     tables = of_builds(open_tables(spark, data_dir), build_ids)
     deployed = tables.builds.where("is_deployed").select("build_id")
     return check_drift(deployed, changes_of(deployed, tables), tables)

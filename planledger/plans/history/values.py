@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 from planledger.functions.changes import deploy_order
 from planledger.functions.text import differ, same
 from planledger.functions.times import timestamp
-from planledger.model import TARGET
-from planledger.operators.changes import deployed_changes, last_per_build
-from planledger.operators.keyed import apply_patch, keep_last
+from planledger.model import ENTITY, TARGET
+from planledger.operators.changes import changes_of, deployed_changes, last_per_build
+from planledger.operators.effects import to_steps
+from planledger.operators.keyed import apply_patch, keep_last, lookup
 from planledger.operators.live import live_values, with_own_value
-from planledger.operators.ordered import in_order, next_row, previous_row, total_before
+from planledger.operators.ordered import (
+    in_order,
+    last_before,
+    next_row,
+    number_rows,
+    previous_row,
+    total_before,
+)
+from planledger.operators.type_states import deciding_writes, entity_deltas, with_type
+from planledger.sources.scratch import materialize
 from planledger.sources.store import open_tables, publish_table
 
 
@@ -79,3 +89,37 @@ def untracked_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(differ("expected_value", "live_value"))
         .withColumn("finding", finding)
     )
+
+
+def incentive_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when each active entity has its incentive type, and which builds changed it before.
+
+    The past is what undoing the deployed builds, newest first and without a guard, would leave.
+    Today's entities, tiers and defaults hold throughout.
+    """
+    tables = open_tables(spark, data_dir)
+    deployed = tables.builds.where("is_deployed")
+    deployed = materialize(number_rows(deployed, [], ["date_last_deployed", "build_id"], "turn"))
+    changes = changes_of(deployed, tables, ["date_last_deployed", "turn"])
+    writes = materialize(deciding_writes(to_steps(changes, tables, F.lit(True)), tables, ["turn"]))
+
+    newest_first = [-F.col("turn")]
+    writes = in_order(writes, TARGET, newest_first, found=last_before(F.col("written")))
+    deltas = writes.withColumn("delta", F.expr("written - coalesce(found, live)"))
+    reached = materialize(entity_deltas(deltas, tables, ["turn"]))
+    undone = in_order(reached, ENTITY, newest_first, since=total_before(F.col("delta")))
+    states = {"type_before": F.expr("state + since + delta"), "type_after": F.expr("state + since")}
+    retyped = with_type(undone, tables, **states).where("type_before <> type_after")
+    retyped = materialize(retyped.select(*ENTITY, "turn", *states))
+
+    neighbours = {"earlier": total_before(F.lit(1)), "following": next_row("turn")}
+    versions = in_order(retyped, ENTITY, ["turn"], **neighbours)
+    return lookup(versions, deployed, ["turn"]).select(
+        *ENTITY,
+        (F.col("earlier") + 1).alias("version"),
+        "build_id",
+        F.col("date_last_deployed").alias("deployed_at"),
+        "ticket",
+        *states,
+        F.isnull("following").alias("is_current"),
+    )

@@ -200,5 +200,5 @@ def store_changes(
 def stored_changes(snapshot: Snapshot, origin: str, id_name: str) -> DataFrame:
     """The stored details of the builds of one origin, with the source's id as ``id_name``."""
     builds = builds_from(snapshot.read("builds"), origin, id_name).select("build_id", id_name)
-    details = snapshot.read("build_details").join(builds, "build_id")
+    details = near_builds(snapshot.tables, builds).build_details.join(builds, "build_id")
     return details.withColumnsRenamed({"value_new": "new_value", "value_old": "old_value"})

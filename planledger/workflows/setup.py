@@ -6,7 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planledger.model import CHANGE_OPERATIONS, ENTITY_TYPES
+from planledger.functions.changes import is_configuration, is_tier
+from planledger.functions.text import holds
+from planledger.functions.times import timestamp
+from planledger.model import CHANGE_OPERATIONS, ENTITY_TYPES, Run
 from planledger.operators.changes import decode_details, unusable, usable
 from planledger.sources.store import Replace, Snapshot, Store
 from planledger.sources.tables import SCHEMAS, Tables, columns_of
@@ -23,14 +26,14 @@ _LOOKUPS = {
 _PARTS = {
     "entity_types": ("entity_types", "entity_type"),
     "change_operations": ("change_operations", "operation_id"),
-    "settings": ("setting_definitions", "setting_id"),
+    "settings": ("settings", "setting_id"),
     "registry": ("builds", "build_id"),
     "changes": ("build_details", "detail_id"),
     "quarantine": ("quarantine", "detail_id"),
 }
 
 
-def set_up_store(store: Store, tables: Tables, also_copy: Iterable[str] = ()) -> Snapshot:
+def set_up_store(store: Store, tables: Tables, run: Run, also_copy: Iterable[str] = ()) -> Snapshot:
     """Create the lookups and load the build history, replacing what the store had of them.
 
     ``build_details`` gets the usable rows only, in one encoding. They are sorted by build across
@@ -43,7 +46,7 @@ def set_up_store(store: Store, tables: Tables, also_copy: Iterable[str] = ()) ->
     changes = changes.select(*columns_of("build_details"), "setting_name", "operation")
     draft = store.begin()
     draft.write(
-        *(Replace(name, _constant_table(store.spark, *spec)) for name, spec in _LOOKUPS.items()),
+        *lookups(tables, run),
         Replace("setting_definitions", tables.setting_definitions),
         Replace("builds", tables.builds),
         Replace("build_details", changes.orderBy("build_id", "detail_id")),
@@ -53,6 +56,24 @@ def set_up_store(store: Store, tables: Tables, also_copy: Iterable[str] = ()) ->
     return draft.publish()
 
 
+def lookups(tables: Tables, run: Run) -> list[Replace]:
+    """The lookups of levels, operations and settings, with the audit columns of new entries."""
+    definitions = tables.setting_definitions
+    spark = definitions.sparkSession
+    entries = {name: _constant_table(spark, *spec) for name, spec in _LOOKUPS.items()}
+    is_implemented = holds(is_configuration() | is_tier())
+    entries["settings"] = definitions.withColumn("is_implemented", is_implemented)
+    audit = {
+        "date_added": timestamp(run.time),
+        "added_by": F.lit(run.user),
+        "date_modified": F.lit(None).cast("timestamp_ntz"),
+        "modified_by": F.lit(None).cast("string"),
+        "modified_version": F.lit(0),
+        "modified_reason": F.lit(None).cast("string"),
+    }
+    return [Replace(name, rows.withColumns(audit)) for name, rows in entries.items()]
+
+
 def inventory(snapshot: Snapshot) -> DataFrame:
     """The row count and id range of each part of the change store."""
     summaries = (
