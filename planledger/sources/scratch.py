@@ -1,10 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +18,25 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="planledger-")
+def _single_machine_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="planledger-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only local mode can do without."""
+    """The folder that the session names for checkpoints.
+
+    Only local mode can do without. It gets a temporary one, which goes when the process ends.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    return _single_machine_folder()
+    return _single_machine_folder().name
 
 
 def new_output_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path for the output of a job whose caller named none. It is kept."""
+    """An unused path for the output of a job whose caller named none, in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
@@ -76,3 +80,17 @@ class Passes:
             _scope.reset(token)
             self._previous.close()
             self._previous.push(current)
+
+
+def keeping_only_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Materialize a function's result, and then remove all that it materialized on the way."""
+
+    @wraps(compute)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        passes = Passes()
+        with passes.next():
+            rows = compute(*args, **kwargs)
+        with passes.next():
+            return materialize(rows)
+
+    return run
