@@ -53,33 +53,33 @@ def with_name_keys(rows: DataFrame) -> DataFrame:
     )
 
 
-def matched_rows(tables: Tables) -> DataFrame:
-    """All sheet rows, once for every client or plan that they name, or with a ``reject_reason``.
+def matched_rows(tables: Tables, barred_for: Column | None = None) -> DataFrame:
+    """All sheet rows: usable ones once per entity that they name, others without ``entity_id``.
 
-    A job that needs both :func:`resolved` and :func:`rejected` rows looks names up only here.
+    A job that needs both :func:`resolved` and :func:`rejected` rows reads and matches them only
+    here. ``barred_for`` may give a reason of the caller's own to reject a row.
     """
-    rows = tables.import_rows
+    rows = tables.import_rows.withColumn("reject_reason", F.lit(barred_for).cast("string"))
     clients = client_names(tables).select(F.col("client_id").alias("entity_id"), "client_key")
     plans = plan_names(tables).select(F.col("plan_id").alias("entity_id"), *NAME_KEY)
-    directory = plans.unionByName(clients, allowMissingColumns=True)
-    matched = lookup(_with_procedure(with_name_keys(rows)), directory, NAME_KEY)
-    return matched.select(*rows.columns, *ENTITY, _reject_reason().alias("reject_reason"))
+    directory = plans.unionByName(clients, allowMissingColumns=True).selectExpr("*", "true sound")
+    fault = _reject_reason(client_found=F.lit(True), plan_found=F.isnotnull("plan_key"))
+    keyed = _with_procedure(with_name_keys(rows)).withColumn("sound", fault.isNull())
+    return lookup(keyed, directory, [*NAME_KEY, "sound"]).select(*rows.columns, *ENTITY)
 
 
 def resolved(matched: DataFrame) -> DataFrame:
     """The usable ones of :func:`matched_rows`."""
-    # The first two conditions follow from the last, but they can be applied before the lookup.
-    usable = "modify_type IS NOT NULL AND entity_id IS NOT NULL AND reject_reason IS NULL"
-    return matched.where(usable).drop("reject_reason")
+    return matched.where("entity_id IS NOT NULL").drop("reject_reason")
 
 
 def rejected(matched: DataFrame, tables: Tables) -> DataFrame:
-    """The other ones of :func:`matched_rows`. Of two unknown names, the client's is the reason."""
-    rows = matched.where("reject_reason IS NOT NULL").drop(*ENTITY)
-    keyed = rows.withColumn("client_key", fold("client_name"))
-    reason = F.expr("if(reject_reason = 'plan' AND NOT client_found, 'client', reject_reason)")
-    checked = with_presence(keyed, client_names(tables), ["client_key"], "client_found")
-    return checked.withColumn("reject_reason", reason).select(*rows.columns)
+    """The other ones of :func:`matched_rows`, each with its ``reject_reason``."""
+    rows = matched.where("entity_id IS NULL")
+    keyed = with_presence(with_name_keys(rows), client_names(tables), ["client_key"], "has_client")
+    keyed = with_presence(keyed, plan_names(tables), NAME_KEY, "has_plan")
+    reason = _reject_reason(F.col("has_client"), F.col("has_plan"))
+    return keyed.withColumn("reject_reason", reason).select(*rows.columns).drop(*ENTITY)
 
 
 def resolved_rows(tables: Tables) -> DataFrame:
@@ -138,13 +138,14 @@ def _with_procedure(rows: DataFrame) -> DataFrame:
     return rows.withColumn("procedure_id", procedure)
 
 
-def _reject_reason() -> Column:
+def _reject_reason(client_found: Column, plan_found: Column) -> Column:
     tiers_are_amounts = reduce(and_, map(is_number_or_null, TIER_SETTINGS))
     return (
-        F.when(F.isnull("modify_type"), "empty")
+        F.when(F.isnotnull("reject_reason"), F.col("reject_reason"))
+        .when(F.isnull("modify_type"), "empty")
         .when(F.isnull("entity_type"), "hierarchy")
-        .when(on_level(*CLIENT_LEVELS) & F.isnull("entity_id"), "client")
-        .when(on_level(*PLAN_LEVELS) & (F.isnull("entity_id") | F.isnull("plan_name")), "plan")
+        .when(~client_found, "client")
+        .when(on_level(*PLAN_LEVELS) & ~plan_found, "plan")
         .when(on_level(*TREATMENT_LEVELS) & F.isnull("procedure_id"), "code")
         .when(on_level(PLAN_TREATMENT) & ~tiers_are_amounts, "amount")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.model import SHEET_IMPORT_TYPE, TARGET, Run
@@ -44,11 +44,9 @@ def build_sheets(
     tables = of_sheets(draft.tables, sheet_ids)
     sheets = complete_sheets(tables.import_sheets)
     builds = register_sheets(draft, sheets, run, SHEET_IMPORT_TYPE if inherit else None)
-    rows = rows_of(builds, tables)
-    if not inherit:
-        is_unknown = F.isnotnull("modify_type") & ~has_known_modify_type()
-        unknown = rows.where(is_unknown).withColumn("reject_reason", F.lit("modify_type"))
-        rows = rows.where(~is_unknown).union(unknown.dropDuplicates(["sheet_id", "row_id"]))
+    # Only an exact build asks what a row's modify type is.
+    is_unknown = F.lit(not inherit) & F.isnotnull("modify_type") & ~has_known_modify_type()
+    rows = rows_of(builds, tables, barred_for=F.when(is_unknown, "modify_type"))
     compare = inherited_changes if inherit else exact_changes
     changes = compare(*focus(wanted_by(rows), builds, tables))
     store_changes(draft, builds, changes, Append("rejected_rows", rejected(rows, tables)))
@@ -156,11 +154,12 @@ def register_sheets(
     return register(draft, headers, SHEET_ORIGIN, run)
 
 
-def rows_of(builds: DataFrame, tables: Tables) -> DataFrame:
+def rows_of(builds: DataFrame, tables: Tables, barred_for: Column | None = None) -> DataFrame:
     """The sheet rows behind some builds, read and matched once, each with its ``build_id``."""
     rows = within(tables.import_rows, "sheet_id", builds.select("origin_id"))
     ids = builds.select(F.col("origin_id").alias("sheet_id"), "build_id")
-    return materialize(matched_rows(tables.replacing(import_rows=rows.join(ids, "sheet_id"))))
+    tables = tables.replacing(import_rows=rows.join(ids, "sheet_id"))
+    return materialize(matched_rows(tables, barred_for))
 
 
 def wanted_by(rows: DataFrame) -> DataFrame:
