@@ -13,10 +13,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.llm.batches import offsets_of
+from planledger.llm.text import DOCUMENT_KEY, text_hash
 from planledger.llm.tokenizing import Encoder
 from planledger.operators.keyed import shuffle_partitions
 from planledger.operators.ordered import in_order, total_before
@@ -43,7 +45,8 @@ def write_token_files(
     """Encode every ``text``, append ``end_id``, and write the ids to a new folder by ``doc_id``.
 
     A null text is an empty one. Every row is written: null ids come first, and rows that share an
-    id are ordered by text. The table ``manifest`` lists the files and the tokens before each.
+    id are ordered by a hash of the text. The table ``manifest`` lists the files, each with the
+    number of tokens before it.
     """
     folder = qualified(documents.sparkSession, folder)
     id_type = np.dtype("<u2" if max(encoder.greatest_id, end_id) < 1 << 16 else "<u4")
@@ -57,7 +60,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = encoded(batches)
-        for sequence, first in enumerate(rows):
+        for sequence, first in enumerate(rows, TaskContext.get().partitionId() << 32):
             with new_file(f"{folder}/files", "tokens", ".zst") as (uri, stream):
                 doc_ids, n_tokens = _fill(stream, chain([first], rows), id_type, file_bytes)
             numbers = {"first_id": doc_ids[0], "last_id": doc_ids[-1]}
@@ -65,10 +68,10 @@ def write_token_files(
             columns = {name: pa.array([value], pa.int64()) for name, value in numbers.items()}
             yield pa.record_batch({"file": [uri], **columns})
 
-    rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    rows = documents.select(F.col("doc_id").cast("bigint"), text_hash(), "text")
+    ordered = rows.repartitionByRange(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY)
     files = materialize(ordered.mapInArrow(write, _FILE_SCHEMA))
-    manifest = in_order(files, [], ["first_id", "sequence"], start=total_before(F.col("n_tokens")))
+    manifest = in_order(files, [], ["sequence"], start=total_before(F.col("n_tokens")))
     manifest.write.parquet(f"{folder}/manifest")
 
 

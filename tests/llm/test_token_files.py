@@ -3,6 +3,7 @@ import struct
 from pathlib import Path
 
 import pytest
+import xxhash
 import zstandard
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -23,6 +24,12 @@ def awkward_rows():
     return source.sample(rows, len(rows))
 
 
+def place_of(row):
+    doc_id, text = row
+    text_hash = int.from_bytes(xxhash.xxh64_digest((text or "").encode(), seed=42), signed=True)
+    return doc_id is not None, doc_id or 0, text_hash
+
+
 def files_of(spark, folder):
     manifest = spark.read.parquet(f"{folder}/manifest").orderBy("start")
     return [Path(row.file.removeprefix("file:")) for row in manifest.collect()]
@@ -38,7 +45,7 @@ def test_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, name, by_wor
     write_token_files(documents, str(tmp_path), Encoder(path, by_word), end_id, file_bytes=2000)
 
     tokenizer, expected, all_ids = Tokenizer.from_file(path), [], []
-    for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
+    for doc_id, text in sorted(rows, key=place_of):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
         expected.append((doc_id, len(all_ids), ids))
         all_ids += ids
