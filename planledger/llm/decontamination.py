@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from planledger.llm.subsets import DocumentSet, broadcast_if_small
 from planledger.llm.text import DOCUMENT_KEY, let, terms, text_hash
 from planledger.operators.keyed import lookup
-from planledger.sources.scratch import materialize
+from planledger.sources.scratch import keeping_only_result, materialize
 
 WINDOW_WORDS = 10
 
@@ -106,8 +106,13 @@ def decontaminate(
     documents: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The documents, with all their columns, under whose id no window of an item occurs."""
-    matches = find_phrases(build_index(documents), item_windows(items, window), slop)
-    return DocumentSet(matches).drop(documents)
+
+    @keeping_only_result
+    def contaminated_ids() -> DataFrame:
+        windows = item_windows(items, window)
+        return find_phrases(build_index(documents), windows, slop).select("doc_id")
+
+    return DocumentSet(contaminated_ids()).drop(documents)
 
 
 def _ranked_words(index: DataFrame, phrases: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from planledger.llm.parity_sketches import Similarity
 from planledger.llm.subsets import DocumentSet, by_lot, crowded_keys, with_stripe
 from planledger.operators.graphs import connected_components
 from planledger.operators.keyed import keep_last, lookup, shuffle_partitions
-from planledger.sources.scratch import materialize
+from planledger.sources.scratch import keeping_only_result, materialize
 
 TILE_SHINGLES = 1 << 18
 
@@ -33,6 +33,7 @@ _SAMPLED_DOCUMENTS_PER_TASK = 20
 _SET_OVERHEAD = 256
 
 
+@keeping_only_result
 def similarity_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
