@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     # Split a hot join key even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side proves small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Adaptive execution describes a plan anew after every stage, at length unless told otherwise.
+    "spark.sql.ui.explainMode": "simple",
     # The JVM only interprets longer methods, which is slower than not fusing their operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs consist of many plans that share stages. These two let them share the compiled code.
