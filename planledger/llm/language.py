@@ -32,6 +32,8 @@ _BLANK = ord(" ")
 # A slice's row number and three letter numbers must fit 63 bits. Unicode has under 2^18 letters.
 _SLICE_ROWS = 512
 _SLICE_BYTES = 1 << 18
+# A longer text is counted this many characters at a time.
+_WINDOW = 2 * _SLICE_BYTES
 
 type Profiles = Mapping[str, Sequence[str]]
 
@@ -144,21 +146,15 @@ def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.nd
     numbers[letters] = np.arange(2, len(alphabet))
     bits = (len(alphabet) - 1).bit_length()
 
-    coded = numbers[points]
-    first, second, third = coded[:-2], coded[1:-1], coded[2:]
-    group = np.repeat(groups.astype(np.int64) << 3 * bits, [len(text) for text in padded])
-    singles = group | first << 2 * bits
-    pairs = singles | second << bits
-    starts_with_letter, inner_letter = first > 1, second > 1
-    keys, counts = np.unique_counts(
-        np.concatenate(
-            [
-                singles[starts_with_letter],
-                pairs[starts_with_letter | inner_letter],
-                (pairs | third)[inner_letter],
-            ]
-        )
-    )
+    group = np.repeat(groups.astype(np.int16), [len(text) for text in padded])
+    keys = counts = np.zeros(0, np.int64)
+    for start in range(0, len(group), _WINDOW):
+        coded = numbers[points[start : start + _WINDOW + 2]]
+        more, more_counts = np.unique_counts(_keys(coded, group[start : start + _WINDOW], bits))
+        keys, counts = np.concatenate([keys, more]), np.concatenate([counts, more_counts])
+        if start:
+            keys, merged = np.unique_inverse(keys)
+            counts = np.bincount(merged, counts).astype(np.int64)
     grams = sum(
         alphabet[keys >> place * bits & (1 << bits) - 1] << place * _CHARACTER_BITS
         for place in range(_GRAM_LENGTH)
@@ -166,6 +162,21 @@ def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys >> 3 * bits, grams, counts
 
 
+def _keys(coded: np.ndarray, group: np.ndarray, bits: int) -> np.ndarray:
+    """A number for the group and letters of every n-gram that starts before the last two places."""
+    first, second, third = coded[:-2], coded[1:-1], coded[2:]
+    singles = group.astype(np.int64) << 3 * bits | first << 2 * bits
+    pairs = singles | second << bits
+    starts_with_letter, inner_letter = first > 1, second > 1
+    return np.concatenate(
+        [
+            singles[starts_with_letter],
+            pairs[starts_with_letter | inner_letter],
+            (pairs | third)[inner_letter],
+        ]
+    )
+
+
 def _pack(gram: str) -> int:
     points = map(ord, reversed(gram.ljust(_GRAM_LENGTH, "\0")))
     return sum(point << place * _CHARACTER_BITS for place, point in enumerate(points))

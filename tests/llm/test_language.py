@@ -55,7 +55,7 @@ def test_predictions_follow_the_out_of_place_distance(spark, profiles):
         )
         return language, 1 - distance / (60 * len(own))
 
-    long_text = "the cat " * 2000 + "Katze über die Matte " * 20_000
+    long_text = "the cat " * 2000 + "Katze über die Matte " * 30_000
     rows = [*ODD_ROWS, (1, "ДРУГАЯ кошка"), (2, "猫"), (3, long_text), (4, "a")]
     result = identify_languages(documents_of(spark, rows, "score", "lang"), profiles, size=25)
     assert result.columns == ["doc_id", "text", "lang", "lang_pred", "score"]
