@@ -16,7 +16,7 @@ from planledger.llm.near_duplicates import similarity_groups
 from planledger.llm.pieces import encode_and_verify
 from planledger.llm.text import or_empty
 from planledger.llm.token_files import read_token_files, write_token_files
-from planledger.llm.tokenizing import Encoder
+from planledger.llm.tokenizing import WordEncoder
 from planledger.llm.warc import write_archives
 from planledger.sources.scratch import materialize, new_output_folder
 
@@ -133,7 +133,7 @@ def token_file_contents(
 ) -> DataFrame:
     """Write the documents as token files, and read back where each lies and what it holds."""
     folder = folder or new_output_folder(spark, "token-files")
-    encoder = Encoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), by_word=True)
+    encoder = WordEncoder(spark, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
     write_token_files(read_table(spark, data_dir, "documents"), folder, encoder, END_OF_DOCUMENT_ID)
     return read_token_files(spark, folder, packed=True).select(
         "doc_id",

@@ -1,56 +1,129 @@
 """Encoding texts with a tokenizer of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterable, Iterator
+import string
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from planledger.llm.batches import in_slices, spell_out
+from planledger.llm.batches import in_slices, offsets_of, spell_out
+from planledger.llm.word_memory import IDS, WordMemory
 
-_WORD_SLICE_BYTES = 12 << 20
-_TEXT_SLICE_BYTES = 256 << 10
-_INPUTS_PER_CALL = 2000
+_INPUTS_PER_CALL = 200
+# The Latin, Greek, Cyrillic, Hebrew and Arabic letters lie below this code point.
+_ALPHABETS_END = 0x700
 
 
 class Encoder:
     """A tokenizer file's encoding of whole texts, without special tokens, padding or truncation.
 
-    ``by_word`` is for tokenizers that drop white space and never merge across it. Their ids for a
-    text are those of its words, so each distinct word of many texts is encoded only once.
+    The file need only be readable where the job is started.
     """
 
-    def __init__(self, path: str, by_word: bool = False):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._by_word = by_word
-        self.greatest_id = max(self._tokenizer.get_vocab().values())
-        together, *apart = self._ids([" One \t two\n", "One", "two"]).to_pylist()
-        if by_word and together != sum(apart, []):
-            raise ValueError(f"{path} encodes white space, so it can't be used word by word.")
+    slice_bytes = 256 << 10
+
+    def __init__(self, spark: SparkSession, path: str):
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        self.greatest_id = max(tokenizer.get_vocab().values())
+        # A Python worker keeps its copy of a broadcast value from one task to the next.
+        state = SimpleNamespace(tokenizer=tokenizer, memory=None)
+        self._worker = spark.sparkContext.broadcast(state)
 
     def encode(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
-        """Slices of the batches, each with the ids of its ``text``. Null is an empty text."""
+        """In a task: slices of the batches, each with the ids of its ``text``. Null is empty."""
         # A task has one core, and the library would otherwise use all that the host has.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for batch in in_slices(batches, _WORD_SLICE_BYTES if self._by_word else _TEXT_SLICE_BYTES):
-            texts = batch["text"].fill_null("")
-            yield batch, self._word_ids(texts) if self._by_word else self._ids(texts.to_pylist())
+        for batch in in_slices(batches, self.slice_bytes):
+            yield batch, self._text_ids(batch["text"].fill_null("").cast(pa.string()))
 
-    def _word_ids(self, texts: pa.Array) -> pa.ListArray:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        return spell_out(split.offsets, words.indices, self._ids(words.dictionary.to_pylist()))
+    def _text_ids(self, texts: pa.Array) -> pa.ListArray:
+        return self._one_by_one(texts.to_pylist())
 
-    def _ids(self, inputs: list[str]) -> pa.ListArray:
+    def _one_by_one(self, inputs: Sequence[str]) -> pa.ListArray:
+        encode = self._worker.value.tokenizer.encode_batch_fast
         ids = (
             encoding.ids
             for some in batched(inputs, _INPUTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            for encoding in encode(some, add_special_tokens=False)
         )
-        return pa.array(ids, pa.list_(pa.int32()), size=len(inputs))
+        return pa.array(ids, IDS, size=len(inputs))
+
+
+class WordEncoder(Encoder):
+    """The same ids for a fraction of the work, where a text's ids are those of its words.
+
+    That holds for tokenizers that ignore case and white space, keep punctuation apart from letters
+    and mark each word's last token. A worker then remembers words instead of encoding them again.
+    """
+
+    slice_bytes = 10 << 20
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        tokenizer = self._worker.value.tokenizer
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        whole, *parts = self._one_by_one([" One, \t TWO'\n", "one", ",", "two", "'"]).to_pylist()
+        if not suffix or whole != sum(parts, []):
+            raise ValueError(f"{path} doesn't encode a text word by word.")
+        self._ends_word = np.zeros(self.greatest_id + 1, bool)
+        for token, token_id in tokenizer.get_vocab().items():
+            self._ends_word[token_id] = token.endswith(suffix)
+        # Some letters, such as İ, normalize to a mark that joins the punctuation after it.
+        letters = [chr(point) for point in range(_ALPHABETS_END) if chr(point).isalpha()]
+        alone, (stop,) = self._one_by_one(letters).to_pylist(), self._one_by_one(["."]).to_pylist()
+        closed = self._one_by_one([f"{letter}." for letter in letters]).to_pylist()
+        stays_apart = [ids + stop == with_stop for ids, with_stop in zip(alone, closed)]
+        self._last_letters = pa.array(letters).filter(stays_apart)
+
+    def _text_ids(self, texts: pa.Array) -> pa.ListArray:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        halves = _halves(words.dictionary, self._last_letters).dictionary_encode()
+        pairs = pa.array(np.arange(0, len(halves) + 1, 2))
+        worker = self._worker.value
+        worker.memory = worker.memory or WordMemory()
+        ids = worker.memory.ids_of(halves.dictionary, self._word_ids)
+        return spell_out(split.offsets, words.indices, spell_out(pairs, halves.indices, ids))
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.utf8_is_alpha(words)
+        order = pc.sort_indices(is_plain)
+        ordered, n_other = words.take(order).to_pylist(), is_plain.false_count
+        plain = map(self._all_at_once, batched(ordered[n_other:], _INPUTS_PER_CALL))
+        ids = pa.concat_arrays([self._one_by_one(ordered[:n_other]), *plain])
+        return ids.take(pc.sort_indices(order))
+
+    def _all_at_once(self, words: Sequence[str]) -> pa.ListArray:
+        """Encode words of letters as one text, which saves the library's cost per input."""
+        encode = self._worker.value.tokenizer.encode_batch_fast
+        ids = np.array(encode([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        # Normalizing can part a word in two, and then the marks no longer tell the words apart.
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return pa.ListArray.from_arrays(np.concatenate([[0], ends]), ids)
+
+
+def _halves(words: pa.StringArray, last_letters: pa.Array) -> pa.StringArray:
+    """Two halves per word: its letters in lower case and its closing punctuation.
+
+    A word of any other form, or with another last letter, is not cut; its second half is empty.
+    """
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    ends_well = pc.is_in(pc.utf8_slice_codeunits(stems, -1), last_letters)
+    is_cut = pc.and_(pc.utf8_is_alpha(stems), ends_well)
+    first = pc.binary_length(pc.if_else(is_cut, stems, words)).to_numpy()
+    sizes = np.column_stack([first, pc.binary_length(words).to_numpy() - first]).ravel()
+    offsets = pa.py_buffer(offsets_of(sizes).astype(np.int32))
+    halves = pa.StringArray.from_buffers(len(sizes), offsets, words.buffers()[2])
+    return pc.if_else(pc.utf8_is_alpha(halves), pc.ascii_lower(halves), halves)

@@ -2,6 +2,7 @@ import random
 import struct
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import xxhash
 import zstandard
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from planledger.llm.corpus import WORD_TOKENIZER, tokenizer_file
 from planledger.llm.token_files import read_token_files, write_token_files
-from planledger.llm.tokenizing import Encoder
+from planledger.llm.tokenizing import Encoder, WordEncoder
 from tests.llm.support import ODD_ROWS, documents_of, prose
 
 
@@ -18,7 +19,7 @@ def awkward_rows():
     """Made-up texts with special tokens, combining marks and unusual white space."""
     source = random.Random(12)
     bits = [" ", " ", "\n", "\x0b", "\x1c", "\x85", " ", "́", "e", "It's", "'LL", "ΟΔΟΣ"]
-    bits += ["<|endoftext|>", "<|", "42", "...", "😀", "İ", "\0", "word"]
+    bits += ["<|endoftext|>", "<|", "42", "...", "😀", "İ", "\u0958", "\0", "word"]
     texts = ["".join(source.choices(bits, k=source.randrange(25))) for _ in range(300)]
     rows = [*ODD_ROWS, *enumerate(texts), (2**62, " ".join(prose(source, 30_000)))]
     return source.sample(rows, len(rows))
@@ -36,13 +37,13 @@ def files_of(spark, folder):
 
 
 @pytest.mark.parametrize(
-    "name, by_word, end_id, code",
-    [(WORD_TOKENIZER, True, 2, "H"), ("byte_bpe_50k.json", False, 70_000, "I")],
+    "name, kind, end_id, code",
+    [(WORD_TOKENIZER, WordEncoder, 2, "H"), ("byte_bpe_50k.json", Encoder, 70_000, "I")],
 )
-def test_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, name, by_word, end_id, code):
+def test_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, name, kind, end_id, code):
     rows, path = awkward_rows(), tokenizer_file(name)
     documents = documents_of(spark, rows, "start", "token_ids")
-    write_token_files(documents, str(tmp_path), Encoder(path, by_word), end_id, file_bytes=2000)
+    write_token_files(documents, str(tmp_path), kind(spark, path), end_id, file_bytes=2000)
 
     tokenizer, expected, all_ids = Tokenizer.from_file(path), [], []
     for doc_id, text in sorted(rows, key=place_of):
@@ -60,7 +61,7 @@ def test_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, name, by_wor
 
 
 def test_a_damaged_frame_fails_only_the_reads_that_need_it(spark, tmp_path):
-    encoder = Encoder(tokenizer_file(WORD_TOKENIZER))
+    encoder = WordEncoder(spark, tokenizer_file(WORD_TOKENIZER))
     write_token_files(documents_of(spark, [(1, "one"), (2, "")]), str(tmp_path), encoder, 2)
     # The first frame's first id is corrupted on purpose.
     file = files_of(spark, tmp_path)[0]
@@ -74,11 +75,22 @@ def test_a_damaged_frame_fails_only_the_reads_that_need_it(spark, tmp_path):
 
 
 def test_no_documents_give_no_files(spark, tmp_path):
-    encoder = Encoder(tokenizer_file(WORD_TOKENIZER), by_word=True)
+    encoder = WordEncoder(spark, tokenizer_file(WORD_TOKENIZER))
     write_token_files(documents_of(spark, []), str(tmp_path), encoder, 2)
     assert read_token_files(spark, str(tmp_path)).isEmpty() and not files_of(spark, tmp_path)
 
 
-def test_a_tokenizer_that_encodes_blanks_is_not_used_word_by_word():
-    with pytest.raises(ValueError, match="white space"):
-        Encoder(tokenizer_file("byte_bpe_50k.json"), by_word=True)
+@pytest.mark.parametrize("room", [3000, 1 << 20])
+def test_remembered_words_give_the_same_ids(spark, monkeypatch, room):
+    monkeypatch.setattr("planledger.llm.word_memory.MAX_BYTES", room)
+    batches = [pa.record_batch({"text": pa.array([t], pa.string())}) for _, t in awkward_rows()]
+    by_word, whole = (
+        [ids.to_pylist() for _, ids in kind(spark, tokenizer_file(WORD_TOKENIZER)).encode(batches)]
+        for kind in (WordEncoder, Encoder)
+    )
+    assert by_word == whole
+
+
+def test_a_tokenizer_that_encodes_blanks_is_not_used_word_by_word(spark):
+    with pytest.raises(ValueError, match="word by word"):
+        WordEncoder(spark, tokenizer_file("byte_bpe_50k.json"))
