@@ -402,6 +402,24 @@ case(
         *[stored(6, SHOW, "x") | {"treatment_code": "4"}] * 2,
     ],
 )
+case(
+    "pending_change_outcomes",
+    [
+        (1, 2, *PLAN_SCAN, TIER_1, "5.00", "5.00", "already_set"),
+        (2, 1, *PLAN_SCAN, TIER_1, "4.00", None, "nothing_to_update"),
+        (3, 1, *PLAN_SCAN, TIER_1, "5.00", None, "applied"),
+        (4, 1, *PLAN_SCAN, "static_tier_3", "5.00", None, "no_live_tier"),
+        (5, 1, *PLAN_SCAN, BANNER, None, None, "already_set"),
+    ],
+    builds=[{}, {}],
+    build_details=[
+        detail(2, TIER_1, "5", None),
+        detail(1, TIER_1, "4", "3"),
+        detail(1, TIER_1, "5", None),
+        detail(1, "static_tier_3", "5", None),
+        detail(1, BANNER, None, "gone"),
+    ],
+)
 
 
 @pytest.fixture(scope="module")
