@@ -1,15 +1,14 @@
 """SentencePiece encoding by shared-prefix Viterbi, and decoding.
 
-No piece reaches from one word into the next, so a task segments each distinct word of a slice of
-texts only once. It takes the words in sorted order, which is a depth-first walk of their trie, and
-keeps the forward scores of the prefix that a word shares with the one before.
+No piece reaches from one word into the next, so a worker segments only the distinct words that it
+hasn't met yet. It takes them in sorted order, which is a depth-first walk of their trie, and keeps
+the forward scores of the prefix that a word shares with the one before.
 """
 
-import os
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +18,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from planledger.llm.batches import in_slices, spell_out
+from planledger.llm.word_memory import IDS, WordMemory
 
 MARK = "▁"
 
@@ -26,7 +26,6 @@ _SLICE_BYTES = 6 << 20
 _REMEMBERED_PAIRS = 1 << 18
 # How much less likely than the rarest piece a unigram model takes an unknown character to be.
 _UNKNOWN_PENALTY = 10.0
-_WORD_START = re.compile(f"{MARK}(?<!{MARK}{MARK})".encode())
 # No UTF-8 text holds this byte.
 _CUT = b"\xff"
 
@@ -68,6 +67,7 @@ class Segmenter:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
+        self.isolates_line_feeds = bool(vocabulary.byte_ids) and "\n" not in "".join(vocabulary.ids)
         self._stems = {piece[:end] for piece in vocabulary.ids for end in range(1, len(piece))}
         self._unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
         self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._merging_leaves_apart)
@@ -80,7 +80,9 @@ class Segmenter:
         path: list[tuple[float, str, list[int]]] = [(0.0, "", [0])]
         previous = ""
         for word in words:
-            del path[len(os.path.commonprefix((previous, word))) + 1 :]
+            while not word.startswith(previous):
+                previous = previous[:-1]
+                path.pop()
             for end in range(len(path), len(word) + 1):
                 best_score, best_piece, starts = float("-inf"), "", []
                 for start in path[-1][2]:
@@ -98,6 +100,12 @@ class Segmenter:
             previous = word
             yield self._trace_back(path)
 
+    def segment_sorted(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word, worked out in the order of their trie."""
+        order = pc.sort_indices(words)
+        ids = pa.array(self.segment(words.take(order).to_pylist()), IDS, size=len(words))
+        return ids.take(pc.sort_indices(order))
+
     def _trace_back(self, path: list[tuple[float, str, list[int]]]) -> list[int]:
         vocabulary, ids, end = self._vocabulary, [], len(path) - 1
         while end:
@@ -129,19 +137,19 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     Null stays null, and an empty text has no ids. Control strings such as ``</s>`` in a text are
     ordinary text. The model file need only be readable where the job is started.
     """
-    model = SentencePieceProcessor(model_file=model_path)
-    vocabulary = Vocabulary.of(model)
+    # A Python worker keeps its copy of a broadcast value from one task to the next.
+    state = SimpleNamespace(model=SentencePieceProcessor(model_file=model_path), memory=None)
+    shared = documents.sparkSession.sparkContext.broadcast(state)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(vocabulary)
+        worker = shared.value
+        if worker.memory is None:
+            worker.segmenter, worker.memory = Segmenter(Vocabulary.of(worker.model)), WordMemory()
         for batch in in_slices(batches, _SLICE_BYTES):
-            texts = _marked_words(batch["text"], model)
-            words = texts.values.dictionary_encode()
-            order = pc.sort_indices(words.dictionary)
-            walk = words.dictionary.take(order).cast(pa.string()).to_pylist()
-            ids = pa.array(segmenter.segment(walk), pa.list_(pa.int32()), size=len(walk))
-            ids = spell_out(texts.offsets, words.indices, ids.take(pc.sort_indices(order)))
-            yield batch.append_column("piece_ids", ids)
+            texts = _marked_words(batch["text"], worker.model, worker.segmenter.isolates_line_feeds)
+            words = texts.values.cast(pa.string()).dictionary_encode()
+            ids = worker.memory.ids_of(words.dictionary, worker.segmenter.segment_sorted)
+            yield batch.append_column("piece_ids", spell_out(texts.offsets, words.indices, ids))
 
     rows = documents.drop("piece_ids")
     schema = StructType([*rows.schema]).add("piece_ids", ArrayType(IntegerType()))
@@ -173,11 +181,16 @@ def encode_and_verify(documents: DataFrame, model_path: str) -> DataFrame:
     )
 
 
-def _marked_words(texts: pa.Array, model: SentencePieceProcessor) -> pa.ListArray:
-    """Each text as the model normalizes it, cut before every run of marks."""
-    cut = _CUT + MARK.encode()
-    marked = (model.normalize(text or "").encode() for text in texts.to_pylist())
-    return pc.split_pattern(pa.array([_WORD_START.sub(cut, text) for text in marked]), _CUT)
+def _marked_words(texts: pa.Array, model: SentencePieceProcessor, by_line: bool) -> pa.ListArray:
+    """Each text as the model normalizes it, cut before each run of marks, and ``by_line``."""
+    mark = MARK.encode()
+    marked = pa.array([model.normalize(text or "") for text in texts.to_pylist()], pa.binary())
+    cuts = {mark: _CUT + mark, mark + _CUT: mark}
+    if by_line:
+        cuts[b"\n"] = _CUT + b"\n" + _CUT
+    for old, new in cuts.items():
+        marked = pc.replace_substring(marked, old, new)
+    return pc.split_pattern(marked, _CUT)
 
 
 def _surface(model: SentencePieceProcessor, piece_id: int) -> bytes:
