@@ -73,6 +73,7 @@ def _refused_builds(visits: DataFrame) -> DataFrame:
             changed = assumed.subtract(refused).union(refused.subtract(assumed))
             firsts = changed.groupBy("component").agg(F.min("block").alias("first_change"))
             visits = lookup(visits, firsts, ["component"], "inner")
+            # The first condition reaches the scan, and most components have only block 0.
             if visits.where("block > 0 AND block > first_change").isEmpty():
                 return refused
             visits = materialize(_unsettled(visits.drop("found", "shared_in_block"), refused))

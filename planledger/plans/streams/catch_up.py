@@ -1,8 +1,8 @@
 """Each job takes in the files that its stream hasn't seen yet, and returns its table.
 
 Files arrive in ``arrivals_dir``, by default the streamed table's place in ``data_dir``. The other
-tables come from ``data_dir``, which may be a store.
-Run again with the same ``store_dir``, a job goes on where it stopped.
+tables come from ``data_dir``, which may be a store. Run again with the same ``store_dir``, a job
+goes on where it stopped.
 """
 
 from collections.abc import Callable

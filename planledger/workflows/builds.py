@@ -35,7 +35,7 @@ _PLANS_PER_BUILD = 100
 def build_sheets(
     store: Store, run: Run, sheet_ids: Collection[int] | None = None, inherit: bool = False
 ) -> Snapshot:
-    """Make a build of every sheet that has all its columns and no build yet.
+    """Make a build of every sheet that has all its columns and isn't built yet.
 
     Name, ticket and notes come from the sheet. Old values are the targets' own, or with
     ``inherit`` the effective ones. Rows that can't be used go to ``rejected_rows``.

@@ -29,7 +29,7 @@ from planledger.workflows.validation import ERROR_ORDER, checked_rows, of_sheets
 
 @scratch_scope()
 def release(store: Store, run: Run, sheet_ids: Collection[int] | None = None) -> Snapshot:
-    """Release the clean sheets that have no build yet, as if one by one in ``sheet_id`` order.
+    """Release the clean sheets that aren't built yet, as if one by one in ``sheet_id`` order.
 
     Each gets a deployed build whose old values are what the sheets before it left, so it can be
     rolled back like any other. Sheets with errors are held back, and ``release_errors`` keeps the
