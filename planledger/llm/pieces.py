@@ -8,6 +8,7 @@ the forward scores of the prefix that a word shares with the one before.
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from sys import intern
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from planledger.llm.word_memory import IDS, WordMemory
 
 MARK = "▁"
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 3 << 20
 _REMEMBERED_PAIRS = 1 << 18
 # How much less likely than the rarest piece a unigram model takes an unknown character to be.
 _UNKNOWN_PENALTY = 10.0
@@ -91,6 +92,7 @@ class Segmenter:
                         starts.append(start)
                     if (merges and best_piece) or (piece not in scores and end - start > 1):
                         continue
+                    piece = intern(piece)
                     score, before, _ = path[start]
                     score += scores.get(piece, self._unknown_score)
                     if score > best_score and (not merges or stay_apart(before, piece)):

@@ -5,7 +5,7 @@ from collections.abc import Callable
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_BYTES = 56 << 20
+MAX_BYTES = 48 << 20
 IDS = pa.list_(pa.int32())
 
 
@@ -13,17 +13,22 @@ class WordMemory:
     """Keeps words and their ids until it is full. Frequent words come early, so they are in it."""
 
     def __init__(self):
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], IDS)
+        self._parts: list[pa.RecordBatch] = []
 
     def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
         """The ids of some distinct words, of which only unknown ones are given to ``encode``."""
-        places = pc.inverse_permutation(pc.index_in(self._words, words), max_index=len(words) - 1)
-        new = words.filter(places.is_null())
-        ids = pa.concat_arrays([self._ids, encode(new)])
-        places = pc.replace_with_mask(
-            places, places.is_null(), pa.array(range(len(self._ids), len(ids)), places.type)
-        )
-        if self._words.nbytes + new.nbytes + ids.nbytes <= MAX_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(places)
+        known = pa.chunked_array([part["word"] for part in self._parts], pa.string())
+        places = pc.index_in(known, words)
+        known_ids = pa.chunked_array([part["ids"] for part in self._parts], IDS)
+        found = known_ids.filter(places.is_valid())
+        order = pc.inverse_permutation(places.drop_null().combine_chunks(), len(words) - 1)
+        new = words.filter(order.is_null())
+        # Arrow would hold on to what the last slice needed, on top of what encoding needs.
+        pa.default_memory_pool().release_unused()
+        added = pa.record_batch({"word": new, "ids": encode(new)})
+        if len(new) and sum(part.nbytes for part in [*self._parts, added]) <= MAX_BYTES:
+            self._parts.append(added)
+
+        new_order = pa.array(range(len(found), len(words)), order.type)
+        ids = pa.concat_arrays([*found.chunks, added["ids"]])
+        return ids.take(pc.replace_with_mask(order, order.is_null(), new_order))
