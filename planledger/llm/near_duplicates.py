@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from planledger.llm.batches import in_slices, offsets_of
 from planledger.llm.parity_sketches import Similarity
-from planledger.llm.subsets import DocumentSet, by_lot, crowded_keys, with_stripe
+from planledger.llm.subsets import (
+    DocumentSet,
+    broadcast_if_small,
+    by_lot,
+    crowded_keys,
+    with_stripe,
+)
 from planledger.operators.graphs import connected_components
 from planledger.operators.keyed import keep_last, lookup, shuffle_partitions
 from planledger.sources.scratch import keeping_only_result, materialize
@@ -168,9 +174,10 @@ def _hopeful_members(buckets: DataFrame, sets: DataFrame, similarity: Similarity
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs of ``doc_id`` and ``centre`` whose sets are linked."""
-    centres = sets.toDF("centre", "centre_size", "centre_shingles")
-    compared = lookup(pairs.where("doc_id <> centre").distinct(), sets, ["doc_id"], "inner")
-    compared = lookup(compared, centres, ["centre"], "inner")
+    pairs = materialize(pairs.where("doc_id <> centre").distinct())
+    centres = DocumentSet(pairs.selectExpr("centre AS doc_id")).keep(sets)
+    centres = centres.toDF("centre", "centre_size", "centre_shingles")
+    compared = lookup(sets.join(broadcast_if_small(pairs), "doc_id"), centres, ["centre"], "inner")
     total_size = F.col("size") + F.col("centre_size")
     difference = total_size - 2 * F.size(F.array_intersect("shingles", "centre_shingles"))
     return compared.where(similarity.may_link(difference, total_size)).select("doc_id", "centre")
@@ -185,15 +192,18 @@ def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of buckets that span several components, by ``neighbourhood``.
 
-    Similar documents share many buckets. Those with the same least member are examined as one.
+    Similar documents share many buckets, which are examined as one: a bucket leads to its least
+    member, and from there to the least member of any bucket that this one is in.
     """
     members = materialize(members)
     spans = members.groupBy("signature").agg(
-        F.min("doc_id").alias("neighbourhood"),
+        F.min("doc_id").alias("least"),
         (F.min("component_id") < F.max("component_id")).alias("is_mixed"),
     )
     mixed = lookup(members, spans.where("is_mixed"), ["signature"], "inner")
-    return mixed.select("neighbourhood", "doc_id", "component_id").distinct()
+    mixed = materialize(mixed.select("least", "doc_id", "component_id").distinct())
+    onward = mixed.groupBy("doc_id").agg(F.min("least")).toDF("least", "neighbourhood")
+    return lookup(mixed, onward, ["least"], "inner").drop("least").distinct()
 
 
 def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
@@ -236,6 +246,6 @@ def _links_in_tiles(
 
     weights = sets.groupBy("doc_id").agg(F.sum(F.col("size") + _SET_OVERHEAD).alias("weight"))
     members = materialize(lookup(unsettled, weights, ["doc_id"], "inner"))
-    filled = lookup(_tiles(members, tile_shingles), sets, ["doc_id"], "inner")
+    filled = _tiles(members, tile_shingles).join(DocumentSet(members).keep(sets), "doc_id")
     tiles = filled.groupBy("neighbourhood", "low", "high")
     return tiles.applyInArrow(link, "source bigint, dest bigint")
