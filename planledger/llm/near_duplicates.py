@@ -1,4 +1,4 @@
-"""An exact Jaccard join of word shingles through parity sketches, with groups as its result.
+"""An exact Jaccard join of word shingles through parity sketches.
 
 1. Documents with equal sets are reduced to one representative.
 2. Representatives meet in buckets by the blocks of their sketches, each by its rarest blocks.
@@ -49,18 +49,7 @@ def similarity_groups(
     null one, is linked with nothing. Rows that share an id are one document with several texts,
     each of which can link it. A row without an id takes no part and has a null component.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-    described = materialize(_describe(texts, similarity))
-    linkable = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("dest"))
-    classes = materialize(lookup(linkable, firsts, ["fingerprint"]).select("doc_id", "dest"))
-    representatives = classes.where("doc_id = dest")
-
-    wanted = _SAMPLED_DOCUMENTS_PER_TASK * shuffle_partitions(documents.sparkSession)
-    share = wanted / max(wanted, described.count())
-    buckets = _buckets(DocumentSet(representatives).keep(texts), similarity, share)
-    sets = materialize(_sets(DocumentSet(buckets).keep(texts), similarity))
-    members = _hopeful_members(buckets, sets, similarity)
+    described, classes, sets, members = _candidates(documents, similarity)
     star_links = materialize(_verified(members.select("doc_id", "centre"), sets, similarity))
     outer = members.where("doc_id <> centre").select("signature", "doc_id")
     unsettled = _unsettled(_with_component(outer, star_links))
@@ -70,6 +59,21 @@ def similarity_groups(
     return _with_component(described.select("doc_id", "n_shingles"), links)
 
 
+def similar_pairs(
+    documents: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
+) -> tuple[DataFrame, DataFrame]:
+    """The whole join: ``doc_id`` and ``class_id`` of equal sets, and all linked pairs of classes.
+
+    A class is named by its least id. Rows are treated as in :func:`similarity_groups`, which is
+    the one to use for deduplication: a group of near copies has quadratically many pairs.
+    """
+    _, classes, sets, members = _candidates(documents, similarity)
+    alone = _unsettled(members.selectExpr("signature", "doc_id", "doc_id AS component_id"))
+    links = _links_in_tiles(alone, sets, similarity, tile_shingles, every_link=True)
+    pairs = links.select(F.least(*links.columns), F.greatest(*links.columns)).distinct()
+    return classes.distinct().toDF("doc_id", "class_id"), pairs.toDF("class_id", "other_class_id")
+
+
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of the least id of each group. Rows without an id all stay."""
     groups = similarity_groups(documents, similarity).where(F.isnotnull("doc_id"))
@@ -83,6 +87,22 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return single.unionByName(keep_last(repeated, ["doc_id"], F.to_json(F.struct("*"))))
 
 
+def _candidates(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
+    """The rows' sizes, each id with its class, the candidates' sets, and the buckets' members."""
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+    described = materialize(_describe(texts, similarity))
+    linkable = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    firsts = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("dest"))
+    classes = materialize(lookup(linkable, firsts, ["fingerprint"]).select("doc_id", "dest"))
+    representatives = classes.where("doc_id = dest")
+
+    wanted = _SAMPLED_DOCUMENTS_PER_TASK * shuffle_partitions(documents.sparkSession)
+    share = wanted / max(wanted, described.count())
+    buckets = _buckets(DocumentSet(representatives).keep(texts), similarity, share)
+    sets = materialize(_sets(DocumentSet(buckets).keep(texts), similarity))
+    return described, classes, sets, _hopeful_members(buckets, sets, similarity)
+
+
 def _shingled(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -233,7 +253,11 @@ def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
 
 
 def _links_in_tiles(
-    unsettled: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int
+    unsettled: DataFrame,
+    sets: DataFrame,
+    similarity: Similarity,
+    tile_shingles: int,
+    every_link: bool = False,
 ) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         ids, groups, own, low, high = (
@@ -241,7 +265,8 @@ def _links_in_tiles(
         )
         shingles = [each.values.to_numpy().view(np.uint64) for each in tile["shingles"]]
         left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-        found = np.array(list(similarity.links(shingles, groups, left, right)), int).reshape(-1, 2)
+        found = similarity.links(shingles, groups, left, right, every_link)
+        found = np.array(list(found), int).reshape(-1, 2)
         return pa.table({"source": ids[found[:, 0]], "dest": ids[found[:, 1]]})
 
     weights = sets.groupBy("doc_id").agg(F.sum(F.col("size") + _SET_OVERHEAD).alias("weight"))

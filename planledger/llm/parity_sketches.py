@@ -68,9 +68,14 @@ class Similarity:
         return difference * (100 + self.percent) <= total_size * (100 - self.percent)
 
     def links(
-        self, sets: list[np.ndarray], groups: np.ndarray, left: np.ndarray, right: np.ndarray
+        self,
+        sets: list[np.ndarray],
+        groups: np.ndarray,
+        left: np.ndarray,
+        right: np.ndarray,
+        every_link: bool = False,
     ) -> Iterator[tuple[int, int]]:
-        """Enough links between the ``left`` and ``right`` sets to connect all that any connects.
+        """Every link between the ``left`` and ``right`` sets, or just enough to connect them.
 
         Sets of one group are known to be connected and aren't compared. A pair's shingles are
         only compared if the Hamming distance of its sketches allows a link.
@@ -87,8 +92,9 @@ class Similarity:
                     continue
                 difference = len(np.setxor1d(sets[one], sets[other], assume_unique=True))
                 if self.may_link(difference, sizes[one] + sizes[other]):
-                    groups[groups == groups[other]] = groups[one]
                     yield one, other
+                    if not every_link:
+                        groups[groups == groups[other]] = groups[one]
 
     def _max_difference(self, smaller_size: int) -> int:
         return smaller_size * (100 - self.percent) // self.percent

@@ -6,18 +6,19 @@ import numpy as np
 import pytest
 
 from planledger.llm import near_duplicates
-from planledger.llm.near_duplicates import drop_near_duplicates, similarity_groups
+from planledger.llm.near_duplicates import drop_near_duplicates, similar_pairs, similarity_groups
 from planledger.llm.parity_sketches import Similarity, bit_sketch
 from tests.llm.support import ODD_ROWS, documents_of, lowered, prose, words_of
 from tests.support.tables import bag
 
 
-def by_all_pairs(rows, similarity):
-    def shingles(text):
-        words, width = words_of(lowered(text)), similarity.shingle_words
-        return {tuple(words[n : n + width]) for n in range(max(len(words) - width, 0) + 1)} - {()}
+def shingles_of(text, width):
+    words = words_of(lowered(text))
+    return frozenset(tuple(words[n : n + width]) for n in range(max(len(words) - width, 0) + 1))
+
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+def by_all_pairs(rows, similarity):
+    sets = [(doc_id, shingles_of(text, similarity.shingle_words) - {()}) for doc_id, text in rows]
     component = {doc_id: doc_id for doc_id, _ in rows}
     linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
     for (one, a), (other, b) in combinations(linkable, 2):
@@ -64,6 +65,15 @@ def test_groups_equal_those_of_all_pairs(request, session, similarity, tile_shin
     assert bag(found) == by_all_pairs(rows, similarity)
 
 
+def test_the_join_has_every_link_between_classes(spark):
+    rows, classes = families(1), {}
+    members = [(n, classes.setdefault(shingles_of(text, 5), n)) for n, text in rows]
+    linked = ((a, b) for a, b in combinations(classes, 2) if 5 * len(a & b) >= 4 * len(a | b))
+    membership, pairs = similar_pairs(documents_of(spark, rows), tile_shingles=10_000)
+    assert bag(membership) == Counter(members)
+    assert bag(pairs) == Counter((classes[one], classes[other]) for one, other in linked)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 95, 100])
 def test_sets_at_the_threshold_share_more_signatures_than_either_can_spare(percent):
     similarity, source = Similarity(percent=percent), np.random.default_rng(percent)
