@@ -15,7 +15,7 @@ from planledger.sources.scratch import keeping_only_result, materialize
 
 WINDOW_WORDS = 10
 
-_PLACE = ["phrase", *DOCUMENT_KEY, "start"]
+_PLACE = ["phrase_id", *DOCUMENT_KEY, "start"]
 
 
 def build_index(documents: DataFrame, path: str | None = None) -> DataFrame:
@@ -51,29 +51,32 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     order, with at most ``slop`` others between them in all; 0 asks for the exact phrase. Of the
     matches with one start, the shortest is returned. A phrase without words matches nothing.
     """
-    words = _ranked_words(index, phrases)
-
-    def starts_by(rarity: Column) -> DataFrame:
-        chosen = broadcast_if_small(words.where(rarity).select("term", "phrase", "offset"))
-        shifted = index.join(chosen, "term").withColumn("shift", _shifts(slop))
-        return shifted.withColumn("start", F.expr("position - offset - shift")).select(*_PLACE)
-
-    rarest = starts_by(F.expr("rarity = 1"))
-    next_rarest = starts_by(F.expr("rarity = least(2, length)"))
-    candidates = materialize(rarest.intersect(next_rarest))
-
-    expected = candidates.join(broadcast_if_small(words), "phrase").withColumn(
-        "shift", _shifts(slop)
-    )
-    expected = expected.withColumn("position", F.expr("start + offset + shift"))
-    postings = DocumentSet(candidates).keep(index)
-    postings = postings.join(broadcast_if_small(words.select("term")), "term", "left_semi")
-    found = lookup(expected, postings, [*DOCUMENT_KEY, "position", "term"], "left_semi")
+    distinct = phrases.select("phrase").distinct()
+    numbered = materialize(distinct.withColumn("phrase_id", F.monotonically_increasing_id()))
+    words = broadcast_if_small(_ranked_words(index, numbered))
+
+    def postings_of(some_words: DataFrame, postings: DataFrame) -> DataFrame:
+        return postings.join(some_words.select("term"), "term", "left_semi")
+
+    def confirmed(places: DataFrame, some_words: DataFrame, postings: DataFrame) -> DataFrame:
+        """Each place with those of its phrase's words that stand where they should."""
+        expected = places.join(some_words, "phrase_id").withColumn("shift", _shifts(slop))
+        expected = expected.withColumn("position", F.expr("start + offset + shift"))
+        return lookup(expected, postings, [*DOCUMENT_KEY, "position", "term"], "left_semi")
+
+    rare = materialize(postings_of(words.where("rarity <= 2"), index))
+    anchors = rare.join(words.where("rarity = 1"), "term").withColumn("shift", _shifts(slop))
+    starts = anchors.withColumn("start", F.expr("position - offset - shift")).select(*_PLACE)
+    candidates = confirmed(starts, words.where("rarity = least(2, length)"), rare)
+    candidates = materialize(candidates.select(*_PLACE).distinct())
+
+    found = confirmed(candidates, words, postings_of(words, DocumentSet(candidates).keep(index)))
     walked = found.groupBy(*_PLACE, "length").agg(
         _walk(F.sort_array(F.collect_list(F.struct("offset", "shift")))).alias("walk")
     )
-    return walked.where("walk.offset = length").selectExpr(
-        *_PLACE, "start + length - 1 + walk.shift AS end"
+    matches = lookup(walked.where("walk.offset = length"), numbered, ["phrase_id"], "inner")
+    return matches.selectExpr(
+        "phrase", *DOCUMENT_KEY, "start", "start + length - 1 + walk.shift AS end"
     )
 
 
@@ -117,13 +120,12 @@ def decontaminate(
 
 def _ranked_words(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """Each phrase's terms with their ``offset`` and ``rarity``, 1 for the rarest in the corpus."""
-    split = phrases.select("phrase").distinct().withColumn("terms", terms("phrase"))
-    words = split.select(
-        "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
+    words = phrases.withColumn("terms", terms("phrase")).select(
+        "phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )
     vocabulary = broadcast_if_small(materialize(words.select("term").distinct()))
     frequencies = index.join(vocabulary, "term", "left_semi").groupBy("term").count()
-    rarity = F.row_number().over(Window.partitionBy("phrase").orderBy("count", "offset"))
+    rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy("count", "offset"))
     return materialize(lookup(words, frequencies, ["term"]).withColumn("rarity", rarity))
 
 
