@@ -5,9 +5,11 @@ hasn't met yet. It takes them in sorted order, which is a depth-first walk of th
 the forward scores of the prefix that a word shares with the one before.
 """
 
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from math import inf
 from sys import intern
 from types import SimpleNamespace
 
@@ -25,6 +27,8 @@ MARK = "▁"
 
 _SLICE_BYTES = 3 << 20
 _REMEMBERED_PAIRS = 1 << 18
+# Words share their work down to this depth of the trie. Below it, a character takes 16 bytes.
+_SHARED_DEPTH = 256
 # How much less likely than the rarest piece a unigram model takes an unknown character to be.
 _UNKNOWN_PENALTY = 10.0
 # No UTF-8 text holds this byte.
@@ -78,29 +82,34 @@ class Segmenter:
         scores, merges = self._vocabulary.scores, self._vocabulary.merges
         stems, stay_apart = self._stems, self._stay_apart
         # Per trie node on the way down: forward score, last piece, and where unended pieces start.
-        path: list[tuple[float, str, list[int]]] = [(0.0, "", [0])]
+        forward, last_pieces, branches = array("d", [0.0]), [""], [[0]]
         previous = ""
         for word in words:
             while not word.startswith(previous):
                 previous = previous[:-1]
-                path.pop()
-            for end in range(len(path), len(word) + 1):
-                best_score, best_piece, starts = float("-inf"), "", []
-                for start in path[-1][2]:
+            shared = len(previous) + 1
+            del forward[shared:], last_pieces[shared:], branches[shared:]
+            starts = branches[-1]
+            for end in range(shared, len(word) + 1):
+                best_score, best_piece = -inf, ""
+                unended, starts = starts, []
+                for start in unended:
                     piece = word[start:end]
                     if piece in stems:
                         starts.append(start)
                     if (merges and best_piece) or (piece not in scores and end - start > 1):
                         continue
                     piece = intern(piece)
-                    score, before, _ = path[start]
-                    score += scores.get(piece, self._unknown_score)
-                    if score > best_score and (not merges or stay_apart(before, piece)):
+                    score = forward[start] + scores.get(piece, self._unknown_score)
+                    if score > best_score and (not merges or stay_apart(last_pieces[start], piece)):
                         best_score, best_piece = score, piece
                 starts.append(end)
-                path.append((best_score, best_piece, starts))
-            previous = word
-            yield self._trace_back(path)
+                forward.append(best_score)
+                last_pieces.append(best_piece)
+                if end <= _SHARED_DEPTH:
+                    branches.append(starts)
+            previous = word[:_SHARED_DEPTH]
+            yield self._trace_back(last_pieces)
 
     def segment_sorted(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word, worked out in the order of their trie."""
@@ -108,10 +117,10 @@ class Segmenter:
         ids = pa.array(self.segment(words.take(order).to_pylist()), IDS, size=len(words))
         return ids.take(pc.sort_indices(order))
 
-    def _trace_back(self, path: list[tuple[float, str, list[int]]]) -> list[int]:
-        vocabulary, ids, end = self._vocabulary, [], len(path) - 1
+    def _trace_back(self, last_pieces: list[str]) -> list[int]:
+        vocabulary, ids, end = self._vocabulary, [], len(last_pieces) - 1
         while end:
-            piece = path[end][1]
+            piece = last_pieces[end]
             if piece in vocabulary.ids:
                 ids.append(vocabulary.ids[piece])
             elif vocabulary.byte_ids:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -50,6 +51,24 @@ def test_every_text_survives_the_round_trip(spark, path, model):
     assert encode_and_verify(documents_of(spark, []), path).isEmpty()
 
 
+@pytest.mark.parametrize("length", [254, 255, 256, 700])
+def test_words_may_part_after_a_long_common_prefix(model, length):
+    prefix = "".join(random.Random(5).choices("aeinst", k=length))
+    texts = [*sorted(prefix + end for end in ("", "a", "ation", "ing", "s")), "then"]
+    found = Segmenter(Vocabulary.of(model)).segment(map(model.normalize, texts))
+    assert list(found) == model.encode(texts)
+
+
+def test_a_huge_word_takes_few_bytes_per_character(model):
+    segmenter, text = Segmenter(Vocabulary.of(model)), "nation" * 10_000
+    tracemalloc.start()
+    found = list(segmenter.segment(map(model.normalize, [text, "then"])))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == model.encode([text, "then"])
+    assert peak < 40 * len(text)
+
+
 def test_decoding_skips_control_and_unknown_ids_and_marks_broken_bytes(spark, path, model):
     broken_byte = model.piece_to_id("<0xE2>")
     ids = [1, *model.encode("a▁b"), None, -5, 99_999, broken_byte, 2]
