@@ -1,12 +1,13 @@
 """From wanted values to the changes of a build, by comparing them with the live tables.
 
-A ``wanted`` row has a ``build_id``, an entity, a map ``new_values`` from setting to value, and a
-``position`` that says in which order it was asked for. Changes keep the position, so the later of
-two conflicting requests is also deployed later. Rows pass the joins whole and become one row per
-setting only afterwards, when the settings that change nothing can be dropped at once.
+A ``wanted`` row has a ``build_id`` with its ``origin_id``, an entity, a map ``new_values`` from
+setting to value, and a ``position`` that says in which order it was asked for. Changes are sorted
+by build and position, so the later of two conflicting requests is also deployed later. Rows pass
+the joins whole and become one row per setting only afterwards, when the settings that change
+nothing can be dropped at once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.changes import (
@@ -19,13 +20,15 @@ from planledger.functions.changes import (
 from planledger.functions.text import differ
 from planledger.model import ENTITY, TARGET
 from planledger.operators.inheritance import compare_with_current
-from planledger.operators.keyed import keep_last, lookup
-from planledger.operators.live import live_tier_names, own_value_maps
+from planledger.operators.keyed import keep_last, lookup, with_sieve
+from planledger.operators.live import live_tier_names, own_value_maps, packed_own_values
 from planledger.operators.ordered import in_order, previous_row
-from planledger.operators.requests import per_setting
+from planledger.operators.requests import as_requests, packed, per_setting, unpacked
 from planledger.sources.tables import Tables
 
-_CHANGE = ["build_id", *TARGET, "new_value", "old_value"]
+_BUILD = ["build_id", "origin_id"]
+_CHANGE = [*_BUILD, *TARGET, "new_value", "old_value"]
+_ORDER = ["build_id", "position", *TARGET, "new_value"]
 
 
 def exact_changes(wanted: DataFrame, tables: Tables) -> DataFrame:
@@ -34,16 +37,13 @@ def exact_changes(wanted: DataFrame, tables: Tables) -> DataFrame:
     Undoing such a build restores the own values exactly. Rows also need an ``entity_name``.
     The no-value marker counts as null, because that is how a stored change is read.
     """
-    compared = _per_setting(lookup(wanted, own_value_maps(tables), ENTITY), "own_values")
+    requests = _without_repeats(wanted, entity_name=F.min_by("entity_name", "position"))
+    requests = lookup(packed(requests), packed_own_values(tables), ENTITY)
     return (
-        compared.withColumns({name: without_marker(name) for name in ("new_value", "old_value")})
+        _unpacked_per_setting(_in_request_order(requests), "own_values")
+        .withColumns({name: without_marker(name) for name in ("new_value", "old_value")})
         .where(differ("new_value", "old_value"))
-        .groupBy(*_CHANGE)
-        .agg(
-            F.min_by("entity_name", "position").alias("entity_name"),
-            F.max("position").alias("position"),
-        )
-        .withColumn("operation", operation("new_value", "old_value"))
+        .select(*_CHANGE, "entity_name", operation("new_value", "old_value").alias("operation"))
     )
 
 
@@ -60,12 +60,14 @@ def inherited_changes(wanted: DataFrame, tables: Tables) -> DataFrame:
         .withColumn("procedure_id", procedure_or_marker("procedure_id"))
         .groupBy(*_CHANGE, "old_source")
         .agg(F.max("position").alias("position"))
+        .orderBy(*_ORDER)
+        .drop("position")
     )
 
 
 def final_requests(wanted: DataFrame, tables: Tables) -> DataFrame:
     """Each build's last sheet row per entity, less the tiers it lacks, with its ``own_values``."""
-    wanted = wanted.select("build_id", "sheet_id", *ENTITY, "entity_name", "position", "new_values")
+    wanted = wanted.select(*_BUILD, *ENTITY, "entity_name", "position", "new_values")
     last = keep_last(wanted, ["build_id", *ENTITY], "position")
     applicable = F.map_filter(
         "new_values", lambda name, _: ~is_tier(name) | F.array_contains("live_tiers", name)
@@ -82,9 +84,9 @@ def chained_changes(requests: DataFrame) -> DataFrame:
     """
     chained = in_order(requests, ENTITY, ["build_id"], previous=previous_row("new_values"))
     chained = chained.withColumn("old_values", F.coalesce("previous.new_values", "own_values"))
-    return _differences(chained, "old_values").select(
-        *_CHANGE, "entity_name", "position", operation("new_value", "old_value").alias("operation")
-    )
+    changes = _differences(chained, "old_values").select(*_CHANGE, "entity_name", "position")
+    changes = changes.orderBy(*_ORDER).drop("position")
+    return changes.withColumn("operation", operation("new_value", "old_value"))
 
 
 def net_changes(requests: DataFrame) -> DataFrame:
@@ -92,6 +94,36 @@ def net_changes(requests: DataFrame) -> DataFrame:
     return _differences(keep_last(requests, ENTITY, "build_id"), "own_values")
 
 
+def _without_repeats(wanted: DataFrame, **merged: Column) -> DataFrame:
+    """Wanted rows in which a build asks for a target's value once, at the last such position.
+
+    Only entities that a build may name twice are taken apart by setting. ``merged`` has the
+    aggregates for further columns to keep.
+    """
+    merged["position"] = F.max("position")
+    coded = wanted.withColumn("subject", F.xxhash64("build_id", *ENTITY))
+    repeated = coded.groupBy("subject").count().where("count > 1")
+    sifted = with_sieve(coded, repeated, ["subject"], "may_repeat")
+    values = (
+        per_setting(sifted.where("may_repeat"))
+        .withColumn("new_value", without_marker("new_value"))
+        .groupBy(*_BUILD, *TARGET, "new_value")
+        .agg(*(column.alias(name) for name, column in merged.items()))
+    )
+    single = sifted.where("NOT may_repeat").select(*_BUILD, *ENTITY, *merged, "new_values")
+    return single.unionByName(as_requests(values))
+
+
+def _in_request_order(requests: DataFrame) -> DataFrame:
+    """Packed requests sorted whole. Their settings keep that order as they are unpacked."""
+    return requests.orderBy("build_id", "position", *ENTITY, "new_values")
+
+
+def _unpacked_per_setting(requests: DataFrame, old_values: str) -> DataFrame:
+    values = per_setting(requests.withColumn(old_values, unpacked(old_values)), unpacked())
+    return values.withColumn("old_value", F.try_element_at(old_values, "setting_name"))
+
+
 def _per_setting(wanted: DataFrame, old_values: str) -> DataFrame:
     return per_setting(wanted).withColumn("old_value", F.try_element_at(old_values, "setting_name"))
 

@@ -1,6 +1,6 @@
 """From spreadsheet rows to requests: names become ids, and cells become one row per setting."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -21,10 +21,12 @@ from planledger.model import (
     TIER_SETTINGS,
     TREATMENT_LEVELS,
 )
-from planledger.operators.keyed import lookup, with_presence
+from planledger.operators.keyed import lookup, with_presence, with_sieve
 from planledger.sources.tables import Tables
 
 NAME_KEY = ["client_key", "plan_key"]
+# The cells from which the requested values are made.
+VALUE_CELLS = ["incentive_type", *SETTING_OF_DYNAMIC_CELL, *TIER_SETTINGS]
 
 
 def client_names(tables: Tables) -> DataFrame:
@@ -56,16 +58,23 @@ def with_name_keys(rows: DataFrame) -> DataFrame:
 def matched_rows(tables: Tables, barred_for: Column | None = None) -> DataFrame:
     """All sheet rows: usable ones once per entity that they name, others without ``entity_id``.
 
-    A job that needs both :func:`resolved` and :func:`rejected` rows reads and matches them only
-    here. ``barred_for`` may give a reason of the caller's own to reject a row.
+    Only the cells that are used later pass the join. :func:`rejected` rows keep all their cells, so
+    match :func:`doubtful_only` rows for them. ``barred_for`` may give a reason of the caller's own
+    to reject a row.
     """
-    rows = tables.import_rows.withColumn("reject_reason", F.lit(barred_for).cast("string"))
-    clients = client_names(tables).select(F.col("client_id").alias("entity_id"), "client_key")
-    plans = plan_names(tables).select(F.col("plan_id").alias("entity_id"), *NAME_KEY)
-    directory = plans.unionByName(clients, allowMissingColumns=True).selectExpr("*", "true sound")
-    fault = _reject_reason(client_found=F.lit(True), plan_found=F.isnotnull("plan_key"))
-    keyed = _with_procedure(with_name_keys(rows)).withColumn("sound", fault.isNull())
-    return lookup(keyed, directory, [*NAME_KEY, "sound"]).select(*rows.columns, *ENTITY)
+    directory = _directory(tables).selectExpr("*", "true sound")
+    matched = lookup(_keyed_rows(tables, barred_for), directory, [*NAME_KEY, "sound"])
+    cells = tables.import_rows.drop("reject_reason").columns
+    return matched.select(*cells, "reject_reason", *ENTITY)
+
+
+def doubtful_only(tables: Tables, barred_for: Column | None = None) -> Tables:
+    """The tables with all sheet rows that will be :func:`rejected`, and few of the others."""
+    names = with_name_keys(tables.import_rows).select(*NAME_KEY).distinct()
+    unknown = lookup(names, _directory(tables), NAME_KEY, "left_anti")
+    rows = with_sieve(_keyed_rows(tables, barred_for), unknown, NAME_KEY, "may_be_unknown")
+    rows = rows.where("may_be_unknown OR NOT sound").select(*tables.import_rows.columns)
+    return tables.replacing(import_rows=rows)
 
 
 def resolved(matched: DataFrame) -> DataFrame:
@@ -114,16 +123,33 @@ def with_requests(rows: DataFrame) -> DataFrame:
     def as_map(names: Sequence[str]) -> Column:
         return F.map_from_arrays(F.lit(names), F.array(*(values[name] for name in names)))
 
-    new_values = F.when(on_level(PLAN_TREATMENT), as_map(INCENTIVE_SETTINGS + TIER_SETTINGS))
     name = F.when(on_level(*CLIENT_LEVELS), F.col("client_name")).otherwise(F.col("plan_name"))
-    return rows.withColumns(
-        {"new_values": new_values.otherwise(as_map(INCENTIVE_SETTINGS)), "entity_name": name}
-    )
+    return rows.withColumns({"new_values": _of_sheet_settings(as_map), "entity_name": name})
+
+
+def packed(requests: DataFrame) -> DataFrame:
+    """Requests for a shuffle, with ``new_values`` as JSON, which is far smaller than a map.
+
+    Where the settings are just those of a sheet row, their names are left out.
+    """
+    is_usual = F.map_keys("new_values") == _of_sheet_settings(F.lit)
+    text = F.when(is_usual, F.to_json(F.map_values("new_values")))
+    return requests.withColumn("new_values", text.otherwise(F.to_json("new_values")))
+
+
+def unpacked(text: str = "new_values") -> Column:
+    """The map from setting to value that :func:`packed` values, or a map as JSON, stand for."""
+    usual = F.map_from_arrays(_of_sheet_settings(F.lit), F.from_json(text, "array<string>"))
+    named = F.from_json(text, "map<string, string>")
+    return F.when(F.col(text).startswith("["), usual).otherwise(named)
 
 
-def per_setting(requests: DataFrame) -> DataFrame:
-    """One row per entry of ``new_values``, as ``setting_name`` and ``new_value``."""
-    entry = F.explode("new_values").alias("setting_name", "new_value")
+def per_setting(requests: DataFrame, values: Column | str = "new_values") -> DataFrame:
+    """One row per entry of ``new_values``, as ``setting_name`` and ``new_value``.
+
+    For :func:`packed` requests, ``values`` are the :func:`unpacked` ones.
+    """
+    entry = F.explode(values).alias("setting_name", "new_value")
     return requests.select("*", entry).drop("new_values")
 
 
@@ -133,6 +159,25 @@ def as_requests(values: DataFrame) -> DataFrame:
     return wanted.drop("setting_name", "new_value")
 
 
+def _of_sheet_settings(make: Callable[[list[str]], Column]) -> Column:
+    """A column made from the sorted names of the settings that a sheet row sets on its level."""
+    with_tiers = make(sorted(INCENTIVE_SETTINGS + TIER_SETTINGS))
+    return F.when(on_level(PLAN_TREATMENT), with_tiers).otherwise(make(sorted(INCENTIVE_SETTINGS)))
+
+
+def _directory(tables: Tables) -> DataFrame:
+    clients = client_names(tables).select(F.col("client_id").alias("entity_id"), "client_key")
+    plans = plan_names(tables).select(F.col("plan_id").alias("entity_id"), *NAME_KEY)
+    return plans.unionByName(clients, allowMissingColumns=True)
+
+
+def _keyed_rows(tables: Tables, barred_for: Column | None) -> DataFrame:
+    """Sheet rows with their keys. They are ``sound`` if only an unknown name could reject them."""
+    rows = tables.import_rows.withColumn("reject_reason", F.lit(barred_for).cast("string"))
+    fault = _reject_reason(client_found=F.lit(True), plan_found=F.isnotnull("plan_key"))
+    return _with_procedure(with_name_keys(rows)).withColumn("sound", fault.isNull())
+
+
 def _with_procedure(rows: DataFrame) -> DataFrame:
     procedure = F.when(on_level(*TREATMENT_LEVELS), procedure_id("treatment_code"))
     return rows.withColumn("procedure_id", procedure)

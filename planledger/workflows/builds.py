@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planledger.model import SHEET_IMPORT_TYPE, TARGET, Run
+from planledger.model import ENTITY, SHEET_IMPORT_TYPE, TARGET, Run
 from planledger.operators.change_sets import exact_changes, inherited_changes
 from planledger.operators.changes import near_builds
 from planledger.operators.inheritance import chain_owners, with_client
@@ -13,7 +13,9 @@ from planledger.operators.keyed import new_id, with_counts, within
 from planledger.operators.live import narrowed_to
 from planledger.operators.registry import builds_from, new_builds, reopened
 from planledger.operators.requests import (
+    VALUE_CELLS,
     as_requests,
+    doubtful_only,
     matched_rows,
     rejected,
     resolved,
@@ -46,10 +48,12 @@ def build_sheets(
     builds = register_sheets(draft, sheets, run, SHEET_IMPORT_TYPE if inherit else None)
     # Only an exact build asks what a row's modify type is.
     is_unknown = F.lit(not inherit) & F.isnotnull("modify_type") & ~has_known_modify_type()
-    rows = rows_of(builds, tables, barred_for=F.when(is_unknown, "modify_type"))
+    barred_for = F.when(is_unknown, "modify_type")
+    wanted = wanted_by(rows_of(builds, tables, barred_for))
     compare = inherited_changes if inherit else exact_changes
-    changes = compare(*focus(wanted_by(rows), builds, tables))
-    store_changes(draft, builds, changes, Append("rejected_rows", rejected(rows, tables)))
+    changes = compare(*focus(wanted, builds, tables))
+    set_aside = Append("rejected_rows", rejected_rows_of(builds, tables, barred_for))
+    store_changes(draft, builds, SHEET_ORIGIN, changes, set_aside)
     return draft.publish()
 
 
@@ -67,7 +71,7 @@ def build_from_values(
     builds = register(draft, headers.withColumn("added_by", F.lit(run.user)), origin, run)
     wanted = as_requests(wanted.select("origin_id", *TARGET, "new_value", "position"))
     wanted = wanted.join(builds.select("origin_id", "build_id"), "origin_id")
-    store_changes(draft, builds, inherited_changes(*focus(wanted, builds, draft.tables)))
+    store_changes(draft, builds, origin, inherited_changes(*focus(wanted, builds, draft.tables)))
     return draft.publish()
 
 
@@ -91,12 +95,14 @@ def propose_build(store: Store, run: Run, build_name: str, wanted: DataFrame) ->
         return store.snapshot()
     wanted = wanted.select(
         F.lit(build.build_id).cast("bigint").alias("build_id"),
+        F.lit(build.origin_id).cast("bigint").alias("origin_id"),
         *TARGET,
         "new_value",
         F.lit(0).alias("position"),
         nothing.alias("entity_name"),
     )
-    store_changes(draft, builds, exact_changes(as_requests(wanted), draft.tables))
+    changes = exact_changes(as_requests(materialize(wanted)), draft.tables)
+    store_changes(draft, builds, build_name, changes)
     return draft.publish()
 
 
@@ -155,16 +161,30 @@ def register_sheets(
 
 
 def rows_of(builds: DataFrame, tables: Tables, barred_for: Column | None = None) -> DataFrame:
-    """The sheet rows behind some builds, read and matched once, each with its ``build_id``."""
-    rows = within(tables.import_rows, "sheet_id", builds.select("origin_id"))
+    """The matched sheet rows behind some builds, each with its ``build_id``."""
     ids = builds.select(F.col("origin_id").alias("sheet_id"), "build_id")
-    tables = tables.replacing(import_rows=rows.join(ids, "sheet_id"))
-    return materialize(matched_rows(tables, barred_for))
+    rows = _near_sheets(builds, tables).import_rows.join(ids, "sheet_id")
+    return matched_rows(tables.replacing(import_rows=rows), barred_for)
+
+
+def rejected_rows_of(
+    builds: DataFrame, tables: Tables, barred_for: Column | None = None
+) -> DataFrame:
+    """The unusable ones of :func:`rows_of`, with all their cells and the reason."""
+    doubtful = doubtful_only(_near_sheets(builds, tables), barred_for)
+    return rejected(rows_of(builds, doubtful, barred_for), tables)
+
+
+def _near_sheets(builds: DataFrame, tables: Tables) -> Tables:
+    rows = within(tables.import_rows, "sheet_id", builds.select("origin_id"))
+    return tables.replacing(import_rows=rows)
 
 
 def wanted_by(rows: DataFrame) -> DataFrame:
     """The values that the usable ones of :func:`rows_of` want, positioned as the rows are."""
-    return with_requests(resolved(rows)).withColumnRenamed("row_id", "position")
+    ids = ["build_id", "sheet_id AS origin_id", "row_id AS position", *ENTITY]
+    usable = resolved(rows).selectExpr(*ids, "client_name", "plan_name", *VALUE_CELLS)
+    return with_requests(materialize(usable))
 
 
 def focus(wanted: DataFrame, builds: DataFrame, tables: Tables) -> tuple[DataFrame, Tables]:
@@ -176,18 +196,24 @@ def focus(wanted: DataFrame, builds: DataFrame, tables: Tables) -> tuple[DataFra
 
 
 def store_changes(
-    draft: Draft, builds: DataFrame, changes: DataFrame, *alongside: Append
+    draft: Draft, builds: DataFrame, origin: str, changes: DataFrame, *alongside: Append
 ) -> DataFrame:
-    """Append and return new builds' changes as details. ``build_log`` gets a line per build."""
+    """Append and return new builds' sorted changes as details, with ids that rise in that order.
+
+    Details note their build's source, so that they can be listed by it without a join.
+    ``build_log`` gets a line per build.
+    """
     taken = draft.read("build_details").select("detail_id")
     if "quarantine" in draft:
         taken = taken.union(draft.read("quarantine").select("detail_id"))
     setting_ids = draft.read("setting_definitions").select("setting_name", "setting_id")
-    details = changes.join(setting_ids, "setting_name", "left").withColumnsRenamed(
-        {"new_value": "value_new", "old_value": "value_old"}
+    details = (
+        changes.withColumns({"detail_id": new_id(taken), "build_origin": F.lit(origin)})
+        .join(setting_ids, "setting_name", "left")
+        .withColumnsRenamed(
+            {"new_value": "value_new", "old_value": "value_old", "origin_id": "build_origin_id"}
+        )
     )
-    details = details.orderBy("build_id", "position", *TARGET, "value_new")
-    details = details.withColumn("detail_id", new_id(taken)).drop("position")
     details, *_ = draft.write(Append("build_details", details), *alongside)
 
     report = builds.select("build_id", "build_name", "origin", "origin_id")
@@ -199,5 +225,11 @@ def store_changes(
 def stored_changes(snapshot: Snapshot, origin: str, id_name: str) -> DataFrame:
     """The stored details of the builds of one origin, with the source's id as ``id_name``."""
     builds = builds_from(snapshot.read("builds"), origin, id_name).select("build_id", id_name)
-    details = near_builds(snapshot.tables, builds).build_details.join(builds, "build_id")
+    details = near_builds(snapshot.tables, builds).build_details
+    if "build_origin" in details.columns:
+        noted = details.where(F.col("build_origin") == origin)
+        others = details.where("build_origin IS NULL").join(builds, "build_id")
+        details = others.unionByName(noted.withColumn(id_name, F.col("build_origin_id")))
+    else:
+        details = details.join(builds, "build_id")
     return details.withColumnsRenamed({"value_new": "new_value", "value_old": "old_value"})

@@ -10,7 +10,6 @@ from planledger.model import TARGET, Run
 from planledger.operators.change_sets import chained_changes, final_requests, net_changes
 from planledger.operators.keyed import within
 from planledger.operators.registry import builds_from
-from planledger.operators.requests import rejected
 from planledger.operators.validation import error_report
 from planledger.sources.scratch import materialize, scratch_scope
 from planledger.sources.store import Append, Draft, Replace, Snapshot, Store
@@ -18,6 +17,7 @@ from planledger.workflows.builds import (
     SHEET_ORIGIN,
     focus,
     register_sheets,
+    rejected_rows_of,
     rows_of,
     store_changes,
     waiting_builds,
@@ -55,11 +55,12 @@ def release(store: Store, run: Run, sheet_ids: Collection[int] | None = None) ->
         *TARGET,
         fold("old_value").alias("value_before"),
         fold("new_value").alias("value_after"),
-        "sheet_id",
+        F.col("origin_id").alias("sheet_id"),
         F.lit(draft.version).alias("version"),
     )
-    reports = Append("rejected_rows", rejected(rows, tables)), Append("release_log", log_rows)
-    details = store_changes(draft, builds, chained_changes(requests), *reports)
+    unusable = rejected_rows_of(builds, tables)
+    reports = Append("rejected_rows", unusable), Append("release_log", log_rows)
+    details = store_changes(draft, builds, SHEET_ORIGIN, chained_changes(requests), *reports)
     deploys = builds.withColumn("action", F.lit("deployed"))
     carry_out(draft, deploys, tables.replacing(build_details=details), run)
     return draft.publish()
