@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from planledger.functions.times import timestamp
 from planledger.model import CELLS, HEADER_OF_CELL, Run
-from planledger.operators.keyed import lookup, new_id, within
+from planledger.operators.keyed import lookup, new_id, with_sieve, within
 from planledger.operators.ordered import number_rows
 from planledger.operators.validation import folded_headers, missing_headers
 from planledger.sources import sheet_files
@@ -39,7 +39,7 @@ def stage_sheet_files(store: Store, source_dir: str, run: Run) -> Snapshot:
     is_complete = F.size("missing_columns") == 0
     accepted, refused = found.where(is_complete).drop("missing_columns"), found.where(~is_complete)
     records = materialize(_read_cells(accepted))
-    rows = materialize(_without_repeats(records.where("problem IS NULL"), draft))
+    rows = _without_repeats(records.where("problem IS NULL"), draft)
     new_rows = rows.where("problem IS NULL").withColumn("sent_at", timestamp(run.time))
     set_aside = records.unionByName(rows).where("problem IS NOT NULL")
     draft.write(
@@ -126,6 +126,19 @@ def _without_repeats(records: DataFrame, draft: Draft) -> DataFrame:
 
     A staged row comes before all records, and records come in the order of their files' names.
     """
+    ids = records.select(*_ID_COLUMNS)
+    if "import_rows" in draft:
+        ids = ids.union(_staged_rows_of(records, draft).select(*_ID_COLUMNS))
+    repeated = materialize(ids.groupBy(*_ID_COLUMNS).count().where("count > 1"))
+    if repeated.isEmpty():
+        return records
+    sifted = with_sieve(records, repeated, _ID_COLUMNS, "may_repeat")
+    settled = _first_versions(sifted.where("may_repeat").drop("may_repeat"), draft)
+    return sifted.where("NOT may_repeat").drop("may_repeat").unionByName(materialize(settled))
+
+
+def _first_versions(records: DataFrame, draft: Draft) -> DataFrame:
+    """:func:`_without_repeats` by comparing contents, for the records whose ids may repeat."""
     content = F.xxhash64(F.to_json(F.struct(*CELLS))).alias("content")
     versions = records.select(*_ID_COLUMNS, "file", "record", content)
     if "import_rows" in draft:
