@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from planledger.functions.changes import is_tier, on_level
 from planledger.functions.numbers import MONEY
-from planledger.functions.text import extend_trail, mapped
+from planledger.functions.text import extend_trail, holds, mapped
 from planledger.model import CLIENT_LEVELS, TARGET, TIER_NAMES
 from planledger.operators.catalog import configuration_settings, procedure_catalog
 from planledger.operators.keyed import lookup
@@ -15,10 +15,18 @@ from planledger.sources.tables import Tables
 
 
 def settings_plan(changes: DataFrame, tables: Tables, undo: Column | None = None) -> DataFrame:
-    """The numbered settings upserts. Those that ``undo`` a build take one target's in reverse."""
+    """The numbered settings upserts. Those that ``undo`` a build take one target's in reverse.
+
+    Changes may bring their target's ``live_value`` with them.
+    """
     filing = configuration_settings(tables).select("setting_name", "group_key", "category_name")
-    rows = changes.join(filing, "setting_name")
-    rows = lookup(rows, procedure_catalog(tables), ["procedure_id"])
+    rows = changes.where(~is_tier())
+    client_keys = tables.client_accounts.selectExpr("client_id AS entity_id", "external_key")
+    of_clients = lookup(rows.where(on_level(*CLIENT_LEVELS)), client_keys, ["entity_id"])
+    rows = of_clients.unionByName(rows.where(~holds(on_level(*CLIENT_LEVELS))), True)
+    if "live_value" not in rows.columns:
+        rows = with_own_value(rows, live_settings(tables), "live_value")
+    rows = lookup(rows.join(filing, "setting_name"), procedure_catalog(tables), ["procedure_id"])
     orders = {
         "step": ["entity_type", "entity_id", "treatment_code", "group_key"],
         "step_specific_first": [-F.col("entity_type"), "entity_id", "procedure_id"],
@@ -30,9 +38,6 @@ def settings_plan(changes: DataFrame, tables: Tables, undo: Column | None = None
         order = [*order, "setting_name", turn]
         rows = number_rows(rows, ["build_id"], order, name, sized_by=tables.build_details)
 
-    client_keys = tables.client_accounts.selectExpr("client_id AS entity_id", "external_key")
-    rows = lookup(rows, client_keys, ["entity_id"])
-    rows = with_own_value(rows, live_settings(tables), "live_value")
     target_key = F.when(on_level(*CLIENT_LEVELS), F.col("external_key"))
     return rows.select(
         "detail_id",

@@ -101,14 +101,10 @@ def with_effective_value(
     )
 
 
-def compare_with_current(
-    wanted: DataFrame, tables: Tables, changed_only: bool = False
-) -> DataFrame:
-    """One row per wanted value, with ``current_value``, its ``source`` and ``would_change``.
+def with_stored_value(wanted: DataFrame, tables: Tables) -> DataFrame:
+    """One row per wanted value, with the strongest ``stored_value`` along its chain of levels.
 
-    ``wanted`` has an entity and a map ``new_values``, or else a ``setting_name`` and ``new_value``
-    as any set of changes does. Tier amounts never inherit: without one the current value is the
-    no-value marker, or null if the plan lacks the tier altogether.
+    ``stored_level`` names the level that has it, and ``has_tier`` says if a tier target's is live.
     """
     own = own_value_maps(tables)
     rows = wanted.withColumn("is_plan", on_level(*PLAN_LEVELS))
@@ -117,20 +113,39 @@ def compare_with_current(
     rows = _with_suppliers(rows, own, ["own_values"], TREATMENT_LEVELS)
     if "new_values" in wanted.columns:
         wanted, rows = per_setting(wanted), per_setting(rows)
-    value, source = _strongest("own_values[setting_name]", rows)
-    rows = rows.selectExpr(
+    value, level = _strongest("own_values[setting_name]", rows)
+    return rows.selectExpr(
         *wanted.columns,
-        f"{value} AS value",
-        f"{source} AS source",
+        f"{value} AS stored_value",
+        f"{level} AS stored_level",
         "array_contains(live_tiers, setting_name) AS has_tier",
     )
 
+
+def own_stored_value() -> Column:
+    """The ``stored_value`` where it is the target's own, and null where it is not."""
+    is_own = F.col("stored_level") == mapped("entity_type", LEVEL_NAMES)
+    return F.when(is_own, F.col("stored_value"))
+
+
+def compare_with_current(
+    wanted: DataFrame, tables: Tables, changed_only: bool = False
+) -> DataFrame:
+    """One row per wanted value, with ``current_value``, its ``source`` and ``would_change``.
+
+    ``wanted`` has an entity and a map ``new_values``, or else a ``setting_name`` and ``new_value``
+    as any set of changes does. It may come from :func:`with_stored_value` already. Tier amounts
+    never inherit: without one the current value is the no-value marker, or null if the plan lacks
+    the tier altogether.
+    """
+    rows = wanted if "stored_level" in wanted.columns else with_stored_value(wanted, tables)
+    wanted = rows.drop("stored_value", "stored_level", "has_tier")
     has_tier = F.col("has_tier")
     fallback = F.when(~is_tier(), F.col("default_value")).when(has_tier, NO_VALUE)
-    current = F.coalesce("value", fallback)
+    current = F.coalesce("stored_value", fallback)
     source = (
-        F.when(~is_tier(), F.coalesce("source", F.lit("default")))
-        .when(F.isnotnull("value"), "amount")
+        F.when(~is_tier(), F.coalesce("stored_level", F.lit("default")))
+        .when(F.isnotnull("stored_value"), "amount")
         .when(has_tier, "no_amount")
         .otherwise("no_tier")
     )

@@ -26,7 +26,7 @@ from planledger.model import (
 from planledger.operators.audit import as_reported, incentive_defaults, incentive_type
 from planledger.operators.entities import active_entities
 from planledger.operators.inheritance import HEIRS
-from planledger.operators.keyed import keep_last, lookup, tiled_join
+from planledger.operators.keyed import lookup, tiled_join, with_sieve
 from planledger.operators.live import is_payable, live_tiers, live_values, with_own_value
 from planledger.sources.scratch import materialize
 from planledger.sources.tables import Tables
@@ -45,15 +45,18 @@ _FIRST_BIT = {level: 2 * len(INCENTIVE_SETTINGS) * n for n, level in enumerate(r
 def deciding_writes(steps: DataFrame, tables: Tables, carry: Sequence[str] = ()) -> DataFrame:
     """Per build and target that bears on types, the state's bits as ``written`` and as ``live``.
 
-    An update of an amount is left out, because it neither adds nor removes one.
+    An update of an amount is left out, because it neither adds nor removes one. Steps may bring
+    their target's ``live_value`` with them.
     """
     bears = F.col("setting_name").isin(INCENTIVE_SETTINGS)
     steps = steps.where(bears | (is_tier() & (F.col("operation") != "update")))
     key = ["build_id", *carry, *TARGET]
-    last = keep_last(steps.select(*key, "step", "new_value"), key, "step")
-    return with_own_value(last, live_values(tables), "live_value").select(
-        *key, _bits("new_value").alias("written"), _bits("live_value").alias("live")
-    )
+    written = F.max_by("bits", "step").alias("written")
+    steps, live = steps.withColumn("bits", _bits("new_value")), _bits("live_value").alias("live")
+    if "live_value" in steps.columns:
+        return steps.groupBy(*key, live).agg(written).select(*key, "written", "live")
+    last = with_own_value(steps.groupBy(*key).agg(written), live_values(tables), "live_value")
+    return last.select(*key, "written", live)
 
 
 def entity_deltas(deltas: DataFrame, tables: Tables, per: Sequence[str]) -> DataFrame:
@@ -62,6 +65,7 @@ def entity_deltas(deltas: DataFrame, tables: Tables, per: Sequence[str]) -> Data
     totals = deltas.groupBy(source, *per).agg(F.sum("delta").alias("delta"))
     totals = materialize(totals.where("delta <> 0"))
     heirs = _states(tables).withColumn("source", F.explode(F.array(*map(_ancestor, HEIRS))))
+    heirs = with_sieve(heirs, totals, ["source"], "reached").where("reached").drop("reached")
     heirs = materialize(heirs.join(totals.select("source").distinct(), "source", "left_semi"))
     reached = tiled_join(heirs, totals, ["source"]).groupBy(*ENTITY, "state", *per)
     return reached.agg(F.sum("delta").alias("delta"))
