@@ -21,7 +21,7 @@ from planledger.functions.text import differ
 from planledger.model import ENTITY, TARGET
 from planledger.operators.inheritance import compare_with_current
 from planledger.operators.keyed import keep_last, lookup, with_sieve
-from planledger.operators.live import live_tier_names, own_value_maps, packed_own_values
+from planledger.operators.live import live_tier_names, packed_own_values
 from planledger.operators.ordered import in_order, previous_row
 from planledger.operators.requests import as_requests, packed, per_setting, unpacked
 from planledger.sources.tables import Tables
@@ -66,14 +66,18 @@ def inherited_changes(wanted: DataFrame, tables: Tables) -> DataFrame:
 
 
 def final_requests(wanted: DataFrame, tables: Tables) -> DataFrame:
-    """Each build's last sheet row per entity, less the tiers it lacks, with its ``own_values``."""
-    wanted = wanted.select(*_BUILD, *ENTITY, "entity_name", "position", "new_values")
-    last = keep_last(wanted, ["build_id", *ENTITY], "position")
+    """Each build's last sheet row per entity, less the tiers it lacks, with its ``own_values``.
+
+    Both maps are packed.
+    """
+    wanted = packed(wanted.select(*_BUILD, *ENTITY, "entity_name", "position", "new_values"))
+    repeating, single = _split_by_repeats(wanted)
+    last = single.unionByName(keep_last(repeating, ["build_id", *ENTITY], "position"))
     applicable = F.map_filter(
-        "new_values", lambda name, _: ~is_tier(name) | F.array_contains("live_tiers", name)
+        unpacked(), lambda name, _: ~is_tier(name) | F.array_contains("live_tiers", name)
     )
     rows = lookup(last, live_tier_names(tables), ["entity_id"]).withColumn("new_values", applicable)
-    return lookup(rows.drop("live_tiers"), own_value_maps(tables), ENTITY)
+    return lookup(packed(rows.drop("live_tiers")), packed_own_values(tables), ENTITY)
 
 
 def chained_changes(requests: DataFrame) -> DataFrame:
@@ -84,14 +88,13 @@ def chained_changes(requests: DataFrame) -> DataFrame:
     """
     chained = in_order(requests, ENTITY, ["build_id"], previous=previous_row("new_values"))
     chained = chained.withColumn("old_values", F.coalesce("previous.new_values", "own_values"))
-    changes = _differences(chained, "old_values").select(*_CHANGE, "entity_name", "position")
-    changes = changes.orderBy(*_ORDER).drop("position")
+    changes = _differences(_in_request_order(chained), "old_values").select(*_CHANGE, "entity_name")
     return changes.withColumn("operation", operation("new_value", "old_value"))
 
 
 def net_changes(requests: DataFrame) -> DataFrame:
     """The targets that :func:`final_requests` change in the end, each with its last request."""
-    return _differences(keep_last(requests, ENTITY, "build_id"), "own_values")
+    return _differences(keep_last(requests.drop("entity_name"), ENTITY, "build_id"), "own_values")
 
 
 def _without_repeats(wanted: DataFrame, **merged: Column) -> DataFrame:
@@ -101,17 +104,25 @@ def _without_repeats(wanted: DataFrame, **merged: Column) -> DataFrame:
     aggregates for further columns to keep.
     """
     merged["position"] = F.max("position")
-    coded = wanted.withColumn("subject", F.xxhash64("build_id", *ENTITY))
-    repeated = coded.groupBy("subject").count().where("count > 1")
-    sifted = with_sieve(coded, repeated, ["subject"], "may_repeat")
+    repeating, single = _split_by_repeats(wanted)
     values = (
-        per_setting(sifted.where("may_repeat"))
+        per_setting(repeating)
         .withColumn("new_value", without_marker("new_value"))
         .groupBy(*_BUILD, *TARGET, "new_value")
         .agg(*(column.alias(name) for name, column in merged.items()))
     )
-    single = sifted.where("NOT may_repeat").select(*_BUILD, *ENTITY, *merged, "new_values")
-    return single.unionByName(as_requests(values))
+    return single.select(*_BUILD, *ENTITY, *merged, "new_values").unionByName(as_requests(values))
+
+
+def _split_by_repeats(wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose build may name their entity again, and those whose build surely doesn't."""
+    coded = wanted.withColumn("subject", F.xxhash64("build_id", *ENTITY))
+    repeated = coded.groupBy("subject").count().where("count > 1")
+    sifted = with_sieve(coded, repeated, ["subject"], "may_repeat")
+    return (
+        sifted.where("may_repeat").select(*wanted.columns),
+        sifted.where("NOT may_repeat").select(*wanted.columns),
+    )
 
 
 def _in_request_order(requests: DataFrame) -> DataFrame:
@@ -124,9 +135,5 @@ def _unpacked_per_setting(requests: DataFrame, old_values: str) -> DataFrame:
     return values.withColumn("old_value", F.try_element_at(old_values, "setting_name"))
 
 
-def _per_setting(wanted: DataFrame, old_values: str) -> DataFrame:
-    return per_setting(wanted).withColumn("old_value", F.try_element_at(old_values, "setting_name"))
-
-
-def _differences(wanted: DataFrame, old_values: str) -> DataFrame:
-    return _per_setting(wanted, old_values).where(differ("new_value", "old_value"))
+def _differences(requests: DataFrame, old_values: str) -> DataFrame:
+    return _unpacked_per_setting(requests, old_values).where(differ("new_value", "old_value"))

@@ -21,7 +21,7 @@ from planledger.model import (
     TIER_SETTINGS,
     TREATMENT_LEVELS,
 )
-from planledger.operators.keyed import lookup, with_presence
+from planledger.operators.keyed import lookup, sparse_lookup, with_presence
 from planledger.operators.requests import NAME_KEY, client_names, plan_names, with_name_keys
 from planledger.sources.tables import Tables
 
@@ -109,7 +109,7 @@ def column_diff(sheets: DataFrame, rows: DataFrame) -> DataFrame:
 def with_lookup_flags(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the flags of :data:`LOOKUP_RULES`.
 
-    Each distinct pair of names is judged once, so the rows pass one join and none multiplies.
+    Each distinct pair of names is judged once, and only rows with a faulty pair pass a join.
     """
     active_clients = client_names(tables).where("is_active")
     active_plans = plan_names(tables).where("is_active")
@@ -118,12 +118,13 @@ def with_lookup_flags(rows: DataFrame, tables: Tables) -> DataFrame:
     keyed = with_name_keys(rows).withColumn("code_key", fold("treatment_code"))
     names = with_presence(keyed.select(*NAME_KEY).distinct(), active_plans, NAME_KEY, "plan_found")
     names = with_presence(names, active_clients, ["client_key"], "client_found")
-    keyed = lookup(with_presence(keyed, codes, ["code_key"], "code_found"), names, NAME_KEY)
+    faulty = names.where("NOT client_found OR (plan_key IS NOT NULL AND NOT plan_found)")
+    keyed = sparse_lookup(with_presence(keyed, codes, ["code_key"], "code_found"), faulty, NAME_KEY)
 
     level = F.col("entity_type")
     rules = {
-        "client_ok": F.col("client_found"),
-        "plan_ok": (level.isin(PLAN_LEVELS) & F.col("plan_found"))
+        "client_ok": F.coalesce("client_found", F.lit(True)),
+        "plan_ok": (level.isin(PLAN_LEVELS) & F.coalesce("plan_found", F.isnotnull("plan_key")))
         | (level.isin(CLIENT_LEVELS) & F.isnull("plan_name")),
         "treatment_ok": (level.isin(TREATMENT_LEVELS) & F.col("code_found"))
         | (level.isin(CLIENT, PLAN) & F.isnull("treatment_code")),

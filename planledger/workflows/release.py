@@ -40,8 +40,8 @@ def release(store: Store, run: Run, sheet_ids: Collection[int] | None = None) ->
     tables = of_sheets(draft.tables, sheet_ids)
     backlog = tables.import_sheets.join(_built_sheets(draft), "sheet_id", "left_anti")
     rows = within(tables.import_rows, "sheet_id", backlog.select("sheet_id"))
-    errors = error_report(backlog, checked_rows(backlog, tables.replacing(import_rows=rows)))
-    errors = errors.withColumn("version", F.lit(draft.version))
+    checked = checked_rows(backlog, tables.replacing(import_rows=rows), with_cells=False)
+    errors = error_report(backlog, checked).withColumn("version", F.lit(draft.version))
     if "release_errors" in draft:
         others = draft.read("release_errors").join(backlog, "sheet_id", "left_anti")
         errors = errors.unionByName(others, allowMissingColumns=True)

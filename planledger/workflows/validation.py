@@ -12,7 +12,7 @@ from planledger.operators.validation import (
     sheet_summary,
     with_error_types,
 )
-from planledger.sources.scratch import scratch_scope
+from planledger.sources.scratch import materialize, scratch_scope
 from planledger.sources.store import Replace, Snapshot, Store
 from planledger.sources.tables import Tables
 
@@ -47,8 +47,12 @@ def of_sheets(tables: Tables, sheet_ids: Collection[int] | None) -> Tables:
     )
 
 
-def checked_rows(sheets: DataFrame, tables: Tables) -> DataFrame:
+def checked_rows(sheets: DataFrame, tables: Tables, with_cells: bool = True) -> DataFrame:
     """The rows of some sheets with their ``row_number`` and ``error_types``."""
+    checked = with_error_types(tables.import_rows, tables)
+    if not with_cells:
+        # Unless they are written down, Spark judges the rows after the shuffle, cells and all.
+        checked = materialize(checked.select("sheet_id", "row_id", "error_types"))
     # Coming last, the join with the sheets shares its shuffle with the numbering.
-    checked = with_error_types(tables.import_rows, tables).join(sheets, "sheet_id", "left_semi")
+    checked = checked.join(sheets, "sheet_id", "left_semi")
     return number_rows(checked, ["sheet_id"], ["row_id"], "row_number", tables.import_rows)
