@@ -6,13 +6,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from planledger.functions.times import hour_start
 from planledger.model import ENTITY
-from planledger.operators.requests import matched_rows, rejected, resolved, with_requests
+from planledger.operators.ordered import max_group_rows
+from planledger.operators.requests import (
+    doubtful_only,
+    matched_rows,
+    rejected,
+    resolved,
+    with_requests,
+)
 from planledger.operators.validation import filled_rows, with_error_types
 from planledger.sources.scratch import materialize
 from planledger.sources.store import Append, Draft, Merge, Store
 from planledger.sources.tables import Tables
 from planledger.streaming.sink import accumulate, start_stream
 
+# Rows are dealt to tasks in runs of this many ids, since neighbours combine and compress well.
+_RUN_OF_IDS = 256
+
 
 def validate_rows(
     rows: DataFrame, tables: Tables, store: Store, interval: str | None = None
@@ -60,14 +70,24 @@ def track_requests(
     }
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
-        matched = materialize(matched_rows(tables.replacing(import_rows=batch)))
-        requests = with_requests(resolved(matched)).selectExpr(
-            *ENTITY, "struct(sent_at, row_id, new_values) AS latest", "1L AS requests"
+        arrived = tables.replacing(import_rows=batch)
+        # Finding the latest sorts a task's rows, so the batch's size decides the number of tasks.
+        # An entity's rows are first combined in shares, which keeps a busy one spread.
+        tasks = batch.count() // max_group_rows(store.spark) + 1
+        share = F.pmod(F.expr(f"xxhash64(row_id DIV {_RUN_OF_IDS})"), F.lit(tasks))
+        usable = resolved(matched_rows(arrived)).withColumn("share", share)
+        requests = with_requests(usable.repartition(tasks, "entity_id", "share")).selectExpr(
+            *ENTITY, "share", "struct(sent_at, row_id, new_values) AS latest", "1L AS requests"
+        )
+        requests = (
+            requests.groupBy(*ENTITY, "share")
+            .agg(*(column.alias(name) for name, column in combined.items()))
+            .repartition(tasks, *ENTITY)
         )
         state = accumulate(requests, draft, "requested_state", ENTITY, combined)
         draft.write(
             Merge("requested_state", state, ENTITY),
-            Append("rejected_requests", rejected(matched, tables)),
+            Append("rejected_requests", rejected(matched_rows(doubtful_only(arrived)), tables)),
         )
 
     return start_stream("track_requests", rows, store, write_batch, interval)
