@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from planledger.functions.changes import (
     is_tier,
+    on_level,
     operation,
     procedure_or_marker,
     value_or_marker,
     without_marker,
 )
 from planledger.functions.text import differ
-from planledger.model import ENTITY, TARGET
+from planledger.model import ENTITY, TARGET, TREATMENT_LEVELS
 from planledger.operators.inheritance import compare_with_current
 from planledger.operators.keyed import keep_last, lookup, with_sieve
 from planledger.operators.live import live_tier_names, packed_own_values
@@ -53,13 +54,15 @@ def inherited_changes(wanted: DataFrame, tables: Tables) -> DataFrame:
     Asking for what is inherited anyway makes no change. In return, undoing such a build leaves
     an inherited old value behind as the target's own. Nulls are stored as markers.
     """
+    procedure = F.when(on_level(*TREATMENT_LEVELS), F.col("procedure_id"))
+    procedure = procedure.otherwise(procedure_or_marker("procedure_id"))
+    requests = _without_repeats(wanted.withColumn("procedure_id", procedure))
     return (
-        compare_with_current(wanted, tables, changed_only=True)
+        compare_with_current(requests, tables, changed_only=True)
         .withColumnsRenamed({"current_value": "old_value", "source": "old_source"})
         .withColumn("new_value", value_or_marker("new_value"))
         .withColumn("procedure_id", procedure_or_marker("procedure_id"))
-        .groupBy(*_CHANGE, "old_source")
-        .agg(F.max("position").alias("position"))
+        .select(*_CHANGE, "old_source", "position")
         .orderBy(*_ORDER)
         .drop("position")
     )
