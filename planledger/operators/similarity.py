@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from planledger.functions.aggregates import set_fingerprint
 from planledger.operators.keyed import lookup, shuffle_partitions, tiled_join
-from planledger.operators.ordered import number_rows
+from planledger.operators.ordered import max_group_rows, number_rows
 from planledger.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -67,10 +67,14 @@ def similar_sets(entries: DataFrame, owner: str, entry: Sequence[str], min_size:
     entries = materialize(
         entries.select(F.col(owner).alias("owner"), F.struct(*entry).alias("entry"))
     )
-    members = entries.groupBy("owner").agg(set_fingerprint("entry").alias("kind"))
-    members = materialize(members.where(F.col("kind.size") >= min_size))
-    kinds = members.groupBy("kind").agg(F.min("owner").alias("owner"), F.count("*").alias("copies"))
-    entries = materialize(entries.join(kinds.drop("copies"), "owner").drop("owner"))
+    prints = entries.groupBy("owner").agg(set_fingerprint("entry").alias("print"))
+    prints = materialize(prints.where(F.col("print.size") >= min_size))
+    # A fingerprint doesn't compress, so from here on a set goes by its size and its first owner.
+    kind = F.struct(F.col("print.size").alias("size"), F.min("owner").alias("owner"))
+    copies = F.count("*").alias("copies")
+    kinds = materialize(prints.groupBy("print").agg(kind.alias("kind"), copies))
+    members = prints.join(kinds, "print").select("owner", "kind")
+    entries = materialize(entries.join(kinds.select("kind", "kind.owner"), "owner").drop("owner"))
 
     alike = (
         set_candidates(entries)
@@ -102,23 +106,32 @@ def set_candidates(entries: DataFrame) -> DataFrame:
     the latter, and it keeps apart the many sets that merely have a common core.
     """
     hashed = entries.select("kind", F.xxhash64("entry").alias("hash"))
-    counted = lookup(hashed, hashed.groupBy("hash").count(), ["hash"], "inner")
-    ranked = number_rows(counted, ["kind"], ["count", "hash"], "rank", sized_by=entries)
-    rarest = ranked.where(
-        f"count > 1 AND rank <= kind.size - ceil({MIN_SIMILARITY} * kind.size) + 1"
-    )
 
     def band(number: int) -> Column:
         seeds = range(number * _HASHES_PER_BAND, (number + 1) * _HASHES_PER_BAND)
         return F.xxhash64(*(F.expr(f"min(xxhash64({seed}, hash))") for seed in seeds))
 
-    bands = hashed.groupBy("kind").agg(F.array(*map(band, range(_BANDS))).alias("bands"))
+    # Every task sends all minima for each set that it has seen, so sets are brought together first.
+    pieces = F.ceil(F.col("kind.size") / max_group_rows(entries.sparkSession))
+    gathered = hashed.repartition("kind", F.pmod("hash", pieces))
+    bands = gathered.groupBy("kind").agg(F.array(*map(band, range(_BANDS))).alias("bands"))
+    bands = materialize(bands.select("kind", F.explode("bands").alias("band")))
+    # A band that only one set has makes no pair, and a set with no other band needs no ranking.
+    shared = lookup(bands, bands.groupBy("band").count().where("count > 1"), ["band"], "left_semi")
+    shared = materialize(shared.groupBy("kind").agg(F.collect_list("band").alias("bands")))
+
+    paired = lookup(hashed, shared.select("kind"), ["kind"], "left_semi")
+    counted = lookup(paired, hashed.groupBy("hash").count(), ["hash"], "inner")
+    ranked = number_rows(counted, ["kind"], ["count", "hash"], "rank", sized_by=entries)
+    rarest = ranked.where(
+        f"count > 1 AND rank <= kind.size - ceil({MIN_SIMILARITY} * kind.size) + 1"
+    )
     signatures = materialize(
-        lookup(rarest, bands, ["kind"], "inner")
+        lookup(rarest, shared, ["kind"], "inner")
         .withColumn("band", F.explode("bands"))
         .select("kind", F.xxhash64("hash", "band").alias("signature"))
     )
-    # Fingerprints sort by size first, so the first set of a pair is the smaller one.
+    # Kinds sort by size first, so the first set of a pair is the smaller one.
     return (
         tiled_join(signatures, signatures.toDF("other_kind", "signature"), ["signature"])
         .where(f"kind < other_kind AND kind.size >= {MIN_SIMILARITY} * other_kind.size")
