@@ -1,6 +1,6 @@
 """Effective values: a target's own value, or else the strongest one above it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ from planledger.model import (
     PLAN_TREATMENT,
     TREATMENT_LEVELS,
 )
-from planledger.operators.keyed import lookup
-from planledger.operators.live import live_tier_names, own_value_maps
-from planledger.operators.requests import per_setting
+from planledger.operators.keyed import lookup, sparse_lookup
+from planledger.operators.live import live_tier_names, packed_own_values
+from planledger.operators.requests import packed, per_setting, unpacked
 from planledger.sources.tables import Tables
 
 # The levels from strongest to weakest, each with the levels that inherit from it.
@@ -60,7 +60,12 @@ def inherit(
 
 
 def with_offer(
-    rows: DataFrame, own: DataFrame, values: Sequence[str], level: int, per: Sequence[str] = ()
+    rows: DataFrame,
+    own: DataFrame,
+    values: Sequence[str],
+    level: int,
+    per: Sequence[str] = (),
+    join: Callable[..., DataFrame] = lookup,
 ) -> DataFrame:
     """Add a struct ``_level_<n>`` with the values that ``own`` holds for a row on one level.
 
@@ -71,7 +76,7 @@ def with_offer(
     stored = own.where(on_level(level)).select(
         F.col("entity_id").alias(owner), *key, F.struct(*values).alias(f"_level_{level}")
     )
-    return lookup(rows, stored, [owner, *key])
+    return join(rows, stored, [owner, *key])
 
 
 def with_strongest(rows: DataFrame, columns: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -106,13 +111,20 @@ def with_stored_value(wanted: DataFrame, tables: Tables) -> DataFrame:
 
     ``stored_level`` names the level that has it, and ``has_tier`` says if a tier target's is live.
     """
-    own = own_value_maps(tables)
-    rows = wanted.withColumn("is_plan", on_level(*PLAN_LEVELS))
+    own = packed_own_values(tables)
+    has_maps = "new_values" in wanted.columns
+    rows = (packed(wanted) if has_maps else wanted).withColumn("is_plan", on_level(*PLAN_LEVELS))
+    # An owner's values widen all of its rows, so few rows are shuffled once they have them.
+    rows = _with_suppliers(rows, own, ["own_values"], [PLAN_TREATMENT])
     rows = lookup(rows, _owners(own, tables), ["entity_id", "is_plan"])
     rows = rows.withColumn("client_id", _client())
-    rows = _with_suppliers(rows, own, ["own_values"], TREATMENT_LEVELS)
-    if "new_values" in wanted.columns:
-        wanted, rows = per_setting(wanted), per_setting(rows)
+    rows = _with_suppliers(rows, own, ["own_values"], [CLIENT_TREATMENT], join=sparse_lookup)
+    offers = [f"_level_{level}" for level in HEIRS]
+    rows = rows.withColumns(
+        {offer: F.struct(unpacked(f"{offer}.own_values").alias("own_values")) for offer in offers}
+    )
+    if has_maps:
+        wanted, rows = per_setting(wanted), per_setting(rows, unpacked())
     value, level = _strongest("own_values[setting_name]", rows)
     return rows.selectExpr(
         *wanted.columns,
@@ -207,6 +219,7 @@ def _with_suppliers(
     levels: Sequence[int],
     per: Sequence[str] = (),
     include_own: bool = True,
+    join: Callable[..., DataFrame] = lookup,
 ) -> DataFrame:
     """Add a struct ``_level_<n>`` with the values that each level offers an entity."""
     rows, offers = entities, []
@@ -217,7 +230,7 @@ def _with_suppliers(
         offer = f"_level_{level}"
         # Rows that don't inherit from this level ignore their match. Nulling their key instead
         # would send them all to one task.
-        rows = with_offer(rows, own, values, level, per)
+        rows = with_offer(rows, own, values, level, per, join)
         offers.append(F.when(on_level(*receivers), F.col(offer)).alias(offer))
     return rows.select(*entities.columns, *offers)
 
