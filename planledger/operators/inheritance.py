@@ -53,9 +53,11 @@ def inherit(
 
     ``entities`` carry a ``client_id``. ``own`` has at most one row per entity and ``per`` columns,
     so settings may stand side by side in one row or one per row. ``<value>_source`` names the
-    level that supplied a value; both are null where no level does.
+    level that supplied a value; both are null where no level does. Levels that entities have from
+    :func:`with_offer` already aren't looked up again.
     """
-    rows = _with_suppliers(entities, own, values, list(HEIRS), per, include_own)
+    levels = [level for level in HEIRS if f"_level_{level}" not in entities.columns]
+    rows = _with_suppliers(entities, own, values, levels, per, include_own)
     return with_strongest(rows, entities.columns, values)
 
 

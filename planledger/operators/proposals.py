@@ -7,6 +7,7 @@ from planledger.functions.changes import on_level, operation, value_or_marker
 from planledger.functions.text import differ, matches
 from planledger.model import (
     CLIENT,
+    CLIENT_LEVELS,
     CLIENT_TREATMENT,
     CTO,
     DYNAMIC,
@@ -21,7 +22,12 @@ from planledger.model import (
 )
 from planledger.operators.audit import audit_report, has_dynamic_parameters
 from planledger.operators.entities import active_entities
-from planledger.operators.inheritance import inherit, with_client, with_effective_value
+from planledger.operators.inheritance import (
+    inherit,
+    with_client,
+    with_effective_value,
+    with_offer,
+)
 from planledger.operators.keyed import apply_patch, lookup
 from planledger.operators.live import live_settings, with_own_value
 from planledger.sources.scratch import materialize
@@ -138,14 +144,18 @@ def _family_members(entities: DataFrame, own: DataFrame, tables: Tables) -> Data
     """The targets of families with a stored value: what each has, and would have without any."""
     for_treatment = on_level(*TREATMENT_LEVELS)
     families = own.where(for_treatment).select(*_FAMILY).distinct()
-    members = lookup(entities, families, ["client_id", "procedure_id"], "inner")
     by_scope = own.select(
         *TARGET,
         F.when(for_treatment, F.col("value")).alias("specific"),
         F.when(~for_treatment, F.col("value")).alias("general"),
     )
+    scopes, per = ["specific", "general"], ["setting_name"]
+    # The client's levels are the same for a whole family, so they are looked up before it fans out.
+    for level in CLIENT_LEVELS:
+        families = with_offer(families, by_scope, scopes, level, per)
+    members = lookup(entities, families, ["client_id", "procedure_id"], "inner")
     return (
-        inherit(members, by_scope, ["specific", "general"], ["setting_name"])
+        inherit(members, by_scope, scopes, per)
         .join(tables.setting_definitions, "setting_name")
         .withColumn("fallback", F.coalesce("general", "default_value"))
         .withColumn("wanted", F.coalesce("specific", "fallback"))
